@@ -65,7 +65,15 @@ def _window(last_month: int) -> list[int]:
 
 
 def _costs_by_month(run: Run, months: list[int]) -> DataFrame:
-    bookings, promo = run.sources["process_costs"], run.sources.listed(PROMO)
+    """The months' costs side by side. Periods between December and January count as December."""
+    period, number = F.col("monat"), F.col("monat") % 100
+    december = F.floor((period - 1) / 100).cast("int") * 100 + 12
+    bookings = (
+        run.sources["process_costs"]
+        .where((period >= months[0]) & (period < add_months(months[-1], 1)))
+        .withColumn("monat", F.when(number.between(1, 12), period).otherwise(december))
+    )
+    promo = run.sources.listed(PROMO)
     costs = account_costs(bookings, promo, run.product, months, by=["prozessebene_id", "monat"])
     return costs.groupBy(*_KEYS).agg(*month_columns("monat", months, {"cost": "kosten"}, F.max))
 

@@ -46,7 +46,8 @@ class ParcelAttribution(StreamJob):
     """Parcels and weight per month and paying customer, from streams of scans and announcements.
 
     Each parcel and month keeps its best scan and its best announcement side by side. Whichever
-    arrives later completes or corrects the row, and the totals follow.
+    arrives later completes or corrects the row, and the totals follow. Scans without a code
+    cannot be followed and are left out.
     """
 
     name = "parcel_attribution"
