@@ -124,6 +124,16 @@ def inner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _units_by_calculation(Sources(spark, data_dir), "inner")
 
 
+def ordered_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first price list and holder that the contract master names for each calculation."""
+    contracts = Sources(spark, data_dir)["account_contracts"].dropna(subset=["kalknr", "abrnr"])
+    firsts = [
+        aggregates.ordered_first(name, F.struct("abrnr", name)).alias(name)
+        for name in ("pl", "rv_ekp")
+    ]
+    return contracts.groupBy("kalknr").agg(*firsts)
+
+
 def bucket_histogram(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
