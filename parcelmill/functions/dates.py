@@ -45,9 +45,7 @@ def day_number(day: ColumnOrName) -> Column:
 def date_from_number(number: ColumnOrName) -> Column:
     """The date that a yyyymmdd number stands for; null if it is no real date."""
     number = as_column(number)
-    digits = F.lpad(number.cast("string"), 8, "0")
-    day = _real_date(digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(number.between(0, 99_99_99_99), day)
+    return _real_date(F.floor(number / 10_000), F.floor(number / 100) % 100, number % 100)
 
 
 def date_from_dotted(text: ColumnOrName) -> Column:
@@ -72,4 +70,6 @@ def in_months(day: ColumnOrName, months: Collection[int]) -> Column:
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
-    return F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+    year, month, day = (part.try_cast("int") for part in (year, month, day))
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(year.between(1, 9999), midnight.cast("date"))

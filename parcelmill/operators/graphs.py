@@ -5,8 +5,6 @@ with its length. Every pass is written to shared storage, so the lineage stays s
 executor costs at most that pass.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +43,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(downward.where(F.col("high") != F.col("low")).distinct())
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        stepped = next(steps)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, moved = materialize_with(stepped, F.count_if("moved"))
-        quiet_steps = 0 if moved else quiet_steps + 1
+    # Once a small-star step moves nothing, the edges form trees and only need to be flattened.
+    for steps in ([_large_star, _small_star], [_large_star]):
+        moved = True
+        while moved:
+            for step in steps:
+                stepped = step(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+                edges, moved = materialize_with(stepped, F.count_if("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

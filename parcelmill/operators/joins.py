@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.aggregates import frequent_values, total, total_where
 
+PACKED_KEY = "_key"
+
 _MAX_HOT_KEYS = 256
 
 
@@ -75,8 +77,20 @@ def exclusion_counts(
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join two tables with one row per key each, where null is a key value like any other."""
-    packed = [side.withColumn("_key", F.struct(*on)).drop(*on) for side in (left, right)]
-    return packed[0].join(packed[1], "_key", how).select("_key.*", "*").drop("_key")
+    return unpack_key(pack_key(left, on).join(pack_key(right, on), PACKED_KEY, how))
+
+
+def pack_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace key columns by the struct ``PACKED_KEY``, on which nulls join like other values.
+
+    Unlike a join with ``eqNullSafe``, one on a struct shares its shuffle with a grouping by it.
+    """
+    return df.withColumn(PACKED_KEY, F.struct(*keys)).drop(*keys)
+
+
+def unpack_key(df: DataFrame) -> DataFrame:
+    """The inverse of :func:`pack_key`, with the key columns first."""
+    return df.select(f"{PACKED_KEY}.*", "*").drop(PACKED_KEY)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -68,21 +68,18 @@ def _season(series: DataFrame, months: Sequence[int]) -> dict[int, float]:
 
 
 def _level(known: Column, rate: Column, season: Sequence[float]) -> Column:
-    """An account's level after the first ``known`` months of its ``counts``.
+    """An account's level over the last twelve of the first ``known`` months of its ``counts``.
 
     Months without shipments are passed over: they are pauses or lie before the account's start,
     and what matters for the size of the error is the typical month.
     """
     counts, seasons = F.col("counts"), F.lit(list(season))
-
-    def add_month(sums: Column, place: Column) -> Column:
-        exposure = F.when(counts[place] > 0, seasons[place]).otherwise(0.0)
-        return F.array(sums[0] * rate + counts[place], sums[1] * rate + exposure)
-
-    places = F.sequence(F.lit(0), known - 1)
-    level = F.aggregate(places, F.lit([0.0, 0.0]), add_month, lambda sums: ratio(sums[0], sums[1]))
-    still_shipping = F.array_max(F.slice(counts, known - SILENT_MONTHS + 1, SILENT_MONTHS)) > 0
-    return F.when(still_shipping, level).otherwise(0.0)
+    shipped, exposure = F.lit(0.0), F.lit(0.0)
+    for place in (known - back for back in range(12, 0, -1)):
+        shipped = shipped * rate + counts[place]
+        exposure = exposure * rate + F.signum(counts[place]) * seasons[place]
+    still_shipping = row_sum(counts[known - back] for back in range(1, SILENT_MONTHS + 1)) > 0
+    return F.when(still_shipping, ratio(shipped, exposure)).otherwise(0.0)
 
 
 def _best_rate(series: DataFrame, season: Sequence[float]) -> float:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.aggregates import total, total_where, weighted_total
 from parcelmill.functions.dates import month_index
+from parcelmill.functions.keys import account_key
 from parcelmill.functions.numbers import ratio, round_half_even
 from parcelmill.months import months_around, months_before
 from parcelmill.operators.aggregates import month_columns
 from parcelmill.operators.joins import exclude_not_in
 from parcelmill.plans.accounts.volumes import account_rows, recorded_starts
 
-ACCOUNT = ["abrnr", "ekpnr", "verfa", "teiln"]
+ACCOUNT_PARTS = ["ekpnr", "verfa", "teiln"]
+ACCOUNT = ["abrnr", *ACCOUNT_PARTS]
 
 # The numbers of trailing months over which an account is described.
 HORIZONS = (1, 3, 6, 9, 12)
@@ -22,11 +24,13 @@ HORIZONS = (1, 3, 6, 9, 12)
 
 def month_totals(monthly_volume: DataFrame, months: Sequence[int]) -> DataFrame:
     """Total litres (``vol_ber``) and shipments (``num_sendung``) per account and month."""
-    by_month = account_rows(monthly_volume, months).groupBy("jahr_monat", *ACCOUNT)
-    return by_month.agg(
+    by_month = account_rows(monthly_volume, months).groupBy("jahr_monat", *ACCOUNT_PARTS)
+    totals = by_month.agg(
+        account_key(*ACCOUNT_PARTS).alias("abrnr"),
         weighted_total("vol_ber", "num_sendung").alias("vol_ber"),
         F.sum("num_sendung").alias("num_sendung"),
     )
+    return totals.select("jahr_monat", *ACCOUNT, "vol_ber", "num_sendung")
 
 
 def attach_customer_since(totals: DataFrame, customer_since: DataFrame) -> DataFrame:
@@ -41,9 +45,10 @@ def account_month_base(
 ) -> DataFrame:
     """The last twelve months of every account that is not excluded, with its start month.
 
-    Rows are summed before the joins, which therefore see at most twelve of them per account.
+    Rows are summed first, which leaves at most twelve per account. Those are then gathered once
+    for both joins and for whatever groups the result by account.
     """
-    totals = month_totals(monthly_volume, months_before(reference_date))
+    totals = month_totals(monthly_volume, months_before(reference_date)).repartition("abrnr")
     base = attach_customer_since(exclude_not_in(totals, excluded), customer_since)
     return base.select("jahr_monat", *ACCOUNT, "kunden_seit", "vol_ber", "num_sendung")
 

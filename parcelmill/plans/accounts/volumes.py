@@ -38,7 +38,7 @@ def volume_rows(monthly_volume: DataFrame, months: Sequence[int] | None = None)
 def account_rows(monthly_volume: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
     """The :func:`volume_rows` that have a whole account and a calendar month."""
     rows = volume_rows(monthly_volume, months)
-    return rows.where(F.col("abrnr").isNotNull() & F.col("jahr_monat").isNotNull())
+    return rows.dropna(subset=[*_ACCOUNT_PARTS.values(), "jahr_monat"])
 
 
 def active_months(monthly_volume: DataFrame, months: Sequence[int]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmill.plans.contracts import framework, holders, jobs
+from parcelmill.plans.contracts import framework, holders, jobs, volume
 from parcelmill.run import Run
 from parcelmill.settings import DEFAULTS, Settings
 from parcelmill.sources.tables import Sources
@@ -43,7 +43,7 @@ def contract_conflicts(
 def contract_parcel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that were shipped under each framework contract, month by month."""
     sources = Sources(spark, data_dir)
-    return framework.contract_parcel_volume(sources["parcel_scans"], sources["framework_contracts"])
+    return volume.contract_parcel_volume(sources["parcel_scans"], sources["framework_contracts"])
 
 
 def ultimate_holder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.numbers import row_sum
 from parcelmill.months import add_months
-from parcelmill.operators.aggregates import merge_partials, month_columns
-from parcelmill.operators.joins import join_null_safe
-from parcelmill.plans.costs.reports import account_costs
+from parcelmill.operators.aggregates import month_columns
+from parcelmill.operators.joins import exclude_not_in, join_null_safe
+from parcelmill.plans.costs.reports import product_bookings
 from parcelmill.run import Run
 from parcelmill.sources.tables import PROMO
 
@@ -39,7 +39,7 @@ def roll_forward(run: Run, month: int) -> DataFrame:
     if month != add_months(last_month, 1):
         raise ValueError(f"{TABLE} ends with {last_month}, so {month} cannot be the next month")
     kept = stored.drop("cost", f"cost_{_window(last_month)[0]}")
-    return _store(run, merge_partials([kept, _costs_by_month(run, [month])], _KEYS), month)
+    return _store(run, join_null_safe(kept, _costs_by_month(run, [month]), _KEYS, "full"), month)
 
 
 def cost_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -68,14 +68,15 @@ def _costs_by_month(run: Run, months: list[int]) -> DataFrame:
     """The months' costs side by side. Periods between December and January count as December."""
     period, number = F.col("monat"), F.col("monat") % 100
     december = F.floor((period - 1) / 100).cast("int") * 100 + 12
-    bookings = (
-        run.sources["process_costs"]
+    cost = F.zeroifnull("fix_kosten") + F.zeroifnull("var_kosten")
+    totals = (
+        product_bookings(run.sources["process_costs"], run.product)
         .where((period >= months[0]) & (period < add_months(months[-1], 1)))
-        .withColumn("monat", F.when(number.between(1, 12), period).otherwise(december))
+        .withColumns({"monat": F.when(number.between(1, 12), period).otherwise(december), "cost": cost})
+        .groupBy(*_KEYS)
+        .agg(*month_columns("monat", months, {"cost": "cost"}, F.sum))
     )
-    promo = run.sources.listed(PROMO)
-    costs = account_costs(bookings, promo, run.product, months, by=["prozessebene_id", "monat"])
-    return costs.groupBy(*_KEYS).agg(*month_columns("monat", months, {"cost": "kosten"}, F.max))
+    return exclude_not_in(totals.dropna(subset=["abrnr"]), run.sources.listed(PROMO))
 
 
 def _store(run: Run, by_month: DataFrame, last_month: int) -> DataFrame:

@@ -7,6 +7,7 @@ from parcelmill.functions.keys import CUSTOMER_RANGE
 from parcelmill.months import first_day, last_day, months_before
 from parcelmill.operators import filters, joins, ordering, rows
 from parcelmill.operators.columns import as_doubles
+from parcelmill.plans.accounts.volumes import recorded_starts
 from parcelmill.plans.contracts.master import account_mapping, calculation_accounts, named_groups
 from parcelmill.plans.costs.reports import product_bookings
 from parcelmill.plans.prices import conditions, extract
@@ -15,7 +16,7 @@ from parcelmill.run import Run
 from parcelmill.settings import DEFAULTS, Settings
 from parcelmill.sources import catalog
 from parcelmill.sources.files import read_table
-from parcelmill.sources.tables import SMALL, Sources
+from parcelmill.sources.tables import SINCE, SMALL, Sources
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,8 @@ def copy_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def replace_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The calculations' accounts as a catalog table named after the run, bucketed by account."""
-    folder = f"{Run(spark, data_dir, settings).store.root}/catalog"
-    name = f"{settings.run_name}_calculation_accounts"
-    return catalog.replace_table(distinct_rows(spark, data_dir), name, ["abrnr"], folder)
+    """Each account's start month as a catalog table named after the run, bucketed by account."""
+    run = Run(spark, data_dir, settings)
+    starts = recorded_starts(run.sources.listed(SINCE)).withColumnRenamed("recorded", "kunden_seit")
+    name = f"{settings.run_name}_customer_since"
+    return catalog.replace_table(starts, name, ["abrnr"], f"{run.store.root}/catalog")

@@ -23,22 +23,24 @@ PARCEL_MONTH = ["sendungs_code", "monat"]
 SCAN_ORDER = ["ereignis_datum", "gewicht", "scanned_ekp"]
 NOTICE_ORDER = ["announced_at", "announced_ekp"]
 
+# What a label says about the account besides the customer.
+LABEL_PARTS = ["verf", "teiln"]
+
 
 def weight_months(reference_date: date) -> list[int]:
     """The thirteen months of the weight results: eleven before the reference month to one after."""
     return months_around(reference_date, -11, 1)
 
 
-def weighings(scans: DataFrame) -> DataFrame:
-    """The scans with a real weight, with their month and their label's ``scanned_ekp``."""
+def weighings(scans: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The scans with a real weight, their month, ``scanned_ekp`` and the columns to ``carry``."""
     return scans.where(F.col("gewicht") > 0).select(
         "sendungs_code",
         month_of("ereignis_datum").alias("monat"),
         "ereignis_datum",
         "gewicht",
         F.col("auftraggeber_ekp").alias("scanned_ekp"),
-        "verf",
-        "teiln",
+        *carry,
     )
 
 
@@ -67,14 +69,17 @@ def attribute_parcels(
     scans: DataFrame,
     announcements: DataFrame,
     months: Sequence[int],
+    carry: Sequence[str] = (),
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """One row per parcel and month with its scan, its announcement and the paying ``customer``.
 
+    Further columns of the scans to ``carry`` along also break their remaining ties.
+
     Each side is narrowed to a row per parcel and month on its way into the only shuffle it needs,
     so a code that is shared by countless unread labels arrives as one row per task.
     """
-    weighed = weighings(scans.where(in_months("ereignis_datum", months)))
+    weighed = weighings(scans.where(in_months("ereignis_datum", months)), carry)
     first, last = first_day(min(months)), last_day(max(months))
     recent = date_window(announcements, "load_dtm", first, last, lookback_days)
     notices = notices_by_month(recent, lookback_days).where(F.col("monat").isin(*months))

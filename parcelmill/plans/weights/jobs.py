@@ -14,16 +14,19 @@ from parcelmill.run import Run
 from parcelmill.session import together
 
 
-def build_parcels(run: Run, months: Sequence[int] | None = None) -> DataFrame:
+def build_parcels(
+    run: Run, months: Sequence[int] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The attributed parcels of the given months or of the run's thirteen, not stored."""
     scans, announcements = run.sources["parcel_scans"], run.sources["announcements"]
     months = months or attribution.weight_months(run.reference_date)
-    return attribution.attribute_parcels(scans, announcements, months)
+    return attribution.attribute_parcels(scans, announcements, months, carry)
 
 
 def build_histogram(run: Run) -> DataFrame:
     """The run's weight histogram with exact weights, not stored."""
-    return shares.parcel_weight_histogram(build_parcels(run), run.settings.weight_classes)
+    parcels = build_parcels(run, carry=attribution.LABEL_PARTS)
+    return shares.parcel_weight_histogram(parcels, run.settings.weight_classes)
 
 
 def parcel_weight_histogram(run: Run) -> DataFrame:

@@ -135,18 +135,12 @@ def weight_profile_segments(
     return segments.with_distance(assigned, means, classes)
 
 
-def monthly_scan(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, months_per_step: int = 6
-) -> DataFrame:
-    """Copy the scans into stored monthly slices and describe those.
-
-    The months are copied a few at a time, so a stop loses only the step that was under way.
-    """
+def monthly_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Copy the scans into stored monthly slices, stopping once after six, and describe those."""
     run = Run(spark, data_dir, settings)
-    months = weight_months(run.reference_date)
-    for done in range(0, len(months), months_per_step):
-        slices.extract_scans(run.store, run.sources["parcel_scans"], months[: done + months_per_step])
-    return as_doubles(slices.slice_summary(run.store.read(slices.SCAN_SLICES), months))
+    scans, months = run.sources["parcel_scans"], weight_months(run.reference_date)
+    slices.extract_scans(run.store, scans, months[:6])
+    return as_doubles(slices.slice_summary(slices.extract_scans(run.store, scans, months), months))
 
 
 def late_scan_backfill(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from parcelmill.functions import as_column
 from parcelmill.operators.columns import computed_once
 from parcelmill.operators.joins import lookup
 from parcelmill.sources.scratch import materialize
@@ -66,7 +65,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def header_names(lines: DataFrame, skip_rows: int) -> list[str]:
     """The column names that occur in any file's header, from left to right."""
     headers = lines.where(F.col("line_no") == skip_rows + 1)
-    names = headers.select(F.posexplode(_header_fields()).alias("place", "name"))
+    names = headers.select(F.posexplode(_fields()).alias("place", "name"))
     leftmost = names.groupBy("name").agg(F.min("place").alias("place"))
     return [row.name for row in leftmost.orderBy("place", "name").collect()]
 
@@ -79,20 +78,20 @@ def parse_records(lines: DataFrame, columns: Mapping[str, str], skip_rows: int)
     record that is longer than its header and whose values cannot be trusted.
     """
     file = "file_path" if "file_path" in lines.columns else "file_name"
-    header = F.transform(_header_fields(), F.lower)
+    header = F.transform(_fields(), F.lower)
     places = [F.array_position(header, name.lower()).cast("int") - 1 for name in columns]
     layouts = lines.where(F.col("line_no") == skip_rows + 1).select(
         file, F.size(header).alias("_width"), F.array(*places).alias("_places")
     )
     records = lines.where((F.col("line_no") > skip_rows + 1) & (F.col("line_text") != ""))
-    split = computed_once(lookup(records, layouts, [file], "left"), {"_fields": _fields("line_text")})
-    picked = {
-        name: F.get("_fields", F.col("_places")[index]) for index, name in enumerate(columns.values())
-    }
-    return split.withColumns(picked).select(
+    values = {"_values": F.transform(_fields(), null_if_missing)}
+    return computed_once(lookup(records, layouts, [file], "left"), values).select(
         *lines.columns,
-        (F.size("_fields") > F.coalesce("_width", F.lit(1))).alias("too_many_fields"),
-        *(null_if_missing(_unquote(as_column(name))).alias(name) for name in picked),
+        (F.size("_values") > F.coalesce("_width", F.lit(1))).alias("too_many_fields"),
+        *(
+            F.get("_values", F.col("_places")[index]).alias(name)
+            for index, name in enumerate(columns.values())
+        ),
     )
 
 
@@ -101,13 +100,10 @@ def null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_VALUES), value)
 
 
-def _header_fields() -> Column:
-    return F.transform(_fields("line_text"), _unquote)
-
-
-def _fields(line: str) -> Column:
+def _fields() -> Column:
+    line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ";"))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ";"))
 
 
 def _unquote(field: Column) -> Column:

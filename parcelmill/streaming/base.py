@@ -1,13 +1,14 @@
 """What the streaming jobs share: their sources, their sink and totals that take corrections."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from parcelmill.operators.aggregates import merge_partials
+from parcelmill.operators.joins import PACKED_KEY, pack_key, unpack_key
 from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.store import TableStore
 from parcelmill.sources.tables import SCHEMAS
@@ -68,42 +69,58 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
 
-class CorrectedTotals:
+class CorrectedTotals(StreamJob):
     """Stored totals over items that later rows can change, such as a parcel's weight or payer.
 
-    ``items`` holds one row per ``item_keys``, among them the item's ``monat``. ``totals_of`` sums
-    any set of such rows by ``total_keys``. A batch takes back what its items counted for so far
-    and adds what they count for now, and reads stored items only of the months it touches.
+    An item is the prepared rows with the same ``item_keys``, which include its ``monat``, and has
+    the greatest value seen so far in every other column. For each item that a batch changes, the
+    totals take back what it counted for and add what it counts for now. Stored items are read
+    only for the months that the batch touches.
+
+    The items are a table rather than Spark's state, as they grow with the whole history.
     """
 
-    def __init__(
-        self,
-        items: KeyedTable,
-        item_keys: Sequence[str],
-        totals_of: Callable[[DataFrame], DataFrame],
-        total_keys: Sequence[str],
-    ):
-        self._items = items
-        self._item_keys = item_keys
-        self._totals_of = totals_of
-        self._total_keys = total_keys
-        self._totals = KeyedTable(
-            items.store, f"{items.name}_totals", lambda rows: merge_partials([rows], total_keys)
-        )
+    item_keys: Sequence[str]
+    total_keys: Sequence[str]
+
+    def __init__(self, store: TableStore):
+        super().__init__(store)
+        self._items = KeyedTable(store, f"{self.name}_items", self._greatest, sorted_by="monat")
+        self._totals = KeyedTable(store, self.name, lambda df: merge_partials([df], self.total_keys))
+
+    @abstractmethod
+    def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Sums and counts over items, grouped by the total's keys and any others in ``by``."""
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._items.upsert(batch, batch_id)
+        by = [*self.total_keys, "sign"]
+        sums = self.sum_items(self._changed_items(), by)
+        signed = {name: F.col(name) * F.col("sign") for name in sums.columns if name not in by}
+        self._totals.upsert(sums.withColumns(signed).drop("sign"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the items and correct the totals by the difference it makes."""
-        self._items.upsert(rows, batch_id)
+    def _greatest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max(name).alias(name) for name in rows.columns if name not in self.item_keys]
+        return rows.groupBy(*self.item_keys).agg(*values)
+
+    def _changed_items(self) -> DataFrame:
+        """The items that the last batch changed: as they were with ``sign`` -1, and as they are."""
         held, arrived = self._items.last_change()
+        values = [name for name in arrived.columns if name not in self.item_keys]
         months = [row.monat for row in arrived.select("monat").distinct().collect()]
-        same_item = [held[key].eqNullSafe(arrived[key]) for key in self._item_keys]
-        touched = held.where(F.col("monat").isin(months)).join(arrived, same_item, "left_semi")
-        before = self._totals_of(self._items.combine(touched))
-        after = self._totals_of(self._items.combine(touched.unionByName(arrived)))
-        measures = [name for name in before.columns if name not in self._total_keys]
-        taken_back = before.withColumns({name: -F.col(name) for name in measures})
-        self._totals.upsert(after.unionByName(taken_back), batch_id)
-
-    def read(self) -> DataFrame:
-        """The totals. A group that has lost all of its items is still there, with zeros."""
-        return self._totals.read()
+        arrived = pack_key(arrived, self.item_keys)
+        known = (
+            pack_key(held.where(F.col("monat").isin(months)), self.item_keys)
+            .join(arrived, PACKED_KEY, "left_semi")
+            .groupBy(PACKED_KEY)
+            .agg(F.struct(*(F.max(name).alias(name) for name in values)).alias("before"))
+        )
+        before = F.col("before")
+        after = F.struct(*(F.greatest(name, before[name]).alias(name) for name in values))
+        states = F.explode(F.create_map(F.lit(-1), before, F.lit(1), after)).alias("sign", "state")
+        changed = unpack_key(arrived.join(known, PACKED_KEY, "left").where(~before.eqNullSafe(after)))
+        signed = changed.select(*self.item_keys, states).where(F.col("state").isNotNull())
+        return signed.select(*self.item_keys, "sign", "state.*")

@@ -1,48 +1,41 @@
 """Weight totals from the streams of scans and announcements."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.functions.weights import WeightClasses
 from parcelmill.operators.rows import union_all
 from parcelmill.plans.weights import attribution
-from parcelmill.plans.weights.attribution import NOTICE_ORDER, PARCEL_MONTH, SCAN_ORDER
-from parcelmill.sources.keyed import KeyedTable
+from parcelmill.plans.weights.attribution import LABEL_PARTS, NOTICE_ORDER, PARCEL_MONTH, SCAN_ORDER
 from parcelmill.sources.store import TableStore
-from parcelmill.streaming.base import CorrectedTotals, StreamJob
+from parcelmill.streaming.base import CorrectedTotals
 
 
-class DailyWeightClasses(StreamJob):
+class DailyWeightClasses(CorrectedTotals):
     """Weight and parcels per class for each day and procedure, from a stream of scans.
 
     A row that is delivered again, on whatever load date, counts once.
     """
 
     name = "daily_weight_classes"
-
-    _DAY = ["ereignis_datum", "verf"]
-    _SCAN = [*PARCEL_MONTH, *SCAN_ORDER, "verf", "teiln"]
+    item_keys = (*PARCEL_MONTH, *SCAN_ORDER, *LABEL_PARTS)
+    total_keys = ("ereignis_datum", "verf")
 
     def __init__(self, store: TableStore, classes: WeightClasses = WeightClasses()):
         super().__init__(store)
         self._classes = classes
-        scans = KeyedTable(store, "distinct_scans", lambda rows: rows.distinct(), "monat")
-        self._totals = CorrectedTotals(scans, self._SCAN, self._daily_totals, self._DAY)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
-        return attribution.weighings(scans).where(F.col("monat").isNotNull())
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch, batch_id)
+        dated = scans.where(F.col("ereignis_datum").isNotNull())
+        return attribution.weighings(dated, carry=[*LABEL_PARTS, "ladedatum"])
 
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
-    def _daily_totals(self, scans: DataFrame) -> DataFrame:
-        return scans.groupBy(*self._DAY).agg(*self._classes.histogram("gewicht"))
+    def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
+        return items.groupBy(*by).agg(*self._classes.histogram("gewicht"))
 
 
-class ParcelAttribution(StreamJob):
+class ParcelAttribution(CorrectedTotals):
     """Parcels and weight per month and paying customer, from streams of scans and announcements.
 
     Each parcel and month keeps its best scan and its best announcement side by side. Whichever
@@ -51,11 +44,8 @@ class ParcelAttribution(StreamJob):
     """
 
     name = "parcel_attribution"
-
-    def __init__(self, store: TableStore):
-        super().__init__(store)
-        parcels = KeyedTable(store, "attributed_parcels", _best_of_each_side, "monat")
-        self._totals = CorrectedTotals(parcels, PARCEL_MONTH, _customer_totals, ["monat", "ekpnr"])
+    item_keys = PARCEL_MONTH
+    total_keys = ("monat", "ekpnr")
 
     def prepare(self, scans: DataFrame, announcements: DataFrame) -> DataFrame:
         weighed = attribution.weighings(scans).dropna(subset=PARCEL_MONTH)
@@ -67,22 +57,15 @@ class ParcelAttribution(StreamJob):
             ]
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch, batch_id)
+    def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
+        scanned = items.where(F.col("scan").isNotNull()).select("*", "scan.*", "notice.*")
+        parcels = scanned.withColumn("customer", attribution.paying_customer())
+        by_customer = attribution.priced_parcels(parcels).groupBy(*by)
+        return by_customer.agg(
+            F.count("*").alias("parcels"),
+            F.sum("gewicht").alias("gewicht_sum"),
+            F.count("announced_ekp").alias("announced_parcels"),
+        )
 
     def result(self) -> DataFrame:
-        return self._totals.read().where(F.col("parcels") > 0)
-
-
-def _best_of_each_side(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PARCEL_MONTH).agg(*(F.max(side).alias(side) for side in ("scan", "notice")))
-
-
-def _customer_totals(parcels: DataFrame) -> DataFrame:
-    scanned = parcels.where(F.col("scan").isNotNull()).select("monat", "scan.*", "notice.*")
-    priced = attribution.priced_parcels(scanned.withColumn("customer", attribution.paying_customer()))
-    return priced.groupBy("monat", "ekpnr").agg(
-        F.count("*").alias("parcels"),
-        F.sum("gewicht").alias("gewicht_sum"),
-        F.count("announced_ekp").alias("announced_parcels"),
-    )
+        return super().result().where(F.col("parcels") > 0)
