@@ -1,4 +1,4 @@
-"""The command line: list the queries or run one."""
+"""The command line: list the queries, run one, or start a streaming job."""
 
 import argparse
 import inspect
@@ -9,14 +9,30 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from parcelmill.functions.weights import WeightClasses
 from parcelmill.products import product_named
 from parcelmill.queries import all_queries
+from parcelmill.run import Run
 from parcelmill.session import build_session
 from parcelmill.settings import DEFAULTS, Settings
 from parcelmill.sources.jdbc import Database, DatabaseTarget
+from parcelmill.streaming.announcements import LatestAnnouncement
+from parcelmill.streaming.prices import NewestConditions
+from parcelmill.streaming.volumes import AccountHorizons
+from parcelmill.streaming.weights import DailyWeightClasses, ParcelAttribution
+
+STREAMS = {
+    job.name: job
+    for job in (
+        AccountHorizons,
+        DailyWeightClasses,
+        LatestAnnouncement,
+        NewestConditions,
+        ParcelAttribution,
+    )
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,42 +43,57 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}")
         return
-    if options.query not in all_queries():
-        parser.error(f"Unknown query {options.query!r}; see 'parcelmill list'")
     try:
         settings = _settings(options)
-    except ValueError as error:
+    except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelmill").setLevel(logging.INFO)
-    result = _run(build_session(options.master), options, settings)
-    if options.export:
-        result.write.parquet(options.export)
-    else:
-        result.show(truncate=40)
+    options.action(build_session(options.master), options, settings)
 
 
 def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    add = shared.add_argument
+    add("--data", required=True, help="folder of the source tables")
+    add("--reference-date", type=date.fromisoformat, help="the first of this month if left out")
+    add("--run-name", default=DEFAULTS.run_name, help="name that results are stored under")
+    add("--product", default=DEFAULTS.product.name, help="paket or warenpost")
+    add("--product-codes", type=Path, help="JSON file with the product's own code lists")
+    add("--weight-edges", type=float, nargs="+", default=DEFAULTS.weight_classes.edges)
+    add("--master", help="Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="parcelmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all queries")
-    add = commands.add_parser("run", help="run one query").add_argument
-    add("query", help="a name from 'parcelmill list'")
-    add("--data", required=True, help="folder of the source tables")
+
+    run = commands.add_parser("run", parents=[shared], help="run one query")
+    run.set_defaults(action=_run)
+    add = run.add_argument
+    add("query", type=_known_query, help="a name from 'parcelmill list'")
     add("--output", help="folder for stored results; a scratch folder if left out")
     add("--export", help="write the result to this new Parquet folder instead of showing it")
-    add("--product", default=DEFAULTS.product.name, help="paket or warenpost")
-    add("--product-codes", type=Path, help="JSON file with the product's own code lists")
-    add("--reference-date", type=date.fromisoformat, default=DEFAULTS.reference_date)
-    add("--run-name", default=DEFAULTS.run_name)
     add("--resume", action="store_true", help="keep what an earlier start has finished")
-    add("--weight-edges", type=float, nargs="+", default=DEFAULTS.weight_classes.edges)
     add("--target-url", help="JDBC URL to publish to; a folder below --output if left out")
     add("--target-properties", type=Path, help="JSON file with the JDBC user, password and so on")
-    add("--master", help="Spark master, unless spark-submit sets it")
+
+    stream = commands.add_parser("stream", parents=[shared], help="keep one result current")
+    stream.set_defaults(action=_stream, resume=False)
+    add = stream.add_argument
+    add("job", choices=STREAMS)
+    add("--inbox", required=True, help="folder with a subfolder of arriving files for each input")
+    add("--output", required=True, help="folder for the job's tables and checkpoint")
+    add("--every", help="look for files this often, such as '5 minutes'; else catch up and end")
+    add("--files-per-batch", type=int, help="the most files that one batch takes in")
     return parser
 
 
+def _known_query(name: str) -> str:
+    if name not in all_queries():
+        raise argparse.ArgumentTypeError(f"Unknown query {name!r}; see 'parcelmill list'")
+    return name
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     if options.resume and not options.output:
         raise ValueError("--resume needs the --output folder of the earlier start")
@@ -72,7 +103,7 @@ def _settings(options: argparse.Namespace) -> Settings:
     }
     return Settings(
         product=replace(product_named(options.product), **codes),
-        reference_date=options.reference_date,
+        reference_date=options.reference_date or date.today().replace(day=1),
         run_name=options.run_name,
         output_dir=options.output,
         resume=options.resume,
@@ -80,14 +111,23 @@ def _settings(options: argparse.Namespace) -> Settings:
     )
 
 
-def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
-    query = all_queries()[options.query]
-    if "settings" not in inspect.signature(query).parameters:
-        return query(spark, options.data)
+def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     if options.target_url:
         database = Database(spark, options.target_url, _json(options.target_properties))
         settings = replace(settings, target=DatabaseTarget(database))
-    return query(spark, options.data, settings)
+    query = all_queries()[options.query]
+    chosen = [settings] if "settings" in inspect.signature(query).parameters else []
+    result = query(spark, options.data, *chosen)
+    if options.export:
+        result.write.parquet(options.export)
+    else:
+        result.show(truncate=40)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    job = STREAMS[options.job](Run(spark, options.data, settings))
+    streams = job.file_streams(options.inbox, options.files_per_batch)
+    job.start(*streams, every=options.every).awaitTermination()
 
 
 def _json(path: Path | None) -> dict:

@@ -38,7 +38,8 @@ def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     the output of a generator, so these columns are generated, one row from each row.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*(as_column(c) for c in df.columns if c not in columns), F.inline(F.array(row)))
+    kept = [as_column(name) for name in df.columns if name not in columns]
+    return df.select(*kept, F.inline(F.array(row)))
 
 
 def as_doubles(df: DataFrame) -> DataFrame:

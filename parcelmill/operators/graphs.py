@@ -58,7 +58,7 @@ def _double_paths(paths: DataFrame) -> DataFrame:
     onward = paths.select(
         F.col("node").alias("top"), F.struct("top", "least", "hops", "done").alias("next")
     )
-    # A path meets a node twice only on a cycle, and has then been all the way round it. So if
+    # A path meets a node twice only on a cycle, and has then seen all of the cycle. So if
     # both halves have the same least node, that is the least node of the cycle.
     circles = ~F.col("next.done") & (F.col("least") == F.col("next.least"))
     doubled = lookup(paths.where(~F.col("done")), onward, ["top"]).select(
@@ -71,20 +71,22 @@ def _double_paths(paths: DataFrame) -> DataFrame:
     return paths.where("done").unionByName(doubled)
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's least neighbour."""
-    onward = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    joined = lookup(edges, onward.withColumnRenamed("via", "low"), ["low"], "left")
-    return joined.select(
+    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, onward, ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its least neighbour and hang its other lower neighbours there."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.col("low") != F.col("least")
-    return lookup(edges, least, ["high"]).select(
+    return lookup(edges, _least_neighbours(edges), ["high"]).select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         moved.alias("moved"),

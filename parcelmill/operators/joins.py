@@ -1,5 +1,6 @@
 """Lookups and exclusions that hold up when one key has a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from parcelmill.functions.aggregates import frequent_values, total, total_where
 PACKED_KEY = "_key"
 
 _MAX_HOT_KEYS = 256
+_PORTIONS = 64
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -101,6 +103,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_values(df: DataFrame, value: Column, tasks: int) -> list:
     """The most frequent values that alone make up more than half of a task's fair share."""
-    sketch = frequent_values(value, top=_MAX_HOT_KEYS, tracked=12 * _MAX_HOT_KEYS)
-    rows, frequent = df.agg(F.count("*"), sketch).first()
-    return [item for item, count in frequent if 2 * count * tasks > rows]
+    sketch = frequent_values("value", top=_MAX_HOT_KEYS, tracked=12 * _MAX_HOT_KEYS)
+    # One task alone would be slow to merge the sketches of a very large table's partitions.
+    portion = F.spark_partition_id() % _PORTIONS
+    portions = df.select(value.alias("value"), portion.alias("portion"))
+    rows, counts = 0, Counter()
+    for _, size, frequent in portions.groupBy("portion").agg(F.count("*"), sketch).collect():
+        rows += size
+        counts.update(dict(frequent))
+    return [item for item, count in counts.most_common(_MAX_HOT_KEYS) if 2 * count * tasks > rows]

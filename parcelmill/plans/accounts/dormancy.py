@@ -102,7 +102,9 @@ def fit_dormancy_model(snapshots: DataFrame) -> DormancyModel:
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_PRECISION / count, standardization=False
     )
-    fitted = regression.fit(assembler.transform(cells.coalesce(1).sortWithinPartitions(cells.columns)))
+    # At most two rows per combination of features, however many accounts there are.
+    in_fixed_order = cells.coalesce(1).sortWithinPartitions(cells.columns)
+    fitted = regression.fit(assembler.transform(in_fixed_order))
     return DormancyModel(fitted.intercept, dict(zip(names, map(float, fitted.coefficients))))
 
 

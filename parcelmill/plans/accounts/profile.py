@@ -93,9 +93,9 @@ def rolling_horizons(
     # An account is down to one row per month here. Gathering those before they are repeated for
     # each reference month saves shuffling the repeats.
     regular = exclude_not_in(totals.repartition("abrnr"), excluded)
-    age = F.col("age")
+    reference_months, age = months_around(reference_date, 1 - count, 0), F.col("age")
     return (
-        regular.withColumn("ref_month", F.explode(F.lit(months_around(reference_date, 1 - count, 0))))
+        regular.withColumn("ref_month", F.explode(F.lit(reference_months)))
         .withColumn("age", month_index("ref_month") - month_index("jahr_monat"))
         .where(age.between(1, longest))
         .groupBy("abrnr", "ref_month")

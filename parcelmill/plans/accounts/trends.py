@@ -63,7 +63,7 @@ def volume_year_over_year(monthly_volume: DataFrame, reference_date: date) -> Da
 def cohort_retention(
     customer_since: DataFrame, monthly_volume: DataFrame, reference_date: date, years_back: int = 2
 ) -> DataFrame:
-    """For each start month since January ``years_back`` years ago, who ships in each later month."""
+    """Monthly activity of the cohorts that started since January ``years_back`` years ago."""
     months = months_before(reference_date, 12 * years_back + reference_date.month - 1)
     starts = recorded_starts(customer_since).withColumnRenamed("recorded", "cohort")
     cohorts = starts.where(F.col("cohort").isin(months))
@@ -72,7 +72,8 @@ def cohort_retention(
     activity = (
         active_months(monthly_volume, months)
         .join(cohorts, "abrnr")
-        .groupBy("cohort", (month_index("jahr_monat") - month_index("cohort")).alias("months_since"))
+        .withColumn("months_since", month_index("jahr_monat") - month_index("cohort"))
+        .groupBy("cohort", "months_since")
         .agg(F.count("*").alias("active_accounts"), F.sum("shipments").alias("shipments"))
     )
     return (
@@ -99,7 +100,8 @@ def top_customers_per_team(
     totals = members.groupBy("kam_team").agg(F.sum("shipments").alias("team_shipments"))
     largest = top_per_key(members, ["kam_team"], [F.desc("shipments"), F.asc("ekpnr")], count)
     share = ratio("shipments", "team_shipments").alias("team_share")
-    return largest.join(totals, "kam_team").select("kam_team", "rank_no", "ekpnr", "shipments", share)
+    ranked = largest.join(totals, "kam_team")
+    return ranked.select("kam_team", "rank_no", "ekpnr", "shipments", share)
 
 
 def _customer_rows(monthly_volume: DataFrame, months: list[int]) -> DataFrame:

@@ -64,9 +64,11 @@ def customer_networks(
     roots = connected_components(links).toDF("ekpnr", "network")
 
     sizes = roots.groupBy("network").agg((F.count("*") + 1).alias("network_size"))
-    linked = union_all([lookup(roots, sizes, ["network"]), sizes.withColumn("ekpnr", F.col("network"))])
+    least_customers = sizes.withColumn("ekpnr", F.col("network"))
+    linked = union_all([lookup(roots, sizes, ["network"]), least_customers])
     named = union_all([held, held.select(F.col("other").alias("ekpnr")), members]).select("ekpnr")
-    return _filled(named).distinct().join(linked, "ekpnr", "left").select(
+    customers = _filled(named).distinct()
+    return customers.join(linked, "ekpnr", "left").select(
         "ekpnr",
         F.coalesce("network", "ekpnr").alias("network"),
         F.coalesce("network_size", F.lit(1)).alias("network_size"),

@@ -37,6 +37,11 @@ def product_bookings(process_costs: DataFrame, product: Product) -> DataFrame:
     return bookings.withColumnRenamed("abr", "abrnr")
 
 
+def bookings_in(process_costs: DataFrame, product: Product, months: Sequence[int]) -> DataFrame:
+    """The :func:`product_bookings` from the first of the months to the last."""
+    return month_window(product_bookings(process_costs, product), "monat", months[0], months[-1])
+
+
 def product_units(cost_drivers: DataFrame, product: Product) -> DataFrame:
     """A product's cost-driver rows, with their account as ``abrnr``."""
     return cost_drivers.where(F.col("produkt") == product.name).withColumnRenamed("abr", "abrnr")
@@ -49,7 +54,7 @@ def cost_report(
 
     Accounts are excluded after summing, so the bookings of a large account are never shuffled.
     """
-    bookings = _bookings_in(process_costs, product, months_before(reference_date))
+    bookings = bookings_in(process_costs, product, months_before(reference_date))
     totals = bookings.groupBy("abrnr", "prozessebene_id").agg(
         F.sum("pmenge").alias("prozessmenge"),
         F.sum("fix_kosten").alias("fixkosten"),
@@ -80,7 +85,7 @@ def cost_driver_report(
 
 def delivery_report(process_costs: DataFrame, product: Product, reference_date: date) -> DataFrame:
     """Twelve-month quantity at the delivery stage (``rz``) per account."""
-    bookings = _bookings_in(process_costs, product, months_before(reference_date))
+    bookings = bookings_in(process_costs, product, months_before(reference_date))
     delivered = conditional_sum(F.col("prozessstufe_id") == DELIVERY_STAGE, "pmenge")
     return bookings.groupBy("abrnr").agg(_customer(), delivered.alias("rz"))
 
@@ -96,7 +101,7 @@ def account_costs(
 
     ``kosten`` is fixed plus variable cost. A total without any value is 0.
     """
-    bookings = _bookings_in(process_costs, product, months).where(F.col("abrnr").isNotNull())
+    bookings = bookings_in(process_costs, product, months).where(F.col("abrnr").isNotNull())
     totals = bookings.groupBy("abrnr", *by).agg(
         total("pmenge").alias("prozessmenge"),
         total("fix_kosten").alias("fixkosten"),
@@ -114,9 +119,5 @@ def account_units(cost_drivers: DataFrame, product: Product, months: Sequence[in
     return units.groupBy("abrnr").agg(total("absatz").alias("menge"), size.alias("raummass"))
 
 
-def _bookings_in(process_costs: DataFrame, product: Product, months: Sequence[int]) -> DataFrame:
-    return month_window(product_bookings(process_costs, product), "monat", months[0], months[-1])
-
-
 def _customer() -> Column:
     return customer_of("abrnr").alias("ekpnr")

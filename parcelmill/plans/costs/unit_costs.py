@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from parcelmill.functions.aggregates import weighted_mean
 from parcelmill.functions.numbers import per_unit, ratio
 from parcelmill.months import months_before
-from parcelmill.operators.filters import month_window
 from parcelmill.operators.joins import lookup
 from parcelmill.operators.ordering import exact_median
-from parcelmill.plans.costs.reports import cost_driver_report, product_bookings
+from parcelmill.plans.costs.reports import bookings_in, cost_driver_report
 from parcelmill.products import Product
 from parcelmill.sources.scratch import materialize
 
@@ -57,7 +56,7 @@ def cost_observations(
 ) -> DataFrame:
     """``quantity``, variable ``unit_cost`` and mean ``litres`` per account, month and stage."""
     months = months_before(reference_date)
-    bookings = month_window(product_bookings(process_costs, product), "monat", months[0], months[-1])
+    bookings = bookings_in(process_costs, product, months)
     totals = (
         bookings.dropna(subset=["abrnr", STAGE, "pmenge", "var_kosten"])
         .groupBy("abrnr", "monat", STAGE)

@@ -72,7 +72,8 @@ def _costs_by_month(run: Run, months: list[int]) -> DataFrame:
     totals = (
         product_bookings(run.sources["process_costs"], run.product)
         .where((period >= months[0]) & (period < add_months(months[-1], 1)))
-        .withColumns({"monat": F.when(number.between(1, 12), period).otherwise(december), "cost": cost})
+        .withColumn("monat", F.when(number.between(1, 12), period).otherwise(december))
+        .withColumn("cost", cost)
         .groupBy(*_KEYS)
         .agg(*month_columns("monat", months, {"cost": "cost"}, F.sum))
     )

@@ -91,19 +91,20 @@ def restore_rekeyed_tables(
 
 
 def jdbc_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish both products' costs by customer to an embedded database and return what it holds.
+    """Append both products' costs by customer to a database and return what it then holds.
 
-    A last, empty batch leaves the table as it is.
+    Unless the settings name a target, a database inside this process stands in for it.
     """
+    table, columns = "customer_costs", ["ekpnr", *COST_MEASURES]
     reports = {
-        name: build_cost_report(Run(spark, data_dir, replace(settings, product=product)))
-        for name, product in PRODUCTS.items()
+        name: as_doubles(build_cost_report(Run(spark, data_dir, replace(settings, product=name))))
+        for name in PRODUCTS
     }
     reports["empty"] = reports[GOODS_MAIL.name].where(F.lit(False))
-    columns = ["ekpnr", *COST_MEASURES]
     with embedded_database(spark) as database:
-        target = DatabaseTarget(database)
-        database.write("customer_costs", as_doubles(reports["empty"]).select(columns))
-        for batch, report in reports.items():
-            target.append("customer_costs", as_doubles(report), batch, columns)
-        return materialize(target.read("customer_costs"))
+        database.write(table, reports["empty"].select(columns))
+        target = settings.target or DatabaseTarget(database)
+        for name, report in reports.items():
+            batch = f"{name}/{settings.run_name}/{settings.reference_date}"
+            target.append(table, report, batch, columns)
+        return materialize(target.read(table))

@@ -28,8 +28,9 @@ PRICING_SOURCES = ["price_conditions"]
 
 COST_RESULTS = ["active_contracts", "cost_report", "cost_driver_report", "delivery_report"]
 WAREHOUSE_RESULTS = ["customer_group_dim", "current_partners", "parcel_weight_histogram"]
-PROFILE_RESULTS = ["account_profile", "account_mapping", "weight_shares", "weight_distribution"]
-REFRESH_RESULTS = [*COST_RESULTS, *WAREHOUSE_RESULTS, *PROFILE_RESULTS]
+PROFILE_RESULTS = ["account_profile", "account_mapping"]
+WEIGHT_RESULTS = ["weight_shares", "weight_distribution"]
+REFRESH_RESULTS = [*COST_RESULTS, *WAREHOUSE_RESULTS, *PROFILE_RESULTS, *WEIGHT_RESULTS]
 PRICING_RESULTS = [
     "calculation_actual_costs",
     "target_cost_estimate",
@@ -64,23 +65,29 @@ def warehouse_stage(run: Run) -> None:
 
 
 def profile_stage(run: Run) -> None:
-    """Store the account profile, the mapping and the weight shares; needs the warehouse stage."""
+    """Store the account profile and the mapping of accounts to price calculations."""
     run.sources.require(PROFILE_SOURCES)
-    _run_steps(run, accounts.account_profile, _weight_profiles)
+    _run_steps(run, accounts.account_profile, contracts.account_mapping)
+
+
+def weight_stage(run: Run) -> None:
+    """Store the weight shares and their distribution, from the stored histogram and mapping."""
+    histogram, mapping = map(run.store.read, ["parcel_weight_histogram", "account_mapping"])
+    weights.weight_distribution(run, weights.weight_shares(run, histogram, mapping))
 
 
 def pricing_stage(run: Run) -> None:
-    """Store actual and target costs, the price list and the fact sheet; needs all other stages."""
+    """Store actual and target costs, the price list and the fact sheet; needs the other stages."""
     run.sources.require(PRICING_SOURCES)
-    actual_costs = partial(costs.calculation_actual_costs, mapping=run.store.read("account_mapping"))
-    _run_steps(run, actual_costs, costs.customer_cost_data, _prices_and_fact_sheet)
+    actuals = partial(costs.calculation_actual_costs, mapping=run.store.read("account_mapping"))
+    _run_steps(run, actuals, costs.customer_cost_data, _prices_and_fact_sheet)
 
 
 def refresh(run: Run) -> None:
     """Build and publish the month's base results. No work starts if a source is missing."""
     run.sources.require([*COST_SOURCES, *WAREHOUSE_SOURCES, *PROFILE_SOURCES])
-    _run_steps(run, cost_stage, warehouse_stage)
-    profile_stage(run)
+    _run_steps(run, cost_stage, warehouse_stage, profile_stage)
+    weight_stage(run)
 
 
 def close(run: Run) -> None:
@@ -105,12 +112,6 @@ def _run_steps(run: Run, *steps: Callable[[Run], object]) -> None:
     together(run.spark, *(partial(step, run) for step in steps))
 
 
-def _weight_profiles(run: Run) -> None:
-    histogram = run.store.read("parcel_weight_histogram")
-    shares = weights.weight_shares(run, histogram, contracts.account_mapping(run))
-    weights.weight_distribution(run, shares)
-
-
 def _prices_and_fact_sheet(run: Run) -> None:
     figures = map(run.store.read, ["account_profile", "cost_report", "parcel_weight_histogram"])
     prices.pricing_fact_sheet(run, *figures, prices.current_price_list(run))

@@ -39,7 +39,8 @@ def resolve_validity(
     Small-parcel accounts are recognised by the account as delivered. The account in the result
     is put together afresh from its parts.
     """
-    conditions = exclude_accounts(product_conditions(price_conditions, product), small_parcel_accounts)
+    of_product = product_conditions(price_conditions, product)
+    conditions = exclude_accounts(of_product, small_parcel_accounts)
     start, end = _period(F.col("pl").isin(*product.price_lists))
     return conditions.select(
         "ekpnr",
@@ -75,7 +76,8 @@ def current_price_list(conditions: DataFrame, mapping: DataFrame) -> DataFrame:
 def price_list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The entries of the new list that the old one lacks or has differently."""
     held = F.col("held")
-    compared = new.join(old.select(*CALCULATION, F.struct(*ENTRY).alias("held")), CALCULATION, "left")
+    old_entries = old.select(*CALCULATION, F.struct(*ENTRY).alias("held"))
+    compared = new.join(old_entries, CALCULATION, "left")
     return compared.where(~held.eqNullSafe(F.struct(*ENTRY))).select(
         *CALCULATION,
         *ENTRY,

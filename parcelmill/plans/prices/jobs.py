@@ -77,10 +77,10 @@ def load_price_files(run: Run, lines: DataFrame) -> DataFrame:
 
 
 def pricing_fact_sheet(
-    run: Run, profile: DataFrame, cost_report: DataFrame, histogram: DataFrame, price_list: DataFrame
+    run: Run, profile: DataFrame, costs: DataFrame, histogram: DataFrame, price_list: DataFrame
 ) -> DataFrame:
     """Store the sheet that puts the four results together for each calculation."""
-    figures = fact_sheet.account_figures(profile, cost_report, histogram, run.settings.weight_classes)
+    figures = fact_sheet.account_figures(profile, costs, histogram, run.settings.weight_classes)
     mapping = account_mapping(run.sources["account_contracts"])
     sheet = fact_sheet.pricing_fact_sheet(mapping, figures, price_list, run.product)
     return run.save("pricing_fact_sheet", as_doubles(sheet))

@@ -38,7 +38,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest date in each dated source, to see that it is up to date."""
     sources = Sources(spark, data_dir)
     return union_named(
-        {name: profiling.date_bounds(sources[name], column) for name, column in DATE_COLUMNS.items()}
+        {name: profiling.date_bounds(sources[name], day) for name, day in DATE_COLUMNS.items()}
     )
 
 
@@ -74,7 +74,8 @@ def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     costs = sources["process_costs"].select(F.col("abr").alias("abrnr"))
     volumes, prices = volume_rows(sources["monthly_volume"]), sources["price_conditions"]
-    promo, small, either = sources.listed(PROMO), sources.listed(SMALL), sources.listed(PROMO, SMALL)
+    promo, small = sources.listed(PROMO), sources.listed(SMALL)
+    either = sources.listed(PROMO, SMALL)
     return union_named(
         {
             "process_costs": exclusion_counts(costs, promo, drops_null=True),

@@ -22,8 +22,9 @@ from parcelmill.sources.tables import PROMO, SINCE, Sources
 
 def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and cost by month, product and process level, to hold against the ledger."""
-    keys, measures = ["monat", "produkt_id", "prozessebene_id"], ["pmenge", "fix_kosten", "var_kosten"]
-    return as_doubles(grouped.grouped_sum(Sources(spark, data_dir)["process_costs"], keys, measures))
+    bookings = Sources(spark, data_dir)["process_costs"]
+    keys = ["monat", "produkt_id", "prozessebene_id"]
+    return as_doubles(grouped.grouped_sum(bookings, keys, ["pmenge", "fix_kosten", "var_kosten"]))
 
 
 def conditional_sum(spark: SparkSession, data_dir: str) -> DataFrame:

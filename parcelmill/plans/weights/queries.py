@@ -63,7 +63,8 @@ def calculation_weight_shares(
 ) -> DataFrame:
     """The class shares of all parcels under each price calculation."""
     run = Run(spark, data_dir, settings)
-    histogram, mapping = jobs.build_histogram(run), account_mapping(run.sources["account_contracts"])
+    histogram = jobs.build_histogram(run)
+    mapping = account_mapping(run.sources["account_contracts"])
     return shares.calculation_weight_shares(histogram, mapping, settings.weight_classes)
 
 
@@ -106,7 +107,8 @@ def approx_distinct_parcels(
     """Distinct parcels and customers per product and horizon, from stored monthly sketches."""
     run = Run(spark, data_dir, settings)
     months = months_before(run.reference_date, max(HORIZONS))
-    monthly = run.save("scan_sketches", sketches.monthly_sketches(run.sources["parcel_scans"], months))
+    scans = run.sources["parcel_scans"]
+    monthly = run.save("scan_sketches", sketches.monthly_sketches(scans, months))
     return sketches.distinct_by_horizon(monthly, run.reference_date, HORIZONS)
 
 
@@ -148,8 +150,9 @@ def late_scan_backfill(
 ) -> DataFrame:
     """Store the totals as each month closed, bring in the late scans and list the corrections."""
     run = Run(spark, data_dir, settings)
-    scans, notices, late = run.sources["parcel_scans"], run.sources["announcements"], slices.loaded_late()
-    before = slices.store_monthly_totals(run.store, scans.where(~late), notices, _closed_months(settings))
+    scans, notices = run.sources["parcel_scans"], run.sources["announcements"]
+    months, late = _closed_months(settings), slices.loaded_late()
+    before = slices.store_monthly_totals(run.store, scans.where(~late), notices, months)
     after = slices.backfill_monthly_totals(run.store, scans, notices, is_new=late)
     return as_doubles(slices.changed_totals(before, after))
 

@@ -1,6 +1,7 @@
 """One run of the jobs: where it reads, what it stores and where it publishes."""
 
 import logging
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from parcelmill.sources.targets import FolderTarget
 
 log = logging.getLogger(__name__)
 
+_STARTS = "_starts"
+
 
 class Run:
     """The sources, result tables and target of a run.
@@ -30,18 +33,20 @@ class Run:
         self.store = TableStore(spark, f"{self.output_dir}/{self.product.name}/{settings.run_name}")
         self.target = settings.target or FolderTarget(spark, f"{self.output_dir}/published")
         self.reused: set[str] = set()
+        self._stamp: dict | None = None
+        self._stamping = Lock()
 
     def save(self, name: str, result: DataFrame) -> DataFrame:
-        """Store a result in place of an earlier one and return it as stored.
+        """Store a result in place of an earlier one, log its shape and return it as stored.
 
-        A resumed run keeps a table that was finished for the same reference date.
+        A resumed run keeps a table that the start it continues has finished.
         """
-        built_for = {"reference_date": self.reference_date.isoformat()}
-        if self.settings.resume and self.store.note(name) == built_for:
+        stamp = self._start()
+        if self.settings.resume and self.store.note(name) == stamp:
             self.reused.add(name)
             log.info("Reusing %s", name)
             return self.store.read(name)
-        return self.store.replace(name, result, built_for)
+        return self.store.replace(name, result, stamp)
 
     def report(self, title: str, facts: DataFrame) -> None:
         """Log a handful of rows of facts about a table, and keep them as ``reports/<title>``."""
@@ -56,3 +61,19 @@ class Run:
         """
         batch = f"{self.product.name}/{self.settings.run_name}/{self.reference_date}"
         return self.target.append(name, self.store.read(name), batch)
+
+    def _start(self) -> dict:
+        """The stamp on this run's tables: a new one, or that of the last start if it is resumed.
+
+        Tables from any start before that one do not count as finished, or a rerun that stopped
+        halfway would end up as a mix of old and new figures.
+        """
+        with self._stamping:
+            if self._stamp is None:
+                day, last = self.reference_date.isoformat(), self.store.note(_STARTS)
+                if self.settings.resume and last.get("reference_date") == day:
+                    self._stamp = last
+                else:
+                    self._stamp = {"reference_date": day, "start": last.get("start", 0) + 1}
+                    self.store.annotate(_STARTS, self._stamp)
+            return self._stamp

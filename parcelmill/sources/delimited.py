@@ -66,33 +66,36 @@ def header_names(lines: DataFrame, skip_rows: int) -> list[str]:
     """The column names that occur in any file's header, from left to right."""
     headers = lines.where(F.col("line_no") == skip_rows + 1)
     names = headers.select(F.posexplode(_fields()).alias("place", "name"))
-    leftmost = names.groupBy("name").agg(F.min("place").alias("place"))
-    return [row.name for row in leftmost.orderBy("place", "name").collect()]
+    leftmost = names.groupBy(F.lower("name")).agg(F.min(F.struct("place", "name")))
+    return [name for _, name in sorted(row[1] for row in leftmost.collect())]
+
+
+def split_records(lines: DataFrame, skip_rows: int) -> DataFrame:
+    """The non-empty lines after the first ``skip_rows`` of each file, with their ``values``."""
+    records = lines.where((F.col("line_no") > skip_rows) & (F.col("line_text") != ""))
+    return computed_once(records, {"values": F.transform(_fields(), null_if_missing)})
 
 
 def parse_records(lines: DataFrame, columns: Mapping[str, str], skip_rows: int) -> DataFrame:
     """One row per non-empty line after a file's header, which follows ``skip_rows`` lines.
 
-    ``columns`` maps header names, in any case, to the text columns that are added to the line's
-    own. A field that is missing, or that the header lacks, is null. ``too_many_fields`` marks a
-    record that is longer than its header and whose values cannot be trusted.
+    ``columns`` maps header names to the text columns that are added to the line's own. A header
+    may use either name, in any case. A field that is missing, or that the header lacks, is null.
+    ``too_many_fields`` marks a record that is longer than its header and cannot be trusted.
     """
     file = "file_path" if "file_path" in lines.columns else "file_name"
-    header = F.transform(_fields(), F.lower)
-    places = [F.array_position(header, name.lower()).cast("int") - 1 for name in columns]
-    layouts = lines.where(F.col("line_no") == skip_rows + 1).select(
-        file, F.size(header).alias("_width"), F.array(*places).alias("_places")
-    )
-    records = lines.where((F.col("line_no") > skip_rows + 1) & (F.col("line_text") != ""))
-    values = {"_values": F.transform(_fields(), null_if_missing)}
-    return computed_once(lookup(records, layouts, [file], "left"), values).select(
-        *lines.columns,
-        (F.size("_values") > F.coalesce("_width", F.lit(1))).alias("too_many_fields"),
-        *(
-            F.get("_values", F.col("_places")[index]).alias(name)
-            for index, name in enumerate(columns.values())
-        ),
+    headers = lines.where(F.col("line_no") == skip_rows + 1)
+    places = [F.coalesce(_place(name), _place(column)) for name, column in columns.items()]
+    layouts = headers.withColumn("header", F.transform(_fields(), F.lower)).select(
+        file, F.size("header").alias("width"), F.array(*places).alias("places")
     )
+    fields = [
+        F.get("values", F.col("places")[index]).alias(column)
+        for index, column in enumerate(columns.values())
+    ]
+    too_long = F.size("values") > F.coalesce("width", F.lit(1))
+    records = split_records(lookup(lines, layouts, [file], "left"), skip_rows + 1)
+    return records.select(*lines.columns, too_long.alias("too_many_fields"), *fields)
 
 
 def null_if_missing(value: Column) -> Column:
@@ -100,6 +103,10 @@ def null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_VALUES), value)
 
 
+def _place(name: str) -> Column:
+    return F.nullifzero(F.array_position("header", name.lower())).cast("int") - 1
+
+
 def _fields() -> Column:
     line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)

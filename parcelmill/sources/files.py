@@ -15,7 +15,7 @@ from parcelmill.sources.filesystem import FileSystem
 def read_table(
     spark: SparkSession, path: str, skip_rows: int = 0, header: bool = True
 ) -> DataFrame:
-    """A ``.parquet`` table, or a ``.csv`` or ``.txt`` table as :func:`read_text_table` reads it."""
+    """A ``.parquet`` table, or a ``.csv`` or ``.txt`` one by :func:`read_text_table`."""
     path = str(path).rstrip("/")
     if not path.lower().endswith((".parquet", *delimited.SUFFIXES)):
         raise ValueError(f"Cannot tell the format of {path}; expected .parquet, .csv or .txt")
@@ -42,11 +42,20 @@ def read_text_table(
     """
     if not skip_rows:
         table = spark.read.csv(path, sep=";", escape='"', header=header, enforceSchema=False)
-        return table.select([delimited.null_if_missing(as_column(c)).alias(c) for c in table.columns])
-    if not header:
-        raise ValueError("Files with a preamble need a header to name their columns")
+        values = [delimited.null_if_missing(as_column(name)) for name in table.columns]
+        return table.select(values).toDF(*table.columns)
     lines = delimited.read_lines(spark, path)
+    return _by_name(lines, skip_rows) if header else _by_position(lines, skip_rows)
+
+
+def _by_name(lines: DataFrame, skip_rows: int) -> DataFrame:
     names = delimited.header_names(lines, skip_rows)
     fields = {name: f"field_{place}" for place, name in enumerate(names)}
     records = delimited.parse_records(lines, fields, skip_rows)
     return records.where(~F.col("too_many_fields")).select(*fields.values()).toDF(*names)
+
+
+def _by_position(lines: DataFrame, skip_rows: int) -> DataFrame:
+    records = delimited.split_records(lines, skip_rows)
+    width = records.agg(F.max(F.size("values"))).first()[0] or 0
+    return records.select([F.get("values", place).alias(f"_c{place}") for place in range(width)])

@@ -14,7 +14,7 @@ from parcelmill.months import add_months, first_day
 from parcelmill.sources.scratch import materialize_with
 from parcelmill.sources.targets import Target
 
-_ROWS_PER_ROUND_TRIP = 10_000
+_ROWS_PER_REQUEST = 10_000
 
 
 class Database:
@@ -37,8 +37,8 @@ class Database:
         self._options = {
             **self._properties,
             "numPartitions": str(connections),
-            "fetchsize": str(_ROWS_PER_ROUND_TRIP),
-            "batchsize": str(_ROWS_PER_ROUND_TRIP),
+            "fetchsize": str(_ROWS_PER_REQUEST),
+            "batchsize": str(_ROWS_PER_REQUEST),
             "preferTimestampNTZ": "true",
         }
 

@@ -43,7 +43,7 @@ class Version:
     """
 
     number: int = 0
-    schema: StructType | None = None
+    schema: StructType = field(default_factory=StructType)
     parts: dict[str, Part] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
@@ -55,7 +55,7 @@ class Version:
     @property
     def shape(self) -> tuple[int, int]:
         """The numbers of rows and columns."""
-        return self.rows, len(self.schema or [])
+        return self.rows, len(self.schema)
 
 
 class TableStore:
@@ -109,7 +109,7 @@ class TableStore:
         replacing: Collection[str] = (),
         note: dict | None = None,
     ) -> int:
-        """Add the rows as a named part, in place of the parts ``replacing``; return their number."""
+        """Add the rows as a named part, in place of any ``replacing``; return their number."""
         parts = self._parts_kept(name, df.schema, replacing)
         parts[part] = self._write(name, df)
         self._commit(name, df.schema, parts, note)
@@ -127,7 +127,7 @@ class TableStore:
             sizes = [F.count_if(F.col("slice") == key).alias(str(key)) for key in slices]
             sliced.observe(seen, *sizes).write.partitionBy("slice").parquet(f"{self.root}/{folder}")
             parts |= {key: Part(f"{folder}/slice={key}", rows) for key, rows in seen.get.items()}
-        self._commit(name, df.schema, parts, None)
+        self._commit(name, df.schema, parts)
 
     def copy(self, source: str, name: str) -> None:
         """Give a table's current rows a second name. Files never change, so both share them."""
@@ -136,6 +136,11 @@ class TableStore:
         if (held.parts, held.schema) != (version.parts, version.schema):
             self._commit(name, version.schema, version.parts, version.note)
 
+    def annotate(self, name: str, note: dict) -> None:
+        """Change only a table's note. A missing table is created without any columns."""
+        version = self.version(name)
+        self._commit(name, version.schema, version.parts, note)
+
     def _existing(self, name: str) -> Version:
         version = self.version(name)
         if not version.number:
@@ -163,7 +168,9 @@ class TableStore:
         df.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
         return Part(folder, seen.get["rows"])
 
-    def _commit(self, name: str, schema: StructType, parts: dict[str, Part], note: dict | None):
+    def _commit(
+        self, name: str, schema: StructType, parts: dict[str, Part], note: dict | None = None
+    ) -> None:
         version = Version(self.version(name).number + 1, schema, parts, note or {})
         text = json.dumps({**asdict(version), "schema": schema.jsonValue()}, indent=1)
         self._files.create_text(f"{self.root}/{name}/_versions/{version.number:010}.json", text)

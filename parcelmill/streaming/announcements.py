@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.run import Run
 from parcelmill.sources.keyed import KeyedTable
-from parcelmill.sources.store import TableStore
 from parcelmill.streaming.base import StreamJob
 
 
@@ -15,16 +15,18 @@ class LatestAnnouncement(StreamJob):
     """
 
     name = "latest_announcement"
+    inputs = ("announcements",)
 
-    def __init__(self, store: TableStore):
-        super().__init__(store)
-        self.quarantine = KeyedTable(store, "unusable_announcements", lambda rows: rows)
-        self._latest = KeyedTable(store, "latest_announcements", _latest_and_first)
+    def __init__(self, run: Run):
+        super().__init__(run)
+        self.quarantine = KeyedTable(run.store, "unusable_announcements", lambda rows: rows)
+        self._latest = KeyedTable(run.store, self.name, _latest_and_first)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("shipment_code").isNotNull() & F.col("load_dtm").isNotNull()
+        notices = batch.where(usable).withColumn("first_dtm", F.col("load_dtm"))
         self.quarantine.upsert(batch.where(~usable), batch_id)
-        self._latest.upsert(batch.where(usable).withColumn("first_dtm", F.col("load_dtm")), batch_id)
+        self._latest.upsert(notices, batch_id)
 
     def result(self) -> DataFrame:
         return self._latest.read()

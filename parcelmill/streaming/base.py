@@ -3,41 +3,43 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from parcelmill.operators.aggregates import merge_partials
 from parcelmill.operators.joins import PACKED_KEY, pack_key, unpack_key
+from parcelmill.run import Run
 from parcelmill.sources.keyed import KeyedTable
-from parcelmill.sources.store import TableStore
 from parcelmill.sources.tables import SCHEMAS
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes in new files, however old their time stamps are."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def source_stream(
-    spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive below a folder, with a source table's declared schema."""
-    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[table])
-    return reader.parquet(inbox, recursiveFileLookup=True)
-
-
 class StreamJob(ABC):
-    """A stream whose batches are merged into stored tables.
+    """A job that merges streams of its ``inputs`` into stored tables of a run.
 
     Its checkpoint lies among those tables, as neither is of any use without the other.
     """
 
     name: str
-
-    def __init__(self, store: TableStore):
-        self.store = store
+    inputs: Sequence[str]
+
+    def __init__(self, run: Run):
+        self.store = run.store
+
+    def file_streams(self, inbox: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The streams of the files that arrive, each one whole, below ``<inbox>/<input>``."""
+        # By default Spark passes over files that are a week older than the newest one.
+        options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
+        return [
+            self.read_files(self.store.spark.readStream.options(**options), name, f"{inbox}/{name}")
+            for name in self.inputs
+        ]
+
+    def read_files(self, reader: DataStreamReader, name: str, folder: str) -> DataFrame:
+        """An input's files: Parquet with the declared schema of the source table of that name."""
+        return reader.schema(SCHEMAS[name]).parquet(folder)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for input ``every`` so often, or ends when it has caught up."""
@@ -83,10 +85,10 @@ class CorrectedTotals(StreamJob):
     item_keys: Sequence[str]
     total_keys: Sequence[str]
 
-    def __init__(self, store: TableStore):
-        super().__init__(store)
-        self._items = KeyedTable(store, f"{self.name}_items", self._greatest, sorted_by="monat")
-        self._totals = KeyedTable(store, self.name, lambda df: merge_partials([df], self.total_keys))
+    def __init__(self, run: Run):
+        super().__init__(run)
+        self._items = KeyedTable(run.store, f"{self.name}_items", self._greatest, sorted_by="monat")
+        self._totals = KeyedTable(run.store, self.name, self._added_up)
 
     @abstractmethod
     def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -102,12 +104,15 @@ class CorrectedTotals(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _added_up(self, totals: DataFrame) -> DataFrame:
+        return merge_partials([totals], self.total_keys)
+
     def _greatest(self, rows: DataFrame) -> DataFrame:
         values = [F.max(name).alias(name) for name in rows.columns if name not in self.item_keys]
         return rows.groupBy(*self.item_keys).agg(*values)
 
     def _changed_items(self) -> DataFrame:
-        """The items that the last batch changed: as they were with ``sign`` -1, and as they are."""
+        """The items that the last batch changed, as they were (``sign`` -1) and are (+1)."""
         held, arrived = self._items.last_change()
         values = [name for name in arrived.columns if name not in self.item_keys]
         months = [row.monat for row in arrived.select("monat").distinct().collect()]
@@ -121,6 +126,6 @@ class CorrectedTotals(StreamJob):
         before = F.col("before")
         after = F.struct(*(F.greatest(name, before[name]).alias(name) for name in values))
         states = F.explode(F.create_map(F.lit(-1), before, F.lit(1), after)).alias("sign", "state")
-        changed = unpack_key(arrived.join(known, PACKED_KEY, "left").where(~before.eqNullSafe(after)))
-        signed = changed.select(*self.item_keys, states).where(F.col("state").isNotNull())
-        return signed.select(*self.item_keys, "sign", "state.*")
+        changed = arrived.join(known, PACKED_KEY, "left").where(~before.eqNullSafe(after))
+        signed = changed.select(PACKED_KEY, states).where(F.col("state").isNotNull())
+        return unpack_key(signed.select(PACKED_KEY, "sign", "state.*"))

@@ -2,41 +2,39 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
 from parcelmill.operators.rows import latest_per_key
 from parcelmill.plans.prices import extract
+from parcelmill.run import Run
 from parcelmill.sources.delimited import number_lines, text_blocks
 from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.scratch import materialize
-from parcelmill.sources.store import TableStore
-from parcelmill.streaming.base import StreamJob, file_stream
+from parcelmill.streaming.base import StreamJob
 
 _CONDITION_KEY = ["abrnr", "pl", "material"]
 
 
-def price_file_stream(
-    spark: SparkSession, inbox: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the price files that arrive below a folder. A file must appear whole."""
-    return text_blocks(file_stream(spark, files_per_batch), inbox)
-
-
-class DeliveredConditions(StreamJob):
+class NewestConditions(StreamJob):
     """The last delivered record for each account, price list and material.
 
     Files are ordered by their names, not by arrival, so a late or repeated file cannot undo a
     newer one. Each rejected line is kept once in ``quarantine``.
     """
 
-    name = "delivered_conditions"
+    name = "newest_conditions"
+    inputs = ("price_files",)
 
-    def __init__(self, store: TableStore):
-        super().__init__(store)
+    def __init__(self, run: Run):
+        super().__init__(run)
         each_line_once = partial(latest_per_key, keys=extract.LINE, order=[])
         last_delivered = partial(latest_per_key, keys=_CONDITION_KEY, order=extract.LINE)
-        self.quarantine = KeyedTable(store, "rejected_deliveries", each_line_once)
-        self._conditions = KeyedTable(store, "newest_conditions", last_delivered)
+        self.quarantine = KeyedTable(run.store, "rejected_deliveries", each_line_once)
+        self._conditions = KeyedTable(run.store, self.name, last_delivered)
+
+    def read_files(self, reader: DataStreamReader, name: str, folder: str) -> DataFrame:
+        return text_blocks(reader, folder)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         checked = materialize(extract.checked_records(number_lines(batch)))

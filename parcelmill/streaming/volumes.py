@@ -1,6 +1,5 @@
 """Trailing shipment counts, from the stream of monthly volume rows."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,27 +11,31 @@ from parcelmill.operators.joins import exclude_not_in
 from parcelmill.operators.rows import latest_per_key
 from parcelmill.plans.accounts.profile import HORIZONS, amount_column
 from parcelmill.plans.accounts.volumes import account_rows
+from parcelmill.run import Run
 from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.scratch import materialize
-from parcelmill.sources.store import TableStore
+from parcelmill.sources.tables import PROMO, SMALL
 from parcelmill.streaming.base import StreamJob
 
 
 class AccountHorizons(StreamJob):
-    """Each account's shipments over the horizons before a reference date, and its yearly litres.
+    """The trailing shipments and yearly litres of each account that is on no exclusion list.
 
     The state is one row per account, so Spark's own streaming aggregation holds it. Each batch
     yields the accounts that changed, whose rows then replace the stored ones.
     """
 
-    def __init__(self, store: TableStore, excluded: DataFrame, reference_date: date):
-        super().__init__(store)
+    name = "account_horizons"
+    inputs = ("monthly_volume",)
+
+    def __init__(self, run: Run):
+        super().__init__(run)
         # State built for one reference date is wrong for any other.
-        self.name = f"account_horizons_{month_containing(reference_date)}"
-        self._excluded = excluded
-        self._months = months_before(reference_date, max(HORIZONS))
+        self.name = f"{self.name}_{month_containing(run.reference_date)}"
+        self._excluded = run.sources.listed(PROMO, SMALL)
+        self._months = months_before(run.reference_date, max(HORIZONS))
         newest = partial(latest_per_key, keys=["abrnr"], order=["batch_id"])
-        self._totals = KeyedTable(store, self.name, newest)
+        self._totals = KeyedTable(run.store, self.name, newest)
 
     def prepare(self, monthly_volume: DataFrame) -> DataFrame:
         month = F.col("jahr_monat")

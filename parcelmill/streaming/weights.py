@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.functions.weights import WeightClasses
 from parcelmill.operators.rows import union_all
 from parcelmill.plans.weights import attribution
 from parcelmill.plans.weights.attribution import LABEL_PARTS, NOTICE_ORDER, PARCEL_MONTH, SCAN_ORDER
-from parcelmill.sources.store import TableStore
+from parcelmill.run import Run
 from parcelmill.streaming.base import CorrectedTotals
 
 
@@ -20,12 +19,13 @@ class DailyWeightClasses(CorrectedTotals):
     """
 
     name = "daily_weight_classes"
+    inputs = ("parcel_scans",)
     item_keys = (*PARCEL_MONTH, *SCAN_ORDER, *LABEL_PARTS)
     total_keys = ("ereignis_datum", "verf")
 
-    def __init__(self, store: TableStore, classes: WeightClasses = WeightClasses()):
-        super().__init__(store)
-        self._classes = classes
+    def __init__(self, run: Run):
+        super().__init__(run)
+        self._classes = run.settings.weight_classes
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         dated = scans.where(F.col("ereignis_datum").isNotNull())
@@ -44,6 +44,7 @@ class ParcelAttribution(CorrectedTotals):
     """
 
     name = "parcel_attribution"
+    inputs = ("parcel_scans", "announcements")
     item_keys = PARCEL_MONTH
     total_keys = ("monat", "ekpnr")
 

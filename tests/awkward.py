@@ -67,7 +67,7 @@ _RECORDS = [
 ]
 _FILES = {
     "odd records.csv": ["", 'a "preamble', _HEADER, *_RECORDS],
-    "_50% a+b: [c]/\N{LATIN SMALL LETTER U WITH DIAERESIS}.txt": ["a", "b", '"Verf.";"PL"', "01;L1"],
+    "_50% a+b: [c]/\N{PACKAGE}.txt": ["a", "b", '"Verf.";"PL"', "01;L1"],
     "header only.csv": ["a", "b", _HEADER],
     "no header.csv": ["a"],
 }

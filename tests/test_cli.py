@@ -4,9 +4,12 @@ import json
 
 import pytest
 
+from parcelmill import Run, Settings
 from parcelmill.cli import main
 from parcelmill.queries import all_queries
 from parcelmill.sources.store import TableStore
+from parcelmill.sources.tables import Sources
+from parcelmill.streaming.announcements import LatestAnnouncement
 from tests.helpers import rows
 
 
@@ -31,6 +34,16 @@ def test_a_run_takes_its_product_and_code_lists_from_the_arguments(spark, tiny,
     assert {row.pl for row in stored.collect()} == {"", "PB"}
 
 
+def test_a_stream_catches_up_and_ends(spark, tiny, tmp_path):
+    notices = Sources(spark, tiny)["announcements"]
+    notices.write.parquet(str(tmp_path / "inbox" / "announcements"))
+    folders = ["--data", tiny, "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path)]
+    main(["stream", "latest_announcement", *folders])
+    latest = LatestAnnouncement(Run(spark, tiny, Settings(output_dir=str(tmp_path)))).result()
+    usable = notices.dropna(subset=["shipment_code", "load_dtm"])
+    assert rows(latest, "shipment_code") == rows(usable.select("shipment_code").distinct())
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -41,11 +41,13 @@ def test_conflicts_of_one_account_with_many_periods(spark, frame):
         if (shared := days[a] & days[b])
     ]
     with configured(spark, AS_IF_LARGE):
-        assert rows(framework.contract_conflicts(frame("framework_contracts", *periods), MAY)) == expected
+        conflicts = framework.contract_conflicts(frame("framework_contracts", *periods), MAY)
+        assert rows(conflicts) == expected
 
 
 def test_rows_repeat_per_holder_but_not_per_contract_row(frame):
-    accounts = frame("abrnr string, ekpnr string, pl string", *[(a, "old", "mine") for a in "abc"], ())
+    keyed = [(account, "old", "mine") for account in "abc"]
+    accounts = frame("abrnr string, ekpnr string, pl string", *keyed, (None, "old"))
     contracts = frame(
         "account_contracts",
         *[("a", "x", "K", "H1", "RV", price_list) for price_list in ("L1", "L2")],
@@ -63,7 +65,11 @@ def test_rows_repeat_per_holder_but_not_per_contract_row(frame):
 def test_codes_of_different_kinds_and_empty_codes_link_nobody(frame):
     networks = holders.customer_networks(
         frame("account_contracts", ("b", None, None, "a"), ("e", None, None, "")),
-        frame("customer_groups", *[(c, None, None, None, g) for c, g in zip("bcef", ["X", "X", "", ""])]),
+        frame(
+            "customer_groups",
+            *[(customer, None, None, None, "X") for customer in "bc"],
+            *[(customer, None, None, None, "") for customer in "ef"],
+        ),
         frame("framework_contracts", ("X", "d", None, 0, 99991231), ("X", "a", None, 0, 20240430)),
         MAY,
     )

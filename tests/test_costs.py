@@ -26,7 +26,8 @@ def test_only_the_cost_report_leaves_out_promotions(run_over):
         account_lists=[("promoted", None, "promo"), ("regular", None, "small")],
     )
     assert rows(jobs.cost_report(run), "abrnr", "fixkosten") == [("regular", 20)]
-    assert rows(jobs.delivery_report(run), "abrnr", "rz") == [(None, 0), ("promoted", 0), ("regular", 2)]
+    delivered = rows(jobs.delivery_report(run), "abrnr", "rz")
+    assert delivered == [(None, 0), ("promoted", 0), ("regular", 2)]
     assert rows(run.store.read("cost_report_copy")) == rows(run.target.read("cost_report"))
 
 

@@ -66,7 +66,8 @@ def test_quantiles_are_own_weights_near_their_rank(spark, folder):
     for (customer, count, *quantiles), true in zip(estimates, exact, strict=True):
         assert (customer, count) == (true["customer"], len(true["weights"]))
         for fraction, weight in zip((0.5, 0.9, 0.99), quantiles):
-            low, high = math.floor((fraction - 0.005) * count), math.ceil((fraction + 0.005) * count)
+            low = math.floor((fraction - 0.005) * count)
+            high = math.ceil((fraction + 0.005) * count)
             assert weight in true["weights"][max(low - 1, 0) : high + 1]
 
 
@@ -98,9 +99,11 @@ def test_heavy_shippers_match_exact_counts(spark, folder):
 
 
 def test_the_volume_index_equals_scaling_every_account_in_turn(spark, small):
-    volumes = pd.read_parquet(Path(small) / "monthly_volume.parquet").drop(columns="vol_ber").dropna()
+    table = pd.read_parquet(Path(small) / "monthly_volume.parquet")
+    volumes = table.drop(columns="vol_ber").dropna()
     volumes["month"] = volumes.jahr * 100 + volumes.monat
-    kept = volumes.query("202205 <= month <= 202404 and num_sendung > 0 and auftraggeber_verfahren == '01'")
+    parcels = volumes.query("num_sendung > 0 and auftraggeber_verfahren == '01'")
+    kept = parcels.query("202205 <= month <= 202404")
     account = ["auftraggeber_ekp", "auftraggeber_teilnahme"]
     counts = kept.pivot_table("num_sendung", account, "month", "sum")
     observed = counts.ffill(axis=1).notna() & counts.bfill(axis=1).notna()
@@ -109,7 +112,8 @@ def test_the_volume_index_equals_scaling_every_account_in_turn(spark, small):
         levels = counts.sum(axis=1).values / (observed.values @ factors)
         factors = counts.sum().values / (levels @ observed.values)
     expected = np.c_[counts.columns, observed.sum(), counts.sum(), factors / factors.mean()]
-    np.testing.assert_allclose(rows(accounts.like_for_like_index(spark, small)), expected, rtol=1e-8)
+    index = rows(accounts.like_for_like_index(spark, small))
+    np.testing.assert_allclose(index, expected, rtol=1e-8)
 
 
 def test_one_tiny_account_is_enough_to_link_two_stretches_of_months(frame):
@@ -127,7 +131,8 @@ def test_the_forecast_beats_the_yearly_mean_without_looking_ahead(spark, small):
     known = result.toPandas()
     assert (known.forecast - known.actual).abs().sum() < (known.baseline - known.actual).abs().sum()
     volumes = changed_after(Sources(spark, small)["monthly_volume"], 202404)
-    assert rows(forecast.volume_forecast(volumes, MAY).drop("actual")) == rows(result.drop("actual"))
+    blind = forecast.volume_forecast(volumes, MAY)
+    assert rows(blind.drop("actual")) == rows(result.drop("actual"))
 
 
 def test_every_account_of_the_last_year_gets_a_usable_forecast(spark, folder):
@@ -137,7 +142,8 @@ def test_every_account_of_the_last_year_gets_a_usable_forecast(spark, folder):
             coalesce(sum(num_sendung) FILTER (jahr * 100 + monat = ahead), 0)::BIGINT,
             sum(num_sendung) FILTER (jahr * 100 + monat BETWEEN 202305 AND 202404) / 12 AS baseline
         FROM monthly_volume, (VALUES (202405), (202406)) months(ahead)
-        WHERE abrnr IS NOT NULL AND num_sendung > 0 AND jahr IN (2023, 2024) AND monat BETWEEN 1 AND 12
+        WHERE abrnr IS NOT NULL AND num_sendung > 0
+            AND jahr IN (2023, 2024) AND monat BETWEEN 1 AND 12
         GROUP BY 1, 2 HAVING baseline > 0 ORDER BY 1, 2
         """,
         folder,
@@ -155,7 +161,8 @@ def test_the_forecast_follows_the_season_and_lets_leavers_go(frame):
         *[("left", "", "", *ym, None, 30 if ym[1] == 5 else 10) for ym in months[:-3]],
     )
     expected = [0, 0, 300, 100]
-    assert [row[4] for row in rows(forecast.volume_forecast(volumes, MAY))] == pytest.approx(expected)
+    forecasts = [row[4] for row in rows(forecast.volume_forecast(volumes, MAY))]
+    assert forecasts == pytest.approx(expected)
 
 
 def test_dormant_accounts_rank_as_riskier_without_looking_ahead(spark, small, tmp_path):
@@ -167,19 +174,23 @@ def test_dormant_accounts_rank_as_riskier_without_looking_ahead(spark, small, tm
 
     volumes = changed_after(Sources(spark, small)["monthly_volume"], 202401)
     snapshots = dormancy.account_snapshots(volumes, 202401)
-    stored = dormancy.DormancyModel.from_table(Run(spark, small, settings).store.read("dormancy_model"))
+    table = Run(spark, small, settings).store.read("dormancy_model")
+    stored = dormancy.DormancyModel.from_table(table)
     assert dormancy.fit_dormancy_model(snapshots) == stored
-    assert rows(dormancy.score_accounts(snapshots, stored, 202401)) == rows(scores.drop("went_dormant"))
+    rescored = dormancy.score_accounts(snapshots, stored, 202401)
+    assert rows(rescored) == rows(scores.drop("went_dormant"))
 
 
 def test_every_recently_active_account_gets_a_risk_and_its_outcome(spark, folder):
     exact = run_sql(
         """
         SELECT auftraggeber_ekp || auftraggeber_verfahren || auftraggeber_teilnahme AS abrnr,
-            (sum(num_sendung) FILTER (jahr * 100 + monat BETWEEN 202311 AND 202401))::BIGINT AS recent,
+            (sum(num_sendung) FILTER (jahr * 100 + monat BETWEEN 202311 AND 202401))::BIGINT
+                AS recent,
             NOT bool_or(jahr * 100 + monat BETWEEN 202402 AND 202404)
         FROM monthly_volume
-        WHERE abrnr IS NOT NULL AND num_sendung > 0 AND jahr IN (2023, 2024) AND monat BETWEEN 1 AND 12
+        WHERE abrnr IS NOT NULL AND num_sendung > 0
+            AND jahr IN (2023, 2024) AND monat BETWEEN 1 AND 12
         GROUP BY 1 HAVING recent > 0 ORDER BY 1
         """,
         folder,
@@ -190,7 +201,8 @@ def test_every_recently_active_account_gets_a_risk_and_its_outcome(spark, folder
 
 
 def test_without_examples_the_risk_is_even(frame):
-    snapshots = dormancy.account_snapshots(frame("monthly_volume", ("a", "", "", 2024, 1, 1, 7)), 202401)
+    one_month = frame("monthly_volume", ("a", "", "", 2024, 1, 1, 7))
+    snapshots = dormancy.account_snapshots(one_month, 202401)
     model = dormancy.fit_dormancy_model(snapshots)
     assert rows(dormancy.score_accounts(snapshots, model, 202401)) == [("a", 7, 0.5)]
 

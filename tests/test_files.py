@@ -36,6 +36,12 @@ def test_files_are_stacked_by_their_own_headers(spark, tmp_path):
     ]
 
 
+def test_without_a_header_columns_go_by_position(spark, tmp_path):
+    (tmp_path / "plain.txt").write_text('note\n007\n"a;b";NA;c\n')
+    table = read_table(spark, tmp_path / "plain.txt", skip_rows=1, header=False)
+    assert rows(table) == [("007", None, None), ("a;b", None, "c")]
+
+
 def test_a_very_long_quoted_field_stays_whole(frame):
     remark = 'a;"' * 100_000
     line = '1;"' + remark.replace('"', '""') + '"'

@@ -11,6 +11,8 @@ from parcelmill import months
 from parcelmill.functions import dates, keys, numbers, text
 from parcelmill.functions.weights import WeightClasses
 
+ODD_CHARACTERS = "0+-7 \t\n\N{NO-BREAK SPACE}\N{EM SPACE}\N{PACKAGE}"
+
 
 @pytest.fixture(scope="module")
 def check(frame):
@@ -24,13 +26,15 @@ def check(frame):
 
 
 def test_months_are_counted_across_years():
-    assert [months.add_months(202405, n) for n in (-1, -5, -12, 8)] == [202404, 202312, 202305, 202501]
+    shifted = [months.add_months(202405, count) for count in (-1, -5, -12, 8)]
+    assert shifted == [202404, 202312, 202305, 202501]
     assert months.months_before(date(2024, 2, 1), 3) == [202311, 202312, 202401]
     assert months.last_day(202402) == date(2024, 2, 29)
 
 
 def test_month_index_steps_over_the_year_end(check):
-    check(lambda x: dates.month_at(dates.month_index(x) + 1), "int", {202312: 202401, 202311: 202312})
+    following = {202312: 202401, 202311: 202312}
+    check(lambda x: dates.month_at(dates.month_index(x) + 1), "int", following)
 
 
 def test_only_real_dates_are_read(check):
@@ -59,7 +63,7 @@ def test_codes_are_padded_behind_their_sign(check):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.sets(st.text("0+-7 \t\n\N{NO-BREAK SPACE}\N{EM SPACE}\N{PACKAGE}", max_size=8), min_size=20))
+@given(st.sets(st.text(ODD_CHARACTERS, max_size=8), min_size=20))
 def test_padding_and_stripping_agree_with_python(check, values):
     check(lambda x: text.zero_pad(x, 6), "string", {value: value.zfill(6) for value in values})
     check(text.strip, "string", {value: value.strip() for value in values})
@@ -71,7 +75,8 @@ def test_accounts_split_into_their_parts(check):
 
 
 def test_rounding_scales_before_it_breaks_ties(check):
-    check(lambda x: numbers.round_half_even(x, 2), "double", {0.125: 0.12, 0.375: 0.38, 1.015: 1.01})
+    ties = {0.125: 0.12, 0.375: 0.38, 1.015: 1.01}
+    check(lambda x: numbers.round_half_even(x, 2), "double", ties)
 
 
 def test_two_significant_digits(check):

@@ -61,7 +61,8 @@ def test_the_database_picks_the_valid_partners(database, frame, run_over):
 def test_a_batch_is_appended_once_and_an_empty_one_not_at_all(target, frame):
     batch = frame("code string, n double, unwanted int", ("007", 1.5), ("007", 1.5), (None, None))
     assert (target.append("t", batch.limit(0), "first"), target.count("t")) == (0, 0)
-    appended = [target.append("t", batch, name, ["code", "n"]) for name in ("first", "first", "next")]
+    names = ["first", "first", "next"]
+    appended = [target.append("t", batch, name, ["code", "n"]) for name in names]
     assert appended == [3, 0, 3]
     assert rows(target.read("t")) == [(None, None)] * 2 + [("007", 1.5)] * 4
 

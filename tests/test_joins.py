@@ -58,8 +58,9 @@ def test_the_two_exclusions_differ_in_null_accounts(frame, listed, not_in, exclu
     listed = frame("abrnr string", *zip(listed))
     assert rows(joins.exclude_not_in(accounts, listed)) == list(zip(not_in))
     assert rows(joins.exclude_accounts(accounts, listed)) == list(zip(excluded))
-    assert joins.exclusion_counts(accounts, listed, drops_null=True).first().rows_out == len(not_in)
-    assert joins.exclusion_counts(accounts, listed, drops_null=False).first().rows_out == len(excluded)
+    for drops_null, left_over in [(True, not_in), (False, excluded)]:
+        counts = joins.exclusion_counts(accounts, listed, drops_null).first()
+        assert counts.rows_out == len(left_over)
 
 
 def test_a_null_safe_join_matches_null_keys(frame):

@@ -90,6 +90,16 @@ def test_a_result_is_reused_only_by_the_same_run(spark, tiny, settings, change,
     assert later.save("result", spark.range(2)).count() == (1 if reused else 2)
 
 
+def test_resuming_a_stopped_rerun_does_not_keep_older_tables(spark, tiny, settings):
+    complete = Run(spark, tiny, settings)
+    for name in ("first", "second"):
+        complete.save(name, spark.range(1))
+    Run(spark, tiny, settings).save("first", spark.range(2))
+    resumed = Run(spark, tiny, replace(settings, resume=True))
+    assert [resumed.save(name, spark.range(2)).count() for name in ("first", "second")] == [2, 2]
+    assert resumed.reused == {"first"}
+
+
 def test_another_run_name_leaves_the_tables_alone(spark, tiny, settings):
     first = Run(spark, tiny, settings)
     first.save("result", spark.range(1))

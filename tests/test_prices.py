@@ -18,7 +18,11 @@ def condition(part, price_list, *days):
 
 
 def contracts(**calculations):
-    return [(f"{CUSTOMER}01{p}", CUSTOMER, name) for name, parts in calculations.items() for p in parts]
+    return [
+        (f"{CUSTOMER}01{part}", CUSTOMER, name)
+        for name, parts in calculations.items()
+        for part in parts
+    ]
 
 
 @pytest.mark.parametrize(
@@ -54,9 +58,10 @@ def test_a_calculation_takes_its_fields_from_different_accounts(run_over):
 
 def test_every_record_is_either_loaded_or_quarantined(run_over):
     # Made-up lines; all but the first record are broken on purpose.
-    records = [" 42 ;1;2;1.234,50;29.02.2024", "1;1;1;;;", "0;1;1;x", "1;1;1;1,5;x", "1;1;1;;30.02.2024"]
+    broken = ["1;1;1;;;", "0;1;1;x", "1;1;1;1,5;x", "1;1;1;;30.02.2024"]
+    records = [" 42 ;1;2;1.234,50;29.02.2024", *broken]
     texts = ["note", "", "Auftr.geb.;Verf.;Teiln.;Betrag;Gueltig_ab_l", *records, ""]
-    run = run_over(price_extract_lines=[("f.csv", n, text) for n, text in enumerate(texts, start=1)])
+    run = run_over(price_extract_lines=[("f.csv", *line) for line in enumerate(texts, start=1)])
     lines = run.sources["price_extract_lines"]
     assert rows(jobs.load_price_files(run, lines), "abrnr", "betrag", "gueltig_ab_l") == [
         ("00000000420102", Decimal("1234.50"), date(2024, 2, 29))
@@ -80,11 +85,15 @@ def test_price_files_are_read_from_a_folder(run_over, tmp_path):
 
 
 @pytest.mark.parametrize("published_before_stop", [False, True])
-def test_changes_are_published_once_despite_a_stop(run_over, frame, monkeypatch, published_before_stop):
+def test_changes_are_published_once_despite_a_stop(
+    run_over, frame, monkeypatch, published_before_stop
+):
     known = [condition("01", "L1", JAN), condition("02", "L1", JAN)]
-    run = run_over(price_conditions=known, account_contracts=contracts(A=["01"], B=["02"], C=["03"]))
+    calculations = contracts(A=["01"], B=["02"], C=["03"])
+    run = run_over(price_conditions=known, account_contracts=calculations)
     run.save(jobs.PRICE_LIST, jobs.build_price_list(run))
-    newer = frame("price_conditions", *known, condition("02", "IA", MAR), condition("03", "L1", MAR))
+    delivered = [condition("02", "IA", MAR), condition("03", "L1", MAR)]
+    newer = frame("price_conditions", *known, *delivered)
 
     def stop(*batch, append=run.target.append):
         if published_before_stop:

@@ -17,7 +17,8 @@ from tests.helpers import AS_IF_LARGE, configured, largest_partition_share, plan
 def test_latest_per_key_breaks_ties_by_the_other_columns(frame):
     versions = frame(
         "key string, day int, value int",
-        *[("a", 1, 9), ("a", 2, None), ("a", 2, 3), ("a", None, 99), (None, None, 1), (None, None, 2)],
+        *[("a", 1, 9), ("a", 2, None), ("a", 2, 3), ("a", None, 99)],
+        *[(None, None, 1), (None, None, 2)],
     )
     assert rows(latest_per_key(versions, ["key"], ["day"])) == [(None, None, 2), ("a", 2, 3)]
 

@@ -1,5 +1,6 @@
 """The streaming jobs with late rows, repeated rows and stops in the middle of a batch."""
 
+import os
 import time
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from parcelmill.plans.weights.attribution import attribute_parcels, priced_parcels, weight_months
+from parcelmill.sources.store import TableStore
 from parcelmill.sources.tables import Sources
 from parcelmill.streaming.announcements import LatestAnnouncement
-from parcelmill.streaming.base import source_stream
-from parcelmill.streaming.prices import DeliveredConditions, price_file_stream
+from parcelmill.streaming.prices import NewestConditions
 from parcelmill.streaming.volumes import AccountHorizons
 from parcelmill.streaming.weights import DailyWeightClasses, ParcelAttribution
 from tests.helpers import rows
@@ -22,22 +23,32 @@ LABEL, ANNOUNCER = 5000000001, 6000000002
 
 
 @pytest.fixture
-def deliver(spark, frame, tmp_path):
-    """Puts a file of rows into a table's inbox and returns the stream of that inbox."""
+def inbox(tmp_path):
+    return tmp_path / "inbox"
+
+
+@pytest.fixture
+def deliver(frame, inbox):
+    """Puts a file of a table's rows into the inbox."""
 
     def write(table, *new_rows):
-        frame(table, *new_rows).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
-        return source_stream(spark, table, str(tmp_path / table))
+        frame(table, *new_rows).coalesce(1).write.mode("append").parquet(str(inbox / table))
 
     return write
 
 
 @pytest.fixture
-def stop_after_write(store, monkeypatch):
-    """Runs a job so that it fails just after a batch's n-th write, before Spark records the batch."""
+def catch_up(inbox):
+    """Starts a job from its checkpoint and returns its rows once it has caught up."""
+    return lambda job, *columns: rows(job.catch_up(*job.file_streams(inbox)), *columns)
+
+
+@pytest.fixture
+def stop_after_write(catch_up, monkeypatch):
+    """Lets a job fail just after a batch's n-th write, before Spark has recorded the batch."""
 
-    def run(count, job, *streams):
-        written, append = [], store.append
+    def run(count, job):
+        written, append = [], TableStore.append
 
         def append_and_stop(*arguments, **options):
             written.append(append(*arguments, **options))
@@ -45,8 +56,8 @@ def stop_after_write(store, monkeypatch):
                 raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(store, "append", append_and_stop)
-            job.catch_up(*streams)
+            patch.setattr(TableStore, "append", append_and_stop)
+            catch_up(job)
 
     return run
 
@@ -56,54 +67,58 @@ def scan(code, day=MARCH_5, weight=1, loaded=MAY):
 
 
 @pytest.mark.parametrize("writes", [1, 2])
-def test_a_scan_that_is_delivered_again_counts_once(store, deliver, stop_after_write, writes):
-    DailyWeightClasses(store).catch_up(deliver("parcel_scans", scan("a"), scan(None)))
-    later = date(2024, 9, 1)
-    scans = deliver("parcel_scans", scan("a", loaded=later), scan(None), scan("a", weight=2))
-    stop_after_write(writes, DailyWeightClasses(store), scans)
-    assert rows(DailyWeightClasses(store).catch_up(scans)) == [(MARCH_5, "01", 4, 2, 1, 0, 0, 0, 0)]
+def test_a_redelivered_scan_counts_once(run_over, deliver, catch_up, stop_after_write, writes):
+    deliver("parcel_scans", scan("a"), scan(None))
+    catch_up(DailyWeightClasses(run_over()))
+    deliver("parcel_scans", scan("a", loaded=date(2024, 9, 1)), scan(None), scan("a", weight=2))
+    stop_after_write(writes, DailyWeightClasses(run_over()))
+    assert catch_up(DailyWeightClasses(run_over())) == [(MARCH_5, "01", 4, 2, 1, 0, 0, 0, 0)]
 
 
-def test_late_rows_on_either_side_correct_the_totals(store, deliver, stop_after_write):
-    scans, notices = deliver("parcel_scans", scan("a")), deliver("announcements")
-    assert rows(ParcelAttribution(store).catch_up(scans, notices)) == [(202403, str(LABEL), 1, 1, 0)]
+def test_late_rows_on_either_side_correct_the_totals(run_over, deliver, catch_up, stop_after_write):
+    job = ParcelAttribution(run_over())
+    deliver("parcel_scans", scan("a"))
+    deliver("announcements", ("b", datetime(2024, 3, 1), 7))
+    assert catch_up(job) == [(202403, str(LABEL), 1, 1, 0)]
 
-    deliver("announcements", ("a", datetime(2024, 2, 1), ANNOUNCER), ("b", datetime(2024, 3, 1), 7))
-    stop_after_write(1, ParcelAttribution(store), scans, notices)
-    assert rows(ParcelAttribution(store).catch_up(scans, notices)) == [(202403, str(ANNOUNCER), 1, 1, 1)]
+    deliver("announcements", ("a", datetime(2024, 2, 1), ANNOUNCER))
+    stop_after_write(1, job)
+    assert catch_up(job) == [(202403, str(ANNOUNCER), 1, 1, 1)]
 
-    deliver("parcel_scans", scan("a", date(2024, 3, 6), 3), scan("a", date(2024, 3, 1), 9), scan("b"))
-    assert rows(ParcelAttribution(store).catch_up(scans, notices)) == [(202403, str(ANNOUNCER), 1, 3, 1)]
+    newer, older = scan("a", date(2024, 3, 6), 3), scan("a", date(2024, 3, 1), 9)
+    deliver("parcel_scans", newer, older, scan("b"))
+    assert catch_up(job) == [(202403, str(ANNOUNCER), 1, 3, 1)]
 
 
-def test_many_small_batches_end_where_the_monthly_job_does(spark, store, awkward_tables, tmp_path):
-    sources, tables = Sources(spark, awkward_tables), ["parcel_scans", "announcements"]
-    for table in tables:
-        sources[table].repartition(10).write.parquet(str(tmp_path / table))
-    streams = [source_stream(spark, t, str(tmp_path / t), files_per_batch=1) for t in tables]
-    streamed = ParcelAttribution(store).catch_up(*streams)
+def test_many_small_batches_end_where_the_monthly_job_does(spark, run_over, awkward_tables, inbox):
+    sources, job = Sources(spark, awkward_tables), ParcelAttribution(run_over())
+    for table in job.inputs:
+        sources[table].repartition(10).write.parquet(str(inbox / table))
+    streamed = job.catch_up(*job.file_streams(inbox, files_per_batch=1))
 
     months = weight_months(MAY)
     coded = sources["parcel_scans"].dropna(subset=["sendungs_code"])
     parcels = priced_parcels(attribute_parcels(coded, sources["announcements"], months))
-    at_once = parcels.groupBy("monat", "ekpnr").agg(F.count("*"), F.sum("gewicht"), F.count("announced_ekp"))
+    measures = [F.count("*"), F.sum("gewicht"), F.count("announced_ekp")]
+    at_once = parcels.groupBy("monat", "ekpnr").agg(*measures)
     assert rows(streamed.where(F.col("monat").isin(months))) == rows(at_once)
 
 
-def test_an_older_notice_lowers_only_the_first_time(store, deliver, stop_after_write):
-    early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
+def test_an_older_notice_lowers_only_the_first_time(run_over, deliver, catch_up, stop_after_write):
+    job, early, late = LatestAnnouncement(run_over()), datetime(2024, 1, 1), datetime(2024, 2, 1)
     unusable = (None, late, 1)
-    LatestAnnouncement(store).catch_up(deliver("announcements", ("a", late, None), unusable))
-    notices = deliver("announcements", ("a", early, ANNOUNCER), ("a", None, 2), unusable)
-    job = LatestAnnouncement(store)
-    stop_after_write(1, job, notices)
-    assert rows(job.catch_up(notices)) == [("a", late, None, early)]
+    deliver("announcements", ("a", late, None), unusable)
+    catch_up(job)
+    deliver("announcements", ("a", early, ANNOUNCER), ("a", None, 2), unusable)
+    stop_after_write(1, job)
+    assert catch_up(job) == [("a", late, None, early)]
     assert rows(job.quarantine.read()) == [unusable, unusable, ("a", None, 2)]
 
 
-def test_a_running_job_takes_in_what_arrives_later(store, deliver):
-    job, moment = LatestAnnouncement(store), datetime(2024, 1, 1)
-    query = job.start(deliver("announcements", ("a", moment, 1)), every="100 milliseconds")
+def test_a_running_job_takes_in_what_arrives_later(run_over, deliver, inbox):
+    job, moment = LatestAnnouncement(run_over()), datetime(2024, 1, 1)
+    deliver("announcements", ("a", moment, 1))
+    query = job.start(*job.file_streams(inbox), every="100 milliseconds")
     try:
         query.processAllAvailable()
         deliver("announcements", ("b", moment, 2))
@@ -115,28 +130,32 @@ def test_a_running_job_takes_in_what_arrives_later(store, deliver):
     assert rows(job.result(), "shipment_code") == [("a",), ("b",)]
 
 
-def test_repeated_volume_rows_count_but_a_repeated_batch_does_not(store, frame, deliver, stop_after_write):
-    job = AccountHorizons(store, frame("abrnr string", ("listed0101",)), MAY)
+def test_a_repeated_row_counts_but_no_repeated_batch(run_over, deliver, catch_up, stop_after_write):
+    job = AccountHorizons(run_over(account_lists=[("listed0101", None, "small")]))
     april = ("a", "01", "01", 2024, 4, 2, 10)
-    job.catch_up(deliver("monthly_volume", april, ("listed", *april[1:])))
-    stop_after_write(1, job, deliver("monthly_volume", april))
-    volumes = deliver("monthly_volume", ("a", "01", "01", 2023, 11, None, -5))
-    assert rows(job.catch_up(volumes)) == [("a0101", 20, 20, 15, 15, 15, 40, 202404)]
+    deliver("monthly_volume", april, ("listed", *april[1:]))
+    catch_up(job)
+    deliver("monthly_volume", april)
+    stop_after_write(1, job)
+    deliver("monthly_volume", ("a", "01", "01", 2023, 11, None, -5))
+    assert catch_up(job) == [("a0101", 20, 20, 15, 15, 15, 40, 202404)]
 
 
-def test_a_late_or_repeated_price_file_undoes_nothing(spark, store, tmp_path, stop_after_write):
+def test_a_late_or_repeated_price_file_undoes_nothing(run_over, inbox, catch_up, stop_after_write):
     def deliver_file(path, *amounts):
         # A made-up file whose last record is broken on purpose.
         records = [f"1;1;1;{amount}" for amount in (*amounts, "broken")]
-        file = tmp_path / "inbox" / path
+        file = inbox / "price_files" / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text("\n".join(["", "", "Auftr.geb.;Verf.;Teiln.;Betrag", *records]))
-        return price_file_stream(spark, str(tmp_path / "inbox"))
+        return file
 
-    job = DeliveredConditions(store)
-    job.catch_up(deliver_file("2.csv", "2,00", "2,50"))
+    job = NewestConditions(run_over())
+    deliver_file("2.csv", "2,00", "2,50")
+    catch_up(job)
     deliver_file("again/2.csv", "2,00", "2,50")
-    files = deliver_file("1.csv", "1,00", "1,10", "1,20")
-    stop_after_write(1, job, files)
-    assert rows(job.catch_up(files), "file_name", "line_no", "betrag") == [("2.csv", 5, Decimal("2.50"))]
+    written_long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(deliver_file("1.csv", "1,00", "1,10", "1,20"), (written_long_ago, written_long_ago))
+    stop_after_write(1, job)
+    assert catch_up(job, "file_name", "line_no", "betrag") == [("2.csv", 5, Decimal("2.50"))]
     assert rows(job.quarantine.read(), "file_name", "line_no") == [("1.csv", 7), ("2.csv", 6)]

@@ -54,11 +54,12 @@ def test_a_large_account_has_no_extra_weight_in_the_distribution(frame):
         "abrnr string, gewicht_sum double, gewicht_bis01kg long, gewicht_ue01kg long",
         *[("small", 4.0, 3, 1), ("large", 20.4, 10, 10), ("unmapped", 1.0, 1, 0)],
     )
-    mapping = frame("abrnr string, kalknr string", ("small", "K"), ("large", "K"), ("unmapped", None))
+    mapping = frame("abrnr string, kalknr string", ("small", "K"), ("large", "K"), ("unmapped",))
     real = shares.weight_shares(histogram, mapping, classes)
     typical = shares.weight_distribution(real, classes)
     assert rows(typical) == [(1.0, 2, 0.625, 0.375)]
-    assert rows(shares.weight_estimate_error(real, typical, classes), "misplaced_share") == [(0.125,)] * 2
+    errors = shares.weight_estimate_error(real, typical, classes)
+    assert rows(errors, "misplaced_share") == [(0.125,)] * 2
 
 
 def test_extraction_resumes_and_refreshes_single_months(store, frame):
@@ -68,7 +69,8 @@ def test_extraction_resumes_and_refreshes_single_months(store, frame):
     february = store.version(slices.SCAN_SLICES).parts["202402"]
     assert rows(slices.extract_scans(store, scans, months)) == rows(scans)
 
-    refreshed = slices.extract_scans(store, frame("parcel_scans", scan("c")), [202403], refresh=True)
+    corrected = frame("parcel_scans", scan("c"))
+    refreshed = slices.extract_scans(store, corrected, [202403], refresh=True)
     assert store.version(slices.SCAN_SLICES).parts["202402"] == february
     summary = slices.slice_summary(refreshed, months)
     assert rows(summary, "monat", "row_count") == [(202402, 1), (202403, 1), (202404, 0)]
