@@ -18,6 +18,7 @@ from parcelmill.run import Run
 from parcelmill.session import build_session
 from parcelmill.settings import DEFAULTS, Settings
 from parcelmill.sources.jdbc import Database, DatabaseTarget
+from parcelmill.sources.scratch import scratch_scope
 from parcelmill.streaming.announcements import LatestAnnouncement
 from parcelmill.streaming.prices import NewestConditions
 from parcelmill.streaming.volumes import AccountHorizons
@@ -117,11 +118,12 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
         settings = replace(settings, target=DatabaseTarget(database))
     query = all_queries()[options.query]
     chosen = [settings] if "settings" in inspect.signature(query).parameters else []
-    result = query(spark, options.data, *chosen)
-    if options.export:
-        result.write.parquet(options.export)
-    else:
-        result.show(truncate=40)
+    with scratch_scope(spark):
+        result = query(spark, options.data, *chosen)
+        if options.export:
+            result.write.parquet(options.export)
+        else:
+            result.show(truncate=40)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:

@@ -29,9 +29,12 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     on = list(on)
+    if _fits_broadcast(table):
+        return facts.join(table, on, how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in on])
-    hot = [] if _fits_broadcast(table) else _hot_values(facts, key, tasks)
+    common_types = facts.select(on).union(table.select(on)).dtypes
+    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in common_types))
+    hot = _hot_values(facts, key, tasks)
     if not hot:
         return facts.join(table, on, how)
     # A task that is run again sees the same partition, so its rows get the same salt again.

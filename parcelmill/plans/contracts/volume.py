@@ -1,22 +1,50 @@
-"""The parcels that were shipped under each framework contract."""
+"""The parcels that were shipped under each framework contract.
 
-from pyspark.sql import DataFrame
+The contracts are worked out once per account and day, so a scan meets only those that apply to
+it. That is usually one. Where an account is under a crowd of contracts at once, its parcels are
+counted first and only the counts are repeated for each contract.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.aggregates import total
 from parcelmill.functions.dates import day_number, month_of
 from parcelmill.functions.keys import label_account
 from parcelmill.operators.joins import lookup
 from parcelmill.operators.periods import in_force_on
+from parcelmill.operators.rows import latest_per_key, union_all
 from parcelmill.plans.contracts.framework import contract_periods
+from parcelmill.sources.scratch import materialize
+
+_ACCOUNT_DAY = ["abrnr", "day"]
+_PARCEL_MONTH = ["sendungs_code", "monat"]
 
 
-def contract_parcel_volume(scans: DataFrame, framework_contracts: DataFrame) -> DataFrame:
+def contract_parcel_volume(
+    scans: DataFrame, framework_contracts: DataFrame, crowd: int = 8
+) -> DataFrame:
     """Distinct parcels and accounts per month and contract in force on the day of the scan.
 
-    Scans outside any contract count under a null contract. The contracts are worked out once per
-    account and day, so a scan meets only those that apply to it, in a join on equal keys.
+    Scans outside any contract count under a null contract. ``crowd`` is the number of contracts
+    on one day from which parcels are counted first; it does not change the result.
     """
-    weighed = (
+    weighed = _weighed_scans(scans)
+    in_force = in_force_on(contract_periods(framework_contracts), weighed, ["abrnr"])
+    covered = materialize(in_force.select(*_ACCOUNT_DAY, "contract").distinct())
+    crowded = materialize(covered.groupBy(_ACCOUNT_DAY).count().where(F.col("count") >= crowd))
+    if crowded.isEmpty():
+        members = lookup(weighed, covered, _ACCOUNT_DAY, "left").withColumn("pooled", F.lit(0))
+    else:
+        members = _pooled_members(weighed, covered, crowded)
+    return members.groupBy(F.col("contract").alias("rahmenvertrag"), "monat").agg(
+        (F.count_distinct("sendungs_code") + total("pooled")).alias("parcels"),
+        F.count_distinct("abrnr").alias("accounts"),
+    )
+
+
+def _weighed_scans(scans: DataFrame) -> DataFrame:
+    return (
         scans.where((F.col("gewicht") > 0) & (F.col("auftraggeber_ekp") > 0))
         .dropna(subset=["sendungs_code", "ereignis_datum", "verf", "teiln"])
         .select(
@@ -26,13 +54,42 @@ def contract_parcel_volume(scans: DataFrame, framework_contracts: DataFrame) ->
             month_of("ereignis_datum").alias("monat"),
         )
     )
-    in_force = in_force_on(contract_periods(framework_contracts), weighed, ["abrnr"])
-    covered_days = in_force.select("abrnr", "day", F.col("contract").alias("rahmenvertrag"))
-    return (
-        lookup(weighed, covered_days.distinct(), ["abrnr", "day"], "left")
-        .groupBy("rahmenvertrag", "monat")
-        .agg(
-            F.count_distinct("sendungs_code").alias("parcels"),
-            F.count_distinct("abrnr").alias("accounts"),
-        )
+
+
+def _pooled_members(weighed: DataFrame, covered: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each contract's parcels by month: most as ``pooled`` counts, the others by their codes.
+
+    A parcel's ``pool`` is its most crowded account of the month, with the crowded ``days`` on
+    which it was scanned there. Its other scans name it only to contracts that the pool misses.
+    """
+    visits = (
+        lookup(weighed, crowded, _ACCOUNT_DAY)
+        .groupBy(*_PARCEL_MONTH, F.col("abrnr").alias("pool"))
+        .agg(F.max("count").alias("contracts"), F.bit_or(_day_bit()).alias("days"))
+    )
+    pools = materialize(latest_per_key(visits, _PARCEL_MONTH, ["contracts"]).drop("contracts"))
+    month = F.floor(F.col("day") / 100).cast("int").alias("monat")
+    by_month = covered.groupBy(F.col("abrnr").alias("pool"), month, "contract")
+    pool_contracts = materialize(by_month.agg(F.bit_or(_day_bit()).alias("contract_days")))
+    pool_counts_it = F.col("days").bitwiseAND(F.col("contract_days")) != 0
+
+    sizes = pools.groupBy("pool", "monat", "days").agg(F.count("*").alias("pooled"))
+    counted = lookup(sizes, pool_contracts, ["pool", "monat"]).where(pool_counts_it)
+
+    in_pool = (F.col("abrnr") == F.col("pool")) & (F.col("days").bitwiseAND(_day_bit()) != 0)
+    others = materialize(lookup(weighed, pools, _PARCEL_MONTH, "left").where(_not_true(in_pool)))
+    named = materialize(lookup(others, covered, _ACCOUNT_DAY, "left"))
+    checked = lookup(named, pool_contracts, ["pool", "monat", "contract"], "left")
+    code = F.when(_not_true(pool_counts_it), F.col("sendungs_code"))
+    return union_all(
+        [counted.withColumnRenamed("pool", "abrnr"), checked.withColumn("sendungs_code", code)]
     )
+
+
+def _day_bit() -> Column:
+    """A yyyymmdd day as one bit, so that a month's set of days is one number."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col("day") % 100)
+
+
+def _not_true(condition: Column) -> Column:
+    return ~condition.eqNullSafe(True)

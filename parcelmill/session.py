@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ _DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A monthly run generates several hundred classes; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site per expression slows down building the wide monthly tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,5 +34,8 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]

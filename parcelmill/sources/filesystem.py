@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,16 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder below ``parent`` and remove it, with its content, at the end."""
+        own_folder = f"{parent}/{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(own_folder))
+        try:
+            yield own_folder
+        finally:
+            self._files.delete(self._path(own_folder), True)
+
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder another path, which must be free."""
         if self.exists(destination):

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from numbers import Number
 from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from parcelmill.months import add_months, first_day
 from parcelmill.sources.scratch import materialize_with
@@ -45,16 +47,21 @@ class Database:
     def query(self, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query, which the database answers.
 
-        ``split_by`` is a numeric or date column of the result, spelled as the database needs it.
-        Its range is divided among the connections; rows in which it is null arrive too.
+        ``split_by`` names a numeric or date column of the result, in any case. Its range is
+        divided among the connections; rows in which it is null arrive too.
         """
-        reader = self._spark.read
-        if split_by:
-            bounds = f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM ({query}) q"
-            low, high = self.query(bounds).first()
-            if low is not None:
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.jdbc(self._url, f"({query}) answer", properties=self._options)
+        answer = f"({query}) answer"
+        whole = self._spark.read.jdbc(self._url, answer, properties=self._options)
+        if split_by is None:
+            return whole
+        column = {name.lower(): name for name in whole.columns}[split_by.lower()]
+        quoted = self.column_list([column])
+        bounds = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {answer}"
+        low, high = (int(v) if isinstance(v, Number) else v for v in self.query(bounds).first())
+        if low is None:
+            return whole
+        reader = self._spark.read.options(partitionColumn=column, lowerBound=low, upperBound=high)
+        return reader.jdbc(self._url, answer, properties=self._options)
 
     def months(self, table: str, date_column: str, months: Sequence[int]) -> DataFrame:
         """The rows of a table in the given months, fetched with one query per month."""
@@ -82,6 +89,12 @@ class Database:
                 return False
         return True
 
+    def column_list(self, columns: Sequence[str]) -> str:
+        """Column names for a statement, quoted the way this database wants."""
+        with self.transaction() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(quote + name.replace(quote, quote * 2) + quote for name in columns)
+
     def execute(self, statement: str) -> None:
         """Run one statement and commit it."""
         with self.transaction() as connection:
@@ -135,7 +148,10 @@ class DatabaseTarget(Target):
         return int(self._database.query(f"SELECT COUNT(*) AS row_total FROM {table}").first()[0])
 
     def read(self, table: str) -> DataFrame:
-        return self._database.query(f"SELECT * FROM {table}")
+        everything = f"SELECT * FROM {table}"
+        fields = self._database.query(everything).schema
+        ranged = (f.name for f in fields if isinstance(f.dataType, NumericType | DateType))
+        return self._database.query(everything, split_by=next(ranged, None))
 
     def _append(self, table: str, df: DataFrame, batch: str) -> int:
         rows, expected = materialize_with(df, F.count("*"))
@@ -163,9 +179,8 @@ class DatabaseTarget(Target):
 
     def _move(self, staging: str, table: str, columns: Sequence[str], batch: str) -> None:
         entry = f"INSERT INTO {self._ledger} (target_name, batch_name) VALUES (?, ?)"
+        names = self._database.column_list(columns)
         with self._database.transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            names = ", ".join(quote + name.replace(quote, quote * 2) + quote for name in columns)
             _prepared(connection, entry, table, batch).executeUpdate()
             connection.createStatement().executeUpdate(
                 f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"

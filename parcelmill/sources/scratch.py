@@ -2,18 +2,37 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from threading import RLock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from parcelmill.sources.filesystem import FileSystem
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _setup = RLock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path below the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark)}/parcelmill/{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends."""
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -21,12 +40,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, spares later readers the recomputation and tells Spark the true size.
     """
-    folder = scratch_folder(df.sparkSession)
+    folder = f"{_scope_folder.get() or _scratch_root(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize` the rows, and compute one aggregate over them while they are written."""
     seen = Observation()
     stored = materialize(df.observe(seen, aggregate.alias("value")))
@@ -42,6 +61,10 @@ def pin_partitions(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/parcelmill"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

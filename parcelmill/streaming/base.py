@@ -11,6 +11,7 @@ from parcelmill.operators.aggregates import merge_partials
 from parcelmill.operators.joins import PACKED_KEY, pack_key, unpack_key
 from parcelmill.run import Run
 from parcelmill.sources.keyed import KeyedTable
+from parcelmill.sources.scratch import scratch_scope
 from parcelmill.sources.tables import SCHEMAS
 
 
@@ -47,7 +48,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
-            .foreachBatch(self.merge)
+            .foreachBatch(self._merge_and_tidy)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()
@@ -70,6 +71,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def _merge_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.store.spark):
+            self.merge(batch, batch_id)
+
 
 class CorrectedTotals(StreamJob):
     """Stored totals over items that later rows can change, such as a parcel's weight or payer.

@@ -1,4 +1,7 @@
-"""The session, the sample data and small helpers that all tests share."""
+"""The session, the sample data and small helpers that all tests share.
+
+All customers, accounts and codes that the tests build are made up.
+"""
 
 import os
 from pathlib import Path

@@ -5,7 +5,9 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
-from parcelmill.plans.contracts import framework, holders
+import pytest
+
+from parcelmill.plans.contracts import framework, holders, volume
 from tests.helpers import AS_IF_LARGE, configured, rows
 
 MAY = date(2024, 5, 1)
@@ -45,6 +47,37 @@ def test_conflicts_of_one_account_with_many_periods(spark, frame):
         assert rows(conflicts) == expected
 
 
+@pytest.mark.parametrize("crowd", [1, 4, 1000])
+def test_parcels_count_once_per_contract_whether_pooled_or_not(frame, crowd):
+    chance = random.Random(4)
+
+    def some_day():
+        return MAY + timedelta(chance.randrange(-31, 31))
+
+    scans = [(f"P{chance.randrange(150)}", some_day(), chance.randint(1, 4)) for _ in range(600)]
+    periods = [
+        (f"RV{chance.randrange(15)}", chance.choice([1, 1, 1, 2, 2, 3]), some_day(), some_day())
+        for _ in range(80)
+    ]
+    members = defaultdict(list)
+    for code, day, customer in scans:
+        names = {name for name, holder, a, b in periods if holder == customer and a <= day <= b}
+        for name in names or [None]:
+            members[name, number(day) // 100].append((code, customer))
+
+    counted = volume.contract_parcel_volume(
+        frame("parcel_scans", *[(code, day, 1, who, "01", "01") for code, day, who in scans]),
+        frame(
+            "framework_contracts",
+            *[(name, f"{who:010}0101", None, number(a), number(b)) for name, who, a, b in periods],
+        ),
+        crowd,
+    )
+    assert {row[:2]: row[2:] for row in rows(counted)} == {
+        key: tuple(len(set(values)) for values in zip(*pairs)) for key, pairs in members.items()
+    }
+
+
 def test_rows_repeat_per_holder_but_not_per_contract_row(frame):
     keyed = [(account, "old", "mine") for account in "abc"]
     accounts = frame("abrnr string, ekpnr string, pl string", *keyed, (None, "old"))

@@ -3,12 +3,14 @@
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelmill.operators.aggregates import merge_partials
 from parcelmill.operators.rows import latest_per_key
+from parcelmill.session import together
 from parcelmill.sources import backups, catalog, scratch
 from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.store import TableStore
@@ -155,6 +157,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, numbers):
     assert all(shared in path for path in scratch.materialize(numbers(1)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark, store, numbers):
+    earlier = scratch.materialize(numbers(1))
+    with scratch.scratch_scope(spark):
+        (inside,) = together(spark, lambda: scratch.materialize(numbers(2)))
+        stored, files = store.replace("t", inside), inside.inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert (rows(earlier), rows(stored)) == ([(1,)], [(2,)])
+
+
 def test_only_a_session_on_one_machine_can_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
