@@ -49,15 +49,18 @@ def exclude_accounts(df: DataFrame, listed: DataFrame, key: str = "abrnr") -> Da
     return lookup(df, listed.select(key).distinct(), [key], "left_anti")
 
 
+def exclude_totals(totals: DataFrame, listed: DataFrame, key: str = "abrnr") -> DataFrame:
+    """Like :func:`exclude_accounts` for aggregated rows, among which no key can be hot."""
+    return totals.join(listed.select(key).distinct(), key, "left_anti")
+
+
 def exclude_not_in(totals: DataFrame, listed: DataFrame, key: str = "abrnr") -> DataFrame:
-    """SQL's ``NOT IN``: rows without a key go as well, unless the list names no key at all.
+    """SQL's ``NOT IN`` for aggregated rows: those without a key go too, unless no key is listed.
 
     Spark would broadcast the list for ``NOT IN``, whatever its size; this is a plain anti join.
-    It is meant for rows that are already aggregated, with few of them per key.
     """
-    keys = listed.select(key).dropna()
-    keyed = totals.where(F.col(key).isNotNull() | ~keys.exists())
-    return keyed.join(keys.distinct(), key, "left_anti")
+    nothing_listed = ~listed.select(key).dropna().exists()
+    return exclude_totals(totals.where(F.col(key).isNotNull() | nothing_listed), listed, key)
 
 
 def exclusion_counts(

@@ -29,6 +29,9 @@ SILENT_MONTHS = 2
 
 _TRIAL_MONTHS = 6
 
+# With few accounts a month's factor can be next to zero, and dividing by it would be absurd.
+_WEAKEST_SEASON = 0.1
+
 
 def volume_forecast(monthly_volume: DataFrame, reference_date: date, ahead: int = 2) -> DataFrame:
     """Forecast the months from the reference date for accounts that shipped in the last year.
@@ -63,7 +66,7 @@ def _season(series: DataFrame, months: Sequence[int]) -> dict[int, float]:
     """The mean like-for-like factor of each month of the year; 1 for a month without data."""
     factors = defaultdict(list)
     for month, factor in month_factors(span_totals(series, months), months).items():
-        factors[month % 100].append(factor)
+        factors[month % 100].append(max(factor, _WEAKEST_SEASON))
     return {number: fmean(factors[number] or [1.0]) for number in range(1, 13)}
 
 

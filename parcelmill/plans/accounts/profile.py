@@ -12,7 +12,7 @@ from parcelmill.functions.keys import account_key
 from parcelmill.functions.numbers import ratio, round_half_even
 from parcelmill.months import months_around, months_before
 from parcelmill.operators.aggregates import month_columns
-from parcelmill.operators.joins import exclude_not_in
+from parcelmill.operators.joins import exclude_totals
 from parcelmill.plans.accounts.volumes import account_rows, recorded_starts
 
 ACCOUNT_PARTS = ["ekpnr", "verfa", "teiln"]
@@ -49,7 +49,7 @@ def account_month_base(
     for both joins and for whatever groups the result by account.
     """
     totals = month_totals(monthly_volume, months_before(reference_date)).repartition("abrnr")
-    base = attach_customer_since(exclude_not_in(totals, excluded), customer_since)
+    base = attach_customer_since(exclude_totals(totals, excluded), customer_since)
     return base.select("jahr_monat", *ACCOUNT, "kunden_seit", "vol_ber", "num_sendung")
 
 
@@ -92,7 +92,7 @@ def rolling_horizons(
     totals = month_totals(monthly_volume, months_before(reference_date, count + longest - 1))
     # An account is down to one row per month here. Gathering those before they are repeated for
     # each reference month saves shuffling the repeats.
-    regular = exclude_not_in(totals.repartition("abrnr"), excluded)
+    regular = exclude_totals(totals.repartition("abrnr"), excluded)
     reference_months, age = months_around(reference_date, 1 - count, 0), F.col("age")
     return (
         regular.withColumn("ref_month", F.explode(F.lit(reference_months)))

@@ -69,29 +69,28 @@ def delivery_report(run: Run) -> DataFrame:
     return run.save("delivery_report", as_doubles(build_delivery_report(run)))
 
 
-def calculation_actual_costs(run: Run, mapping: DataFrame) -> DataFrame:
-    """Store the actual cost of each price calculation."""
-    costs, units = build_account_costs(run), build_account_units(run)
-    actuals = rollups.calculation_actual_costs(costs, units, mapping)
-    return run.save("calculation_actual_costs", as_doubles(actuals))
-
-
-def build_account_facts(run: Run) -> DataFrame:
-    """Costs, units and shipments of the run's accounts, which both closing results start from."""
+def account_facts(run: Run) -> DataFrame:
+    """Store the costs, units and shipments of each account, which the steps below start from."""
     months = months_before(run.reference_date)
     shipments = account_shipments(run.sources["monthly_volume"], run.product, months)
     costs, units = build_account_costs(run), build_account_units(run)
-    return target.account_facts(costs, units, shipments, run.sources.listed(PROMO))
+    facts = target.account_facts(costs, units, shipments, run.sources.listed(PROMO))
+    return run.save("account_facts", facts)
+
+
+def calculation_actual_costs(run: Run, accounts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Store the actual cost of each price calculation."""
+    actuals = rollups.calculation_actual_costs(accounts, mapping)
+    return run.save("calculation_actual_costs", as_doubles(actuals))
 
 
 def target_cost_estimate(run: Run, accounts: DataFrame) -> DataFrame:
     """Store each customer's target cost."""
-    return run.save("target_cost_estimate", target.target_cost_estimate(accounts))
+    return run.save("target_cost_estimate", as_doubles(target.target_cost_estimate(accounts)))
 
 
-def customer_cost_data(run: Run) -> DataFrame:
+def customer_cost_data(run: Run, accounts: DataFrame) -> DataFrame:
     """Store the target costs and then the customer data set that compares actuals with them."""
-    accounts = build_account_facts(run)
     estimate = target_cost_estimate(run, accounts)
     contracts = run.sources["account_contracts"]
     customers = target.customer_cost_data(accounts, estimate, contracts, run.product)

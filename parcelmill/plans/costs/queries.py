@@ -41,7 +41,9 @@ def calculation_actual_costs(
 ) -> DataFrame:
     """What the accounts of each price calculation really cost, to hold against its price."""
     run = Run(spark, data_dir, settings)
-    return jobs.calculation_actual_costs(run, account_mapping(run.sources["account_contracts"]))
+    accounts = jobs.build_account_costs(run).join(jobs.build_account_units(run), "abrnr", "left")
+    mapping = account_mapping(run.sources["account_contracts"])
+    return jobs.calculation_actual_costs(run, accounts, mapping)
 
 
 def holder_cost_rollup(
@@ -94,21 +96,27 @@ def target_cost_estimate(
 ) -> DataFrame:
     """What each customer's units should cost, at the rates of accounts with parcels of its size."""
     run = Run(spark, data_dir, settings)
-    return jobs.target_cost_estimate(run, jobs.build_account_facts(run))
+    return jobs.target_cost_estimate(run, jobs.account_facts(run))
 
 
 def customer_cost_data(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per customer with quantities, actual cost, target cost and contract data."""
-    return jobs.customer_cost_data(Run(spark, data_dir, settings))
+    run = Run(spark, data_dir, settings)
+    return jobs.customer_cost_data(run, jobs.account_facts(run))
 
 
 def cost_window_rollforward(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store last month's twelve-month costs, move them on by a month and list the changes."""
+    """Move last month's stored twelve-month costs on by a month and list the changes.
+
+    If the run does not hold last month's report, that is stored first.
+    """
     run = Run(spark, data_dir, settings)
     month_before, new_month = months_before(run.reference_date, 2)
-    previous = window.build_window(run, month_before)
+    if window.stored_until(run) != month_before:
+        window.build_window(run, month_before)
+    previous = run.store.read(window.TABLE)
     return as_doubles(window.cost_changes(previous, window.roll_forward(run, new_month)))

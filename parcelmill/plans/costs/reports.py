@@ -22,7 +22,7 @@ from parcelmill.functions.keys import customer_of
 from parcelmill.functions.numbers import per_unit
 from parcelmill.months import months_before
 from parcelmill.operators.filters import month_window
-from parcelmill.operators.joins import exclude_not_in
+from parcelmill.operators.joins import exclude_not_in, exclude_totals
 from parcelmill.products import Product
 
 # The prozessstufe_id of handing a parcel to its recipient.
@@ -108,7 +108,7 @@ def account_costs(
         total("var_kosten").alias("varkosten"),
         total_where(F.col("prozessstufe_id") == DELIVERY_STAGE, "pmenge").alias("rz"),
     )
-    regular = totals.join(promo_accounts.select("abrnr").distinct(), "abrnr", "left_anti")
+    regular = exclude_totals(totals, promo_accounts)
     return regular.withColumn("kosten", F.col("fixkosten") + F.col("varkosten"))
 
 

@@ -21,7 +21,10 @@ SELECT
     *,
     left(abr, 10) AS ekpnr,
     CASE WHEN menge > 0 THEN menge WHEN shipments > 0 THEN shipments ELSE 0 END AS units,
-    CASE WHEN raummass > 0 THEN raummass WHEN shipment_litres > 0 THEN shipment_litres END AS litres
+    round_even(
+        CASE WHEN raummass > 0 THEN raummass WHEN shipment_litres > 0 THEN shipment_litres END
+        * 1e4, 0
+    ) / 1e4 AS litres
 FROM costs FULL JOIN ${account_units} counted USING (abr) FULL JOIN shipped USING (abr)
 WHERE abr IS NOT NULL
     AND abr NOT IN (SELECT abrnr FROM account_lists WHERE liste = 'promo' AND abrnr IS NOT NULL)

@@ -25,8 +25,8 @@ SELECT
     count(*) AS accounts,
     sum(units)::BIGINT AS units,
     sum(litres * units) / sum(units) FILTER (litres IS NOT NULL) AS litres_per_unit,
-    sum(units * fixed_rate) AS target_fixkosten,
-    sum(units * variable_rate) AS target_varkosten,
+    sum(round_even(units * fixed_rate * 1e4, 0)) / 1e4 AS target_fixkosten,
+    sum(round_even(units * variable_rate * 1e4, 0)) / 1e4 AS target_varkosten,
     target_fixkosten + target_varkosten AS target_kosten,
     target_kosten / sum(units) AS target_cost_per_unit
 FROM rated

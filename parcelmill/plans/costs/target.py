@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.aggregates import total, weighted_mean
 from parcelmill.functions.keys import customer_of, procedure_of
-from parcelmill.functions.numbers import per_unit, ratio
+from parcelmill.functions.numbers import per_unit, ratio, round_half_even
 from parcelmill.functions.weights import class_number
+from parcelmill.operators.joins import exclude_totals
 from parcelmill.products import Product
-from parcelmill.sources.scratch import materialize
 
 # Accounts are comparable if their mean litres per unit lie between the same two edges.
 SIZE_EDGES = (2, 5, 10, 20, 40, 80)
@@ -29,24 +29,24 @@ def account_facts(
     """One row per account that is not promotional and has costs, units or shipments.
 
     ``units`` and ``litres`` are the cost system's figures, or those of the shipment counts where
-    it has none. The rows are materialized, as rates and estimates both come from them.
+    it has none.
     """
     sides = costs.join(units, "abrnr", "full").join(shipments, "abrnr", "full")
     known = sides.where(F.col("abrnr").isNotNull())
-    regular = known.join(promo_accounts.select("abrnr").distinct(), "abrnr", "left_anti")
+    regular = exclude_totals(known, promo_accounts)
     chosen = {
         "ekpnr": customer_of("abrnr"),
         "units": F.coalesce(_if_positive("menge"), _if_positive("shipments"), F.lit(0)),
-        "litres": F.coalesce(_if_positive("raummass"), _if_positive("shipment_litres")),
+        "litres": _summable(F.coalesce(_if_positive("raummass"), _if_positive("shipment_litres"))),
     }
-    return materialize(regular.withColumns(chosen))
+    return regular.withColumns(chosen)
 
 
 def target_cost_estimate(accounts: DataFrame, edges: Sequence[float] = SIZE_EDGES) -> DataFrame:
     """Each shipping customer's units, costed at the pooled rates of its accounts' size classes.
 
     An account of unknown size takes the rates of the whole product. The estimate is null only if
-    no account at all has both costs and units.
+    no account at all has both costs and units. ``accounts`` is read twice, so it should be stored.
     """
     size_class = F.coalesce(class_number("litres", edges), F.lit(0))
     shipping = accounts.where(F.col("units") > 0).withColumn("size_class", size_class)
@@ -55,8 +55,8 @@ def target_cost_estimate(accounts: DataFrame, edges: Sequence[float] = SIZE_EDGE
         F.count("*").alias("accounts"),
         F.sum("units").alias("units"),
         weighted_mean("litres", "units").alias("litres_per_unit"),
-        F.sum(F.col("units") * F.col("rate.fixed")).alias("target_fixkosten"),
-        F.sum(F.col("units") * F.col("rate.variable")).alias("target_varkosten"),
+        F.sum(_summable(F.col("units") * F.col("rate.fixed"))).alias("target_fixkosten"),
+        F.sum(_summable(F.col("units") * F.col("rate.variable"))).alias("target_varkosten"),
     )
     cost = F.col("target_fixkosten") + F.col("target_varkosten")
     return customers.withColumns(
@@ -107,5 +107,10 @@ def _rates(accounts: DataFrame, classes: int) -> Column:
     return accounts.dropna(subset=["kosten"]).agg(F.array(overall, *by_class)).scalar()
 
 
+def _summable(value: Column) -> Column:
+    """A double to the four decimals of the cost system, so that sums do not depend on order."""
+    return round_half_even(value, 4).try_cast("decimal(24,4)")
+
+
 def _if_positive(name: str) -> Column:
     return F.when(F.col(name) > 0, F.col(name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parcelmill.functions.numbers import row_sum
 from parcelmill.months import add_months
 from parcelmill.operators.aggregates import month_columns
-from parcelmill.operators.joins import exclude_not_in, join_null_safe
+from parcelmill.operators.joins import exclude_totals, join_null_safe
 from parcelmill.plans.costs.reports import product_bookings
 from parcelmill.run import Run
 from parcelmill.sources.tables import PROMO
@@ -29,10 +29,14 @@ def build_window(run: Run, last_month: int) -> DataFrame:
     return _store(run, _costs_by_month(run, _window(last_month)), last_month)
 
 
+def stored_until(run: Run) -> int | None:
+    """The last month of the stored report; None if there is none."""
+    return run.store.note(TABLE).get("last_month")
+
+
 def roll_forward(run: Run, month: int) -> DataFrame:
     """Add a month to the stored report and retire its oldest. A month is applied only once."""
-    stored = run.store.read(TABLE)
-    last_month = run.store.note(TABLE)["last_month"]
+    stored, last_month = run.store.read(TABLE), stored_until(run)
     if month <= last_month:
         log.info("%s already covers %d", TABLE, month)
         return stored
@@ -77,7 +81,7 @@ def _costs_by_month(run: Run, months: list[int]) -> DataFrame:
         .groupBy(*_KEYS)
         .agg(*month_columns("monat", months, {"cost": "cost"}, F.sum))
     )
-    return exclude_not_in(totals.dropna(subset=["abrnr"]), run.sources.listed(PROMO))
+    return exclude_totals(totals.dropna(subset=["abrnr"]), run.sources.listed(PROMO))
 
 
 def _store(run: Run, by_month: DataFrame, last_month: int) -> DataFrame:

@@ -79,8 +79,7 @@ def weight_stage(run: Run) -> None:
 def pricing_stage(run: Run) -> None:
     """Store actual and target costs, the price list and the fact sheet; needs the other stages."""
     run.sources.require(PRICING_SOURCES)
-    actuals = partial(costs.calculation_actual_costs, mapping=run.store.read("account_mapping"))
-    _run_steps(run, actuals, costs.customer_cost_data, _prices_and_fact_sheet)
+    _run_steps(run, _actual_and_target_costs, _prices_and_fact_sheet)
 
 
 def refresh(run: Run) -> None:
@@ -112,6 +111,12 @@ def _run_steps(run: Run, *steps: Callable[[Run], object]) -> None:
     together(run.spark, *(partial(step, run) for step in steps))
 
 
+def _actual_and_target_costs(run: Run) -> None:
+    facts = costs.account_facts(run)
+    costs.calculation_actual_costs(run, facts, run.store.read("account_mapping"))
+    costs.customer_cost_data(run, facts)
+
+
 def _prices_and_fact_sheet(run: Run) -> None:
     figures = map(run.store.read, ["account_profile", "cost_report", "parcel_weight_histogram"])
     prices.pricing_fact_sheet(run, *figures, prices.current_price_list(run))

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.functions.keys import account_key
 from parcelmill.functions.numbers import ratio, round_half_even, row_sum
 from parcelmill.functions.weights import WeightClasses
 from parcelmill.operators.joins import lookup
-from parcelmill.plans.weights.attribution import priced_parcels
+from parcelmill.plans.weights.attribution import LABEL_PARTS, priced_parcels
 
 SHARE_DECIMALS = 6
 WEIGHT_DECIMALS = 1
@@ -22,9 +21,11 @@ WEIGHT_DECIMALS = 1
 def parcel_weight_histogram(parcels: DataFrame, classes: WeightClasses) -> DataFrame:
     """Total weight and parcels per class for each account of a paying, in-scope customer.
 
-    The account is that customer with the procedure and participation of the scanned label.
+    The account is that customer with the procedure and participation of the scanned label. If
+    the parcels do not carry those, the customer stands for the account.
     """
-    priced = priced_parcels(parcels).withColumn("abrnr", account_key("ekpnr", "verf", "teiln"))
+    parts = [name for name in LABEL_PARTS if name in parcels.columns]
+    priced = priced_parcels(parcels).withColumn("abrnr", F.concat("ekpnr", *parts))
     return priced.groupBy("abrnr", "ekpnr").agg(*classes.histogram("gewicht"))
 
 

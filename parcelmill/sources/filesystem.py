@@ -4,9 +4,12 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_moving = Lock()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -55,8 +58,12 @@ class FileSystem:
 
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder another path, which must be free."""
+        self._files.mkdirs(self._path(destination).getParent())
+        # HDFS refuses to rename onto a file, but a local disk would overwrite it.
+        with _moving:
+            free = not self.exists(destination)
+            if free and self._files.rename(self._path(source), self._path(destination)):
+                return
         if self.exists(destination):
             raise FileExistsError(f"{destination} already exists")
-        self._files.mkdirs(self._path(destination).getParent())
-        if not self._files.rename(self._path(source), self._path(destination)):
-            raise OSError(f"Could not move {source} to {destination}")
+        raise OSError(f"Could not move {source} to {destination}")

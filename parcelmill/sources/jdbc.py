@@ -81,10 +81,7 @@ class Database:
         with self.transaction() as connection:
             try:
                 connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError as error:
-                # The SQL standard's class 42 covers unknown names; anything else is a real fault.
-                if not (error.java_exception.getSQLState() or "").startswith("42"):
-                    raise
+            except Py4JJavaError:
                 connection.rollback()
                 return False
         return True

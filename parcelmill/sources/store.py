@@ -8,13 +8,14 @@ table::
     <root>/<table>/_versions/0000000002.json
 
 Readers follow the highest number. A table can therefore be rebuilt from itself, and frames
-read earlier stay valid. Nothing is ever deleted. A table has one writer at a time.
+read earlier stay valid. Nothing is ever deleted.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -110,24 +111,23 @@ class TableStore:
         note: dict | None = None,
     ) -> int:
         """Add the rows as a named part, in place of any ``replacing``; return their number."""
-        parts = self._parts_kept(name, df.schema, replacing)
-        parts[part] = self._write(name, df)
-        self._commit(name, df.schema, parts, note)
-        return parts[part].rows
+        self._check_columns(name, df)
+        written = self._write(name, df)
+        self._commit(name, df.schema, {part: written}, note, replacing)
+        return written.rows
 
     def replace_slices(self, name: str, df: DataFrame, by: Column, slices: Collection[int]) -> None:
         """Replace the listed slices of a table in one job and leave the others alone.
 
         A slice holds the rows with one value of ``by``. One that gets no rows becomes empty.
         """
-        parts = self._parts_kept(name, df.schema)
-        if slices:
-            folder, seen = self._new_folder(name), Observation()
-            sliced = df.withColumn("slice", by).where(F.col("slice").isin(*slices))
-            sizes = [F.count_if(F.col("slice") == key).alias(str(key)) for key in slices]
-            sliced.observe(seen, *sizes).write.partitionBy("slice").parquet(f"{self.root}/{folder}")
-            parts |= {key: Part(f"{folder}/slice={key}", rows) for key, rows in seen.get.items()}
-        self._commit(name, df.schema, parts)
+        self._check_columns(name, df)
+        folder, seen = self._new_folder(name), Observation()
+        sliced = df.withColumn("slice", by).where(F.col("slice").isin(*slices))
+        sizes = [F.count_if(F.col("slice") == key).alias(str(key)) for key in slices]
+        sliced.observe(seen, *sizes).write.partitionBy("slice").parquet(f"{self.root}/{folder}")
+        parts = {key: Part(f"{folder}/slice={key}", rows) for key, rows in seen.get.items()}
+        self._commit(name, df.schema, parts, replacing=parts)
 
     def copy(self, source: str, name: str) -> None:
         """Give a table's current rows a second name. Files never change, so both share them."""
@@ -147,15 +147,11 @@ class TableStore:
             raise FileNotFoundError(f"No table {name!r} is stored in {self.root}")
         return version
 
-    def _parts_kept(
-        self, name: str, schema: StructType, without: Collection[str] = ()
-    ) -> dict[str, Part]:
+    def _check_columns(self, name: str, df: DataFrame) -> None:
         version = self.version(name)
-        if version.number and version.schema.simpleString() != schema.simpleString():
-            raise ValueError(
-                f"Table {name!r} is {version.schema.simpleString()}, not {schema.simpleString()}"
-            )
-        return {key: part for key, part in version.parts.items() if key not in without}
+        held, offered = version.schema.simpleString(), df.schema.simpleString()
+        if version.number and held != offered:
+            raise ValueError(f"Table {name!r} is {held}, not {offered}")
 
     def _paths(self, parts: Collection[Part]) -> list[str]:
         return [f"{self.root}/{part.folder}" for part in parts if part.rows]
@@ -169,9 +165,26 @@ class TableStore:
         return Part(folder, seen.get["rows"])
 
     def _commit(
-        self, name: str, schema: StructType, parts: dict[str, Part], note: dict | None = None
+        self,
+        name: str,
+        schema: StructType,
+        parts: dict[str, Part],
+        note: dict | None = None,
+        replacing: Collection[str] | None = None,
     ) -> None:
-        version = Version(self.version(name).number + 1, schema, parts, note or {})
-        text = json.dumps({**asdict(version), "schema": schema.jsonValue()}, indent=1)
-        self._files.create_text(f"{self.root}/{name}/_versions/{version.number:010}.json", text)
-        log.info("Stored %s: %d rows, %d columns", name, *version.shape)
+        """Make the parts current, in place of those in ``replacing`` or else of all others.
+
+        If another run takes the next number first, this starts over from that run's version.
+        """
+        while True:
+            held = self.version(name)
+            gone = held.parts if replacing is None else replacing
+            kept = {key: part for key, part in held.parts.items() if key not in gone}
+            version = Version(held.number + 1, schema, kept | parts, note or {})
+            path = f"{self.root}/{name}/_versions/{version.number:010}.json"
+            text = json.dumps({**asdict(version), "schema": schema.jsonValue()}, indent=1)
+            with suppress(FileExistsError):
+                self._files.create_text(path, text)
+                break
+        if schema:
+            log.info("Stored %s: %d rows, %d columns", name, *version.shape)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.aggregates import total_where, weighted_total
 from parcelmill.months import month_containing, months_before
-from parcelmill.operators.joins import exclude_not_in
+from parcelmill.operators.joins import exclude_totals
 from parcelmill.operators.rows import latest_per_key
 from parcelmill.plans.accounts.profile import HORIZONS, amount_column
 from parcelmill.plans.accounts.volumes import account_rows
@@ -49,7 +49,7 @@ class AccountHorizons(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves the state only as the batch is read, so even a repeated one must be read.
-        changed = exclude_not_in(materialize(batch), self._excluded)
+        changed = exclude_totals(materialize(batch), self._excluded)
         self._totals.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:

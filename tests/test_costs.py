@@ -90,7 +90,8 @@ def test_new_business_is_costed_like_accounts_of_its_size(run_over):
             for customer, litres in [("6000000001", 8), ("6000000002", 70), ("6000000003", None)]
         ],
     )
-    newcomers = jobs.customer_cost_data(run).where(F.col("kosten").isNull())
+    customers = jobs.customer_cost_data(run, jobs.account_facts(run))
+    newcomers = customers.where(F.col("kosten").isNull())
     assert rows(newcomers, "ekpnr", "target_kosten") == [
         ("6000000001", 100),
         ("6000000002", 60),
@@ -99,7 +100,7 @@ def test_new_business_is_costed_like_accounts_of_its_size(run_over):
 
 
 def test_size_classes_predict_held_out_costs_better_than_one_rate(spark, small):
-    accounts = jobs.build_account_facts(Run(spark, small))
+    accounts = jobs.account_facts(Run(spark, small))
     held_out = F.xxhash64("ekpnr") > 0
     actual = accounts.where(held_out).groupBy("ekpnr").agg(F.sum("kosten").alias("actual"))
     hidden = accounts.withColumn("kosten", F.when(~held_out, F.col("kosten")))

@@ -62,6 +62,11 @@ def test_stored_folders_are_plain_parquet(spark, store, numbers):
     assert rows(spark.read.parquet(*store.folders("t"))) == [(1,), (2,)]
 
 
+def test_appends_at_the_same_time_all_arrive(spark, store, numbers):
+    together(spark, *(partial(store.append, "t", numbers(n), f"part {n}") for n in range(8)))
+    assert rows(store.read("t")) == list(zip(range(8)))
+
+
 def test_appending_other_columns_is_refused(store, numbers, frame):
     store.append("t", numbers(1), "first")
     with pytest.raises(ValueError, match="n:string"):

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from parcelmill.functions.weights import WeightClasses
 from parcelmill.plans.weights import attribution, shares, slices
 from tests.helpers import rows
@@ -48,6 +50,18 @@ def test_which_scan_and_announcement_count(frame):
     ]
 
 
+@pytest.mark.parametrize(
+    ("carry", "account"), [(attribution.LABEL_PARTS, f"{ANNOUNCER}0101"), ([], f"{ANNOUNCER}")]
+)
+def test_the_announcing_customer_decides_account_and_scope(frame, carry, account):
+    moment = datetime(2024, 3, 1)
+    scans = frame("parcel_scans", scan("enters", customer=0), scan("leaves"))
+    notices = frame("announcements", ("enters", moment, ANNOUNCER), ("leaves", moment, 9999999999))
+    parcels = attribution.attribute_parcels(scans, notices, [202403], carry)
+    histogram = shares.parcel_weight_histogram(parcels, WeightClasses((1,)))
+    assert rows(histogram) == [(account, str(ANNOUNCER), 1, 1, 0)]
+
+
 def test_a_large_account_has_no_extra_weight_in_the_distribution(frame):
     classes = WeightClasses((1,))
     histogram = frame(
