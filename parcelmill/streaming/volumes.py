@@ -13,7 +13,6 @@ from parcelmill.plans.accounts.profile import HORIZONS, amount_column
 from parcelmill.plans.accounts.volumes import account_rows
 from parcelmill.run import Run
 from parcelmill.sources.keyed import KeyedTable
-from parcelmill.sources.scratch import materialize
 from parcelmill.sources.tables import PROMO, SMALL
 from parcelmill.streaming.base import StreamJob
 
@@ -48,8 +47,11 @@ class AccountHorizons(StreamJob):
         return by_account.agg(*amounts, litres.alias("vol_12m"), F.max(month).alias("last_month"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the state only as the batch is read, so even a repeated one must be read.
-        changed = exclude_totals(materialize(batch), self._excluded)
+        if batch_id == self._totals.last_batch():
+            # Spark saves the state only as the batch is read, so even a repeated one must be read.
+            batch.write.format("noop").mode("append").save()
+            return
+        changed = exclude_totals(batch, self._excluded)
         self._totals.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:

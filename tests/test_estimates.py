@@ -98,21 +98,24 @@ def test_heavy_shippers_match_exact_counts(spark, folder):
     assert ((found.scans_est - found.scans).abs() <= 0.002 * found.total).all()
 
 
-def test_the_volume_index_equals_scaling_every_account_in_turn(spark, small):
-    table = pd.read_parquet(Path(small) / "monthly_volume.parquet")
+def test_the_volume_index_equals_scaling_every_account_in_turn(spark, folder):
+    table = pd.read_parquet(Path(folder) / "monthly_volume.parquet")
     volumes = table.drop(columns="vol_ber").dropna()
     volumes["month"] = volumes.jahr * 100 + volumes.monat
     parcels = volumes.query("num_sendung > 0 and auftraggeber_verfahren == '01'")
-    kept = parcels.query("202205 <= month <= 202404")
+    kept = parcels.query("202205 <= month <= 202404 and 1 <= monat <= 12")
     account = ["auftraggeber_ekp", "auftraggeber_teilnahme"]
     counts = kept.pivot_table("num_sendung", account, "month", "sum")
     observed = counts.ffill(axis=1).notna() & counts.bfill(axis=1).notna()
-    factors = np.ones(counts.shape[1])
-    for _ in range(200):
-        levels = counts.sum(axis=1).values / (observed.values @ factors)
-        factors = counts.sum().values / (levels @ observed.values)
+    cells = observed.values.astype(float)
+    by_account, by_month = counts.sum(axis=1).values, counts.sum().values
+    factors, previous = np.ones(len(by_month)), 0
+    while not np.allclose(factors, previous, rtol=1e-11, atol=0):
+        previous = factors
+        for _ in range(1000):
+            factors = by_month / (by_account / (cells @ factors) @ cells)
     expected = np.c_[counts.columns, observed.sum(), counts.sum(), factors / factors.mean()]
-    index = rows(accounts.like_for_like_index(spark, small))
+    index = rows(accounts.like_for_like_index(spark, folder))
     np.testing.assert_allclose(index, expected, rtol=1e-8)
 
 
@@ -200,6 +203,20 @@ def test_every_recently_active_account_gets_a_risk_and_its_outcome(spark, folder
     assert all(0 <= row[3] <= 1 for row in result)
 
 
+def test_fading_is_learned_as_a_warning_sign(frame):
+    def account(name, counts):
+        return [(name, "", "", 2022 + n // 12, n % 12 + 1, None, c) for n, c in enumerate(counts)]
+
+    history = [account(f"left {n}", [80] * n + [40, 20, 10]) for n in range(9, 20)]
+    history += [account(f"steady {n}", [80] * 25) for n in range(10)]
+    history += [account("fading", [80] * 22 + [40, 20, 10]), account("odd", [0, -5, None] * 8)]
+    volumes = frame("monthly_volume", *(row for months in history for row in months))
+    snapshots = dormancy.account_snapshots(volumes, 202401)
+    scores = dormancy.score_accounts(snapshots, dormancy.fit_dormancy_model(snapshots), 202401)
+    risks = dict(rows(scores, "abrnr", "risk"))
+    assert len(risks) == 11 and risks["steady 0"] < 0.1 < 0.5 < risks["fading"]
+
+
 def test_without_examples_the_risk_is_even(frame):
     one_month = frame("monthly_volume", ("a", "", "", 2024, 1, 1, 7))
     snapshots = dormancy.account_snapshots(one_month, 202401)
@@ -225,6 +242,23 @@ def test_segments_are_tight_repeatable_and_stored(spark, small, tmp_path):
     assert rows(reshuffled, "customer", "segment") == rows(result, "customer", "segment")
 
 
+def test_every_customer_with_enough_scans_gets_a_segment(spark, folder):
+    exact = run_sql(
+        """
+        SELECT auftraggeber_ekp, count(*) AS scans,
+            count(*) FILTER (gewicht <= 1) / scans, count(*) FILTER (gewicht > 20) / scans
+        FROM parcel_scans
+        WHERE gewicht > 0 AND verf = '01' AND ereignis_datum BETWEEN '2023-06-01' AND '2024-06-30'
+            AND auftraggeber_ekp BETWEEN 5000000000 AND 7000000000
+        GROUP BY 1 HAVING scans >= 20 ORDER BY 1
+        """,
+        folder,
+    ).to_pylist()
+    result = weights.weight_profile_segments(spark, folder).dropna()
+    columns = ["customer", "scans", "anteil_gewicht_bis01kg", "anteil_gewicht_ue20kg"]
+    assert rows(result, *columns) == [tuple(row.values()) for row in exact]
+
+
 def test_fewer_distinct_profiles_than_segments(frame):
     schema = "customer long, anteil_gewicht_bis01kg double, anteil_gewicht_ue01kg double"
     profiles = frame(schema, (1, 0.0, 1.0), (2, 1.0, 0.0), (3, 1.0, 0.0))
