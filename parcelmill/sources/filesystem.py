@@ -22,10 +22,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
-    def last_name(self, folder: str) -> str | None:
-        """The name that sorts last in a folder; None if it is missing or empty."""
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of the names in a folder that match a glob pattern; None if there is none."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-        in_order = self._files.globStatus(self._path(f"{literal}/*"))
+        in_order = self._files.globStatus(self._path(f"{literal}/{pattern}"))
         return in_order[-1].getPath().getName() if in_order else None
 
     def read_text(self, path: str) -> str:

@@ -9,9 +9,10 @@ from functools import cache
 from threading import RLock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from parcelmill.sources.filesystem import FileSystem
+from parcelmill.sources.parquet import write_and_measure
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _setup = RLock()
@@ -40,16 +41,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, spares later readers the recomputation and tells Spark the true size.
     """
-    folder = f"{_scope_folder.get() or _scratch_root(df.sparkSession)}/{uuid.uuid4().hex}"
+    folder = _table_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize` the rows, and compute one aggregate over them while they are written."""
-    seen = Observation()
-    stored = materialize(df.observe(seen, aggregate.alias("value")))
-    return stored, seen.get["value"]
+    folder = _table_folder(df.sparkSession)
+    value = write_and_measure(df, folder, aggregate)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), value
 
 
 def pin_partitions(df: DataFrame) -> DataFrame:
@@ -61,6 +62,10 @@ def pin_partitions(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _table_folder(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
 def _scratch_root(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/parcelmill"
 

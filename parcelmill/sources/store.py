@@ -18,11 +18,12 @@ from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmill.sources.filesystem import FileSystem
+from parcelmill.sources.parquet import write_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +70,8 @@ class TableStore:
 
     def version(self, name: str) -> Version:
         """The current state of a table."""
-        latest = self._files.last_name(f"{self.root}/{name}/_versions")
-        if latest is None or not latest.endswith(".json"):
+        latest = self._files.last_name(f"{self.root}/{name}/_versions", "[0-9]" * 10 + ".json")
+        if latest is None:
             return Version()
         saved = json.loads(self._files.read_text(f"{self.root}/{name}/_versions/{latest}"))
         parts = {key: Part(**part) for key, part in saved["parts"].items()}
@@ -122,11 +123,11 @@ class TableStore:
         A slice holds the rows with one value of ``by``. One that gets no rows becomes empty.
         """
         self._check_columns(name, df)
-        folder, seen = self._new_folder(name), Observation()
+        folder = self._new_folder(name)
         sliced = df.withColumn("slice", by).where(F.col("slice").isin(*slices))
-        sizes = [F.count_if(F.col("slice") == key).alias(str(key)) for key in slices]
-        sliced.observe(seen, *sizes).write.partitionBy("slice").parquet(f"{self.root}/{folder}")
-        parts = {key: Part(f"{folder}/slice={key}", rows) for key, rows in seen.get.items()}
+        counts = F.array(*(F.count_if(F.col("slice") == key) for key in slices))
+        sizes = write_and_measure(sliced, f"{self.root}/{folder}", counts, partition_by="slice")
+        parts = {str(key): Part(f"{folder}/slice={key}", rows) for key, rows in zip(slices, sizes)}
         self._commit(name, df.schema, parts, replacing=parts)
 
     def copy(self, source: str, name: str) -> None:
@@ -160,9 +161,8 @@ class TableStore:
         return f"{name}/{uuid.uuid4().hex}"
 
     def _write(self, name: str, df: DataFrame) -> Part:
-        folder, seen = self._new_folder(name), Observation()
-        df.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
-        return Part(folder, seen.get["rows"])
+        folder = self._new_folder(name)
+        return Part(folder, write_and_measure(df, f"{self.root}/{folder}", F.count("*")))
 
     def _commit(
         self,

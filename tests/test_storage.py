@@ -2,16 +2,18 @@
 
 from functools import partial
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from parcelmill.operators.aggregates import merge_partials
 from parcelmill.operators.rows import latest_per_key
 from parcelmill.session import together
-from parcelmill.sources import backups, catalog, scratch
+from parcelmill.sources import backups, catalog, parquet, scratch
 from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.store import TableStore
 from tests.helpers import AS_IF_LARGE, configured, failing, plan, rows
@@ -43,10 +45,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(store, numbers):
         store.read("new")
 
 
-def test_a_half_written_version_file_is_not_a_version(store, numbers):
+def test_half_written_and_stray_files_are_not_versions(store, numbers):
     versions = Path(store.root, "t", "_versions")
     versions.mkdir(parents=True)
-    (versions / ".draft-left-behind").write_text("{")
+    for name in (".draft-left-behind", "0000000001.json~", "notes.json"):
+        (versions / name).write_text("{")
     assert not store.exists("t")
     assert rows(store.replace("t", numbers(1))) == [(1,)]
 
@@ -82,6 +85,21 @@ def test_slices_are_replaced_and_emptied_without_touching_others(store, numbers)
     assert store.version("t").parts["1"] == untouched
 
 
+def test_rows_are_counted_from_the_files_if_spark_never_reports_them(store, numbers, monkeypatch):
+    def never_arrives(observation):
+        test_over.wait()
+        return {"value": None}
+
+    test_over = Event()
+    monkeypatch.setattr(Observation, "get", property(never_arrives))
+    monkeypatch.setattr(parquet, "_PATIENCE_SECONDS", 0.1)
+    store.replace("whole", numbers(1, 2))
+    store.replace_slices("sliced", numbers(1, 1), F.col("n"), [1, 2])
+    test_over.set()
+    assert store.version("whole").rows == 2
+    assert [part.rows for part in store.version("sliced").parts.values()] == [2, 0]
+
+
 def test_a_copy_does_not_follow_its_original(store, numbers):
     store.replace("t", numbers(1))
     store.copy("t", "copy")
