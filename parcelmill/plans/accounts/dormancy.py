@@ -67,7 +67,7 @@ def account_snapshots(monthly_volume: DataFrame, last_month: int) -> DataFrame:
         F.array(*(F.sum(F.col("counts")[place]) for place in range(len(months)))),
     )
     market = [float(shipments or 0) for shipments in market]
-    # A month with less history behind it would make every account look new.
+    # The data's first quarter gives no examples, as every account looks new in it.
     first_with_data = next((place for place, shipments in enumerate(market) if shipments), 0)
     first = min(max(first_with_data + QUARTER, _LOOKBACK - 1), len(months) - 1)
 

@@ -1,8 +1,8 @@
 """Forecasts of each account's shipments.
 
-An account's level is a mean of its recent months in which older ones fade and the season is
-taken out. The forecast is that level times the season of the month ahead. The season is learned
-from all accounts together, and the rate of fading by forecasting the last known months.
+An account's level is a mean of its recent months in which older ones fade, with spikes and the
+season taken out. The forecast is that level times the season of the month ahead. The season is
+learned from all accounts together, and the rate of fading by forecasting the last known months.
 """
 
 from collections import defaultdict
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.functions.numbers import ratio, row_sum
 from parcelmill.months import months_around, months_before
+from parcelmill.operators.columns import computed_once
 from parcelmill.plans.accounts.volume_index import month_factors, monthly_series, span_totals
 from parcelmill.plans.accounts.volumes import account_rows, active_months
 from parcelmill.sources.scratch import materialize
@@ -27,6 +28,9 @@ FADING_RATES = (0.4, 0.55, 0.7, 0.8, 0.9)
 # An account that has been silent for this many months is taken to have left.
 SILENT_MONTHS = 2
 
+# A month over this many times an account's median is a one-off or a mistake, not its new level.
+SPIKE_FACTOR = 10
+
 _TRIAL_MONTHS = 6
 
 # With few accounts a month's factor can be next to zero, and dividing by it would be absurd.
@@ -41,14 +45,15 @@ def volume_forecast(monthly_volume: DataFrame, reference_date: date, ahead: int
     """
     history = months_before(reference_date, HISTORY_MONTHS)
     future = months_around(reference_date, 0, ahead - 1)
-    series = materialize(monthly_series(account_rows(monthly_volume, history), ["abrnr"], history))
+    recorded = monthly_series(account_rows(monthly_volume, history), ["abrnr"], history)
+    last_year = row_sum(F.element_at("counts", -back) for back in range(1, 13))
+    series = materialize(_without_spikes(recorded.withColumn("baseline", last_year / 12)))
     season = _season(series, history)
     past_season = [season[month % 100] for month in history]
     level = _level(F.lit(len(history)), F.lit(_best_rate(series, past_season)), past_season)
-    last_year = row_sum(F.element_at("counts", -back) for back in range(1, 13))
     forecasts = (
         series.where(F.col("last_month") >= history[-12])
-        .select("abrnr", (last_year / 12).alias("baseline"), level.alias("level"))
+        .select("abrnr", "baseline", level.alias("level"))
         .select("*", F.posexplode(F.lit(future)).alias("step", "jahr_monat"))
     )
     future_season = F.lit([season[month % 100] for month in future])[F.col("step")]
@@ -62,6 +67,15 @@ def volume_forecast(monthly_volume: DataFrame, reference_date: date, ahead: int
     )
 
 
+def _without_spikes(series: DataFrame) -> DataFrame:
+    """The series with each spike in ``counts`` replaced by the account's median month."""
+    shipping = F.sort_array(F.array_remove("counts", 0))
+    median = F.get(shipping, F.floor((F.size(shipping) - 1) / 2).cast("int"))
+    usual = F.col("usual")
+    counts = F.transform("counts", lambda n: F.when(n / usual > SPIKE_FACTOR, usual).otherwise(n))
+    return computed_once(series, {"usual": median}).withColumn("counts", counts).drop("usual")
+
+
 def _season(series: DataFrame, months: Sequence[int]) -> dict[int, float]:
     """The mean like-for-like factor of each month of the year; 1 for a month without data."""
     factors = defaultdict(list)

@@ -98,17 +98,6 @@ def rewrite_with_backup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the customer groups and trim their names in place, keeping the originals."""
-    return _trim_stored_groups(Run(spark, data_dir, settings))
-
-
-def restore_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Trim the stored customer groups and take that back, keeping the trimmed version aside."""
     run = Run(spark, data_dir, settings)
-    _trim_stored_groups(run)
-    backups.restore_backups(run.store, ["customer_groups"], keep_suffix="_trimmed")
-    return run.store.read("customer_groups")
-
-
-def _trim_stored_groups(run: Run) -> DataFrame:
     run.save("customer_groups", run.sources["customer_groups"])
     return backups.rewrite_with_backup(run.store, "customer_groups", columns.trim_all)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 _DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A monthly run generates several hundred classes; by default only 100 are kept.

@@ -156,12 +156,13 @@ def test_every_account_of_the_last_year_gets_a_usable_forecast(spark, folder):
     assert all(0 <= row[4] < math.inf for row in result)
 
 
-def test_the_forecast_follows_the_season_and_lets_leavers_go(frame):
+def test_the_forecast_follows_the_season_but_not_spikes_or_leavers(frame):
     months = [(year, month) for year in (2022, 2023, 2024) for month in range(1, 13)][:28]
     volumes = frame(
         "monthly_volume",
         *[("stays", "", "", *ym, None, 300 if ym[1] == 5 else 100) for ym in months],
         *[("left", "", "", *ym, None, 30 if ym[1] == 5 else 10) for ym in months[:-3]],
+        ("stays", "", "", 2024, 3, None, 10**9),
     )
     expected = [0, 0, 300, 100]
     forecasts = [row[4] for row in rows(forecast.volume_forecast(volumes, MAY))]
