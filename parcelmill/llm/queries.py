@@ -2,15 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmill.llm import personal_data, secret_scan
 from parcelmill.llm.decontamination import contamination
+from parcelmill.llm.jaccard_join import jaccard_components
+from parcelmill.llm.line_dedup import remove_copied_lines
+from parcelmill.llm.nearest import quantize, top_inner_products
 from parcelmill.llm.packing import pack_pieces
+from parcelmill.llm.page_templates import extract_main_text
+from parcelmill.llm.sentence_dedup import remove_repeated_spans
 from parcelmill.llm.spans import span_digest
 from parcelmill.llm.tables import read_table, settle
 from parcelmill.llm.tokenizing import token_pieces
+from parcelmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -23,11 +29,29 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return contamination(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is among the fifth whose labels are held out."""
+    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 tokens."""
     return packing_plan(read_table(spark, sf_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of documents that share 85 per cent of their four-word shingles."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"), words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product, for every fiftieth as a query."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets, and how many are live or copied examples.
 
@@ -35,7 +59,7 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
 
-    def judged(verdict: str):
+    def judged(verdict: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["verdict"] == verdict)).cast("long")
 
     return secret_scan.scan_secrets(docs, owner="source", repository="doc_id").select(
@@ -46,15 +70,43 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the runs of sentences that the corpus has already had."""
+    rest = remove_repeated_spans(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return rest.withColumn("has_repeats", F.col("removed_sentences") > 0)
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data, and how much of each kind."""
     found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", *span_digest(F.col("spans"), personal_data.BASE_KINDS))
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with an earlier one."""
+    rest = remove_copied_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return rest.withColumn("has_repeats", F.col("removed_lines") > 0)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    articles = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model fitted to the labels that are not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Packed pieces with a checksum in place of their ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     summed = settle(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return pack_pieces(summed, SEQUENCE_TOKENS)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

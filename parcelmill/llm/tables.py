@@ -67,20 +67,19 @@ def filter_by_id(docs: DataFrame, listed: DataFrame, keep: bool) -> DataFrame:
     """
     ids = listed.select("doc_id")
     side = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
-    return docs.join(side, "doc_id", "left_semi" if keep else "left_anti")
+    return docs.join(side, docs["doc_id"] == side["doc_id"], "left_semi" if keep else "left_anti")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each document's ``text`` and whole ``row``, beside its row of ``findings`` if it has one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row")).join(
-        findings, "doc_id", "left"
-    )
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the other columns inside ``row``, where no name can clash."""
+    row = F.struct("*").withField("text", F.lit(None).cast("string"))
+    return docs.select("doc_id", "text", row.alias("row"))
 
 
-def updated_rows(found: DataFrame, **columns: Column) -> DataFrame:
-    """The documents of :func:`with_findings` again, with some columns added or replaced."""
+def updated_rows(packed: DataFrame, **columns: Column) -> DataFrame:
+    """The documents of :func:`packed_rows` again, with ``text`` and further columns set."""
     row = F.col("row")
     for name in columns:
         row = row.withField(name, F.col(name))
-    values = found.select("row", *(value.alias(name) for name, value in columns.items()))
+    values = packed.select("row", *(value.alias(name) for name, value in columns.items()))
     return values.select(row.alias("row")).select("row.*")

@@ -59,6 +59,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers from 0 to 2^31, in order."""
+    pairs = np.sort(major.astype(np.int64) << 32 | minor)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def running_total(values: np.ndarray) -> np.ndarray:
     """The sums of the first 0, 1, ... values. Unsigned sums wrap around."""
     totals = np.zeros(len(values) + 1, np.int64 if values.dtype == bool else values.dtype)
