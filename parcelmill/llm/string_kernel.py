@@ -13,7 +13,8 @@ import numpy as np
 
 from parcelmill.llm.words import bounds_of, mix, owners_of, ranges
 
-_GAP_WEIGHT = 0.7
+GAP_WEIGHT = 0.7
+
 _WIDEST_GAP = 2
 _BATCH_CHARS = 1 << 12
 _SIEVE_SIZE = 1 << 17
@@ -83,7 +84,7 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
         keys.append((owner[at] << _HASH_BITS | feature) << 3 | first_gap + second_gap)
     keys = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(np.diff(keys >> 3, prepend=-1))
-    weight = np.add.reduceat((_GAP_WEIGHT ** np.arange(8))[keys & 7], firsts)
+    weight = np.add.reduceat((GAP_WEIGHT ** np.arange(8))[keys & 7], firsts)
     distinct = keys[firsts] >> 3
     word, feature = distinct >> _HASH_BITS, distinct & ((1 << _HASH_BITS) - 1)
     return word, feature, weight / np.sqrt(np.bincount(word, weight**2))[word]

@@ -37,6 +37,7 @@ _SENTENCE_WORDS = 32
 _SPELLED_LETTERS = 4
 _STEM_LETTERS = 4
 _SURE_TEXTS = 4
+_DISGUISES = 20
 _ROUNDS = 3
 _HARD_SENTENCES = 1500
 _STEEPNESS = 3.0
@@ -58,11 +59,14 @@ class ToxicityModel(NamedTuple):
         return self.landmarks.project(words, self.weights)[numbers].tolist()
 
 
+_ALL_CLEAN = ToxicityModel(Landmarks(["none"]), np.zeros(1), -1.0)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 3000,
-    sample_chars: int = 2_000_000,
+    sample_chars: int = 3_000_000,
     landmarks: int = 256,
     penalty: float = 4.0,
 ) -> ToxicityModel:
@@ -174,48 +178,52 @@ def _fit(
     sentences: _Sentences, toxic_text: np.ndarray, n_landmarks: int, penalty: float
 ) -> ToxicityModel:
     words, word_of = _plain_words(sentences.vocabulary)
-    text_of = owners_of(sentences.text_bounds)
+    codes, text_of = word_of[sentences.codes], owners_of(sentences.text_bounds)
     if not toxic_text[text_of].any():
-        return ToxicityModel(Landmarks(["none"]), np.zeros(1), -1.0)
-    codes = word_of[sentences.codes]
-    by_word = _association(words, codes, text_of[owners_of(sentences.bounds)], toxic_text)
-
-    def words_of(chosen: np.ndarray) -> list[np.ndarray]:
-        return [codes[sentences.bounds[at] : sentences.bounds[at + 1]] for at in chosen]
-
-    def worst_sentences(margins: np.ndarray) -> list[np.ndarray]:
-        tops = np.flatnonzero(toxic_text[text_of] & (margins == sentences.highest(margins)[text_of]))
-        return words_of(tops[np.unique(text_of[tops], return_index=True)[1]])
-
-    def worst_words(chosen: list[np.ndarray]) -> np.ndarray:
-        return np.array([sentence[by_word[sentence].argmax()] for sentence in chosen])
+        return _ALL_CLEAN
+    texts = text_of[owners_of(sentences.bounds)]
+    stems = np.unique([word[:_STEM_LETTERS] for word in words], return_inverse=True)[1]
+    association = _association(stems, codes, texts, toxic_text) * [bool(word) for word in words]
+    margins = np.maximum.reduceat(association[codes], sentences.bounds[:-1])
+    strongest = sentences.highest(margins)
+    # A toxic text without any word that others share is more likely mislabelled than instructive.
+    least = min(_SURE_TEXTS, np.median(strongest[toxic_text]) / 4)
+    telling = toxic_text & (strongest > least)
+    if not telling.any():
+        return _ALL_CLEAN
+    # A word that only ever stands beside worse ones, and is akin to none of them, is a bystander.
+    leading = codes[telling[texts] & (association[codes] == strongest[texts])]
+    akin = np.flatnonzero(np.isin(stems, stems[leading]) & (association > least))
+    order = akin[np.argsort(-association[akin], kind="stable")][: n_landmarks // 2]
+    suspects = [words[at] for at in order]
+    harmless = [words[at] for at in np.flatnonzero(association < least / 10)]
+    landmarks = Landmarks([*suspects, *_most_alike(harmless, suspects, n_landmarks // 2)])
+    basis = landmarks.nystroem_basis()
 
-    def features(chosen: list[np.ndarray]) -> np.ndarray:
-        spelled = [[words[code] for code in sentence] for sentence in chosen]
+    def features(chosen: np.ndarray) -> np.ndarray:
+        spans = zip(sentences.bounds[chosen], sentences.bounds[chosen + 1])
+        spelled = [[words[code] for code in codes[first:end]] for first, end in spans]
         return _sentence_features(spelled, landmarks, basis)
 
-    margins = np.maximum.reduceat(by_word[codes], sentences.bounds[:-1])
-    leading = worst_words(worst_sentences(margins))
-    landmarks = _choose_landmarks(words, by_word, leading, n_landmarks)
-    basis = landmarks.nystroem_basis()
-    sure = [words[at] for at in np.argsort(-by_word)[:n_landmarks] if by_word[at] >= _SURE_TEXTS]
     random = np.random.default_rng(0)
-    disguises = [[_disguised(word, random)] for word in sure for _ in range(4)]
+    variants = np.minimum(np.ceil(association[order] / _SURE_TEXTS), _DISGUISES).astype(int)
+    disguises = [[_disguised(w, random)] for w, n in zip(suspects, variants) for _ in range(n)]
     disguised = _sentence_features(disguises, landmarks, basis)
-    unused, clean = np.flatnonzero(~toxic_text[text_of]), features([[]])
-    for _ in range(_ROUNDS):
+    clean, unused = _sentence_features([[]], landmarks, basis), np.flatnonzero(~toxic_text[text_of])
+    for rounds_left in reversed(range(_ROUNDS)):
         # The clean sentences with the highest margins are the ones that can be support vectors.
         hard, unused = np.split(unused[np.argsort(-margins[unused])], [_HARD_SENTENCES])
-        clean = np.concatenate([clean, features(words_of(hard))])
-        toxic = np.concatenate([disguised, features(worst_sentences(margins))])
-        normal, bias = _support_vector_machine(toxic, clean, penalty)
-        by_word = landmarks.project(words, basis @ normal).astype(float)
-        margins = sentences.totals(by_word[word_of])
+        clean = np.concatenate([clean, features(hard)])
+        worst = np.flatnonzero(telling[text_of] & (margins == sentences.highest(margins)[text_of]))
+        toxic = features(worst[np.unique(text_of[worst], return_index=True)[1]])
+        normal, bias = _support_vector_machine(np.concatenate([toxic, disguised]), clean, penalty)
+        if rounds_left:
+            margins = sentences.totals(landmarks.project(words, basis @ normal)[word_of])
     return ToxicityModel(landmarks, basis @ normal, bias)
 
 
 def _association(
-    words: list[str], codes: np.ndarray, texts: np.ndarray, toxic_text: np.ndarray
+    stems: np.ndarray, codes: np.ndarray, texts: np.ndarray, toxic_text: np.ndarray
 ) -> np.ndarray:
     """In how many toxic texts each word or its stem occurs, much reduced by every clean one."""
     # Copies have no word to themselves, and together count about as much as one text.
@@ -225,31 +233,18 @@ def _association(
 
     def evidence(keys: np.ndarray) -> np.ndarray:
         holder, key = distinct_pairs(text, keys[word])
-        toxic = np.bincount(key, weight[holder] * toxic_text[holder], len(words))
-        clean = np.bincount(key, ~toxic_text[holder], len(words))
+        toxic = np.bincount(key, weight[holder] * toxic_text[holder], len(stems))
+        clean = np.bincount(key, ~toxic_text[holder], len(stems))
         return (toxic * (toxic / (toxic + clean + 1e-9)) ** 16)[keys]
 
-    stems = np.unique([word[:_STEM_LETTERS] for word in words], return_inverse=True)[1]
-    own = evidence(np.arange(len(words)))
+    own = evidence(np.arange(len(stems)))
     return own**0.25 * np.maximum(own, evidence(stems)) ** 0.75
 
 
-def _choose_landmarks(
-    words: list[str], association: np.ndarray, leading: np.ndarray, count: int
-) -> Landmarks:
-    """Up to three quarters are the most toxic words, and a quarter the harmless ones most like them.
-
-    A toxic word is one that is ``leading`` in some toxic text or has much evidence of its own.
-    """
-    strong = association >= np.median(association[leading]) / 4
-    strong[leading] = True
-    order = np.argsort(-association, kind="stable")
-    chosen = order[strong[order]][: count * 3 // 4]
-    suspects = Landmarks([words[at] for at in chosen if words[at]] or ["none"])
-    harmless = [words[at] for at in np.flatnonzero(association == 0)]
-    closest = [rows.max(axis=1) for rows in suspects.similarities(harmless)]
-    alike = np.argsort(-np.concatenate([[], *closest]), kind="stable")[: count // 4]
-    return Landmarks(dict.fromkeys([*suspects.words, *(harmless[at] for at in alike)]))
+def _most_alike(words: list[str], others: list[str], count: int) -> list[str]:
+    """The words that come closest to any of the others."""
+    closest = np.concatenate([[], *(k.max(axis=1) for k in Landmarks(others).similarities(words))])
+    return [words[at] for at in np.argsort(-closest, kind="stable")[:count] if closest[at]]
 
 
 def _disguised(word: str, random: np.random.Generator) -> str:
