@@ -54,9 +54,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        anchors = _anchor_automaton()
+        anchors = anchor_automaton()
         for texts in batches:
-            yield pa.array([_expand(text.as_py() or "", anchors) for text in texts], _SPANS)
+            yield pa.array([expand_anchors(text.as_py() or "", anchors) for text in texts], _SPANS)
 
     return docs.withColumn("spans", scan(F.col("text").cast("string")))
 
@@ -70,18 +70,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     return find_personal_data(docs).withColumn("text", masked("text", "spans"))
 
 
-def _mask(text: str | None, spans: list) -> str | None:
-    if text is None:
-        return None
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind']}]"]
-        done = max(done, span["end"])
-    return "".join(parts) + text[done:]
-
-
-def _anchor_automaton() -> ahocorasick.Automaton:
+def anchor_automaton() -> ahocorasick.Automaton:
+    """An automaton that gives each anchor's length and its parsers by kind."""
     parsers_by_anchor = [
         (["@"], {"email": _email, "handle": _handle}),
         (string.digits, {"ip": _ip_address, "card": _card}),
@@ -102,7 +92,8 @@ def _anchor_automaton() -> ahocorasick.Automaton:
     return automaton
 
 
-def _expand(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
+def expand_anchors(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
+    """The spans of one text."""
     spans, consumed = [], dict.fromkeys(KINDS, 0)
     for last, (length, parsers) in anchors.iter(text):
         first = last + 1 - length
@@ -114,6 +105,17 @@ def _expand(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, i
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _mask(text: str | None, spans: list) -> str | None:
+    if text is None:
+        return None
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind']}]"]
+        done = max(done, span["end"])
+    return "".join(parts) + text[done:]
+
+
 def _email(text: str, first: int, after: int, floor: int) -> Match:
     start = first
     while start > floor and text[start - 1] in _MAILBOX:
