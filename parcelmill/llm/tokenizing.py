@@ -1,28 +1,29 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from parcelmill.llm.tables import id_and_text, one_row_per_id
-from parcelmill.llm.words import (
-    WordMemo,
-    bounds_of,
-    cut_bytes,
-    flat_bytes,
-    id_text_portions,
-    owners_of,
-)
+from parcelmill.llm.words import bounds_of, cut_bytes, id_text_portions, owners_of
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_WORDS_PER_CALL = 256
+# How a byte-level tokenizer splits text before it merges.
+_BYTE_LEVEL_SPLIT = (
+    r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+)
+# A run of white space much longer than this overflows the stack of tiktoken's pattern matcher.
+_VAST_GAP = 200_000
+_VAST_GAP_PATTERN = re.compile(rf"(?<!\s)\s{{{_VAST_GAP}}}")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -42,9 +43,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition)
         for doc_ids, texts in id_text_portions(batches):
-            ids, bounds = encoder.encode(texts)
-            ended = np.insert(ids, bounds[1:], end_id)
-            yield _pieces(doc_ids, ended, np.diff(bounds) + 1, capacity)
+            encoded = [encoder.encode(text) for text in texts.to_pylist()]
+            lengths = np.array([len(ids) for ids in encoded])
+            ended = np.insert(np.concatenate(encoded, dtype=ID_TYPE), np.cumsum(lengths), end_id)
+            yield _pieces(doc_ids, ended, lengths + 1, capacity)
 
     return id_and_text(one_row_per_id(docs)).mapInArrow(cut, _PIECES)
 
@@ -54,53 +56,34 @@ def _require_byte_level(definition: dict) -> None:
     plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
     if definition.get("normalizer") or splitter.get("type") != "ByteLevel" or not plain:
         raise ValueError("The tokenizer must be byte-level, without normalizer or prefix space")
+    model = definition["model"]
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("The tokenizer's ids must follow the order of its merges")
 
 
 class _Encoder:
-    """Gives the tokenizer's ids, but asks it for each distinct word only once.
-
-    A byte-level tokenizer never merges across the point where white space follows a visible
-    character, so a text may be cut there without changing its ids.
-    """
+    """Gives the tokenizer's ids. Its vocabulary is run by tiktoken, which is several times faster."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._memo = WordMemo()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of each text among them."""
-        data, text_bounds = flat_bytes(texts)
-        # Printable ASCII, or the second byte of a character from U+00C0 to U+07FF.
-        visible = (data > 32) & (data < 127)
-        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = visible[:-1] & ((data[1:] == 32) | (data[1:] == 10))
-        cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
-        words = cut_bytes(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._memo.apply(self._encode_words, distinct), pa.large_binary())
-        ids, id_bounds = flat_bytes(encoded.take(words.indices))
-        firsts = np.searchsorted(word_bounds, text_bounds)
-        return ids.view(ID_TYPE), id_bounds[firsts] // ID_TYPE.itemsize
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode("utf-8", "replace") for word in words]
-        calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(
-            calls, is_pretokenized=True, add_special_tokens=False
+        self._definition = definition
+        # The file spells each byte as a character; the invisible ones are moved to U+0100 onwards.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        moved = dict(enumerate(sorted({*range(256)} - {*visible}), start=256))
+        vocabulary = json.loads(definition)["model"]["vocab"]
+        ranks = {token.translate(moved).encode("latin-1"): n for token, n in vocabulary.items()}
+        self._fast = tiktoken.Encoding(
+            "byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
-        ids = np.concatenate([encoding.ids for encoding in encodings]).astype(ID_TYPE)
-        word_bounds = bounds_of(np.array([len(text.encode()) for text in texts]))
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
-        encoded = cut_bytes(ids, id_bounds * ID_TYPE.itemsize)
-        return encoded.to_numpy(zero_copy_only=False).tolist()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        if len(text) < _VAST_GAP or not _VAST_GAP_PATTERN.search(text):
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 def _pieces(
