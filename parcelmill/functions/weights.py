@@ -50,8 +50,8 @@ class WeightClasses:
         return [F.sum(weight).alias("gewicht_sum"), *counts]
 
     def parcels(self) -> Column:
-        """The number of parcels in a row of count columns."""
-        return row_sum(self.count_columns)
+        """The number of parcels in a row of count columns; a missing count adds nothing."""
+        return row_sum(map(F.zeroifnull, self.count_columns))
 
     def shares(self) -> dict[str, Column]:
         """The unrounded share columns for a row of count columns."""

@@ -10,9 +10,11 @@ from parcelmill.functions.aggregates import frequent_values, total, total_where
 
 PACKED_KEY = "_key"
 
-_MAX_HOT_KEYS = 256
 _PORTIONS = 64
 
+# The least number of counters that a sketch gets, and the most that Spark allows.
+_FEWEST_COUNTERS, _MOST_COUNTERS = 2048, 1_000_000
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, of which any number may share a key, with a table that has few rows per key.
@@ -108,13 +110,22 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_values(df: DataFrame, value: Column, tasks: int) -> list:
-    """The most frequent values that alone make up more than half of a task's fair share."""
-    sketch = frequent_values("value", top=_MAX_HOT_KEYS, tracked=12 * _MAX_HOT_KEYS)
+    """All values that alone make up more than half of a task's fair share.
+
+    There can be at most two for each task, and the sketch is sized for that.
+    """
+    counters = min(max(24 * tasks, _FEWEST_COUNTERS), _MOST_COUNTERS)
+    sketch = frequent_values("value", top=min(4 * tasks, counters), tracked=counters)
     # One task alone would be slow to merge the sketches of a very large table's partitions.
     portion = F.spark_partition_id() % _PORTIONS
-    portions = df.select(value.alias("value"), portion.alias("portion"))
+    portions = (
+        df.select(value.alias("value"), portion.alias("portion"))
+        .groupBy("portion")
+        .agg(F.count("*").alias("size"), sketch.alias("frequent"))
+        .select("size", F.filter("frequent", lambda f: f["count"] * 8 * tasks > F.col("size")))
+    )
     rows, counts = 0, Counter()
-    for _, size, frequent in portions.groupBy("portion").agg(F.count("*"), sketch).collect():
+    for size, frequent in portions.collect():
         rows += size
         counts.update(dict(frequent))
-    return [item for item, count in counts.most_common(_MAX_HOT_KEYS) if 2 * count * tasks > rows]
+    return [item for item, count in counts.items() if 2 * count * tasks > rows]

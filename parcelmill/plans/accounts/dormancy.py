@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from parcelmill.functions.numbers import row_sum
 from parcelmill.months import add_months
 from parcelmill.plans.accounts.volume_index import monthly_series
-from parcelmill.plans.accounts.volumes import account_rows, active_months
+from parcelmill.plans.accounts.volumes import account_rows, active_months, shipping_months
 from parcelmill.sources.scratch import materialize_with
 
 QUARTER = 3
-HISTORY_MONTHS = 30
 
 # An account is described by its last quarter, held against the half year before it.
 _LOOKBACK = 3 * QUARTER
@@ -61,7 +60,10 @@ def account_snapshots(monthly_volume: DataFrame, last_month: int) -> DataFrame:
     ``went_dormant`` is null where the following quarter ends after ``last_month``. No later row
     is read.
     """
-    months = [add_months(last_month, offset) for offset in range(1 - HISTORY_MONTHS, 1)]
+    # A snapshot needs only the months around a shipment, so long silences take no room.
+    shipping = shipping_months(monthly_volume, last_month) | {last_month}
+    around = {add_months(m, step) for m in shipping for step in range(1 - _LOOKBACK, 2 * QUARTER)}
+    months = sorted(month for month in around if month <= last_month)
     series, market = materialize_with(
         monthly_series(account_rows(monthly_volume, months), ["abrnr"], months),
         F.array(*(F.sum(F.col("counts")[place]) for place in range(len(months)))),

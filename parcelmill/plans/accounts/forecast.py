@@ -2,7 +2,8 @@
 
 An account's level is a mean of its recent months in which older ones fade, with spikes and the
 season taken out. The forecast is that level times the season of the month ahead. The season is
-learned from all accounts together, and the rate of fading by forecasting the last known months.
+learned from all accounts and all years together, and the rate of fading by forecasting the last
+known months.
 """
 
 from collections import defaultdict
@@ -17,11 +18,9 @@ from parcelmill.functions.numbers import ratio, row_sum
 from parcelmill.months import months_around, months_before
 from parcelmill.operators.columns import computed_once
 from parcelmill.plans.accounts.volume_index import month_factors, monthly_series, span_totals
-from parcelmill.plans.accounts.volumes import account_rows, active_months
+from parcelmill.plans.accounts.volumes import account_rows, active_months, shipping_months
 from parcelmill.sources.scratch import materialize
 
-HISTORY_MONTHS = 24
-
 # The candidates for the weight of a month against the month after it.
 FADING_RATES = (0.4, 0.55, 0.7, 0.8, 0.9)
 
@@ -43,7 +42,8 @@ def volume_forecast(monthly_volume: DataFrame, reference_date: date, ahead: int
     Only months before the reference date inform ``forecast``. Beside it stand the ``actual``
     shipments, so far as there are any, and the year's monthly mean as a ``baseline`` to beat.
     """
-    history = months_before(reference_date, HISTORY_MONTHS)
+    recent = months_before(reference_date, 12 + _TRIAL_MONTHS)
+    history = sorted(shipping_months(monthly_volume, recent[-1]).union(recent))
     future = months_around(reference_date, 0, ahead - 1)
     recorded = monthly_series(account_rows(monthly_volume, history), ["abrnr"], history)
     last_year = row_sum(F.element_at("counts", -back) for back in range(1, 13))

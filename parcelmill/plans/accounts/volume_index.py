@@ -6,6 +6,7 @@ monthly totals of accounts with the same first and last month. Spark reduces any
 accounts to those totals, a table of at most 300 rows for two years, which is then balanced.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,6 +20,8 @@ from parcelmill.plans.accounts.volumes import account_rows
 from parcelmill.products import Product
 from parcelmill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-10
 _MAX_STEPS = 200
 
@@ -96,5 +99,7 @@ def _balance(observed: np.ndarray, counts: np.ndarray) -> np.ndarray:
         logs += step / max(1.0, np.ptp(step))
         if np.ptp(step) < _TOLERANCE:
             break
+    else:
+        log.warning("Month factors still move by %.2g after %d steps", np.ptp(step), _MAX_STEPS)
     factors = np.exp(logs - logs.max())
     return factors / factors.mean()

@@ -47,6 +47,13 @@ def active_months(monthly_volume: DataFrame, months: Sequence[int]) -> DataFrame
     return shipping.groupBy("abrnr", "jahr_monat").agg(F.sum("num_sendung").alias("shipments"))
 
 
+def shipping_months(monthly_volume: DataFrame, last_month: int) -> set[int]:
+    """All calendar months up to ``last_month`` in which any account shipped."""
+    rows = account_rows(monthly_volume).where(F.col("num_sendung") > 0)
+    months = rows.select("jahr_monat").where(F.col("jahr_monat") <= last_month).distinct()
+    return {row.jahr_monat for row in months.collect()}
+
+
 def account_shipments(
     monthly_volume: DataFrame, product: Product, months: Sequence[int]
 ) -> DataFrame:

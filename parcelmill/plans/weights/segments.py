@@ -1,5 +1,6 @@
 """Typical weight profiles, learned by k-means from the customers' class shares."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,7 +16,10 @@ from parcelmill.products import Product
 from parcelmill.session import together
 from parcelmill.sources.scratch import materialize, pin_partitions
 
+log = logging.getLogger(__name__)
+
 _SEEDS = (1, 2, 3)
+_MAX_STEPS = 50
 _LEAST_PARTITIONS = 4
 _CUSTOMERS_PER_PARTITION = 200_000
 
@@ -72,9 +76,11 @@ def _learn_centres(profiles: DataFrame, shares: Sequence[str], count: int) -> li
     partitions = max(_LEAST_PARTITIONS, customers // _CUSTOMERS_PER_PARTITION)
     laid_out = profiles.repartition(partitions, "customer").sortWithinPartitions("customer")
     points = pin_partitions(laid_out.select(array_to_vector(F.array(*shares)).alias("features")))
-    fits = [partial(KMeans(k=count, seed=seed, maxIter=50).fit, points) for seed in _SEEDS]
+    fits = [partial(KMeans(k=count, seed=seed, maxIter=_MAX_STEPS).fit, points) for seed in _SEEDS]
     models = together(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: round(model.summary.trainingCost / customers, 9))
+    if best.summary.numIter >= _MAX_STEPS:
+        log.warning("The weight segments had not settled after %d steps", _MAX_STEPS)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

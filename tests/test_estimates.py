@@ -129,11 +129,23 @@ def test_one_tiny_account_is_enough_to_link_two_stretches_of_months(frame):
     assert [row[3] for row in index] == pytest.approx([0.5, 0.5, 1.5, 1.5], rel=1e-5)
 
 
-def test_the_forecast_beats_the_yearly_mean_without_looking_ahead(spark, small):
-    result = accounts.volume_forecast(spark, small)
+@pytest.mark.parametrize("model", ["forecast", "dormancy"])
+def test_the_oldest_months_are_learned_from(spark, small, model):
+    def learned(volumes):
+        if model == "forecast":
+            return rows(forecast.volume_forecast(volumes, MAY))
+        return dormancy.fit_dormancy_model(dormancy.account_snapshots(volumes, 202401))
+
+    volumes = Sources(spark, small)["monthly_volume"]
+    long_ago = volumes.where("jahr = 2022").withColumn("jahr", F.lit(2015))
+    assert learned(volumes.union(long_ago)) != learned(volumes)
+
+
+def test_the_forecast_beats_the_yearly_mean_without_looking_ahead(spark, folder):
+    result = accounts.volume_forecast(spark, folder)
     known = result.toPandas()
     assert (known.forecast - known.actual).abs().sum() < (known.baseline - known.actual).abs().sum()
-    volumes = changed_after(Sources(spark, small)["monthly_volume"], 202404)
+    volumes = changed_after(Sources(spark, folder)["monthly_volume"], 202404)
     blind = forecast.volume_forecast(volumes, MAY)
     assert rows(blind.drop("actual")) == rows(result.drop("actual"))
 

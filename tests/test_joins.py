@@ -35,6 +35,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, facts, table):
         assert largest_partition_share(joins.lookup(facts, table, ["key"], "left")) < 0.3
 
 
+def test_every_hot_key_is_found_however_many_tasks_there_are(spark):
+    row = F.col("id")
+    key = F.when(row % 2 == 0, row % 800).otherwise(-row)
+    hot = joins._hot_values(spark.range(200_000, numPartitions=4), key, tasks=20_000)
+    assert sorted(hot) == list(range(0, 800, 2))
+
+
 def test_a_small_table_is_broadcast_instead(facts, table):
     steps = plan(joins.lookup(facts, table, ["key"], "left"))
     assert "BroadcastHashJoin" in steps and "_salt" not in steps
