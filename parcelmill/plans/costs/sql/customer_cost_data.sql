@@ -9,7 +9,11 @@ WITH actuals AS (
         sum(rz)::DOUBLE AS rz,
         sum(fixed)::DOUBLE AS fixkosten,
         sum(variable)::DOUBLE AS varkosten,
-        sum(fixed + variable)::DOUBLE AS kosten
+        sum(fixed + variable)::DOUBLE AS kosten,
+        coalesce(sum(units) FILTER (fixed IS NULL), 0)::BIGINT AS uncosted_units,
+        coalesce(sum(fixed + variable) FILTER (units = 0), 0)::DOUBLE AS kosten_without_units,
+        (sum(fixed + variable) FILTER (units > 0))::DOUBLE AS compared_kosten,
+        sum(units) FILTER (fixed IS NOT NULL) AS compared_units
     FROM ${account_facts}
     GROUP BY ekpnr
 ), contracts AS (
@@ -19,11 +23,13 @@ WITH actuals AS (
     GROUP BY 1
 )
 SELECT
-    actuals.*,
-    kosten / nullif(actuals.units, 0) AS cost_per_unit,
+    actuals.* EXCLUDE (compared_kosten, compared_units),
+    compared_kosten / nullif(compared_units, 0) AS cost_per_unit,
     target_kosten,
     target_cost_per_unit,
-    kosten - target_kosten AS cost_over_target,
+    product_rate_units,
+    costed_target,
+    compared_kosten - costed_target AS cost_over_target,
     rv_ekp,
     coalesce(calculations, 0) AS calculations
 FROM actuals

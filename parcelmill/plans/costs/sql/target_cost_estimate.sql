@@ -27,6 +27,9 @@ SELECT
     sum(litres * units) / sum(units) FILTER (litres IS NOT NULL) AS litres_per_unit,
     sum(round_even(units * fixed_rate * 1e4, 0)) / 1e4 AS target_fixkosten,
     sum(round_even(units * variable_rate * 1e4, 0)) / 1e4 AS target_varkosten,
+    coalesce(sum(units) FILTER (NOT has_peers), 0)::BIGINT AS product_rate_units,
+    sum(round_even(costed_units * fixed_rate * 1e4, 0) + round_even(costed_units * variable_rate * 1e4, 0))
+        / 1e4 AS costed_target,
     target_fixkosten + target_varkosten AS target_kosten,
     target_kosten / sum(units) AS target_cost_per_unit
 FROM rated

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.functions.aggregates import total, weighted_mean
+from parcelmill.functions.aggregates import total, total_where, weighted_mean
 from parcelmill.functions.keys import customer_of, procedure_of
 from parcelmill.functions.numbers import per_unit, ratio, round_half_even
 from parcelmill.functions.weights import class_number
@@ -19,7 +19,7 @@ from parcelmill.products import Product
 # Accounts are comparable if their mean litres per unit lie between the same two edges.
 SIZE_EDGES = (2, 5, 10, 20, 40, 80)
 
-# A size class with fewer costed accounts than this takes the rates of the whole product.
+# The number of costed accounts from which a size class has rates of its own, by default.
 LEAST_PEERS = 5
 
 
@@ -42,21 +42,31 @@ def account_facts(
     return regular.withColumns(chosen)
 
 
-def target_cost_estimate(accounts: DataFrame, edges: Sequence[float] = SIZE_EDGES) -> DataFrame:
+def target_cost_estimate(
+    accounts: DataFrame, edges: Sequence[float] = SIZE_EDGES, least_peers: int = LEAST_PEERS
+) -> DataFrame:
     """Each shipping customer's units, costed at the pooled rates of its accounts' size classes.
 
-    An account of unknown size takes the rates of the whole product. The estimate is null only if
-    no account at all has both costs and units. ``accounts`` is read twice, so it should be stored.
+    An account of unknown size, or in a class with fewer than ``least_peers`` costed accounts,
+    takes the rates of the whole product; ``product_rate_units`` counts the units costed that way.
+    ``costed_target`` is the part of the target that has actual costs to be held against.
+    The estimate is null only if no account at all has both costs and units. ``accounts`` is read
+    twice, so it should be stored.
     """
     size_class = F.coalesce(class_number("litres", edges), F.lit(0))
     shipping = accounts.where(F.col("units") > 0).withColumn("size_class", size_class)
-    rated = shipping.withColumn("rate", _rates(shipping, len(edges) + 1)[F.col("size_class")])
+    rates = _rates(shipping, len(edges) + 1, least_peers)
+    rated = shipping.withColumn("rate", rates[F.col("size_class")])
+    fixed = _summable(F.col("units") * F.col("rate.fixed"))
+    variable = _summable(F.col("units") * F.col("rate.variable"))
     customers = rated.groupBy("ekpnr").agg(
         F.count("*").alias("accounts"),
         F.sum("units").alias("units"),
         weighted_mean("litres", "units").alias("litres_per_unit"),
-        F.sum(_summable(F.col("units") * F.col("rate.fixed"))).alias("target_fixkosten"),
-        F.sum(_summable(F.col("units") * F.col("rate.variable"))).alias("target_varkosten"),
+        F.sum(fixed).alias("target_fixkosten"),
+        F.sum(variable).alias("target_varkosten"),
+        total_where(F.col("rate.of_product"), "units").alias("product_rate_units"),
+        F.sum(F.when(F.col("kosten").isNotNull(), fixed + variable)).alias("costed_target"),
     )
     cost = F.col("target_fixkosten") + F.col("target_varkosten")
     return customers.withColumns(
@@ -67,7 +77,12 @@ def target_cost_estimate(accounts: DataFrame, edges: Sequence[float] = SIZE_EDGE
 def customer_cost_data(
     accounts: DataFrame, estimate: DataFrame, account_contracts: DataFrame, product: Product
 ) -> DataFrame:
-    """One row per customer with its contract data, quantities, actual cost and target cost."""
+    """One row per customer with its contract data, quantities, actual cost and target cost.
+
+    ``cost_per_unit`` and ``cost_over_target`` cover only the accounts that have both costs and
+    units. What they leave out is shown as ``uncosted_units`` and ``kosten_without_units``.
+    """
+    costed, shipping = F.col("kosten").isNotNull(), F.col("units") > 0
     actuals = accounts.groupBy("ekpnr").agg(
         F.count("*").alias("accounts"),
         F.count("kosten").alias("costed_accounts"),
@@ -75,35 +90,42 @@ def customer_cost_data(
         F.sum("units").alias("units"),
         weighted_mean("litres", "units").alias("litres_per_unit"),
         *(F.sum(name).alias(name) for name in ("rz", "fixkosten", "varkosten", "kosten")),
+        total_where(~costed, "units").alias("uncosted_units"),
+        total_where(~shipping, "kosten").alias("kosten_without_units"),
     )
     contracts = (
         account_contracts.where(procedure_of("abrnr") == product.procedure)
         .groupBy(customer_of("abrnr").alias("ekpnr"))
         .agg(F.min("rv_ekp").alias("rv_ekp"), F.count_distinct("kalknr").alias("calculations"))
     )
-    targets = estimate.select("ekpnr", "target_kosten", "target_cost_per_unit")
+    targets = estimate.select(
+        "ekpnr", "target_kosten", "target_cost_per_unit", "product_rate_units", "costed_target"
+    )
+    compared = F.col("kosten") - F.col("kosten_without_units")
+    costed_units = F.col("units") - F.col("uncosted_units")
     return (
-        actuals.withColumn("cost_per_unit", per_unit("kosten", "units"))
+        actuals.withColumn("cost_per_unit", per_unit(compared, costed_units))
         .join(targets, "ekpnr", "left")
-        .withColumn("cost_over_target", F.col("kosten") - F.col("target_kosten"))
+        .withColumn("cost_over_target", compared - F.col("costed_target"))
         .join(contracts, "ekpnr", "left")
         .fillna({"calculations": 0})
     )
 
 
-def _rates(accounts: DataFrame, classes: int) -> Column:
+def _rates(accounts: DataFrame, classes: int, least_peers: int) -> Column:
     """An array of (``fixed``, ``variable``) cost per unit: the product's, then each class's."""
 
-    def pooled(peer: Column) -> Column:
+    def pooled(peer: Column, of_product: bool = False) -> Column:
         units = F.sum(F.when(peer, F.col("units")))
         return F.struct(
             ratio(F.sum(F.when(peer, F.col("fixkosten"))), units).alias("fixed"),
             ratio(F.sum(F.when(peer, F.col("varkosten"))), units).alias("variable"),
+            F.lit(of_product).alias("of_product"),
         )
 
-    overall = pooled(F.lit(True))
+    overall = pooled(F.lit(True), of_product=True)
     peers = [F.col("size_class") == number for number in range(1, classes + 1)]
-    by_class = [F.when(F.count_if(p) >= LEAST_PEERS, pooled(p)).otherwise(overall) for p in peers]
+    by_class = [F.when(F.count_if(p) >= least_peers, pooled(p)).otherwise(overall) for p in peers]
     return accounts.dropna(subset=["kosten"]).agg(F.array(overall, *by_class)).scalar()
 
 
