@@ -29,14 +29,11 @@ def contract_parcel_volume(
     Scans outside any contract count under a null contract. ``crowd`` is the number of contracts
     on one day from which parcels are counted first; it does not change the result.
     """
-    weighed = _weighed_scans(scans)
+    weighed = materialize(_weighed_scans(scans))
     in_force = in_force_on(contract_periods(framework_contracts), weighed, ["abrnr"])
     covered = materialize(in_force.select(*_ACCOUNT_DAY, "contract").distinct())
     crowded = materialize(covered.groupBy(_ACCOUNT_DAY).count().where(F.col("count") >= crowd))
-    if crowded.isEmpty():
-        members = lookup(weighed, covered, _ACCOUNT_DAY, "left").withColumn("pooled", F.lit(0))
-    else:
-        members = _pooled_members(weighed, covered, crowded)
+    members = _pooled_members(weighed, covered, crowded)
     return members.groupBy(F.col("contract").alias("rahmenvertrag"), "monat").agg(
         (F.count_distinct("sendungs_code") + total("pooled")).alias("parcels"),
         F.count_distinct("abrnr").alias("accounts"),
@@ -77,7 +74,7 @@ def _pooled_members(weighed: DataFrame, covered: DataFrame, crowded: DataFrame)
     counted = lookup(sizes, pool_contracts, ["pool", "monat"]).where(pool_counts_it)
 
     in_pool = (F.col("abrnr") == F.col("pool")) & (F.col("days").bitwiseAND(_day_bit()) != 0)
-    others = materialize(lookup(weighed, pools, _PARCEL_MONTH, "left").where(_not_true(in_pool)))
+    others = lookup(weighed, pools, _PARCEL_MONTH, "left").where(_not_true(in_pool))
     named = materialize(lookup(others, covered, _ACCOUNT_DAY, "left"))
     checked = lookup(named, pool_contracts, ["pool", "monat", "contract"], "left")
     code = F.when(_not_true(pool_counts_it), F.col("sendungs_code"))

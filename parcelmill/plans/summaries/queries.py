@@ -9,6 +9,7 @@ from parcelmill.months import months_before
 from parcelmill.operators import aggregates as grouped
 from parcelmill.operators import columns, joins
 from parcelmill.operators.columns import as_doubles
+from parcelmill.operators.rows import union_all
 from parcelmill.plans.accounts import profile, trends
 from parcelmill.plans.accounts.jobs import build_account_month_base, build_account_profile
 from parcelmill.plans.contracts.master import account_mapping, calculation_accounts
@@ -17,6 +18,7 @@ from parcelmill.plans.weights import shares
 from parcelmill.plans.weights.slices import loaded_late
 from parcelmill.run import Run
 from parcelmill.settings import DEFAULTS, Settings
+from parcelmill.sources.scratch import materialize
 from parcelmill.sources.tables import PROMO, SINCE, Sources
 
 
@@ -176,5 +178,11 @@ def _account_units(sources: Sources) -> DataFrame:
 
 
 def _units_by_calculation(sources: Sources, how: str) -> DataFrame:
-    calculations = calculation_accounts(account_mapping(sources["account_contracts"]))
-    return joins.lookup(_account_units(sources), calculations, ["abrnr"], how)
+    # An account has one row of units but any number of calculations, so those are spread.
+    units = materialize(_account_units(sources))
+    calculations = materialize(calculation_accounts(account_mapping(sources["account_contracts"])))
+    columns = [*units.columns, *calculations.drop("abrnr").columns]
+    priced = joins.lookup(calculations, units, ["abrnr"]).select(columns)
+    if how == "inner":
+        return priced
+    return union_all([priced, joins.exclude_totals(units, calculations)])
