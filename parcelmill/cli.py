@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or start a streaming job."""
+"""The command line: list the queries, run one, update a run's tables or start a streaming job."""
 
 import argparse
 import inspect
@@ -9,9 +9,10 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelmill.functions.weights import WeightClasses
+from parcelmill.operations import OPERATIONS
 from parcelmill.products import product_named
 from parcelmill.queries import all_queries
 from parcelmill.run import Run
@@ -50,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelmill").setLevel(logging.INFO)
-    options.action(build_session(options.master), options, settings)
+    spark = build_session(options.master)
+    options.action(spark, options, _connected(spark, options, settings))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,24 +64,37 @@ def _parser() -> argparse.ArgumentParser:
     add("--product", default=DEFAULTS.product.name, help="paket or warenpost")
     add("--product-codes", type=Path, help="JSON file with the product's own code lists")
     add("--weight-edges", type=float, nargs="+", default=DEFAULTS.weight_classes.edges)
+    add("--source-url", help="JDBC URL of the warehouse; all sources are files if left out")
+    add("--source-properties", type=Path, help="JSON file with the JDBC user, password and so on")
     add("--master", help="Spark master, unless spark-submit sets it")
 
+    batch = argparse.ArgumentParser(add_help=False, parents=[shared])
+    add = batch.add_argument
+    add("--export", help="write the result to this new Parquet folder instead of showing it")
+    add("--resume", action="store_true", help="keep what an earlier start has finished")
+    add("--target-url", help="JDBC URL to publish to; a folder below --output if left out")
+    add("--target-properties", type=Path, help="JSON file with the JDBC user, password and so on")
+    add("--catalog-schema", default=DEFAULTS.catalog_schema, help="schema for catalog tables")
+
     parser = argparse.ArgumentParser(prog="parcelmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all queries")
 
-    run = commands.add_parser("run", parents=[shared], help="run one query")
+    run = commands.add_parser("run", parents=[batch], help="run one query")
     run.set_defaults(action=_run)
-    add = run.add_argument
-    add("query", type=_known_query, help="a name from 'parcelmill list'")
-    add("--output", help="folder for stored results; a scratch folder if left out")
-    add("--export", help="write the result to this new Parquet folder instead of showing it")
-    add("--resume", action="store_true", help="keep what an earlier start has finished")
-    add("--target-url", help="JDBC URL to publish to; a folder below --output if left out")
-    add("--target-properties", type=Path, help="JSON file with the JDBC user, password and so on")
+    run.add_argument("query", type=_known_query, help="a name from 'parcelmill list'")
+    run.add_argument("--output", help="folder for stored results; a scratch folder if left out")
+
+    apply = commands.add_parser("apply", parents=[batch], help="update the tables of a run")
+    apply.set_defaults(action=_apply)
+    purposes = " ".join(f"{name}: {inspect.getdoc(step)}" for name, step in OPERATIONS.items())
+    apply.add_argument("operation", choices=OPERATIONS, help=purposes)
+    apply.add_argument("--output", required=True, help="folder of the stored results")
 
     stream = commands.add_parser("stream", parents=[shared], help="keep one result current")
-    stream.set_defaults(action=_stream, resume=False)
+    stream.set_defaults(
+        action=_stream, resume=False, target_url=None, catalog_schema=DEFAULTS.catalog_schema
+    )
     add = stream.add_argument
     add("job", choices=STREAMS)
     add("--inbox", required=True, help="folder with a subfolder of arriving files for each input")
@@ -98,6 +113,8 @@ def _known_query(name: str) -> str:
 def _settings(options: argparse.Namespace) -> Settings:
     if options.resume and not options.output:
         raise ValueError("--resume needs the --output folder of the earlier start")
+    if options.source_url and options.command == "run" and not _takes_settings(options.query):
+        raise ValueError(f"{options.query} reads files only and takes no --source-url")
     codes = {
         field: tuple(value) if isinstance(value, list) else value
         for field, value in _json(options.product_codes).items()
@@ -109,27 +126,49 @@ def _settings(options: argparse.Namespace) -> Settings:
         output_dir=options.output,
         resume=options.resume,
         weight_classes=WeightClasses(tuple(options.weight_edges)),
+        catalog_schema=options.catalog_schema,
     )
 
 
-def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+def _takes_settings(query: str) -> bool:
+    return "settings" in inspect.signature(all_queries()[query]).parameters
+
+
+def _connected(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> Settings:
+    if options.source_url:
+        warehouse = Database(spark, options.source_url, _json(options.source_properties))
+        settings = replace(settings, source=warehouse)
     if options.target_url:
         database = Database(spark, options.target_url, _json(options.target_properties))
         settings = replace(settings, target=DatabaseTarget(database))
-    query = all_queries()[options.query]
-    chosen = [settings] if "settings" in inspect.signature(query).parameters else []
+    return settings
+
+
+def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    chosen = [settings] if _takes_settings(options.query) else []
     with scratch_scope(spark):
-        result = query(spark, options.data, *chosen)
-        if options.export:
-            result.write.parquet(options.export)
-        else:
-            result.show(truncate=40)
+        _hand_out(all_queries()[options.query](spark, options.data, *chosen), options)
+
+
+def _apply(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+    with scratch_scope(spark):
+        _hand_out(OPERATIONS[options.operation](Run(spark, options.data, settings)), options)
+
+
+def _hand_out(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.export:
+        result.write.parquet(options.export)
+    else:
+        result.show(truncate=40)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
     job = STREAMS[options.job](Run(spark, options.data, settings))
     streams = job.file_streams(options.inbox, options.files_per_batch)
-    job.start(*streams, every=options.every).awaitTermination()
+    if options.every:
+        job.start(*streams, every=options.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
 
 
 def _json(path: Path | None) -> dict:

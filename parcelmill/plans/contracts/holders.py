@@ -18,7 +18,16 @@ def rekey_to_holder(df: DataFrame, account_contracts: DataFrame) -> DataFrame:
     An account without a holder stays with its own customer. A row is repeated for each distinct
     holder of its account, none counting as one, but never for repeated contract rows.
     """
-    holders = account_contracts.select("abrnr", F.col("rv_ekp").alias("_holder")).distinct()
+    return with_holders(df, account_holders(account_contracts))
+
+
+def account_holders(account_contracts: DataFrame) -> DataFrame:
+    """The distinct holders of each account, as :func:`with_holders` takes them."""
+    return account_contracts.select("abrnr", F.col("rv_ekp").alias("_holder")).distinct()
+
+
+def with_holders(df: DataFrame, holders: DataFrame) -> DataFrame:
+    """:func:`rekey_to_holder` by :func:`account_holders` that are worked out already."""
     own_customer = customer_of("abrnr")
     customers = {"ekpnr": F.coalesce("_holder", own_customer), "ag_ekp": own_customer}
     held = lookup(df, holders, ["abrnr"], "left").select(*df.columns, "_holder")

@@ -62,3 +62,10 @@ def customer_networks(
         sources["framework_contracts"],
         settings.reference_date,
     )
+
+
+def customer_file_exchange(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The customer master after an export to semicolon files and a load from them."""
+    return jobs.exchange_customer_file(Run(spark, data_dir, settings))

@@ -112,11 +112,7 @@ def cost_window_rollforward(
 ) -> DataFrame:
     """Move last month's stored twelve-month costs on by a month and list the changes.
 
-    If the run does not hold last month's report, that is stored first.
+    If the run does not hold last month's report, that is stored first. A repeat writes nothing.
     """
     run = Run(spark, data_dir, settings)
-    month_before, new_month = months_before(run.reference_date, 2)
-    if window.stored_until(run) != month_before:
-        window.build_window(run, month_before)
-    previous = run.store.read(window.TABLE)
-    return as_doubles(window.cost_changes(previous, window.roll_forward(run, new_month)))
+    return as_doubles(window.advance_to(run, months_before(run.reference_date)[-1]))

@@ -20,6 +20,7 @@ from parcelmill.sources.tables import PROMO
 log = logging.getLogger(__name__)
 
 TABLE = "cost_window"
+PREVIOUS_TABLE = "cost_window_previous"
 WINDOW_MONTHS = 12
 _KEYS = ["abrnr", "prozessebene_id"]
 
@@ -42,10 +43,28 @@ def roll_forward(run: Run, month: int) -> DataFrame:
         return stored
     if month != add_months(last_month, 1):
         raise ValueError(f"{TABLE} ends with {last_month}, so {month} cannot be the next month")
+    run.store.copy(TABLE, PREVIOUS_TABLE)
     kept = stored.drop("cost", f"cost_{_window(last_month)[0]}")
     return _store(run, join_null_safe(kept, _costs_by_month(run, [month]), _KEYS, "full"), month)
 
 
+def advance_to(run: Run, month: int) -> DataFrame:
+    """Bring the stored report to a month and return its :func:`cost_changes` from the one before.
+
+    A report that is missing or further behind is first built for the month before. One that is at
+    the month already is left as it is, and one that is past it is refused.
+    """
+    month_before, last_month = add_months(month, -1), stored_until(run) or 0
+    if last_month > month:
+        raise ValueError(f"{TABLE} ends with {last_month} and cannot go back to {month}")
+    if last_month < month_before:
+        build_window(run, month_before)
+    current = roll_forward(run, month)
+    if run.store.note(PREVIOUS_TABLE).get("last_month") == month_before:
+        return cost_changes(run.store.read(PREVIOUS_TABLE), current)
+    return cost_changes(_report(_costs_by_month(run, _window(month_before)), month_before), current)
+
+
 def cost_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """How the cost of each account and process level differs between two reports."""
     before, after = F.col("cost_previous"), F.col("cost_current")
@@ -84,8 +103,11 @@ def _costs_by_month(run: Run, months: list[int]) -> DataFrame:
     return exclude_totals(totals.dropna(subset=["abrnr"]), run.sources.listed(PROMO))
 
 
-def _store(run: Run, by_month: DataFrame, last_month: int) -> DataFrame:
+def _report(by_month: DataFrame, last_month: int) -> DataFrame:
     columns = [f"cost_{month}" for month in _window(last_month)]
     cost = row_sum(F.zeroifnull(name) for name in columns).alias("cost")
-    report = by_month.dropna(how="all", subset=columns).select(*_KEYS, cost, *columns)
-    return run.store.replace(TABLE, report, {"last_month": last_month})
+    return by_month.dropna(how="all", subset=columns).select(*_KEYS, cost, *columns)
+
+
+def _store(run: Run, by_month: DataFrame, last_month: int) -> DataFrame:
+    return run.store.replace(TABLE, _report(by_month, last_month), {"last_month": last_month})

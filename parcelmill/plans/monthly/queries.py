@@ -11,7 +11,7 @@ from parcelmill.operators.rows import union_named
 from parcelmill.plans.costs.jobs import build_cost_report
 from parcelmill.plans.costs.reports import COST_MEASURES
 from parcelmill.plans.costs.rollups import report_totals
-from parcelmill.plans.monthly import rekeying, stages
+from parcelmill.plans.monthly import named, rekeying, stages
 from parcelmill.products import GOODS_MAIL, PRODUCTS
 from parcelmill.run import Run
 from parcelmill.settings import DEFAULTS, Settings
@@ -26,15 +26,18 @@ def monthly_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return stages.run_summary(run, stages.REFRESH_RESULTS).drop("reused")
 
 
-def monthly_refresh_restart(
+def publish_named_tables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the cost stage and stop, then finish the month in a second start that reuses it."""
-    stopped = Run(spark, data_dir, replace(settings, resume=True))
-    stages.cost_stage(stopped)
-    resumed = Run(spark, data_dir, replace(stopped.settings, output_dir=stopped.output_dir))
-    stages.refresh(resumed)
-    return stages.run_summary(resumed, stages.REFRESH_RESULTS).drop("column_count")
+    """The monthly refresh, with its results at fixed paths and in the catalog for other tools.
+
+    A run that was given no name of its own is named after its month, such as ``m202405``.
+    """
+    if settings.run_name == DEFAULTS.run_name:
+        settings = replace(settings, run_name=f"m{settings.reference_date:%Y%m}")
+    run = Run(spark, data_dir, settings)
+    stages.refresh(run)
+    return named.publish_by_name(run)
 
 
 def monthly_close(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,4 +110,4 @@ def jdbc_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
         for name, report in reports.items():
             batch = f"{name}/{settings.run_name}/{settings.reference_date}"
             target.append(table, report, batch, columns)
-        return materialize(target.read(table))
+        return materialize(target.read(table).select(columns))

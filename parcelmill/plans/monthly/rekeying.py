@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from parcelmill.operators.columns import as_doubles
 from parcelmill.operators.rows import union_named
 from parcelmill.plans.accounts.jobs import build_account_profile
-from parcelmill.plans.contracts.holders import rekey_to_holder
+from parcelmill.plans.contracts.holders import account_holders, with_holders
 from parcelmill.plans.costs import jobs as costs
 from parcelmill.plans.weights.jobs import build_histogram
 from parcelmill.run import Run
 from parcelmill.session import together
 from parcelmill.sources.backups import restore_backups, rewrite_with_backup
+from parcelmill.sources.scratch import materialize
 
 # The tables that are keyed by account and customer.
 ACCOUNT_TABLES = (
@@ -40,15 +41,17 @@ def store_account_tables(run: Run) -> None:
     }
 
     def store(name: str) -> None:
-        if not run.store.exists(name):
-            run.save(name, as_doubles(builders[name]()))
+        run.save(name, as_doubles(builders[name]()))
 
-    together(run.spark, *(partial(store, name) for name in ACCOUNT_TABLES))
+    together(run.spark, *(partial(store, name) for name in ACCOUNT_TABLES if not run.holds(name)))
 
 
 def rekey_tables(run: Run, names: Sequence[str] = ACCOUNT_TABLES) -> None:
     """Replace stored tables by versions keyed to the holders, keeping ``NAME_old`` backups."""
-    rekey = partial(rekey_to_holder, account_contracts=run.sources["account_contracts"])
+    if missing := [name for name in names if not run.holds(name)]:
+        raise FileNotFoundError(f"Nothing was re-keyed: the run has not stored {missing}")
+    holders = materialize(account_holders(run.sources["account_contracts"]))
+    rekey = partial(with_holders, holders=holders)
     together(run.spark, *(partial(rewrite_with_backup, run.store, name, rekey) for name in names))
 
 

@@ -7,11 +7,13 @@ A failing step ends the run with its error. Whatever was finished by then stays
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.operators.aggregates import merge_partials
+from parcelmill.operators.columns import as_doubles
 from parcelmill.operators.profiling import table_shape
-from parcelmill.operators.rows import union_named
+from parcelmill.operators.rows import union_all, union_named
 from parcelmill.plans.accounts import jobs as accounts
 from parcelmill.plans.contracts import jobs as contracts
 from parcelmill.plans.costs import jobs as costs
@@ -40,6 +42,15 @@ PRICING_RESULTS = [
 ]
 PUBLISHED = ["cost_report", "parcel_weight_histogram", "weight_distribution", "current_price_list"]
 
+# The figure by which a result is reconciled with its source.
+CONTROL_TOTALS = {
+    "cost_report": "varkosten",
+    "cost_driver_report": "volumen",
+    "delivery_report": "rz",
+    "parcel_weight_histogram": "gewicht_sum",
+    "account_profile": "amount_12m",
+}
+
 
 def cost_stage(run: Run) -> None:
     """Store the active contracts and the three cost reports of the run's product."""
@@ -107,6 +118,34 @@ def run_summary(run: Run, results: Sequence[str]) -> DataFrame:
     return union_named({name: summary(name) for name in results})
 
 
+def reconciliation(run: Run, results: Sequence[str]) -> DataFrame:
+    """Each customer's stored rows, rows in the target table and control total, for each result."""
+
+    def customers(table: DataFrame, **figures: Column) -> DataFrame:
+        named = [F.col(name) for name in ("ekpnr", "ag_ekp") if name in table.columns]
+        customer = named[0] if named else F.lit(None).cast("string")
+        return table.groupBy(customer.alias("customer")).agg(
+            *(figure.alias(name) for name, figure in figures.items())
+        )
+
+    def counts(name: str) -> DataFrame:
+        # The stored doubles stand for amounts with four decimals, and add up exactly as such.
+        amount = F.col(CONTROL_TOTALS[name]) if name in CONTROL_TOTALS else F.lit(None)
+        stored = customers(
+            run.store.read(name),
+            row_count=F.count("*"),
+            published_rows=F.lit(0 if name in PUBLISHED else None).cast("long"),
+            total=F.sum(amount.cast("decimal(28,4)")),
+        )
+        if name not in PUBLISHED or not run.target.count(name):
+            return stored
+        return union_all([stored, customers(run.target.read(name), published_rows=F.count("*"))])
+
+    both_sides = union_named({name: counts(name) for name in results})
+    by_customer = merge_partials([both_sides], ["table_name", "customer"])
+    return as_doubles(by_customer.where("row_count > 0"))
+
+
 def _run_steps(run: Run, *steps: Callable[[Run], object]) -> None:
     together(run.spark, *(partial(step, run) for step in steps))
 

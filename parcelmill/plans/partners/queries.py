@@ -1,9 +1,6 @@
 """Partner results from a folder of source tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelmill.plans.partners import jobs, versions
 from parcelmill.run import Run
@@ -21,16 +18,3 @@ def partner_history(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Partner versions cut so that at most one applies to an item on any day."""
     run = Run(spark, data_dir, settings)
     return run.save("partner_history", versions.partner_history(run.sources["contract_partners"]))
-
-
-def partner_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the older partner versions, then merge this year's and, late, last year's."""
-    run = Run(spark, data_dir, settings)
-    source, start = run.sources["contract_partners"], F.col("gueltig_von")
-    this_year, last_year = (date(run.reference_date.year - back, 1, 1) for back in (0, 1))
-    table = jobs.merged_partners(run)
-    table.upsert(source.where(start.isNull() | (start < last_year)))
-    first_load = table.read()
-    table.upsert(source.where(start >= this_year))
-    table.upsert(source.where((start >= last_year) & (start < this_year)))
-    return versions.partner_changes(first_load, table.read())

@@ -19,8 +19,7 @@ from parcelmill.functions.keys import (
 from parcelmill.functions.numbers import amount_from_text
 from parcelmill.functions.text import strip
 from parcelmill.operators.columns import computed_once
-from parcelmill.operators.rows import union_all
-from parcelmill.sources.delimited import parse_records
+from parcelmill.sources.delimited import parse_lines, parse_records
 
 PREAMBLE_LINES = 2
 
@@ -50,21 +49,24 @@ FIELDS = [*KEY_WIDTHS, "rv_nr", "pl", "material", "betrag", *DATES]
 VERDICTS = ("too_many_fields", "bad_key", "bad_amount", "bad_date", "accepted")
 
 
-def text_records(lines: DataFrame) -> DataFrame:
-    """The records as untouched text with their file, without those that have too many fields."""
-    fitting = parse_records(lines, HEADERS, PREAMBLE_LINES).where(~F.col("too_many_fields"))
-    return fitting.select("file_name", *HEADERS.values())
+def parsed_records(lines: DataFrame) -> DataFrame:
+    """Every record with its line and its fields as untouched text."""
+    return parse_records(lines, HEADERS, PREAMBLE_LINES)
 
 
-def overlong_lines(lines: DataFrame) -> DataFrame:
+def text_records(parsed: DataFrame) -> DataFrame:
+    """The fields of :func:`parsed_records` with their file, unless there are too many."""
+    return parsed.where(~F.col("too_many_fields")).select("file_name", *HEADERS.values())
+
+
+def overlong_lines(parsed: DataFrame) -> DataFrame:
     """The lines that :func:`text_records` leaves out."""
-    overlong = parse_records(lines, HEADERS, PREAMBLE_LINES).where("too_many_fields")
-    return overlong.select(*LINE, "line_text")
+    return parsed.where("too_many_fields").select(*LINE, "line_text")
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
-    """Every record with its line, its ``verdict`` and its cleaned and typed values."""
-    records = parse_records(lines, HEADERS, PREAMBLE_LINES)
+    """Every line with its cleaned and typed values and its ``verdict``, null if it is no record."""
+    records = parse_lines(lines, HEADERS, PREAMBLE_LINES)
     cleaned = computed_once(records, {c: F.nullif(strip(c), F.lit("")) for c in FIELDS})
     readers = {"betrag": amount_from_text, **dict.fromkeys(DATES, date_from_dotted)}
     read = computed_once(cleaned, {f"typed_{c}": reader(c) for c, reader in readers.items()})
@@ -74,7 +76,8 @@ def checked_records(lines: DataFrame) -> DataFrame:
     digits = [F.col(c).rlike(rf"\A[0-9]{{1,{width}}}\z") for c, width in KEY_WIDTHS.items()]
     good_key = reduce(and_, digits) & F.col("ekpnr").rlike("[1-9]")
     verdict = (
-        F.when(F.col("too_many_fields"), "too_many_fields")
+        F.when(F.col("too_many_fields").isNull(), None)
+        .when(F.col("too_many_fields"), "too_many_fields")
         .when(~good_key.eqNullSafe(True), "bad_key")
         .when(unreadable["betrag"], "bad_amount")
         .when(reduce(or_, (unreadable[c] for c in DATES)), "bad_date")
@@ -98,12 +101,6 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Each file's number of records and how many got each verdict, also if it has none."""
-    verdicts = checked_records(lines).select("file_name", "verdict")
-    return (
-        union_all([verdicts, lines.select("file_name")])
-        .groupBy("file_name")
-        .agg(
-            F.count("verdict").alias("records"),
-            *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
-        )
-    )
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
+    by_file = checked_records(lines).groupBy("file_name")
+    return by_file.agg(F.count("verdict").alias("records"), *counts)

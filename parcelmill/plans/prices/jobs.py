@@ -10,7 +10,6 @@ from parcelmill.plans.contracts.master import account_mapping
 from parcelmill.plans.prices import conditions, extract, fact_sheet
 from parcelmill.run import Run
 from parcelmill.session import together
-from parcelmill.sources.delimited import read_lines
 from parcelmill.sources.scratch import materialize
 from parcelmill.sources.tables import SMALL
 
@@ -58,11 +57,11 @@ def update_price_list(run: Run, price_conditions: DataFrame) -> DataFrame:
     return stored
 
 
-def read_price_files(run: Run, folder: str) -> DataFrame:
-    """The records of a folder's files as text. Those with too many fields are stored aside."""
-    lines = read_lines(run.spark, folder)
-    run.save("overlong_price_records", extract.overlong_lines(lines))
-    return extract.text_records(lines)
+def read_price_files(run: Run, lines: DataFrame) -> DataFrame:
+    """The records of the files as text. Those with too many fields are stored aside."""
+    parsed = materialize(extract.parsed_records(lines))
+    run.save("overlong_price_records", extract.overlong_lines(parsed))
+    return extract.text_records(parsed)
 
 
 def load_price_files(run: Run, lines: DataFrame) -> DataFrame:

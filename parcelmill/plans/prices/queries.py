@@ -66,7 +66,7 @@ def price_list_delta(
     """Store the price list, merge the delivered price files into it and return what changed."""
     run = Run(spark, data_dir, settings)
     steps = [lambda: jobs.load_price_files(run, run.sources["price_extract_lines"])]
-    if not run.store.exists(jobs.PRICE_LIST):
+    if not run.holds(jobs.PRICE_LIST):
         steps.append(lambda: run.save(jobs.PRICE_LIST, jobs.build_price_list(run)))
     delivered, *_ = together(spark, *steps)
     return jobs.update_price_list(run, union_all([run.sources["price_conditions"], delivered]))

@@ -19,9 +19,10 @@ DATE_COLUMNS = {
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of rows and columns of every source table, as it was delivered."""
+    """The numbers of rows and columns of the monthly run's source tables, as delivered."""
     sources = Sources(spark, data_dir)
-    tables = read_tables(spark, {name: sources.path(name) for name in SCHEMAS})
+    names = [name for name in SCHEMAS if name != "account_revenue"]
+    tables = read_tables(spark, {name: sources.path(name) for name in names})
     return union_named({name: profiling.table_shape(table) for name, table in tables.items()})
 
 

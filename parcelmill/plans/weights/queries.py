@@ -137,14 +137,6 @@ def weight_profile_segments(
     return segments.with_distance(assigned, means, classes)
 
 
-def monthly_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Copy the scans into stored monthly slices, stopping once after six, and describe those."""
-    run = Run(spark, data_dir, settings)
-    scans, months = run.sources["parcel_scans"], weight_months(run.reference_date)
-    slices.extract_scans(run.store, scans, months[:6])
-    return as_doubles(slices.slice_summary(slices.extract_scans(run.store, scans, months), months))
-
-
 def late_scan_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

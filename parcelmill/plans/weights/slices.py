@@ -18,17 +18,24 @@ MONTHLY_TOTALS = "monthly_weight_totals"
 
 
 def extract_scans(
-    store: TableStore, scans: DataFrame, months: Sequence[int], refresh: bool = False
+    store: TableStore,
+    scans: DataFrame,
+    months: Sequence[int],
+    refresh: bool = False,
+    months_per_pass: int = 3,
 ) -> DataFrame:
     """Copy the scans of the months into one stored slice each, and return all stored slices.
 
     Months that are already stored are passed over, unless ``refresh`` is set. The others are
-    copied in one pass over the source.
+    committed ``months_per_pass`` at a time, so a stop costs only the pass that it interrupts. Each
+    pass asks the source for its own days only.
     """
     stored = store.version(SCAN_SLICES).parts
-    if wanted := [month for month in months if refresh or str(month) not in stored]:
-        rows = scans.where(in_months("ereignis_datum", wanted))
-        store.replace_slices(SCAN_SLICES, rows, month_of("ereignis_datum"), wanted)
+    wanted = [month for month in months if refresh or str(month) not in stored]
+    for first in range(0, len(wanted), months_per_pass):
+        portion = wanted[first : first + months_per_pass]
+        rows = scans.where(in_months("ereignis_datum", portion))
+        store.replace_slices(SCAN_SLICES, rows, month_of("ereignis_datum"), portion)
     return store.read(SCAN_SLICES)
 
 

@@ -1,7 +1,10 @@
 """One run of the jobs: where it reads, what it stores and where it publishes."""
 
+import json
 import logging
-from threading import Lock
+from dataclasses import asdict
+from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +12,7 @@ from parcelmill.settings import DEFAULTS, Settings
 from parcelmill.sources.scratch import scratch_folder
 from parcelmill.sources.store import TableStore
 from parcelmill.sources.tables import Sources
-from parcelmill.sources.targets import FolderTarget
+from parcelmill.sources.targets import FolderTarget, Target
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +31,41 @@ class Run:
         self.settings = settings
         self.product = settings.product
         self.reference_date = settings.reference_date
-        self.sources = sources if isinstance(sources, Sources) else Sources(spark, sources)
-        self.output_dir = settings.output_dir or scratch_folder(spark)
-        self.store = TableStore(spark, f"{self.output_dir}/{self.product.name}/{settings.run_name}")
-        self.target = settings.target or FolderTarget(spark, f"{self.output_dir}/published")
+        if not isinstance(sources, Sources):
+            sources = Sources(spark, sources, database=settings.source)
+        self.sources = sources
+        self.batch = f"{self.product.name}/{settings.run_name}/{self.reference_date}"
         self.reused: set[str] = set()
+        self._output_dir = settings.output_dir
         self._stamp: dict | None = None
-        self._stamping = Lock()
+        self._lock = RLock()
+
+    @property
+    def output_dir(self) -> str:
+        """The folder for results. A run that only reads never asks for one."""
+        with self._lock:
+            self._output_dir = self._output_dir or scratch_folder(self.spark)
+            return self._output_dir
+
+    @cached_property
+    def store(self) -> TableStore:
+        """The run's own tables."""
+        folder = f"{self.output_dir}/{self.product.name}/{self.settings.run_name}"
+        return TableStore(self.spark, folder)
+
+    @cached_property
+    def target(self) -> Target:
+        """Where results are published."""
+        return self.settings.target or FolderTarget(self.spark, f"{self.output_dir}/published")
+
+    def holds(self, name: str) -> bool:
+        """Whether a result is stored already. One that was built on another basis is refused."""
+        if not self.store.exists(name):
+            return False
+        note, basis = self.store.note(name), self._basis
+        if other := {key: note.get(key) for key in basis if note.get(key) != basis[key]}:
+            raise ValueError(f"{name} was built with {other}; rebuild it or use another run name")
+        return True
 
     def save(self, name: str, result: DataFrame) -> DataFrame:
         """Store a result in place of an earlier one, log its shape and return it as stored.
@@ -59,21 +90,32 @@ class Run:
         A result is published once per product, run name and reference date, however often the
         run is started. Corrected figures are published under a new run name.
         """
-        batch = f"{self.product.name}/{self.settings.run_name}/{self.reference_date}"
-        return self.target.append(name, self.store.read(name), batch)
+        return self.target.append(name, self.store.read(name), self.batch)
+
+    @property
+    def _basis(self) -> dict:
+        """The settings that the figures depend on, in the form in which a note keeps them."""
+        basis = {
+            "reference_date": self.reference_date.isoformat(),
+            "weight_edges": self.settings.weight_classes.edges,
+            "product": asdict(self.product),
+        }
+        return json.loads(json.dumps(basis))
 
     def _start(self) -> dict:
         """The stamp on this run's tables: a new one, or that of the last start if it is resumed.
 
         Tables from any start before that one do not count as finished, or a rerun that stopped
-        halfway would end up as a mix of old and new figures.
+        halfway would end up as a mix of old and new figures. For the same reason, a start with
+        another date, other weight classes or other product codes is never resumed.
         """
-        with self._stamping:
+        store = self.store
+        with self._lock:
             if self._stamp is None:
-                day, last = self.reference_date.isoformat(), self.store.note(_STARTS)
-                if self.settings.resume and last.get("reference_date") == day:
+                last = store.note(_STARTS)
+                if self.settings.resume and last | self._basis == last:
                     self._stamp = last
                 else:
-                    self._stamp = {"reference_date": day, "start": last.get("start", 0) + 1}
-                    self.store.annotate(_STARTS, self._stamp)
+                    self._stamp = {**self._basis, "start": last.get("start", 0) + 1}
+                    store.annotate(_STARTS, self._stamp)
             return self._stamp

@@ -16,6 +16,11 @@ _DEFAULT_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A monthly run generates several hundred classes; by default only 100 are kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams keep a row of state per parcel, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site per expression slows down building the wide monthly tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ from datetime import date
 
 from parcelmill.functions.weights import WeightClasses
 from parcelmill.products import PARCEL, Product, product_named
+from parcelmill.sources.jdbc import Database
 from parcelmill.sources.targets import Target
 
 
@@ -18,9 +19,11 @@ class Settings:
         reference_date: The first day of the month that all windows are counted from.
         run_name: Results are stored under this name and replace earlier ones of the same name.
         output_dir: The folder for results. Without one they go to a new scratch folder.
+        source: The warehouse to extract from. Without one, all sources are files.
         target: Where results are published. Without one, a folder below ``output_dir``.
         resume: Keep what an earlier start of the same run has finished.
         weight_classes: The weight classes of the price table.
+        catalog_schema: The schema in which results become catalog tables.
     """
 
     product: Product = PARCEL
@@ -30,6 +33,8 @@ class Settings:
     target: Target | None = None
     resume: bool = False
     weight_classes: WeightClasses = WeightClasses()
+    source: Database | None = None
+    catalog_schema: str = "default"
 
     def __post_init__(self) -> None:
         if isinstance(self.product, str):

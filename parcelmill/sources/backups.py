@@ -14,7 +14,7 @@ from parcelmill.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 BACKUP_SUFFIX = "_old"
-_REWRITTEN = {"rewritten": True}
+_REWRITTEN = "rewritten"
 
 
 def rewrite_with_backup(
@@ -26,9 +26,10 @@ def rewrite_with_backup(
     is never applied twice. A table that was built afresh since then gets a fresh backup.
     """
     backup = name + BACKUP_SUFFIX
-    if store.note(name) != _REWRITTEN:
+    if _REWRITTEN not in store.note(name):
         store.copy(name, backup)
-    rewritten = store.replace(name, transform(store.read(backup)), _REWRITTEN)
+    note = {**store.note(backup), _REWRITTEN: True}
+    rewritten = store.replace(name, transform(store.read(backup)), note)
     before, after = store.version(backup).shape, store.version(name).shape
     log.info("Rewrote %s from shape %s to shape %s", name, before, after)
     return rewritten
@@ -39,6 +40,6 @@ def restore_backups(store: TableStore, names: Sequence[str], keep_suffix: str) -
     if missing := [name for name in names if not store.exists(name + BACKUP_SUFFIX)]:
         raise FileNotFoundError(f"Nothing was restored: there is no backup of {missing}")
     for name in names:
-        if store.note(name) == _REWRITTEN:
+        if _REWRITTEN in store.note(name):
             store.copy(name, name + keep_suffix)
             store.copy(name + BACKUP_SUFFIX, name)

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def replace_table(
@@ -11,14 +12,16 @@ def replace_table(
 ) -> DataFrame:
     """Store rows as a catalog table that is bucketed and sorted by its lookup keys.
 
-    Joins and groupings on the keys then need no shuffle, and a lookup reads one bucket. A
-    bucket is written by one task, so the keys should be close to unique. The files go to a new
-    folder below ``folder``; those of the table that is replaced stay where they are.
+    Joins and groupings on the keys then need no shuffle, and a lookup reads one bucket. The
+    bucket of a hot key is written by several tasks. The files go to a new folder below
+    ``folder``; those of the table that is replaced stay where they are.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; replacing it would delete its data")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    dealt = df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    writer = dealt.write.bucketBy(buckets, *keys).sortBy(*keys)
     writer.saveAsTable(name, "parquet", "overwrite", path=f"{folder}/{uuid.uuid4().hex}")
     return spark.table(name)

@@ -3,10 +3,10 @@
 These files start with a preamble, order their columns as they please, and their bad records
 must be traced to a line. They are read as a table of numbered lines (``file_name``, ``line_no``,
 ``line_text``), and each record is matched with the header of its own file. Large files are split
-among tasks like any other text. A record cannot span lines.
+among tasks like any other text, even if quoted fields span lines.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ MISSING_VALUES = ("", "NA", "N/A", "NULL", "NaN")
 
 # A quoted or a plain field and its separator. Nothing backtracks, so a field can be any length.
 _FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
+_OPEN_QUOTE = r'(?:\A|;)"(?:[^"]++|"")*+\z'
+_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^;"\n]*+)(?:;|\r?\z))*+\z'
+
+# A file's lines are dealt to the tasks in stretches of this length.
+_STRETCH_LINES = 20_000
 
 
 def text_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -36,6 +41,7 @@ def text_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
         F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.col("value").endswith("\r").alias("has_return"),
     )
 
 
@@ -52,9 +58,9 @@ def number_lines(blocks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .withColumn("shift", F.sum("lines").over(up_to_block) - F.col("last_place"))
     )
-    return lookup(lines, shifts, ["file_path", "block"]).select(
-        "file_path", "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    numbered = lookup(lines, shifts, ["file_path", "block"])
+    return numbered.select("file_path", "file_name", line_no, "line_text", "has_return")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +68,60 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(text_blocks(spark.read, path))
 
 
+def join_quoted_lines(lines: DataFrame, skip_rows: int) -> DataFrame:
+    """The rows of :func:`read_lines`, with the lines that a quoted field spans joined into one.
+
+    In a file that leaves a quoted field open at the end of some line, a record goes on for as
+    long as the number of quotes so far is odd. Like the line number, that is a running total over
+    stretches of the file. If the lines so joined are not properly quoted, reading them fails.
+    """
+    text, counted = F.col("line_text"), F.col("line_no") > skip_rows
+    odd = F.when(counted, F.regexp_count(text, F.lit('"')) % 2).otherwise(0)
+    marked = lines.withColumns({"stretch": _stretch(), "odd": odd})
+    in_file = Window.partitionBy("file_path")
+    stretches = materialize(
+        marked.groupBy("file_path", "stretch")
+        .agg(F.sum("odd").alias("odd"), F.bool_or(counted & text.rlike(_OPEN_QUOTE)).alias("open"))
+        .withColumn("before", F.sum("odd").over(in_file.orderBy("stretch")) - F.col("odd"))
+        .withColumn("open", F.bool_or("open").over(in_file))
+        .where("open")
+        .select("file_path", "stretch", "before")
+    )
+    in_stretch = Window.partitionBy("file_path", "stretch").orderBy("line_no")
+    quoted = marked.join(stretches, ["file_path", "stretch"]).withColumn(
+        "seen", F.col("before") + F.sum("odd").over(in_stretch)
+    )
+    spanning = (F.col("odd") == 1) | (F.col("seen") % 2 == 1)
+    record = F.when(spanning, F.ceil(F.col("seen") / 2)).otherwise(-F.col("line_no"))
+    whole_line = F.when(F.col("has_return"), F.concat(text, F.lit("\r"))).otherwise(text)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", whole_line.alias("text"))))
+    joined = quoted.groupBy("file_path", "file_name", record).agg(
+        F.min("line_no").alias("line_no"),
+        F.regexp_replace(F.array_join(parts["text"], "\n"), r"\r\z", "").alias("line_text"),
+    )
+    checked = refuse(joined, text.contains("\n") & ~text.rlike(_WELL_QUOTED), "has a stray quote")
+    plain = marked.join(stretches, ["file_path", "stretch"], "left_anti")
+    columns = ["file_path", "file_name", "line_no", "line_text"]
+    return materialize(plain.select(columns).union(checked.select(columns)))
+
+
+def refuse(records: DataFrame, bad: Column, complaint: str) -> DataFrame:
+    """The same records, but reading them fails with the file and line of one that is ``bad``."""
+    message = F.format_string(f"The record in %s at line %d {complaint}", "file_name", "line_no")
+    return records.where(F.when(bad, F.raise_error(message)).isNull())
+
+
+def as_line(fields: Sequence[Column]) -> Column:
+    """Fields as the text of a record: null as nothing, and in quotes only where they are needed."""
+
+    def written(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[;"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    line = F.concat_ws(";", *(written(field.cast("string")) for field in fields))
+    return F.when(line == "", '""').otherwise(line)
+
+
 def header_names(lines: DataFrame, skip_rows: int) -> list[str]:
     """The column names that occur in any file's header, from left to right."""
     headers = lines.where(F.col("line_no") == skip_rows + 1)
@@ -71,9 +131,10 @@ def header_names(lines: DataFrame, skip_rows: int) -> list[str]:
 
 
 def split_records(lines: DataFrame, skip_rows: int) -> DataFrame:
-    """The non-empty lines after the first ``skip_rows`` of each file, with their ``values``."""
-    records = lines.where((F.col("line_no") > skip_rows) & (F.col("line_text") != ""))
-    return computed_once(records, {"values": F.transform(_fields(), null_if_missing)})
+    """Add each line's ``values``; null if it is empty or among its file's first ``skip_rows``."""
+    is_record = (F.col("line_no") > skip_rows) & (F.col("line_text") != "")
+    values = F.when(is_record, F.transform(_fields(), null_if_missing))
+    return computed_once(lines, {"values": values})
 
 
 def parse_records(lines: DataFrame, columns: Mapping[str, str], skip_rows: int) -> DataFrame:
@@ -83,18 +144,31 @@ def parse_records(lines: DataFrame, columns: Mapping[str, str], skip_rows: int)
     may use either name, in any case. A field that is missing, or that the header lacks, is null.
     ``too_many_fields`` marks a record that is longer than its header and cannot be trusted.
     """
+    return parse_lines(lines, columns, skip_rows).dropna(subset=["too_many_fields"])
+
+
+def parse_lines(lines: DataFrame, columns: Mapping[str, str], skip_rows: int) -> DataFrame:
+    """:func:`parse_records` with all other lines too, in which ``too_many_fields`` is null.
+
+    A header is handed to each stretch of its file, so a large file is spread over the tasks.
+    """
     file = "file_path" if "file_path" in lines.columns else "file_name"
-    headers = lines.where(F.col("line_no") == skip_rows + 1)
+    stretched = lines.withColumn("stretch", _stretch())
+    header_line = F.max(F.when(F.col("line_no") == skip_rows + 1, F.col("line_text")))
     places = [F.coalesce(_place(name), _place(column)) for name, column in columns.items()]
-    layouts = headers.withColumn("header", F.transform(_fields(), F.lower)).select(
-        file, F.size("header").alias("width"), F.array(*places).alias("places")
+    layouts = (
+        stretched.groupBy(file)
+        .agg(header_line.alias("line_text"), F.collect_set("stretch").alias("stretches"))
+        .withColumn("header", F.transform(_fields(), F.lower))
+        .withColumns({"width": F.array_size("header"), "places": F.array(*places)})
+        .select(file, F.explode("stretches").alias("stretch"), "width", "places")
     )
     fields = [
         F.get("values", F.col("places")[index]).alias(column)
         for index, column in enumerate(columns.values())
     ]
-    too_long = F.size("values") > F.coalesce("width", F.lit(1))
-    records = split_records(lookup(lines, layouts, [file], "left"), skip_rows + 1)
+    too_long = F.array_size("values") > F.coalesce("width", F.lit(1))
+    records = split_records(stretched.join(layouts, [file, "stretch"], "left"), skip_rows + 1)
     return records.select(*lines.columns, too_long.alias("too_many_fields"), *fields)
 
 
@@ -103,6 +177,10 @@ def null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_VALUES), value)
 
 
+def _stretch() -> Column:
+    return F.floor(F.col("line_no") / _STRETCH_LINES)
+
+
 def _place(name: str) -> Column:
     return F.nullifzero(F.array_position("header", name.lower())).cast("int") - 1
 

@@ -1,4 +1,4 @@
-"""Reading a table from a path, in the format that its suffix names."""
+"""Reading and writing a table at a plain path, in the format that its suffix names."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -16,9 +16,7 @@ def read_table(
     spark: SparkSession, path: str, skip_rows: int = 0, header: bool = True
 ) -> DataFrame:
     """A ``.parquet`` table, or a ``.csv`` or ``.txt`` one by :func:`read_text_table`."""
-    path = str(path).rstrip("/")
-    if not path.lower().endswith((".parquet", *delimited.SUFFIXES)):
-        raise ValueError(f"Cannot tell the format of {path}; expected .parquet, .csv or .txt")
+    path = _table_path(path)
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"There is no table at {path}")
     if path.lower().endswith(".parquet"):
@@ -37,25 +35,54 @@ def read_text_table(
 ) -> DataFrame:
     """Semicolon text with every column as text, so leading zeros and decimal commas survive.
 
-    Without a header the columns are named by position. With a preamble of ``skip_rows`` lines,
-    files are stacked by column name and records with too many fields are left out.
+    Each file begins with a preamble of ``skip_rows`` lines. Files are stacked by the names in
+    their headers; without a header the columns are named by position. Quoted fields may hold line
+    breaks. Reading fails at a record that has more fields than its header.
     """
-    if not skip_rows:
-        table = spark.read.csv(path, sep=";", escape='"', header=header, enforceSchema=False)
-        values = [delimited.null_if_missing(as_column(name)) for name in table.columns]
-        return table.select(values).toDF(*table.columns)
-    lines = delimited.read_lines(spark, path)
+    lines = delimited.join_quoted_lines(delimited.read_lines(spark, path), skip_rows)
     return _by_name(lines, skip_rows) if header else _by_position(lines, skip_rows)
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Put a table at a path where any tool can open it, in the place of an earlier one.
+
+    The path becomes a folder of Parquet files, or of semicolon files that each have a header.
+    """
+    path, spark = _table_path(path), df.sparkSession
+    with FileSystem(spark, path).replacing(path) as draft:
+        if path.lower().endswith(".parquet"):
+            df.write.parquet(draft)
+        else:
+            _text_lines(df).write.option("maxRecordsPerFile", 0).text(draft, lineSep="\n")
+    spark.catalog.refreshByPath(path)
+
+
+def _table_path(path: str) -> str:
+    path = str(path).rstrip("/")
+    if not path.lower().endswith((".parquet", *delimited.SUFFIXES)):
+        raise ValueError(f"Cannot tell the format of {path}; expected .parquet, .csv or .txt")
+    return path if "/" in path else f"./{path}"
+
+
+def _text_lines(df: DataFrame) -> DataFrame:
+    """Each task writes one file, so the first row of each partition brings the header along."""
+    header = delimited.as_line([F.lit(name) for name in df.columns])
+    if df.isEmpty():
+        return df.sparkSession.range(1, numPartitions=1).select(header)
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    record = delimited.as_line([as_column(name) for name in df.columns])
+    return df.select(F.concat_ws("\n", F.when(is_first, header), record).alias("line"))
+
+
 def _by_name(lines: DataFrame, skip_rows: int) -> DataFrame:
     names = delimited.header_names(lines, skip_rows)
     fields = {name: f"field_{place}" for place, name in enumerate(names)}
     records = delimited.parse_records(lines, fields, skip_rows)
-    return records.where(~F.col("too_many_fields")).select(*fields.values()).toDF(*names)
+    fitting = delimited.refuse(records, F.col("too_many_fields"), "has too many fields")
+    return fitting.select(*fields.values()).toDF(*names)
 
 
 def _by_position(lines: DataFrame, skip_rows: int) -> DataFrame:
-    records = delimited.split_records(lines, skip_rows)
+    records = delimited.split_records(lines, skip_rows).dropna(subset=["values"])
     width = records.agg(F.max(F.size("values"))).first()[0] or 0
     return records.select([F.get("values", place).alias(f"_c{place}") for place in range(width)])

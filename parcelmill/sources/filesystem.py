@@ -22,6 +22,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder, unless it is there."""
+        self._files.mkdirs(self._path(path))
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The last of the names in a folder that match a glob pattern; None if there is none."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
@@ -50,12 +54,25 @@ class FileSystem:
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder below ``parent`` and remove it, with its content, at the end."""
         own_folder = f"{parent}/{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(own_folder))
+        self.make_folder(own_folder)
         try:
             yield own_folder
         finally:
             self._files.delete(self._path(own_folder), True)
 
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """Give a new path to write to, and put what was written in the place of ``path``.
+
+        What stood there is kept in ``_superseded`` beside it. If the block fails, it stays put.
+        """
+        parent, _, name = path.rstrip("/").rpartition("/")
+        suffix = f"{name}-{uuid.uuid4().hex}"
+        yield f"{parent}/_drafts/{suffix}"
+        if self.exists(path):
+            self.move(path, f"{parent}/_superseded/{suffix}")
+        self.move(f"{parent}/_drafts/{suffix}", path)
+
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder another path, which must be free."""
         self._files.mkdirs(self._path(destination).getParent())

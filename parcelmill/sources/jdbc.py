@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, NumericType
 
 from parcelmill.months import add_months, first_day
 from parcelmill.sources.scratch import materialize_with
-from parcelmill.sources.targets import Target
+from parcelmill.sources.targets import BATCH_COLUMN, Target
 
 _ROWS_PER_REQUEST = 10_000
 
@@ -34,7 +34,7 @@ class Database:
         connections: int = 8,
     ):
         self._spark = spark
-        self._url = url
+        self.url = url
         self._properties = dict(properties or {})
         self._options = {
             **self._properties,
@@ -51,7 +51,7 @@ class Database:
         divided among the connections; rows in which it is null arrive too.
         """
         answer = f"({query}) answer"
-        whole = self._spark.read.jdbc(self._url, answer, properties=self._options)
+        whole = self._spark.read.jdbc(self.url, answer, properties=self._options)
         if split_by is None:
             return whole
         column = {name.lower(): name for name in whole.columns}[split_by.lower()]
@@ -61,7 +61,7 @@ class Database:
         if low is None:
             return whole
         reader = self._spark.read.options(partitionColumn=column, lowerBound=low, upperBound=high)
-        return reader.jdbc(self._url, answer, properties=self._options)
+        return reader.jdbc(self.url, answer, properties=self._options)
 
     def months(self, table: str, date_column: str, months: Sequence[int]) -> DataFrame:
         """The rows of a table in the given months, fetched with one query per month."""
@@ -70,11 +70,11 @@ class Database:
             f"AND {date_column} < {{d '{first_day(add_months(month, 1))}'}}"
             for month in months
         ]
-        return self._spark.read.jdbc(self._url, table, predicates=slices, properties=self._options)
+        return self._spark.read.jdbc(self.url, table, predicates=slices, properties=self._options)
 
     def write(self, table: str, df: DataFrame, mode: str = "error") -> None:
         """Write rows to a table. Each task commits on its own."""
-        df.write.jdbc(self._url, table, mode, self._options)
+        df.write.jdbc(self.url, table, mode, self._options)
 
     def has_table(self, table: str) -> bool:
         """Whether a table of that name can be read."""
@@ -103,7 +103,7 @@ class Database:
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -134,6 +134,16 @@ class DatabaseTarget(Target):
                 "batch_name VARCHAR(255) NOT NULL, PRIMARY KEY (target_name, batch_name))"
             )
 
+    def read_batch(self, table: str, batch: str) -> DataFrame:
+        # Some databases cannot compare their long text type, so Spark does it.
+        named = F.col(BATCH_COLUMN).cast("binary") == batch.encode()
+        return self.read(table).where(named).drop(BATCH_COLUMN)
+
+    def columns(self, table: str) -> list[str]:
+        if not self._database.has_table(table):
+            return []
+        return self._database.query(f"SELECT * FROM {table}").columns
+
     def holds(self, table: str, batch: str) -> bool:
         entry = f"SELECT 1 FROM {self._ledger} WHERE target_name = ? AND batch_name = ?"
         with self._database.transaction() as connection:

@@ -1,72 +1,71 @@
 """Stored tables with one row per key that take upserts."""
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from parcelmill.sources.scratch import materialize_with
 from parcelmill.sources.store import TableStore
 
-_PARTS_BEFORE_FOLDING = 8
+_HASH_SLICES = 16
+_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which ``combine`` merges all rows of a key into one.
+    """A table that holds one row for each value of its ``keys``, nulls included.
 
-    ``combine`` must keep the columns and give the same rows in whatever order and portions they
-    come, as a grouped ``max`` or ``sum`` does. An upsert then writes only its own batch, however
-    large the table is. Reading combines the batches, and they are folded together on disk now
-    and then, so that their number stays small. Files are sorted by ``sorted_by``, which lets a
-    reader that filters on it skip most of them.
+    ``combine`` merges all rows of a key into one and keeps the columns, as a grouped ``max`` or
+    ``sum`` does. Without it, a batch has one row per key, which replaces the stored one.
+
+    An upsert rewrites only the slices that its batch touches. ``sliced_by`` is a number that is
+    never null and never changes for a key; the default is a hash of the keys. A table that grows
+    with time should be sliced by time.
     """
 
     store: TableStore
     name: str
-    combine: Callable[[DataFrame], DataFrame]
-    sorted_by: str | None = None
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    sliced_by: Column | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows into the table, entirely or not at all.
+        """Merge rows into the table, entirely or not at all. They are read exactly once.
 
         A stream passes its rising ``batch_id``; a batch that it repeats after a stop is ignored.
         """
-        last = self.last_batch()
-        if batch_id is None:
-            batch_id = last + 1
+        last = self.store.note(self.name).get("batch", -1)
+        batch_id = last + 1 if batch_id is None else batch_id
         if batch_id < last:
             raise ValueError(f"{self.name} is at batch {last} and cannot go back to {batch_id}")
-        if batch_id > last:
-            self._fold_small_parts()
-            note = {"batch": batch_id}
-            self.store.append(self.name, self._as_part(rows), part=str(batch_id), note=note)
-
-    def last_batch(self) -> int:
-        """The number of the last batch merged; -1 before the first."""
-        return self.store.note(self.name).get("batch", -1)
+        by, note = self._slice(), {"batch": batch_id}
+        # Spark saves a stream's state as the batch is read, so even a repeated one must be read.
+        arrived, (count, slices) = materialize_with(
+            self.combine(rows) if self.combine else rows, F.struct(F.count("*"), F.collect_set(by))
+        )
+        if not self.store.exists(self.name):
+            self.store.create(self.name, arrived.schema)
+        if count and batch_id > last:
+            merged = self._merged(self.store.read(self.name, set(map(str, slices))), arrived, count)
+            self.store.replace_slices(self.name, merged, by, slices, note)
 
     def read(self) -> DataFrame:
-        """One row per key."""
-        return self.combine(self.store.read(self.name))
-
-    def last_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows held before the last upsert, not yet combined, and the rows that it added."""
-        parts, last = set(self.store.version(self.name).parts), {str(self.last_batch())}
-        return self.store.read(self.name, parts - last), self.store.read(self.name, last)
+        """The stored rows."""
+        return self.store.read(self.name)
 
-    def _as_part(self, rows: DataFrame) -> DataFrame:
-        combined = self.combine(rows)
-        return combined.sortWithinPartitions(self.sorted_by) if self.sorted_by else combined
+    def _slice(self) -> Column:
+        if self.sliced_by is not None:
+            return self.sliced_by
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_HASH_SLICES))
 
-    def _fold_small_parts(self) -> None:
-        version = self.store.version(self.name)
-        sizes = sorted((part.rows, key) for key, part in version.parts.items())
-        # A part that outweighs all smaller ones together is left alone. A row is then rewritten
-        # only when its part doubles, not with every batch.
-        while sizes and sizes[-1][0] > sum(rows for rows, _ in sizes[:-1]):
-            sizes.pop()
-        if len(sizes) >= _PARTS_BEFORE_FOLDING:
-            small = [key for _, key in sizes]
-            folded = self._as_part(self.store.read(self.name, small))
-            self.store.append(self.name, folded, f"folded-{uuid.uuid4().hex}", small, version.note)
+    def _merged(self, held: DataFrame, arrived: DataFrame, count: int) -> DataFrame:
+        """Held rows whose key has not arrived pass without a shuffle, unless the batch is vast."""
+        key = F.struct(*self.keys)
+        keys = arrived.select(key.alias("_arrived"))
+        keys = F.broadcast(keys) if count <= _BROADCAST_KEYS else keys
+        if self.combine:
+            known = held.join(keys, key == F.col("_arrived"), "left_semi")
+            arrived = self.combine(known.unionByName(arrived))
+        return held.join(keys, key == F.col("_arrived"), "left_anti").unionByName(arrived)

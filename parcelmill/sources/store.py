@@ -98,26 +98,30 @@ class TableStore:
         no_values = [F.lit(None).cast(f.dataType).alias(f.name) for f in version.schema]
         return self.spark.range(0).select(no_values)
 
+    def create(self, name: str, schema: StructType) -> None:
+        """Give a table that was never written its columns."""
+        self._commit(name, schema, {}, replacing=())
+
     def replace(self, name: str, df: DataFrame, note: dict | None = None) -> DataFrame:
         """Make the rows the table's whole content and return them as stored."""
         self._commit(name, df.schema, {"all": self._write(name, df)}, note)
         return self.read(name)
 
-    def append(
-        self,
-        name: str,
-        df: DataFrame,
-        part: str,
-        replacing: Collection[str] = (),
-        note: dict | None = None,
-    ) -> int:
-        """Add the rows as a named part, in place of any ``replacing``; return their number."""
+    def append(self, name: str, df: DataFrame, part: str) -> int:
+        """Add the rows as a named part, in place of any of that name; return their number."""
         self._check_columns(name, df)
         written = self._write(name, df)
-        self._commit(name, df.schema, {part: written}, note, replacing)
+        self._commit(name, df.schema, {part: written}, replacing=())
         return written.rows
 
-    def replace_slices(self, name: str, df: DataFrame, by: Column, slices: Collection[int]) -> None:
+    def replace_slices(
+        self,
+        name: str,
+        df: DataFrame,
+        by: Column,
+        slices: Collection[int],
+        note: dict | None = None,
+    ) -> None:
         """Replace the listed slices of a table in one job and leave the others alone.
 
         A slice holds the rows with one value of ``by``. One that gets no rows becomes empty.
@@ -128,7 +132,7 @@ class TableStore:
         counts = F.array(*(F.count_if(F.col("slice") == key) for key in slices))
         sizes = write_and_measure(sliced, f"{self.root}/{folder}", counts, partition_by="slice")
         parts = {str(key): Part(f"{folder}/slice={key}", rows) for key, rows in zip(slices, sizes)}
-        self._commit(name, df.schema, parts, replacing=parts)
+        self._commit(name, df.schema, parts, note, replacing=parts)
 
     def copy(self, source: str, name: str) -> None:
         """Give a table's current rows a second name. Files never change, so both share them."""

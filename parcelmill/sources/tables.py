@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from parcelmill.session import together
 from parcelmill.sources.filesystem import FileSystem
+from parcelmill.sources.jdbc import Database
+from parcelmill.sources.scratch import materialize
 
 SCHEMAS = {
     "parcel_scans": """
@@ -38,6 +41,20 @@ SCHEMAS = {
         gueltig_ab_l DATE, gueltig_bis_l DATE, gueltig_ab_r DATE, gueltig_bis_r DATE,
         rv_nr STRING, lcode STRING, pkz STRING, kart STRING, waehrg STRING""",
     "price_extract_lines": "file_name STRING, line_no BIGINT, line_text STRING",
+    "account_revenue": "abr STRING, monat INT, produkt_id INT, absatz BIGINT, umsatz DECIMAL(18,2)",
+}
+
+# The tables that a source warehouse holds, and the column by which each is split among connections.
+WAREHOUSE_TABLES = {
+    "parcel_scans": "ladedatum",
+    "announcements": "ekp_no",
+    "process_costs": "prozessstufe_id",
+    "cost_drivers": "monat",
+    "monthly_volume": "monat",
+    "account_lists": "kunden_seit",
+    "framework_contracts": "rv_begin",
+    "contract_partners": "gueltig_von",
+    "customer_groups": None,
 }
 
 # The lists stacked in account_lists: start months, promotional and small-parcel accounts.
@@ -48,7 +65,9 @@ class Sources:
     """The source tables of a run, by name: ``sources["parcel_scans"]``.
 
     A table is ``<folder>/<name>.parquet`` unless ``frames`` gives it, which is how tables from a
-    database or a catalog come in.
+    catalog come in. With a ``database``, the ``WAREHOUSE_TABLES`` come from there. Each is
+    extracted once, on first use, so the warehouse is spared repeated reads and its own rules for
+    comparing text play no part.
     """
 
     def __init__(
@@ -56,14 +75,17 @@ class Sources:
         spark: SparkSession,
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        database: Database | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._frames = dict(frames or {})
+        self._database = database
+        self._extracting = {name: Lock() for name in WAREHOUSE_TABLES}
         self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._frames:
+        if self._has_frame(name):
             declared = StructType.fromDDL(SCHEMAS[name])
             return self._frames[name].select([F.col(f.name).cast(f.dataType) for f in declared])
         return self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -86,6 +108,18 @@ class Sources:
         unchecked = sorted(set(names) - self._checked)
         together(self._spark, *(partial(self._check, name) for name in unchecked))
 
+    def _has_frame(self, name: str) -> bool:
+        if self._database and name in WAREHOUSE_TABLES:
+            with self._extracting[name]:
+                if name not in self._frames:
+                    self._frames[name] = self._extract(name)
+        return name in self._frames
+
+    def _extract(self, name: str) -> DataFrame:
+        if not self._database.has_table(name):
+            raise FileNotFoundError(f"Source table {name} is missing from the database")
+        return materialize(self._database.query(f"SELECT * FROM {name}", WAREHOUSE_TABLES[name]))
+
     def _check(self, name: str) -> None:
         present = {column.lower() for column in self._as_delivered(name).columns}
         if lacking := [c for c in StructType.fromDDL(SCHEMAS[name]).names if c not in present]:
@@ -93,7 +127,7 @@ class Sources:
         self._checked.add(name)
 
     def _as_delivered(self, name: str) -> DataFrame:
-        if name in self._frames:
+        if self._has_frame(name):
             return self._frames[name]
         path = self.path(name)
         if not FileSystem(self._spark, path).exists(path):

@@ -5,14 +5,21 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelmill.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+BATCH_COLUMN = "batch_name"
+
 
 class Target(ABC):
-    """Tables that only grow, by batches that arrive entirely, and once, or not at all."""
+    """Tables that only grow, by batches that arrive entirely, and once, or not at all.
+
+    Each row names its batch in ``batch_name``, which tells products, months and corrected runs
+    apart. A table that its owner created without that column is filled without it.
+    """
 
     def append(
         self, table: str, df: DataFrame, batch: str, columns: Sequence[str] | None = None
@@ -27,10 +34,21 @@ class Target(ABC):
         if df.isEmpty():
             log.warning("Batch %s for %s is empty and is not published", batch, table)
             return 0
-        appended = self._append(table, df.select(*columns) if columns else df, batch)
+        rows, held = df.select(*columns) if columns else df, self.columns(table)
+        if not held or BATCH_COLUMN in held:
+            rows = rows.withColumn(BATCH_COLUMN, F.lit(batch))
+        appended = self._append(table, rows, batch)
         log.info("Appended %d rows to %s", appended, table)
         return appended
 
+    def read_batch(self, table: str, batch: str) -> DataFrame:
+        """The rows of one batch, as they were appended."""
+        return self.read(table).where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
+
+    @abstractmethod
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's columns; none if there is no such table."""
+
     @abstractmethod
     def holds(self, table: str, batch: str) -> bool:
         """Whether the batch was appended to the table."""
@@ -54,6 +72,9 @@ class FolderTarget(Target):
     def __init__(self, spark: SparkSession, folder: str):
         self._store = TableStore(spark, folder)
 
+    def columns(self, table: str) -> list[str]:
+        return self._store.version(table).schema.names
+
     def holds(self, table: str, batch: str) -> bool:
         return batch in self._store.version(table).parts
 

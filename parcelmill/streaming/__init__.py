@@ -2,4 +2,7 @@
 
 Rows can be any number of months late and still count, so no stream has a watermark. Every job
 can be stopped at any point and started again without losing or doubling a row.
+
+What a job must remember about each parcel lies in Spark's keyed state, so the work of a batch
+follows the batch and not the history. The table under a job's name holds one row per key.
 """

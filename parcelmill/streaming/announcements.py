@@ -1,39 +1,58 @@
 """Each parcel's latest announcement, from the stream of announcements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.run import Run
 from parcelmill.sources.keyed import KeyedTable
+from parcelmill.sources.scratch import materialize
 from parcelmill.streaming.base import StreamJob
 
 
 class LatestAnnouncement(StreamJob):
     """Time and customer of each parcel's latest notice, and the time of its first.
 
+    The table has a row for every parcel there ever was. It is sliced by the day on which a code
+    was ``first_seen``, so a batch rewrites today's slice and those that it brings corrections for.
     Notices without a code or a time are kept, each as often as it came, in ``quarantine``.
     """
 
     name = "latest_announcement"
+    quarantine = "unusable_announcements"
     inputs = ("announcements",)
 
     def __init__(self, run: Run):
         super().__init__(run)
-        self.quarantine = KeyedTable(run.store, "unusable_announcements", lambda rows: rows)
-        self._latest = KeyedTable(run.store, self.name, _latest_and_first)
+        day = F.unix_date("first_seen")
+        self._latest = KeyedTable(run.store, self.name, ["shipment_code"], sliced_by=day)
+
+    def arrival(self) -> Column:
+        """The time of a row's batch. Spark gives a repeated batch the same time again."""
+        return F.current_timestamp()
+
+    def prepare(self, announcements: DataFrame) -> DataFrame:
+        # An unusable notice is grouped only with its copies in the same batch.
+        lacking = F.col("shipment_code").isNull() | F.col("load_dtm").isNull()
+        unusable = F.when(lacking, F.struct("arrival", "load_dtm", "ekp_no")).alias("unusable")
+        return (
+            announcements.withColumn("arrival", self.arrival())
+            .groupBy("shipment_code", unusable)
+            .agg(
+                F.max(F.struct("load_dtm", "ekp_no")).alias("latest"),
+                F.min("load_dtm").alias("first_dtm"),
+                F.min(F.to_date("arrival")).alias("first_seen"),
+                F.count("*").alias("copies"),
+            )
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        usable = F.col("shipment_code").isNotNull() & F.col("load_dtm").isNotNull()
-        notices = batch.where(usable).withColumn("first_dtm", F.col("load_dtm"))
-        self.quarantine.upsert(batch.where(~usable), batch_id)
-        self._latest.upsert(notices, batch_id)
+        batch, usable = materialize(batch), F.col("unusable").isNull()
+        copies = batch.where(~usable).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        rejected = copies.select("shipment_code", "latest.*")
+        if not (self.store.exists(self.quarantine) and rejected.isEmpty()):
+            self.store.append(self.quarantine, rejected, part=str(batch_id))
+        changed = batch.where(usable).select("shipment_code", "latest.*", "first_dtm", "first_seen")
+        self._latest.upsert(changed, batch_id)
 
     def result(self) -> DataFrame:
-        return self._latest.read()
-
-
-def _latest_and_first(notices: DataFrame) -> DataFrame:
-    parcels = notices.groupBy("shipment_code").agg(
-        F.max(F.struct("load_dtm", "ekp_no")).alias("latest"), F.min("first_dtm").alias("first_dtm")
-    )
-    return parcels.select("shipment_code", "latest.*", "first_dtm")
+        return self._latest.read().drop("first_seen")

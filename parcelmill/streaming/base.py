@@ -1,16 +1,12 @@
-"""What the streaming jobs share: their sources, their sink and totals that take corrections."""
+"""What the streaming jobs share: their sources, their checkpoint and their sink."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from parcelmill.operators.aggregates import merge_partials
-from parcelmill.operators.joins import PACKED_KEY, pack_key, unpack_key
 from parcelmill.run import Run
-from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.scratch import scratch_scope
 from parcelmill.sources.tables import SCHEMAS
 
@@ -29,33 +25,41 @@ class StreamJob(ABC):
 
     def file_streams(self, inbox: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The streams of the files that arrive, each one whole, below ``<inbox>/<input>``."""
+        return [
+            self.read_files(self.reader(files_per_batch), name, f"{inbox}/{name}")
+            for name in self.inputs
+        ]
+
+    def reader(self, files_per_batch: int | None = None) -> DataStreamReader:
+        """A reader of all files below a folder."""
         # By default Spark passes over files that are a week older than the newest one.
         options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
-        return [
-            self.read_files(self.store.spark.readStream.options(**options), name, f"{inbox}/{name}")
-            for name in self.inputs
-        ]
+        return self.store.spark.readStream.options(**options)
 
     def read_files(self, reader: DataStreamReader, name: str, folder: str) -> DataFrame:
         """An input's files: Parquet with the declared schema of the source table of that name."""
         return reader.schema(SCHEMAS[name]).parquet(folder)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It looks for input ``every`` so often, or ends when it has caught up."""
-        writer = (
+    def start(self, *streams: DataFrame, every: str = "0 seconds") -> StreamingQuery:
+        """Start the job. It looks for input ``every`` so often until it is stopped."""
+        return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .foreachBatch(self._merge_and_tidy)
+            .trigger(processingTime=every)
+            .start()
         )
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last stop and return the result."""
-        self.start(*streams).awaitTermination()
+        query = self.start(*streams)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return self.result()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -74,63 +78,3 @@ class StreamJob(ABC):
     def _merge_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.store.spark):
             self.merge(batch, batch_id)
-
-
-class CorrectedTotals(StreamJob):
-    """Stored totals over items that later rows can change, such as a parcel's weight or payer.
-
-    An item is the prepared rows with the same ``item_keys``, which include its ``monat``, and has
-    the greatest value seen so far in every other column. For each item that a batch changes, the
-    totals take back what it counted for and add what it counts for now. Stored items are read
-    only for the months that the batch touches.
-
-    The items are a table rather than Spark's state, as they grow with the whole history.
-    """
-
-    item_keys: Sequence[str]
-    total_keys: Sequence[str]
-
-    def __init__(self, run: Run):
-        super().__init__(run)
-        self._items = KeyedTable(run.store, f"{self.name}_items", self._greatest, sorted_by="monat")
-        self._totals = KeyedTable(run.store, self.name, self._added_up)
-
-    @abstractmethod
-    def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Sums and counts over items, grouped by the total's keys and any others in ``by``."""
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._items.upsert(batch, batch_id)
-        by = [*self.total_keys, "sign"]
-        sums = self.sum_items(self._changed_items(), by)
-        signed = {name: F.col(name) * F.col("sign") for name in sums.columns if name not in by}
-        self._totals.upsert(sums.withColumns(signed).drop("sign"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._totals.read()
-
-    def _added_up(self, totals: DataFrame) -> DataFrame:
-        return merge_partials([totals], self.total_keys)
-
-    def _greatest(self, rows: DataFrame) -> DataFrame:
-        values = [F.max(name).alias(name) for name in rows.columns if name not in self.item_keys]
-        return rows.groupBy(*self.item_keys).agg(*values)
-
-    def _changed_items(self) -> DataFrame:
-        """The items that the last batch changed, as they were (``sign`` -1) and are (+1)."""
-        held, arrived = self._items.last_change()
-        values = [name for name in arrived.columns if name not in self.item_keys]
-        months = [row.monat for row in arrived.select("monat").distinct().collect()]
-        arrived = pack_key(arrived, self.item_keys)
-        known = (
-            pack_key(held.where(F.col("monat").isin(months)), self.item_keys)
-            .join(arrived, PACKED_KEY, "left_semi")
-            .groupBy(PACKED_KEY)
-            .agg(F.struct(*(F.max(name).alias(name) for name in values)).alias("before"))
-        )
-        before = F.col("before")
-        after = F.struct(*(F.greatest(name, before[name]).alias(name) for name in values))
-        states = F.explode(F.create_map(F.lit(-1), before, F.lit(1), after)).alias("sign", "state")
-        changed = arrived.join(known, PACKED_KEY, "left").where(~before.eqNullSafe(after))
-        signed = changed.select(PACKED_KEY, states).where(F.col("state").isNotNull())
-        return unpack_key(signed.select(PACKED_KEY, "sign", "state.*"))

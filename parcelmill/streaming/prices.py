@@ -30,8 +30,8 @@ class NewestConditions(StreamJob):
         super().__init__(run)
         each_line_once = partial(latest_per_key, keys=extract.LINE, order=[])
         last_delivered = partial(latest_per_key, keys=_CONDITION_KEY, order=extract.LINE)
-        self.quarantine = KeyedTable(run.store, "rejected_deliveries", each_line_once)
-        self._conditions = KeyedTable(run.store, self.name, last_delivered)
+        self.quarantine = KeyedTable(run.store, "rejected_deliveries", extract.LINE, each_line_once)
+        self._conditions = KeyedTable(run.store, self.name, _CONDITION_KEY, last_delivered)
 
     def read_files(self, reader: DataStreamReader, name: str, folder: str) -> DataFrame:
         return text_blocks(reader, folder)

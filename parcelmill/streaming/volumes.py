@@ -1,14 +1,11 @@
 """Trailing shipment counts, from the stream of monthly volume rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.functions.aggregates import total_where, weighted_total
 from parcelmill.months import month_containing, months_before
 from parcelmill.operators.joins import exclude_totals
-from parcelmill.operators.rows import latest_per_key
 from parcelmill.plans.accounts.profile import HORIZONS, amount_column
 from parcelmill.plans.accounts.volumes import account_rows
 from parcelmill.run import Run
@@ -33,8 +30,7 @@ class AccountHorizons(StreamJob):
         self.name = f"{self.name}_{month_containing(run.reference_date)}"
         self._excluded = run.sources.listed(PROMO, SMALL)
         self._months = months_before(run.reference_date, max(HORIZONS))
-        newest = partial(latest_per_key, keys=["abrnr"], order=["batch_id"])
-        self._totals = KeyedTable(run.store, self.name, newest)
+        self._totals = KeyedTable(run.store, self.name, ["abrnr"])
 
     def prepare(self, monthly_volume: DataFrame) -> DataFrame:
         month = F.col("jahr_monat")
@@ -47,12 +43,7 @@ class AccountHorizons(StreamJob):
         return by_account.agg(*amounts, litres.alias("vol_12m"), F.max(month).alias("last_month"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id == self._totals.last_batch():
-            # Spark saves the state only as the batch is read, so even a repeated one must be read.
-            batch.write.format("noop").mode("append").save()
-            return
-        changed = exclude_totals(batch, self._excluded)
-        self._totals.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._totals.upsert(exclude_totals(batch, self._excluded), batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read().drop("batch_id")
+        return self._totals.read()

@@ -1,18 +1,23 @@
 """Weight totals from the streams of scans and announcements."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.dates import month_of
+from parcelmill.operators.aggregates import merge_partials
 from parcelmill.operators.rows import union_all
 from parcelmill.plans.weights import attribution
-from parcelmill.plans.weights.attribution import LABEL_PARTS, NOTICE_ORDER, PARCEL_MONTH, SCAN_ORDER
+from parcelmill.plans.weights.attribution import NOTICE_ORDER, PARCEL_MONTH, SCAN_ORDER
 from parcelmill.run import Run
-from parcelmill.streaming.base import CorrectedTotals
+from parcelmill.sources.filesystem import FileSystem
+from parcelmill.sources.keyed import KeyedTable
+from parcelmill.sources.scratch import materialize_with
+from parcelmill.streaming.base import StreamJob
 
 
-class DailyWeightClasses(CorrectedTotals):
+class DailyWeightClasses(StreamJob):
     """Weight and parcels per class for each day and procedure, from a stream of scans.
 
     A row that is delivered again, on whatever load date, counts once.
@@ -20,53 +25,88 @@ class DailyWeightClasses(CorrectedTotals):
 
     name = "daily_weight_classes"
     inputs = ("parcel_scans",)
-    item_keys = (*PARCEL_MONTH, *SCAN_ORDER, *LABEL_PARTS)
-    total_keys = ("ereignis_datum", "verf")
+    keys = ("ereignis_datum", "verf")
 
     def __init__(self, run: Run):
         super().__init__(run)
         self._classes = run.settings.weight_classes
+        added_up, month = partial(_added_up, keys=self.keys), month_of("ereignis_datum")
+        self._totals = KeyedTable(run.store, self.name, self.keys, added_up, month)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
-        dated = scans.where(F.col("ereignis_datum").isNotNull())
-        return attribution.weighings(dated, carry=[*LABEL_PARTS, "ladedatum"])
+        weighed = scans.where(F.col("ereignis_datum").isNotNull() & (F.col("gewicht") > 0))
+        return weighed.drop("ladedatum").dropDuplicates()
 
-    def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
-        return items.groupBy(*by).agg(*self._classes.histogram("gewicht"))
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        additions = batch.groupBy(*self.keys).agg(*self._classes.histogram("gewicht"))
+        self._totals.upsert(additions, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
 
 
-class ParcelAttribution(CorrectedTotals):
+class ParcelAttribution(StreamJob):
     """Parcels and weight per month and paying customer, from streams of scans and announcements.
 
-    Each parcel and month keeps its best scan and its best announcement side by side. Whichever
-    arrives later completes or corrects the row, and the totals follow. Scans without a code
-    cannot be followed and are left out.
+    The state of a parcel and month is its best scan and its best announcement. Whichever arrives
+    later completes or corrects it, and the totals take back what the parcel counted for before.
+    To know that, each batch writes a receipt of what it has counted, which the next batch reads
+    back into the state. Scans without a code cannot be followed and are left out.
     """
 
     name = "parcel_attribution"
     inputs = ("parcel_scans", "announcements")
-    item_keys = PARCEL_MONTH
-    total_keys = ("monat", "ekpnr")
+    keys = ("monat", "ekpnr")
+
+    def __init__(self, run: Run):
+        super().__init__(run)
+        added_up = partial(_added_up, keys=self.keys)
+        self._totals = KeyedTable(run.store, self.name, self.keys, added_up, F.col("monat"))
+        self._receipts = f"{run.store.root}/_checkpoints/{self.name}_receipts"
 
     def prepare(self, scans: DataFrame, announcements: DataFrame) -> DataFrame:
         weighed = attribution.weighings(scans).dropna(subset=PARCEL_MONTH)
         notices = attribution.notices_by_month(announcements)
-        return union_all(
+        news = union_all(
             [
                 weighed.select(*PARCEL_MONTH, F.struct(*SCAN_ORDER).alias("scan")),
                 notices.select(*PARCEL_MONTH, F.struct(*NOTICE_ORDER).alias("notice")),
             ]
         )
+        FileSystem(news.sparkSession, self._receipts).make_folder(self._receipts)
+        # This source has no limit on files, so a batch sees the receipts of all earlier ones.
+        receipts = self.reader().schema(_receipts(news, 0).schema).parquet(self._receipts)
+        best = [F.max(name).alias(name) for name in ("scan", "notice", "counted")]
+        return union_all([news, receipts]).groupBy(*PARCEL_MONTH).agg(*best)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        same = F.struct("scan", "notice") == F.struct("counted.scan", "counted.notice")
+        changed, count = materialize_with(batch.dropna(subset=["scan"]).where(~same), F.count("*"))
+        before = changed.dropna(subset=["counted"]).select("monat", "counted.*")
+        self._totals.upsert(self._sums(changed, 1).union(self._sums(before, -1)), batch_id)
+        if count:
+            _receipts(changed, batch_id).write.mode("append").parquet(self._receipts)
 
-    def sum_items(self, items: DataFrame, by: Sequence[str]) -> DataFrame:
-        scanned = items.where(F.col("scan").isNotNull()).select("*", "scan.*", "notice.*")
-        parcels = scanned.withColumn("customer", attribution.paying_customer())
-        by_customer = attribution.priced_parcels(parcels).groupBy(*by)
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
+    def _sums(self, states: DataFrame, sign: int) -> DataFrame:
+        parcels = states.select("monat", "scan.*", "notice.*")
+        paid = parcels.withColumn("customer", attribution.paying_customer())
+        by_customer = attribution.priced_parcels(paid).groupBy(*self.keys)
         return by_customer.agg(
-            F.count("*").alias("parcels"),
-            F.sum("gewicht").alias("gewicht_sum"),
-            F.count("announced_ekp").alias("announced_parcels"),
+            (sign * F.count("*")).alias("parcels"),
+            (sign * F.sum("gewicht")).alias("gewicht_sum"),
+            (sign * F.count("announced_ekp")).alias("announced_parcels"),
         )
 
-    def result(self) -> DataFrame:
-        return super().result().where(F.col("parcels") > 0)
+
+def _receipts(states: DataFrame, batch_id: int) -> DataFrame:
+    counted = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), "scan", "notice")
+    return states.select(*PARCEL_MONTH, counted.alias("counted"))
+
+
+def _added_up(totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per key, without those in which everything was taken back."""
+    sums = merge_partials([totals], keys)
+    return sums.where(F.greatest(*(F.col(name) != 0 for name in sums.drop(*keys).columns)))
