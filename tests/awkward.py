@@ -134,5 +134,6 @@ def _edge_value(field: pa.Field, chance: random.Random) -> object:
         time = chance.choice([datetime.min, datetime.max]).time()
         return datetime.combine(chance.choice(_DAYS), time)
     if pa.types.is_decimal(field.type):
-        return Decimal(chance.choice(["0", "-1", "0.001", "1", "2", "5", "20", "999999.999"]))
+        step = Decimal(10) ** -min(field.type.scale, 3)
+        return Decimal(chance.choice([0, -1, step, 1, 2, 5, 20, 10**6 - step]))
     return chance.choice(_CUSTOMERS if pa.types.is_int64(field.type) else [0, -1, 1, 6, 34])

@@ -3,15 +3,18 @@
 All customers, accounts and codes that the tests build are made up.
 """
 
+import inspect
 import os
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelmill import Run, Settings, build_session
+from parcelmill.queries import all_queries
 from parcelmill.sources.store import TableStore
 from parcelmill.sources.tables import SCHEMAS, Sources
 from tests import awkward
@@ -19,6 +22,11 @@ from tests import awkward
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def arrow_table(struct, rows):
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
@@ -69,8 +77,7 @@ def frame(spark):
 
     def build(schema, *rows):
         struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-        records = [dict(zip(struct.names, row)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+        return spark.createDataFrame(arrow_table(struct, rows), struct)
 
     return build
 
@@ -90,3 +97,19 @@ def run_over(spark, frame, empty_tables, tmp_path):
         return Run(spark, Sources(spark, empty_tables, frames), settings)
 
     return build
+
+
+@pytest.fixture
+def answer(spark, tmp_path, tmp_path_factory):
+    """Runs a query over the given rows of source tables. It stores where ``run_over`` does."""
+
+    def run(name, **tables):
+        folder, query = tmp_path_factory.mktemp("sources"), all_queries()[name]
+        for table, schema in SCHEMAS.items():
+            rows = arrow_table(StructType.fromDDL(schema), tables.get(table, ()))
+            pq.write_table(rows, folder / f"{table}.parquet")
+        if "settings" in inspect.signature(query).parameters:
+            return query(spark, str(folder), Settings(output_dir=str(tmp_path / "out")))
+        return query(spark, str(folder))
+
+    return run

@@ -1,6 +1,7 @@
 """Looking at results and plans, and changing the session for a while."""
 
 import io
+import re
 from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,33 @@ def failing(df: DataFrame) -> DataFrame:
     return df.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gives a list that afterwards holds the plan of every query that Spark ran in the block."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    plans, before = [], latest()
+    yield plans
+    found = (history.execution(number) for number in range(before + 1, latest() + 1))
+    plans += [entry.get().physicalPlanDescription() for entry in found if entry.isDefined()]
+
+
+def scans_of(path: str, plans: list[str]) -> int:
+    """How often the plans, as they finally ran, read the files at a path that ends like this."""
+    total = 0
+    for text in plans:
+        tree, *details = re.split(r"\n(?=\(\d+\) )", text)
+        ran = tree.split("== Initial Plan ==")[0]
+        scans = (step for step in details if re.search(rf"Location: .*{re.escape(path)}\]", step))
+        total += sum(step.split()[0] in ran for step in scans)
+    return total
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]):
     """Change settings of the session and put them back afterwards."""

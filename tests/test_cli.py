@@ -7,11 +7,14 @@ import pytest
 from parcelmill import Run, Settings
 from parcelmill.cli import main
 from parcelmill.queries import all_queries
+from parcelmill.sources.jdbc import DatabaseTarget, embedded_database
 from parcelmill.sources.store import TableStore
-from parcelmill.sources.tables import Sources
+from parcelmill.sources.tables import WAREHOUSE_TABLES, Sources
 from parcelmill.streaming.announcements import LatestAnnouncement
 from tests.helpers import rows
 
+MAY = ["--reference-date", "2024-05-01"]
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
@@ -34,6 +37,46 @@ def test_a_run_takes_its_product_and_code_lists_from_the_arguments(spark, tiny,
     assert {row.pl for row in stored.collect()} == {"", "PB"}
 
 
+def test_a_month_goes_from_database_to_database_and_into_the_catalog(spark, tiny, tmp_path):
+    files, only_file = Sources(spark, tiny), tmp_path / "account_contracts.parquet"
+    files["account_contracts"].write.parquet(str(only_file))
+    run = ["--data", str(tmp_path), "--output", str(tmp_path), *MAY, "--run-name", "trial"]
+    with embedded_database(spark) as source, embedded_database(spark) as target:
+        for name in WAREHOUSE_TABLES:
+            source.write(name, files[name])
+        main(["apply", "replicate", *run, "--source-url", source.url, "--target-url", target.url])
+        published = rows(DatabaseTarget(target).read_batch("cost_report", "paket/trial/2024-05-01"))
+    assert published == rows(all_queries()["cost_report"](spark, tiny))
+
+    spark.sql("CREATE SCHEMA IF NOT EXISTS pricing")
+    main(["apply", "publish_by_name", *run, "--catalog-schema", "pricing"])
+    assert rows(spark.read.parquet(f"{tmp_path}/paket/data/cost_report.parquet")) == published
+    partners = all_queries()["current_partners"](spark, tiny)
+    assert rows(spark.table("pricing.trial_current_partners")) == rows(partners)
+
+
+@pytest.mark.parametrize(
+    ("operation", "table"),
+    [("merge_partners", "merged_partners"), ("extract_scans", "scan_slices")],
+)
+def test_applying_an_operation_again_changes_no_row(spark, tiny, tmp_path, operation, table):
+    stored = []
+    for _ in range(2):
+        main(["apply", operation, "--data", tiny, "--output", str(tmp_path), *MAY])
+        stored.append(rows(TableStore(spark, f"{tmp_path}/paket/adhoc").read(table)))
+    assert stored[0] == stored[1] != []
+
+
+def test_restoring_rekeys_nothing_by_itself(spark, tiny, tmp_path):
+    run = ["--data", tiny, "--output", str(tmp_path), *MAY]
+    with pytest.raises(FileNotFoundError, match="no backup"):
+        main(["apply", "restore", *run])
+    main(["run", "rekey_tables", *run])
+    main(["apply", "restore", *run])
+    store = TableStore(spark, f"{tmp_path}/paket/adhoc")
+    assert store.read("cost_report_rv").columns == [*store.read("cost_report").columns, "ag_ekp"]
+
+
 def test_a_stream_catches_up_and_ends(spark, tiny, tmp_path):
     notices = Sources(spark, tiny)["announcements"]
     notices.write.parquet(str(tmp_path / "inbox" / "announcements"))
@@ -51,6 +94,7 @@ def test_a_stream_catches_up_and_ends(spark, tiny, tmp_path):
         (["cost_report", "--product", "brief"], "Unknown product"),
         (["cost_report", "--reference-date", "2024-05-02"], "first of a month"),
         (["cost_report", "--resume"], "--output"),
+        (["load_tables", "--source-url", "jdbc:none"], "reads files only"),
     ],
 )
 def test_bad_arguments_end_in_a_plain_message(capsys, tiny, arguments, complaint):

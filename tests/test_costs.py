@@ -28,7 +28,8 @@ def test_only_the_cost_report_leaves_out_promotions(run_over):
     assert rows(jobs.cost_report(run), "abrnr", "fixkosten") == [("regular", 20)]
     delivered = rows(jobs.delivery_report(run), "abrnr", "rz")
     assert delivered == [(None, 0), ("promoted", 0), ("regular", 2)]
-    assert rows(run.store.read("cost_report_copy")) == rows(run.target.read("cost_report"))
+    published = run.target.read_batch("cost_report", run.batch)
+    assert rows(run.store.read("cost_report_copy")) == rows(published)
 
 
 def test_unmeasured_units_do_not_dilute_the_mean_size(frame):
@@ -73,6 +74,17 @@ def test_the_rolled_window_equals_one_built_afresh(run_over):
     assert rows(window.build_window(run, 202404)) == rows(rolled)
 
 
+def test_a_second_roll_forward_writes_nothing(answer, run_over):
+    bookings = [booking("a", 202304, 1), booking("a", 202404, 2)]
+    first = rows(answer("cost_window_rollforward", process_costs=bookings))
+    run, tables = run_over(), [window.TABLE, window.PREVIOUS_TABLE]
+    versions = list(map(run.store.version, tables))
+    assert rows(answer("cost_window_rollforward")) == first == [("a", 1, 1, 2, "changed")]
+    assert list(map(run.store.version, tables)) == versions
+    with pytest.raises(ValueError, match="cannot go back"):
+        window.advance_to(run, 202403)
+
+
 def test_retiring_a_month_takes_out_what_was_stored_for_it(run_over):
     bookings = [booking("a", 202304, 1), booking("a", 202305, 10)]
     window.build_window(run_over(process_costs=bookings), 202403)
@@ -92,10 +104,25 @@ def test_new_business_is_costed_like_accounts_of_its_size(run_over):
     )
     customers = jobs.customer_cost_data(run, jobs.account_facts(run))
     newcomers = customers.where(F.col("kosten").isNull())
-    assert rows(newcomers, "ekpnr", "target_kosten") == [
-        ("6000000001", 100),
-        ("6000000002", 60),
-        ("6000000003", 60),
+    assert rows(newcomers, "ekpnr", "target_kosten", "product_rate_units") == [
+        ("6000000001", 100, 0),
+        ("6000000002", 60, 10),
+        ("6000000003", 60, 10),
+    ]
+
+
+def test_an_account_without_costs_is_no_saving(answer):
+    costed, uncosted, idle, other = "50000000010101", "50000000010102", "50000000010103", "6" * 14
+    costs, units = {costed: 30, idle: 7, other: 10}, {costed: 10, uncosted: 990, other: 10}
+    customers = answer(
+        "customer_cost_data",
+        process_costs=[booking(account, 202401, cost) for account, cost in costs.items()],
+        cost_drivers=[(account, 202401, "paket", count) for account, count in units.items()],
+    )
+    columns = ["cost_per_unit", "cost_over_target", "uncosted_units", "kosten_without_units"]
+    assert rows(customers, "ekpnr", "target_kosten", *columns) == [
+        ("5000000001", 2000, 3, 10, 990, 7),
+        ("6666666666", 20, 1, -10, 0, 0),
     ]
 
 

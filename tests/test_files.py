@@ -1,11 +1,13 @@
 """Reading delivered files. Their content, the broken lines included, is made up for the tests."""
 
+import csv
 import gzip
 
 import pytest
 
 from parcelmill.sources import delimited
-from parcelmill.sources.files import read_table, read_tables
+from parcelmill.sources.files import read_table, read_tables, write_table
+from parcelmill.sources.tables import Sources
 from tests.helpers import AS_IF_LARGE, configured, rows
 
 
@@ -23,7 +25,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_files_are_stacked_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "prices.csv"
     folder.mkdir()
-    (folder / "1.csv").write_text('\nA.;b\n007;"x;""y"""\n\n1,5\n1;2;3\n NA ;"NA"\n')
+    (folder / "1.csv").write_text('\nA.;b\n007;"x;""y"""\n\n1,5\n NA ;"NA"\n')
     (folder / "2.txt").write_text('note\r\n"c";"A."\r\n3;1\r\n', encoding="utf-8-sig")
     (folder / "3.csv.gz").write_bytes(gzip.compress(b"note\nb\npacked"))
     table = read_table(spark, str(folder), skip_rows=1)
@@ -36,6 +38,47 @@ def test_files_are_stacked_by_their_own_headers(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("skip_rows", [0, 1])
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [
+        ("1;2;3", "too many fields"),
+        ('5" disk;x\n"two\nlines";y', "stray quote"),
+        ('1;"open\n2;3', "stray quote"),
+    ],
+)
+def test_no_record_is_cut_or_dropped_silently(spark, tmp_path, skip_rows, records, complaint):
+    (tmp_path / "t.csv").write_text('a "note\n' * skip_rows + f"a;b\n{records}\n")
+    with pytest.raises(Exception, match=f"t.csv at line {2 + skip_rows} has .*{complaint}"):
+        read_table(spark, tmp_path / "t.csv", skip_rows).count()
+
+
+def test_quoted_line_breaks_survive_any_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "_STRETCH_LINES", 7)
+    values = [f'{n}\r\n\n"\n;' * (n % 3) + "x" for n in range(300)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file, delimiter=";").writerows([("n", "text"), *enumerate(values, start=1000)])
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "900"}):
+        table = read_table(spark, tmp_path / "t.csv")
+        assert [text for _, text in rows(table)] == values
+
+
+def test_an_export_comes_back_intact_and_replaces_the_one_before(spark, frame, tmp_path):
+    kept = [" 007 ", "a\rb", "a\r", "\n", '"', 'x";\\', "\N{BYTE ORDER MARK}#", "\0", "na", "a"]
+    table = frame("a string, b string", *zip(kept, kept), ("a", "b"), (None, None), ("", "NA"))
+    path = str(tmp_path / "t.csv")
+    write_table(table.limit(0), path)
+    assert read_table(spark, path).columns == ["a", "b"]
+    write_table(table.repartition(3), path)
+    assert rows(read_table(spark, path)) == rows(table.replace(["", "NA"], None))
+
+
+def test_the_customer_master_as_other_tools_write_it_has_its_true_size(spark, small, tmp_path):
+    groups = Sources(spark, small)["customer_groups"]
+    groups.toPandas().to_csv(tmp_path / "groups.csv", sep=";", index=False)
+    assert read_table(spark, tmp_path / "groups.csv").count() == groups.count()
+
+
 def test_without_a_header_columns_go_by_position(spark, tmp_path):
     (tmp_path / "plain.txt").write_text('note\n007\n"a;b";NA;c\n')
     table = read_table(spark, tmp_path / "plain.txt", skip_rows=1, header=False)

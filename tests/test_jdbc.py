@@ -6,6 +6,7 @@ import pytest
 
 from parcelmill.plans.partners.jobs import extract_valid_partners
 from parcelmill.sources.jdbc import DatabaseTarget, embedded_database
+from parcelmill.sources.tables import Sources
 from parcelmill.sources.targets import FolderTarget
 from tests.helpers import failing, rows
 
@@ -58,13 +59,23 @@ def test_the_database_picks_the_valid_partners(database, frame, run_over):
     assert rows(extract_valid_partners(run_over(), database)) == [valid, valid]
 
 
+def test_warehouse_tables_arrive_unchanged_or_fail_by_name(spark, database, awkward_tables):
+    files, extracted = Sources(spark, awkward_tables), Sources(spark, database=database)
+    for name in ("announcements", "customer_groups", "parcel_scans"):
+        database.write(name, files[name])
+        assert rows(extracted[name]) == rows(files[name])
+    with pytest.raises(FileNotFoundError, match="cost_drivers is missing from the database"):
+        extracted.require(["cost_drivers"])
+
+
 def test_a_batch_is_appended_once_and_an_empty_one_not_at_all(target, frame):
     batch = frame("code string, n double, unwanted int", ("007", 1.5), ("007", 1.5), (None, None))
     assert (target.append("t", batch.limit(0), "first"), target.count("t")) == (0, 0)
     names = ["first", "first", "next"]
     appended = [target.append("t", batch, name, ["code", "n"]) for name in names]
     assert appended == [3, 0, 3]
-    assert rows(target.read("t")) == [(None, None)] * 2 + [("007", 1.5)] * 4
+    assert rows(target.read("t"), "code", "n") == [(None, None)] * 2 + [("007", 1.5)] * 4
+    assert rows(target.read_batch("t", "next")) == rows(batch, "code", "n")
 
 
 def test_a_batch_that_fails_leaves_no_trace_and_can_be_sent_again(target, frame):
@@ -97,4 +108,4 @@ def test_rows_that_a_repeated_task_staged_twice_arrive_once(database, frame, mon
     monkeypatch.setattr(database, "write", write_with_one_repeat)
     target = DatabaseTarget(database)
     assert target.append("t", frame("n int", (1,), (2,)), "first") == 2
-    assert not repeats and rows(target.read("t")) == [(1,), (2,)]
+    assert not repeats and rows(target.read("t")) == [(1, "first"), (2, "first")]

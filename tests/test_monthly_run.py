@@ -7,10 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from parcelmill import GOODS_MAIL, Run, Settings
+from parcelmill import GOODS_MAIL, PARCEL, Run, Settings
+from parcelmill.functions.weights import WeightClasses
 from parcelmill.plans.contracts.jobs import account_mapping
 from parcelmill.plans.extracts.queries import sort_rows
-from parcelmill.plans.monthly import rekeying, stages
+from parcelmill.plans.monthly import named, rekeying, stages
 from parcelmill.sources.jdbc import DatabaseTarget, embedded_database
 from parcelmill.sources.tables import Sources
 from tests.helpers import AS_IF_LARGE, configured, failing, rows
@@ -71,7 +72,8 @@ def test_a_failed_run_is_resumed_and_publishes_each_result_once(spark, tiny, set
         stages.refresh(third)
         assert [third.store.version(name) for name in stages.REFRESH_RESULTS] == versions
         for name in ("cost_report", "parcel_weight_histogram", "weight_distribution"):
-            assert rows(third.target.read(name)) == rows(third.store.read(name)) != []
+            published = rows(third.target.read(name))
+            assert published == [(*row, third.batch) for row in rows(third.store.read(name))] != []
 
 
 @pytest.mark.parametrize(
@@ -82,6 +84,8 @@ def test_a_failed_run_is_resumed_and_publishes_each_result_once(spark, tiny, set
         ({"run_name": "other"}, False),
         ({"product": GOODS_MAIL}, False),
         ({"reference_date": date(2024, 6, 1)}, False),
+        ({"weight_classes": WeightClasses((3, 30))}, False),
+        ({"product": replace(PARCEL, price_lists=("L1",))}, False),
     ],
 )
 def test_a_result_is_reused_only_by_the_same_run(spark, tiny, settings, change, reused):
@@ -131,3 +135,37 @@ def test_restoring_undoes_rekeying(spark, tiny, settings):
     assert contents() == rekeyed != originals
     rekeying.restore_tables(run)
     assert (contents(), contents("_rv")) == (originals, rekeyed)
+
+
+@pytest.mark.parametrize("rekeyed", [False, True])
+def test_the_tables_of_another_date_are_refused(spark, tiny, settings, rekeyed):
+    may = Run(spark, tiny, settings)
+    may.save("price_conditions", may.sources["price_conditions"])
+    if rekeyed:
+        rekeying.rekey_tables(may, ["price_conditions"])
+    july = Run(spark, tiny, replace(settings, reference_date=date(2023, 7, 1)))
+    for step in (rekeying.store_account_tables, rekeying.rekey_tables):
+        with pytest.raises(ValueError, match="2024-05-01"):
+            step(july)
+    assert not july.store.exists("cost_report")
+
+
+def test_a_run_that_only_reads_needs_no_folder(spark, tiny, monkeypatch):
+    monkeypatch.setattr("parcelmill.run.scratch_folder", pytest.fail)
+    assert Run(spark, tiny).sources["parcel_scans"].count()
+
+
+def test_publishing_by_name_replaces_files_but_no_other_runs_tables(spark, frame, tiny, settings):
+    schema = "ag_ekp int, ekpnr int, vbeln int, posnr int, abrnr int"
+    for run_name, value in [("april", 1), ("may", 2), ("may", 3)]:
+        run = Run(spark, tiny, replace(settings, run_name=run_name))
+        for name in named.CATALOG_TABLES:
+            run.save(name, frame(schema, (value,)))
+        shapes = named.publish_by_name(run, ["current_partners"])
+    assert set(rows(shapes, "row_count", "null_cells")) == {(1, 4)}
+    plain = pq.read_table(f"{settings.output_dir}/paket/data/current_partners.parquet")
+    assert plain["ag_ekp"].to_pylist() == [3]
+    tables = [spark.table(f"{run_name}_customer_group_dim") for run_name in ("april", "may")]
+    assert [rows(table, "ag_ekp") for table in tables] == [[(1,)], [(3,)]]
+    with pytest.raises(FileNotFoundError, match="cost_report"):
+        named.publish_by_name(run)

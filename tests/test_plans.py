@@ -10,7 +10,7 @@ from parcelmill.plans.costs import jobs as costs
 from parcelmill.plans.prices import jobs as prices
 from parcelmill.plans.weights import jobs as weights
 from parcelmill.queries import all_queries
-from tests.helpers import AS_IF_LARGE, configured, plan
+from tests.helpers import AS_IF_LARGE, configured, executed_plans, plan, scans_of
 
 SLOW_OPERATORS = "CartesianProduct|NestedLoop|Python|BroadcastExchange"
 
@@ -67,3 +67,23 @@ def test_ranked_rows_are_narrowed_before_the_shuffle(run, tiny, name):
 def test_unused_columns_are_not_read(run):
     assert "ladedatum" not in plan(weights.build_histogram(run))
     assert "fix_kosten" not in plan(costs.build_delivery_report(run))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("contract_parcel_volume", "parcel_scans", 1),
+        ("holder_cost_rollup", "process_costs", 1),
+        ("rekey_tables", "account_contracts", 1),
+        ("left_lookup", "cost_drivers", 1),
+        ("left_lookup", "account_contracts", 1),
+        ("contribution_margins", "process_costs", 1),
+        ("margin_bridge", "account_revenue", 1),
+        # Once for the headers and once for the records.
+        ("price_extract_file_audit", "price_extract_lines", 2),
+    ],
+)
+def test_large_tables_are_not_read_again_and_again(run, tiny, name, table, scans):
+    with executed_plans(run.spark) as plans:
+        all_queries()[name](run.spark, tiny).collect()
+    assert scans_of(f"{table}.parquet", plans) == scans

@@ -7,6 +7,7 @@ import pytest
 
 from parcelmill import PARCEL
 from parcelmill.plans.prices import conditions, extract, jobs
+from parcelmill.sources.delimited import read_lines
 from tests.helpers import rows
 
 CUSTOMER = "5000000001"
@@ -79,7 +80,7 @@ def test_price_files_are_read_from_a_folder(run_over, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "f.txt").write_text("a\nb\nPL;Auftr.geb.\n L1;007\n1;2;3\n")
     run = run_over()
-    records = jobs.read_price_files(run, str(tmp_path / "inbox"))
+    records = jobs.read_price_files(run, read_lines(run.spark, str(tmp_path / "inbox")))
     assert rows(records, "file_name", "ekpnr", "pl", "rv_nr") == [("f.txt", "007", " L1", None)]
     assert rows(run.store.read("overlong_price_records")) == [("f.txt", 5, "1;2;3")]
 

@@ -140,23 +140,35 @@ def test_nothing_is_restored_if_one_backup_is_missing(store, numbers):
 
 
 def test_a_repeated_batch_counts_once_and_an_old_one_is_refused(store, frame):
-    totals = KeyedTable(store, "t", lambda df: merge_partials([df], ["key"]))
+    totals = KeyedTable(store, "t", ["key"], lambda df: merge_partials([df], ["key"]))
     batch = frame("key string, n long", (None, 1))
     for batch_id in (0, 1, 1):
         totals.upsert(batch, batch_id)
-    assert rows(totals.read()) == [(None, 2)]
+    assert rows(store.read("t")) == [(None, 2)]
     with pytest.raises(ValueError, match="cannot go back"):
         totals.upsert(batch, 0)
 
 
-def test_small_upserts_are_folded_without_rewriting_the_large_load(store, frame):
-    table = KeyedTable(store, "t", partial(latest_per_key, keys=["key"], order=["n"]))
-    table.upsert(frame("key int, n int", *[(key, 5) for key in range(100)]))
-    first_load = store.version("t").parts["0"]
-    for n in range(12):
-        table.upsert(frame("key int, n int", (n, n)))
-    assert rows(table.read()) == [(key, max(key, 5) if key < 12 else 5) for key in range(100)]
-    assert len(store.version("t").parts) < 8 and store.version("t").parts["0"] == first_load
+def test_an_upsert_stores_one_row_per_key_and_rewrites_only_its_slices(store, frame):
+    greatest = partial(latest_per_key, keys=["key"], order=["n"])
+    table = KeyedTable(store, "t", ["key"], greatest, sliced_by=F.floor(F.col("key") / 10))
+    table.upsert(frame("key int, n int", *[(key, 5) for key in range(30)]))
+    before = store.version("t").parts
+    for _ in range(2):
+        table.upsert(frame("key int, n int", *[(n, n) for n in range(10)]))
+        assert rows(store.read("t")) == [(key, max(key, 5) if key < 10 else 5) for key in range(30)]
+    assert [key for key, part in store.version("t").parts.items() if part != before[key]] == ["0"]
+
+
+def test_a_failed_or_empty_upsert_leaves_the_table_whole(store, numbers):
+    table = KeyedTable(store, "t", ["n"])
+    table.upsert(numbers())
+    assert store.read("t").dtypes == [("n", "bigint")]
+    table.upsert(numbers(1, None))
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(failing(numbers(2)))
+    table.upsert(numbers(None))
+    assert rows(store.read("t")) == [(None,), (1,)]
 
 
 def test_a_catalog_table_is_replaced_and_groups_without_a_shuffle(spark, numbers, tmp_path):

@@ -1,9 +1,11 @@
 """The streaming jobs with late rows, repeated rows and stops in the middle of a batch."""
 
 import os
+import re
 import time
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +18,7 @@ from parcelmill.streaming.announcements import LatestAnnouncement
 from parcelmill.streaming.prices import NewestConditions
 from parcelmill.streaming.volumes import AccountHorizons
 from parcelmill.streaming.weights import DailyWeightClasses, ParcelAttribution
-from tests.helpers import rows
+from tests.helpers import AS_IF_LARGE, configured, executed_plans, rows
 
 MAY, MARCH_5 = date(2024, 5, 1), date(2024, 3, 5)
 LABEL, ANNOUNCER = 5000000001, 6000000002
@@ -39,24 +41,34 @@ def deliver(frame, inbox):
 
 @pytest.fixture
 def catch_up(inbox):
-    """Starts a job from its checkpoint and returns its rows once it has caught up."""
-    return lambda job, *columns: rows(job.catch_up(*job.file_streams(inbox)), *columns)
+    """Starts a job from its checkpoint and, once it has caught up, returns its stored rows."""
+
+    def run(job, *columns):
+        result = job.catch_up(*job.file_streams(inbox))
+        return rows(job.store.read(job.name), *(columns or result.columns))
+
+    return run
 
 
 @pytest.fixture
 def stop_after_write(catch_up, monkeypatch):
-    """Lets a job fail just after a batch's n-th write, before Spark has recorded the batch."""
+    """Lets a job fail after its n-th table write or whole merge, before Spark records the batch."""
 
     def run(count, job):
-        written, append = [], TableStore.append
+        written = []
 
-        def append_and_stop(*arguments, **options):
-            written.append(append(*arguments, **options))
-            if len(written) == count:
-                raise InterruptedError
+        def and_stop(write):
+            def stopping(*arguments, **options):
+                written.append(write(*arguments, **options))
+                if len(written) == count:
+                    raise InterruptedError
+
+            return stopping
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(TableStore, "append", append_and_stop)
+            patch.setattr(TableStore, "append", and_stop(TableStore.append))
+            patch.setattr(TableStore, "replace_slices", and_stop(TableStore.replace_slices))
+            patch.setattr(job, "merge", and_stop(job.merge))
             catch_up(job)
 
     return run
@@ -75,14 +87,17 @@ def test_a_redelivered_scan_counts_once(run_over, deliver, catch_up, stop_after_
     assert catch_up(DailyWeightClasses(run_over())) == [(MARCH_5, "01", 4, 2, 1, 0, 0, 0, 0)]
 
 
-def test_late_rows_on_either_side_correct_the_totals(run_over, deliver, catch_up, stop_after_write):
+@pytest.mark.parametrize("writes", [1, 2])
+def test_late_rows_on_either_side_correct_the_totals(
+    run_over, deliver, catch_up, stop_after_write, writes
+):
     job = ParcelAttribution(run_over())
     deliver("parcel_scans", scan("a"))
     deliver("announcements", ("b", datetime(2024, 3, 1), 7))
     assert catch_up(job) == [(202403, str(LABEL), 1, 1, 0)]
 
     deliver("announcements", ("a", datetime(2024, 2, 1), ANNOUNCER))
-    stop_after_write(1, job)
+    stop_after_write(writes, job)
     assert catch_up(job) == [(202403, str(ANNOUNCER), 1, 1, 1)]
 
     newer, older = scan("a", date(2024, 3, 6), 3), scan("a", date(2024, 3, 1), 9)
@@ -90,6 +105,39 @@ def test_late_rows_on_either_side_correct_the_totals(run_over, deliver, catch_up
     assert catch_up(job) == [(202403, str(ANNOUNCER), 1, 3, 1)]
 
 
+@pytest.mark.parametrize("job_type", [DailyWeightClasses, ParcelAttribution])
+def test_a_batch_neither_reads_nor_shuffles_the_earlier_parcels(
+    spark, run_over, deliver, catch_up, inbox, job_type
+):
+    job = job_type(run_over())
+    deliver("parcel_scans", *[scan(f"old {n}") for n in range(500)])
+    deliver("announcements")
+    with configured(spark, AS_IF_LARGE):
+        catch_up(job)
+        deliver("parcel_scans", scan("old 7", date(2024, 3, 6), weight=3))
+        with executed_plans(spark) as plans:
+            query = job.start(*job.file_streams(inbox))
+            query.processAllAvailable()
+            query.stop()
+    # The late scan, and at most its own receipt.
+    assert sum(progress.numInputRows for progress in query.recentProgress) <= 2
+    stored_tables = re.findall(rf"Location: .*{job.store.root}/([a-z]\w+)/", "".join(plans))
+    assert set(stored_tables) == {job.name}
+    total = job.result().agg(F.sum("gewicht_sum")).first()[0]
+    assert total == (502 if job_type is ParcelAttribution else 503)
+
+
+def test_a_batch_rewrites_only_the_days_whose_parcels_it_names(run_over, deliver, catch_up):
+    job, versions = LatestAnnouncement(run_over()), []
+    for day, codes in enumerate(["a", "b", "bc"], start=1):
+        job.arrival = partial(F.lit, datetime(2024, 1, day, 12))
+        deliver("announcements", *[(code, datetime(2024, 1, day), day) for code in codes])
+        stored = catch_up(job, "shipment_code", "ekp_no")
+        versions.append(set(job.store.folders(job.name)))
+    assert stored == [("a", 1), ("b", 3), ("c", 3)]
+    assert versions[1] & versions[2] == versions[0]
+
+
 def test_many_small_batches_end_where_the_monthly_job_does(spark, run_over, awkward_tables, inbox):
     sources, job = Sources(spark, awkward_tables), ParcelAttribution(run_over())
     for table in job.inputs:
@@ -112,7 +160,7 @@ def test_an_older_notice_lowers_only_the_first_time(run_over, deliver, catch_up,
     deliver("announcements", ("a", early, ANNOUNCER), ("a", None, 2), unusable)
     stop_after_write(1, job)
     assert catch_up(job) == [("a", late, None, early)]
-    assert rows(job.quarantine.read()) == [unusable, unusable, ("a", None, 2)]
+    assert rows(job.store.read(job.quarantine)) == [unusable, unusable, ("a", None, 2)]
 
 
 def test_a_running_job_takes_in_what_arrives_later(run_over, deliver, inbox):

@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelmill.functions.weights import WeightClasses
+from parcelmill.months import first_day
 from parcelmill.plans.weights import attribution, shares, slices
 from tests.helpers import rows
 
@@ -90,6 +92,23 @@ def test_extraction_resumes_and_refreshes_single_months(store, frame):
     assert rows(summary, "monat", "row_count") == [(202402, 1), (202403, 1), (202404, 0)]
 
 
+def test_a_failure_in_the_last_month_keeps_the_earlier_slices(store, frame):
+    months = attribution.weight_months(date(2024, 5, 1))
+    one_each = [scan("a", first_day(month)) for month in months]
+    scans = store.replace("source", frame("parcel_scans", *one_each))
+    stop = F.when(F.col("ereignis_datum") == first_day(months[-1]), F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        slices.extract_scans(store, scans.withColumn("verf", stop.otherwise(F.col("verf"))), months)
+    kept = store.version(slices.SCAN_SLICES).parts
+    assert rows(slices.extract_scans(store, scans, months)) == rows(scans)
+    assert len(kept) == 12 and kept.items() < store.version(slices.SCAN_SLICES).parts.items()
+
+
+def test_a_missing_class_count_adds_nothing(frame):
+    counts = frame("gewicht_sum double, gewicht_bis01kg long, gewicht_ue01kg long", (2.0, 4, None))
+    assert rows(shares.with_shares(counts, WeightClasses((1,)))) == [(2, 4, None, 4, 0.5, 1, None)]
+
+
 def test_a_late_scan_replaces_the_earlier_one_in_its_month_only(store, frame):
     scans = frame(
         "parcel_scans",
