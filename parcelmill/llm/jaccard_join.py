@@ -38,13 +38,15 @@ def jaccard_components(
     percent: int = 80,
     boundary: int | None = None,
     block_sets: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents link if their sets of shingles (see :func:`shingle_sets`) have ``percent`` per
     cent of their union in common. ``component_id`` is the least id that links lead to, the
     document's own included. Sets of ``boundary`` shingles or more count as large; by default it is
-    chosen by cost. Neither it nor ``block_sets``, which bounds a task, changes the result.
+    chosen by cost. Neither it nor ``block_sets``, which bounds a task, changes the result. Without
+    ``count_links`` there is no ``n_links``, which makes large families of near copies cheaper.
 
     Texts are read whole. A null text or one without words has no shingles and no links. Rows
     without an id are left out, and of rows that share an id the one with the greatest text counts.
@@ -57,7 +59,8 @@ def jaccard_components(
     sets = _ranked_sets(texts, _possible_partners(texts, classes, words, percent), words, percent)
     if boundary is None:
         boundary = cheapest_boundary(sets)
-    links = settle(links_within(sets, _memberships(sets, percent, boundary), percent, block_sets))
+    memberships = _memberships(sets, percent, boundary)
+    links = settle(links_within(sets, memberships, percent, block_sets, count_links))
     linked = (
         links.groupBy(F.col("doc_id").alias("node"))
         .agg(F.sum("n_links").alias("n_links"))
@@ -66,19 +69,20 @@ def jaccard_components(
     )
     equals = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
     own_class = F.when(F.col("size") > 0, F.col("original")).otherwise(F.col("doc_id"))
-    return lookup(classes, linked, ["original"], "left").select(
+    result = lookup(classes, linked, ["original"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", own_class).alias("component_id"),
         (equals + F.zeroifnull("n_links")).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the least id of each of the :func:`jaccard_components`, whole."""
     docs = one_row_per_id(docs)
-    later = jaccard_components(docs, words, percent).where("component_id < doc_id")
-    return filter_by_id(docs, later, keep=False)
+    components = jaccard_components(docs, words, percent, count_links=False)
+    return filter_by_id(docs, components.where("component_id < doc_id"), keep=False)
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -162,7 +166,6 @@ def _ranked_sets(texts: DataFrame, chosen: DataFrame, words: int, percent: int)
     ).drop("ranked")
 
 
-@settled
 def _memberships(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """The ``leaders`` of each set: the least holder of each subset or list that it shares.
 

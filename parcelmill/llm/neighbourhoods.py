@@ -2,13 +2,17 @@
 
 A group is cut into blocks of bounded size, and each task scans the inverted lists of two blocks
 against each other. It reports two figures per set, its number of links and the least set it
-reaches, so a group of near copies yields rows in proportion to its members and blocks.
+reaches.
+
+A large family of near copies would still fill many blocks that all meet each other. Its members
+are therefore first held against one central set. Those close to it form a core, whose links follow
+without any comparison, so the work on a core is linear.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmill.llm.tables import settle
@@ -20,29 +24,26 @@ _MATRIX_CELLS = 1 << 22
 
 
 def links_within(
-    sets: DataFrame, memberships: DataFrame, percent: int, block_sets: int
+    sets: DataFrame, memberships: DataFrame, percent: int, block_sets: int, count_links: bool
 ) -> DataFrame:
     """Rows of (doc_id, root, n_links) for the linked ones among (doc_id, size, copies, shingles).
 
     ``memberships`` lists the ``leaders`` that name each set's groups. Two sets are compared in
-    the least group they share, so the ``n_links`` of a set add up to the copies of its partners.
+    the least group they share. With ``count_links``, the ``n_links`` of a set therefore add up to
+    the copies of its partners; without it they mean nothing, and cores are larger.
     """
-    members = settle(sets.select("doc_id", "size", "copies", "shingles").join(memberships, "doc_id"))
-    entries = members.withColumn("leader", F.explode("leaders"))
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES)
-    groups = entries.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    blocked = (
-        lookup(entries, settle(groups.where("blocks > 1")), ["leader"], "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    return (
-        blocked.drop("blocks", "other")
+    listed = sets.select("doc_id", "size", "copies", "shingles").join(memberships, "doc_id")
+    # Jaccard distance is a metric, so sets within half the allowed distance of one set all link.
+    closeness = (100 + percent) / 2 if count_links else percent
+    members = settle(_with_cores(settle(listed), closeness, block_sets))
+    compared = (
+        _pairs_of_blocks(members, block_sets)
         .groupBy("leader", "low", "high")
         .applyInArrow(lambda rows: _link_blocks(rows, percent), _LINKS)
     )
+    cores = members.groupBy("core").agg(F.sum("copies").alias("total"), F.count("*").alias("n"))
+    in_cores = lookup(members, cores.where("n > 1"), ["core"])
+    return compared.union(in_cores.select("doc_id", "core", F.col("total") - F.col("copies")))
 
 
 def least_reachable(ends: np.ndarray, other_ends: np.ndarray, nodes: int) -> np.ndarray:
@@ -56,6 +57,61 @@ def least_reachable(ends: np.ndarray, other_ends: np.ndarray, nodes: int) -> np.
     return roots
 
 
+def _with_cores(members: DataFrame, percent: float, block_sets: int) -> DataFrame:
+    """Add ``core``: the id of the central set that a member is this close to, or else its own."""
+    homed = members.withColumn("home", F.array_min("leaders"))
+    centrality = F.struct(F.size("shingles") - F.col("size"), "copies", "doc_id")
+    centre = F.max_by(F.struct("doc_id", "size", "shingles"), centrality)
+    crowded = (
+        homed.groupBy("home")
+        .agg(centre.alias("centre"), _blocks(F.count("*"), F.sum("size"), block_sets).alias("n"))
+        .where("n > 1")
+    )
+    common = F.size(F.array_intersect("shingles", "centre.shingles")).cast("long")
+    close = 100 * common >= percent * (F.col("size") + F.col("centre.size") - common)
+    core = F.when(F.col("centre").isNotNull() & close, F.col("centre.doc_id"))
+    cored = lookup(homed, crowded, ["home"], "left")
+    return cored.select(*members.columns, F.coalesce(core, "doc_id").alias("core"))
+
+
+def _pairs_of_blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """Each member once for every block of its groups that its own ``block`` has to meet.
+
+    The largest core of a group has the last blocks to itself, and these do not meet each other.
+    """
+    entries = members.withColumn("leader", F.explode("leaders"))
+    largest = F.max(F.struct("sets", "shingles", "core"))
+    others = [F.sum(name) - largest[name] for name in ("sets", "shingles")]
+    crowded = settle(
+        entries.groupBy("leader", "core")
+        .agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+        .groupBy("leader")
+        .agg(
+            _blocks(F.sum("sets"), F.sum("shingles"), block_sets).alias("n"),
+            largest["core"].alias("largest"),
+            _blocks(largest["sets"], largest["shingles"], block_sets).alias("inner"),
+            _blocks(*others, block_sets).alias("outer"),
+        )
+        .where("n > 1")
+    )
+    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
+    inside = F.col("core") == F.col("largest")
+    block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    met = F.when(inside, outer).otherwise(outer + inner)
+    return (
+        lookup(entries, crowded, ["leader"], "left")
+        .fillna({"inner": 0, "outer": 1})
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*entries.columns, "block", "low", "high")
+    )
+
+
+def _blocks(sets: Column, shingles: Column, block_sets: int) -> Column:
+    return F.least(F.ceil(F.greatest(sets / block_sets, shingles / _BLOCK_SHINGLES)), sets)
+
+
 def _link_blocks(rows: pa.Table, percent: int) -> pa.Table:
     rows = rows.sort_by("doc_id")
     ids, sizes, copies, block = (rows[c].to_numpy() for c in ("doc_id", "size", "copies", "block"))
@@ -64,6 +120,8 @@ def _link_blocks(rows: pa.Table, percent: int) -> pa.Table:
 
     common = _overlaps(*_postings(rows["shingles"]), on_left, on_right)
     linked = 100 * common >= percent * (sizes[on_left, None] + sizes[on_right] - common)
+    cores = rows["core"].to_numpy()
+    linked &= cores[on_left, None] != cores[on_right]
     leaders, holders = _postings(rows["leaders"])
     if (lesser := leaders < leader).any():
         linked &= _overlaps(leaders[lesser], holders[lesser], on_left, on_right) == 0

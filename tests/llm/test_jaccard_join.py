@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from parcelmill.llm import neighbourhoods
 from parcelmill.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, jaccard_components
 from tests.helpers import AS_IF_LARGE, configured, rows
 
@@ -12,7 +13,8 @@ from tests.helpers import AS_IF_LARGE, configured, rows
 def by_all_pairs(texts, width, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts if words}
 
     sets = list(map(shingles, texts))
     components, links = list(range(len(sets))), [0] * len(sets)
@@ -50,6 +52,25 @@ def test_no_boundary_or_block_loses_a_link(
     assert rows(found) == by_all_pairs(mutated_texts, words, percent)
 
 
+@pytest.mark.parametrize(("count_links", "changed_words"), [(True, 1), (False, 6)])
+def test_a_large_family_of_near_copies_is_not_compared_with_itself(
+    documents, prose, monkeypatch, count_links, changed_words
+):
+    original = prose(4)
+    copies = [" ".join([original, *prose().split()[:changed_words]]) for _ in range(300)]
+    texts = [*copies, original, f"{copies[0]} {prose()}", prose(4)]
+    dealt, pair_blocks = [], neighbourhoods._pairs_of_blocks
+
+    def counting(*arguments):
+        dealt.append((blocks := pair_blocks(*arguments)).count())
+        return blocks
+
+    monkeypatch.setattr(neighbourhoods, "_pairs_of_blocks", counting)
+    found = jaccard_components(documents(*texts), block_sets=10, count_links=count_links)
+    assert rows(found) == [row[: 3 + count_links] for row in by_all_pairs(texts, 5, 80)]
+    assert dealt[0] < 2 * len(texts)
+
+
 def test_subsets_are_chosen_where_the_lists_are_long(frame):
     schema = "size long, prefix long, list_entries double"
     crowded, sparse, large = (10, 2, 90_000.0), (20, 3, 6.0), (5000, 700, 90_000.0)
@@ -60,7 +81,8 @@ def test_subsets_are_chosen_where_the_lists_are_long(frame):
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(frame):
     long_text = " ".join(map(str, range(100_000)))
     given = [(1, None), (2, None), (3, " "), (None, "a"), (4, "a"), (4, "a"), (4, ""), (5, "A\n")]
-    given += [(6, long_text), (7, long_text + " more"), (8, "b c d e f g h i"), (9, "b c d e f g h i j")]
+    given += [(6, long_text), (7, long_text + " more")]
+    given += [(8, "b c d e f g h i"), (9, "b c d e f g h i j")]
     docs = frame("doc_id long, text string, component_id string", *given)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
