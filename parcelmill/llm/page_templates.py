@@ -22,6 +22,7 @@ from parcelmill.llm.markup import Block, Element, read_page, token
 from parcelmill.llm.tables import settle, settled
 from parcelmill.llm.words import portions
 from parcelmill.operators.joins import lookup
+from parcelmill.operators.rows import latest_per_key
 
 _LEAST_SHARE = 0.05
 _TOKENS = (
@@ -29,6 +30,7 @@ _TOKENS = (
     "chars array<int>"
 )
 _ELEMENT = -1
+_BYLINE_CHARS = 200
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _REGIONS = frozenset("article center div form main section table tbody td tr".split())
 
@@ -67,8 +69,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
 @settled
 def deduce_templates(pages: DataFrame, least_pages: int) -> DataFrame:
     """For each host of (host, html), the tokens of its ``template`` with their parents."""
-    tokenized = settle(pages.select("host", "html").dropna().mapInArrow(_tokenize, _TOKENS))
-    different = settle(tokenized.dropDuplicates(["host", "content"]))
+    tokenized = pages.select("host", "html").dropna().mapInArrow(_tokenize, _TOKENS)
+    different = settle(latest_per_key(tokenized, ["host", "content"], order=[]))
     occurrences = different.select(
         "host", "content", F.posexplode(F.arrays_zip("token", "parent", "n", "chars"))
     ).select("host", "content", "pos", "col.*")
@@ -145,7 +147,7 @@ def _host() -> Column:
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's distinct tokens in their order, and a hash of its ``content``."""
     longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
-    schema = pa.schema({"content": "int64", "token": longs, "parent": longs, "n": ints, "chars": ints})
+    schema = pa.schema(dict(content=pa.int64(), token=longs, parent=longs, n=ints, chars=ints))
     for batch in batches:
         for rows in portions(batch["html"]):
             outlines = [_outline(page) for page in batch["html"][rows].to_pylist()]
@@ -171,12 +173,17 @@ def _outline(page: str) -> dict:
                 content ^= key
         counts[key] += 1
         parents[key], chars[key] = parent.role, length
-    lists = {"token": counts, "parent": parents.values(), "n": counts.values(), "chars": chars.values()}
-    return {"content": content} | {name: list(values) for name, values in lists.items()}
+    return {
+        "content": content,
+        "token": [*counts],
+        "parent": [*parents.values()],
+        "n": [*counts.values()],
+        "chars": [*chars.values()],
+    }
 
 
 def _token_statistics(occurrences: DataFrame, least_pages: int) -> DataFrame:
-    """A row for each token on enough ``pages``, and one without a token for all others of a parent."""
+    """A row for each token on enough ``pages``, and a nameless one for a parent's others."""
     tokens = occurrences.groupBy("host", "parent", "token").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("content", "n")).alias("vector"),
@@ -257,7 +264,8 @@ def _main_region(blocks: list[Block], slots: dict[int, Slot]) -> list[Block]:
     """Go down from the page for as long as one region has most of the varying text.
 
     The way ends at an element with a title or paragraphs of its own, whose regions are parts of
-    the article. A region that has the title outweighs one of the same size that has not.
+    the article. A region that has the title counts for much more, unless all else in it is as
+    short as a byline.
     """
 
     def weight(entries: list[tuple[Block, list[Element]]]) -> float:
@@ -266,7 +274,7 @@ def _main_region(blocks: list[Block], slots: dict[int, Slot]) -> list[Block]:
     def standing(entries: list[tuple[Block, list[Element]]]) -> float:
         body = [entry for entry in entries if entry[0].element.tag != "h1"]
         marked = len(body) < len(entries) or any(b.element.in_article for b, _ in entries)
-        return weight(body) * (4 if marked else 1)
+        return weight(body) * (1 if not marked else 12 if weight(body) > _BYLINE_CHARS else 3)
 
     entries, depth = [(block, block.element.path()) for block in blocks], 1
     while entries and entries[0][1][depth - 1].tag != "article":

@@ -24,7 +24,7 @@ PAGES = "page_id long, url string, html string"
         ('<p>a<span hidden>no</span></p><div class="cookieNotice">no</div><form>no</form>', "a"),
         ('<form><div class="has-sidebar"><h1>T</h1><p>a</p><p id=ad-1>no</p></div></form>', "T\na"),
         ('<div class="banner"><h1>Site</h1></div><main><h1>T</h1><p>a</p></main>', "T\na"),
-        ("<main><section><p>a long part</p></section><section><p>b</p></section>", "a long part\nb"),
+        ("<main><section><p>a long part</section><section><p>b</section>", "a long part\nb"),
         ("<div><div>one long paragraph</div><div>short</div></div>", "one long paragraph\nshort"),
         ("<article><p>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ("<div>" * 5000 + "deep</p></span><a href='", "deep"),
@@ -39,11 +39,12 @@ def test_the_template_removes_what_no_name_gives_away(spark, frame, prose):
     motto, appeal, adverts = prose(6), prose(), [prose(), prose()]
 
     def page(number, title, paragraphs):
-        replies = "".join(f"<div class=k><i>{number}</i><p>{prose()}</p></div>" for _ in range(number % 3))
+        replies = "".join(f"<div class=k>Jo<p>{prose()}</div>" for _ in range(number % 3))
         body = "".join(f"<p>{text}</p>" for text in paragraphs)
         return (
-            f"<div>{motto}</div><div><div><h1>{title}</h1>{body}<p class=x>{adverts[number % 2]}</p>"
-            f"<p>{appeal}</p></div><div>{replies}</div></div><div>Page {number}</div>"
+            f"<div>{motto}</div><div><div><h1>{title}</h1>{body}"
+            f"<p class=x>{adverts[number % 2]}</p><p>{appeal}</p></div>"
+            f"<div>{replies}</div></div><div>Page {number}</div>"
         )
 
     articles = [[prose(), *(prose(2) for _ in range(1 + n % 4))] for n in range(12)]
@@ -65,7 +66,7 @@ def test_texts_that_change_their_order_are_no_template(frame, prose):
 
 
 def test_odd_rows_and_a_host_of_copies(frame):
-    copies = [(1, "a.example", f"<p class=ad>{n}</p><article><p>same</p></article>") for n in range(9)]
+    copies = [(1, "a.example", f"<p class=ad>{n}</p><article><p>same") for n in range(9)]
     given = [(None, None, "<p>a"), *copies, (2, "a.example", None), (3, "", "")]
     pages = frame(f"{PAGES}, host int, text int", *given, (4, "::", "<p>word" * 50_000))
     assert rows(extract_main_text(pages), "page_id", "text") == [
