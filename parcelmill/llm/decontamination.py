@@ -212,7 +212,7 @@ def _rows(
     starts: np.ndarray,
     width: int,
 ) -> pa.RecordBatch:
-    """Windows with their slot values. Templates of two thirds slots fit any list and are omitted."""
+    """Windows with their slot values, except those of two thirds slots, which fit any list."""
     text = np.searchsorted(tokens.bounds, starts, "right") - 1
     places = starts[:, None] + np.arange(width)
     is_slot = (tokens.forms[places] != tokens.values[places]) & templated

@@ -11,7 +11,7 @@ most for clustered vectors, and none for evenly spread ones in many dimensions.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -143,12 +143,9 @@ def _solve(
     def parts(rows: DataFrame, most: int, name: str) -> DataFrame:
         return rows.groupBy("group").agg(F.ceil(F.count("*") / most).alias(name))
 
+    blocks, slices = parts(grouped, task_queries, "block"), parts(copies, task_vectors, "slice")
     # This table has at most one row per pivot.
-    splits = F.broadcast(
-        settle(
-            parts(grouped, task_queries, "block").join(parts(copies, task_vectors, "slice"), "group")
-        )
-    )
+    splits = F.broadcast(settle(blocks.join(slices, "group")))
 
     def dealt(rows: DataFrame, one_of: str, all_of: str, asks: bool) -> DataFrame:
         return rows.join(splits, "group").select(
@@ -199,7 +196,9 @@ def _squared_norm() -> Column:
     return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
-def _extended(rows: DataFrame, columns_of, new_schema: str, width: int) -> DataFrame:
+def _extended(
+    rows: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], new_schema: str, width: int
+) -> DataFrame:
     """Add columns to (vec_id, vector), in batches whose matrices of that width stay small."""
     step = max(_MATRIX_CELLS // width, 1)
 

@@ -65,7 +65,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 @settled
 def repeated_sentences(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each affected row of (doc_id, text), the numbers of the sentences that are ``repeats``."""
+    """For each affected row of (doc_id, text), the numbers of its sentences that repeat."""
     spans = settle(texts.mapInArrow(lambda batches: _spans(batches, rule), _SPANS))
     firsts = (
         spans.groupBy("hash")

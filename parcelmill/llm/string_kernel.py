@@ -63,7 +63,7 @@ class Landmarks:
         return np.concatenate([nothing, *(rows @ weights for rows in self.similarities(words))])
 
     def nystroem_basis(self) -> np.ndarray:
-        """Weights that :meth:`project` words to vectors whose inner products approximate the kernel."""
+        """Weights for :meth:`project` with which inner products approximate the kernel."""
         gram = np.concatenate(list(self.similarities(self.words))).astype(float)
         values, vectors = np.linalg.eigh(gram)
         stable = values > 1e-4

@@ -53,7 +53,7 @@ def canonical(word: str) -> tuple[str, str] | None:
 
 
 class Tokens:
-    """The hashed ``forms`` and ``values`` of the words of some texts, and each text's ``bounds``."""
+    """The hashed ``forms`` and ``values`` of some texts' words, and the texts' ``bounds``."""
 
     def __init__(self, texts: pa.Array, memo: WordMemo):
         words = Words(texts)

@@ -63,7 +63,7 @@ def _require_byte_level(definition: dict) -> None:
 
 
 class _Encoder:
-    """Gives the tokenizer's ids. Its vocabulary is run by tiktoken, which is several times faster."""
+    """Gives the tokenizer's own ids, but runs its vocabulary with tiktoken, which is faster."""
 
     def __init__(self, definition: str):
         self._definition = definition

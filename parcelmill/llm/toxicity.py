@@ -47,7 +47,7 @@ _LOOKALIKES = bytes.maketrans(b"013457@", b"oieasta")
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus its words' similarities to landmarks times ``weights``."""
+    """A sentence's margin is ``bias`` plus its words' weighted similarities to the landmarks."""
 
     landmarks: Landmarks
     weights: np.ndarray
@@ -73,8 +73,8 @@ def train_toxicity(
     """Fit a model to the documents (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     It is fitted on whole texts: of each label, ``sample_rows`` are drawn by a hash of the id, and
-    of these the shortest are taken up to ``sample_chars`` characters. ``penalty`` is the machine's
-    price for a violated margin.
+    of these the shortest are taken until they have ``sample_chars`` characters. ``penalty`` is the
+    machine's price for a violated margin.
 
     Null labels and ids are ignored, and a document with both labels is toxic. If no toxic text has
     a word, the model calls every text clean.
@@ -87,7 +87,7 @@ def train_toxicity(
     )
     drawn = id_and_text(one_row_per_id(docs)).join(F.broadcast(clean.union(toxic)), "doc_id")
     used = F.expr("sum(length(text)) OVER (PARTITION BY toxic ORDER BY length(text), doc_id)")
-    sample = drawn.withColumn("used", used).where(F.col("used") <= sample_chars)
+    sample = drawn.withColumn("used", used).where(F.col("used") - F.length("text") < sample_chars)
     rows = sample.toArrow().sort_by("doc_id")
     sentences = _Sentences(rows["text"].combine_chunks())
     return _fit(sentences, rows["toxic"].to_numpy() == 1, landmarks, penalty)

@@ -87,7 +87,8 @@ def test_odd_rows(frame, benchmark_of):
         (7, 4, "filler " * 500_000 + VARIANT),
     )
     items = benchmark_of(None, "", ITEM, ITEM)
-    assert rows(contamination(docs, items), "doc_id", "contaminated", "item", "reparameterised") == [
+    verdicts = contamination(docs, items)
+    assert rows(verdicts, "doc_id", "contaminated", "item", "reparameterised") == [
         (1, False, None, False),
         (2, False, None, False),
         (3, True, 2, False),

@@ -62,6 +62,7 @@ def test_odd_rows(frame):
     data = embeddings.withColumn("vector", quantize(F.col("embedding")))
     vectors = {1: [256, -1], 2: [128], 3: [], 4: [256] * 3}
     assert rows(top_inner_products(data, data, 5)) == by_brute_force(vectors, vectors, 5)
-    assert rows(top_inner_products(data, data.where("vec_id = 2"), 1), "score") == [(0,), *[(32768,)] * 2]
+    lonely = top_inner_products(data, data.where("vec_id = 2"), 1)
+    assert rows(lonely, "query_id", "score") == [(1, 32768), (3, 0), (4, 32768)]
     assert rows(top_inner_products(data.limit(0), data, 5)) == []
     assert rows(top_inner_products(data, data.limit(0), 5)) == []

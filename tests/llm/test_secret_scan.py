@@ -8,8 +8,12 @@ from parcelmill.llm import queries, secret_scan, tables
 from parcelmill.llm.secret_scan import BASE_KINDS, scan_secrets
 from tests.helpers import AS_IF_LARGE, configured, plan, rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+KEYWORD = "(?ai)(password|passwd|secret|token|api_?key)"
+PATTERNS = [
+    ("assign", KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 
 def by_patterns(text):

@@ -30,20 +30,22 @@ def subsequences(word):
     return {part: weight / math.hypot(*weights.values()) for part, weight in weights.items()}
 
 
+def cosine(word, other):
+    return sum(w * subsequences(other).get(part, 0) for part, w in subsequences(word).items())
+
+
 @pytest.fixture(scope="module")
 def model(documents, frame):
     chance = random.Random(7)
     sentences = [chance.sample(HARMLESS, 6) + chance.sample(INSULTS, n % 2) for n in range(300)]
-    labels = frame("doc_id long, toxic int", *[(n, n % 2) for n in range(300)], (0, None), (None, 1))
+    marks = [(n, n % 2) for n in range(300)]
+    labels = frame("doc_id long, toxic int", *marks, (0, None), (None, 1))
     return train_toxicity(documents(*map(" ".join, sentences)), labels)
 
 
 def test_the_kernel_is_that_of_all_gapped_subsequences():
     landmarks, words = ["dunce", "banana", "é"], ["duxnce", "ananas", "é", "", "other" * 9]
-    expected = [
-        [sum(w * subsequences(b).get(part, 0) for part, w in subsequences(a).items()) for b in landmarks]
-        for a in words
-    ]
+    expected = [[cosine(word, landmark) for landmark in landmarks] for word in words]
     kernel = np.concatenate(list(Landmarks(landmarks).similarities(words)))
     np.testing.assert_allclose(kernel, np.array(expected) ** 3, atol=1e-6)
 
@@ -58,7 +60,7 @@ def test_the_approximation_is_exact_among_the_landmarks():
 def test_gaps_and_inserted_characters_hide_no_insult(documents, model):
     toxic = ["You NITWIT!", "n.i.t.w.i.t", "such d u n c e", "bl0ckhead", "blockxhead", "duunce"]
     toxic += ["nitzwit", "buffo-o-on"]
-    clean = ["a block and a head", "dance the night", "what a witty buffet", "a b c d e", "kind " * 99]
+    clean = ["a block and a head", "dance the night", "a witty buffet", "a b c d e", "kind " * 99]
     scored = score_toxicity(documents(*toxic, *clean), model)
     assert {row.text for row in scored.where("predicted = 1").collect()} == set(toxic)
 
@@ -85,7 +87,8 @@ def test_without_a_toxic_word_to_learn_everything_is_clean(documents, frame, lab
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = Counter(rows(scored.join(read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted"))
+    labelled = scored.join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = Counter(rows(labelled, "toxic", "predicted"))
     # Some toxic texts of this sample have no insult at all, and some clean ones have one.
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 0
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
@@ -96,6 +99,7 @@ def test_held_out_labels_are_never_learned(spark, tiny, tmp_path):
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = read_table(spark, tiny, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, tiny, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = read_table(spark, tiny, "documents").repartition(3)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     original, other = (queries.toxicity_model(spark, str(folder)) for folder in (tiny, tmp_path))
     assert (original.weights.tolist(), original.bias) == (other.weights.tolist(), other.bias)
