@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelmill.llm.tables import filter_by_id, id_and_text, one_row_per_id, settle, settled
 from parcelmill.llm.templates import Tokens
-from parcelmill.llm.words import (
-    RunHasher,
-    WordMemo,
-    bounds_of,
-    id_text_portions,
-    ranges,
-    running_total,
-)
+from parcelmill.llm.words import RunHasher, WordMemo, bounds_of, id_text_portions, ranges
 from parcelmill.operators.joins import lookup
 
 SHORTEST_ITEM = 5

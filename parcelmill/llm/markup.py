@@ -48,13 +48,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """A block element. Its ``role`` is a hash of its path, and the same on pages of one layout."""
+    """A block element, with the ``path`` of elements from the page down to itself.
 
-    __slots__ = ("parent", "tag", "role", "furniture", "suspect", "in_article", "siblings")
+    Its ``role`` is a hash of that path, and the same on all pages of one layout. ``furniture`` is
+    surely no part of the article, and a ``suspect`` has a name that says so.
+    """
+
+    __slots__ = ("parent", "tag", "role", "furniture", "suspect", "in_article", "siblings", "path")
 
     def __init__(self, parent: "Element | None", tag: str, names: str = "", hidden: bool = False):
         self.parent, self.tag, self.siblings = parent, tag, None
         self.role, self.furniture, self.suspect, self.in_article = 0, False, False, False
+        self.path = (*parent.path, self) if parent else (self,)
         if parent is None:
             return
         if not names and tag in _LAYOUT_TAGS:
@@ -68,14 +73,6 @@ class Element:
         self.furniture = parent.furniture or hidden or site_header or tag in _FURNITURE_TAGS
         self.suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(names.split())
 
-    def path(self) -> list["Element"]:
-        """The elements from the page down to this one."""
-        path, element = [], self
-        while element:
-            path.append(element)
-            element = element.parent
-        return path[::-1]
-
 
 class Block(NamedTuple):
     """A run of text between block tags, and how many of its characters belong to links."""

@@ -3,22 +3,22 @@
 A token is an element or a block of text together with its path. What a template writes occurs
 equally often on every page, so its tokens share an occurrence vector and form an equivalence class
 (Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003). Frequent classes that
-keep their order are nested into the template. The text that is left fills its slots, and the
-article is the region whose slots vary most from page to page.
+keep their order are nested into the template. The text that is left fills its slots, among which
+:mod:`parcelmill.llm.page_slots` finds the article.
 
 An occurrence vector is held as one combined hash, which is aggregated before the shuffle. No task
 ever holds the pages of a host, and a template is at most twenty times as large as a mean page.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmill.llm.markup import Block, Element, read_page, token
+from parcelmill.llm.markup import Element, read_page, token
+from parcelmill.llm.page_slots import main_text, nest
 from parcelmill.llm.tables import settle, settled
 from parcelmill.llm.words import portions
 from parcelmill.operators.joins import lookup
@@ -30,23 +30,6 @@ _TOKENS = (
     "chars array<int>"
 )
 _ELEMENT = -1
-_BYLINE_CHARS = 200
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-_REGIONS = frozenset("article center div form main section table tbody td tr".split())
-
-
-class Slot(NamedTuple):
-    """The mean characters of an element per page: all outside links, and those on no other page."""
-
-    chars: float
-    own_chars: float
-
-
-class Template(NamedTuple):
-    """The tokens of a host's fixed texts, and the slots between them by their element's role."""
-
-    fixed: set[int]
-    slots: dict[int, Slot]
 
 
 def extract_main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
@@ -95,50 +78,14 @@ def deduce_templates(pages: DataFrame, least_pages: int) -> DataFrame:
         "token",
         "parent",
         "is_element",
+        "vector",
+        "repeats",
         (F.zeroifnull("filled") / F.col("pages")).alias("chars"),
         (F.zeroifnull("own") / F.col("pages")).alias("own_chars"),
     )
     return members.groupBy("host").agg(F.collect_list(member).alias("template"))
 
 
-def nest(members: list[dict]) -> Template:
-    """The template of the tokens that hang together from the page down."""
-    children = defaultdict(list)
-    for member in members:
-        children[member["parent"]].append(member)
-    template, parents = Template(set(), {}), [0]
-    while parents:
-        for member in children.pop(parents.pop(), ()):
-            if member["is_element"]:
-                template.slots[member["token"]] = Slot(member["chars"], member["own_chars"])
-                parents.append(member["token"])
-            else:
-                template.fixed.add(member["token"])
-    return template
-
-
-def main_text(page: str, template: Template) -> str:
-    """The text of the slots that make up a page's article."""
-    filling = [
-        item
-        for item in read_page(page)
-        if isinstance(item, Block)
-        and not item.element.furniture
-        and token(item.element.role, item.text) not in template.fixed
-    ]
-    blocks = _without_link_lists(_without_suspects(filling))
-    slots = _slots_of(blocks, template)
-    blocks = _main_region(blocks, slots)
-    # A slot that the host fills from a small stock of texts holds adverts or notices.
-    richest = max((slots[b.element.role] for b in blocks), key=lambda s: s.own_chars, default=None)
-    return "\n".join(
-        block.text
-        for block in blocks
-        if block.element.tag in _HEADINGS
-        or _novelty(slots[block.element.role]) >= _novelty(richest) / 8
-    )
-
-
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:(?:[\w+.-]+:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
     return F.nullif(F.lower(host), F.lit(""))
@@ -187,6 +134,7 @@ def _token_statistics(occurrences: DataFrame, least_pages: int) -> DataFrame:
     tokens = occurrences.groupBy("host", "parent", "token").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("content", "n")).alias("vector"),
+        F.max("n").alias("most"),
         F.max("chars").alias("length"),
     )
     often = F.col("pages") >= least_pages
@@ -194,6 +142,7 @@ def _token_statistics(occurrences: DataFrame, least_pages: int) -> DataFrame:
     return tokens.groupBy("host", "parent", F.when(often, F.col("token")).alias("token")).agg(
         F.max("pages").alias("pages"),
         F.max("vector").alias("vector"),
+        (F.max("most") > 1).alias("repeats"),
         (F.max("length") == _ELEMENT).alias("is_element"),
         F.sum(length * F.col("pages")).alias("chars"),
         F.sum(F.when(F.col("pages") == 1, length).otherwise(0)).alias("own_chars"),
@@ -223,72 +172,3 @@ def _main_texts(hosts: pa.Array, pages: pa.Array, templates: pa.Array) -> pa.Arr
             nested[host] = nest(members.as_py() or [])
         texts.append(main_text(page.as_py() or "", nested[host]))
     return pa.array(texts, pa.string())
-
-
-def _without_suspects(blocks: list[Block]) -> list[Block]:
-    """Drop what lies in a form or under a name like "sidebar", unless that wraps the article."""
-    paths = [block.element.path() for block in blocks]
-    titled = (path for path in paths if path[-1].tag == "h1")
-    marked = (path for path in paths if path[-1].in_article)
-    wrappers = set(next(titled, None) or ())
-    if not wrappers and all(any(element.suspect for element in path) for path in paths):
-        wrappers = {element for element in next(marked, ()) if not element.in_article}
-    return [
-        block
-        for block, path in zip(blocks, paths)
-        if not any(element.suspect and element not in wrappers for element in path)
-    ]
-
-
-def _without_link_lists(blocks: list[Block]) -> list[Block]:
-    """Drop the slots that hold links for the most part."""
-    surplus = Counter()
-    for block in blocks:
-        surplus[block.element.role] += block.linked - 0.7 * len(block.text)
-    return [b for b in blocks if b.element.tag == "h1" or surplus[b.element.role] < 0]
-
-
-def _slots_of(blocks: list[Block], template: Template) -> dict[int, Slot]:
-    """The slot of each block's element; one that the template lacks is measured on this page."""
-    chars = Counter()
-    for block in blocks:
-        chars[block.element.role] += len(block.text) - block.linked
-    return {role: template.slots.get(role) or Slot(n, n) for role, n in chars.items()}
-
-
-def _novelty(slot: Slot) -> float:
-    return slot.own_chars / slot.chars if slot.chars else 1.0
-
-
-def _main_region(blocks: list[Block], slots: dict[int, Slot]) -> list[Block]:
-    """Go down from the page for as long as one region has most of the varying text.
-
-    The way ends at an element with a title or paragraphs of its own, whose regions are parts of
-    the article. A region that has the title counts for much more, unless all else in it is as
-    short as a byline.
-    """
-
-    def weight(entries: list[tuple[Block, list[Element]]]) -> float:
-        return sum(slots[role].own_chars + 1 for role in {b.element.role for b, _ in entries})
-
-    def standing(entries: list[tuple[Block, list[Element]]]) -> float:
-        body = [entry for entry in entries if entry[0].element.tag != "h1"]
-        marked = len(body) < len(entries) or any(b.element.in_article for b, _ in entries)
-        return weight(body) * (1 if not marked else 12 if weight(body) > _BYLINE_CHARS else 3)
-
-    entries, depth = [(block, block.element.path()) for block in blocks], 1
-    while entries and entries[0][1][depth - 1].tag != "article":
-        regions, direct = defaultdict(list), []
-        for block, path in entries:
-            in_region = len(path) > depth and path[depth].tag in _REGIONS
-            (regions[path[depth].role] if in_region else direct).append((block, path))
-        best = max(regions.values(), key=standing, default=[])
-        others = sum(map(standing, regions.values())) - standing(best)
-        # A region of bare text may be just the longest of several paragraphs.
-        lead = 1.5 if any(len(path) > depth + 1 for _, path in best) else 20
-        if standing(best) <= max(lead * others, 10 * standing(direct)):
-            break
-        entries, depth = best, depth + 1
-    chosen = {id(block) for block, _ in entries}
-    titled = any(block.element.tag == "h1" for block, _ in entries)
-    return [b for b in blocks if id(b) in chosen or (b.element.tag == "h1" and not titled)]

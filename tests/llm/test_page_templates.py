@@ -2,13 +2,16 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from parcelmill.llm import queries
-from parcelmill.llm.page_templates import extract_main_text, main_text, nest
+from parcelmill.llm.page_slots import main_text, nest
+from parcelmill.llm.page_templates import extract_main_text
 from tests.helpers import AS_IF_LARGE, configured, rows
+from tests.llm.sites import LAYOUTS, Site
 
 PAGES = "page_id long, url string, html string"
 
@@ -58,6 +61,14 @@ def test_the_template_removes_what_no_name_gives_away(spark, frame, prose):
     assert texts == list(enumerate([*map("\n".join, articles), appeal]))
 
 
+def test_nearly_all_articles_of_many_layouts_come_out_exactly(frame):
+    sites = [Site(layout, seed) for seed, layout in enumerate(LAYOUTS)]
+    made = [(f"{site.layout}.example", *site.page()) for site in sites for _ in range(60)]
+    pages = frame(PAGES, *[(n, host, page) for n, (host, page, _) in enumerate(made)])
+    wrong = Counter(url for n, url, text in rows(extract_main_text(pages)) if text != made[n][2])
+    assert {host: count for host, count in wrong.items() if count > 3} == {}
+
+
 def test_texts_that_change_their_order_are_no_template(frame, prose):
     articles = [[prose(), *["one", "two"][:: 1 if n % 2 else -1]] for n in range(6)]
     pages = [(n, "a.example", "<main><p>" + "<p>".join(a)) for n, a in enumerate(articles)]
