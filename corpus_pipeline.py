@@ -33,7 +33,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     changed = F.col("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     kept = rest.where(~changed | F.col("text").rlike(r"\S"))
-    return updated_rows(kept, text=F.col("text"), n_chars=n_chars)
+    derived = {"n_chars": n_chars} if "n_chars" in docs.columns else {}
+    return updated_rows(kept, text=F.col("text"), **derived)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
