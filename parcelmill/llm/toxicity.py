@@ -1,65 +1,25 @@
-"""Scoring toxicity with a string-kernel support vector machine over sentences.
+"""Scoring toxicity with a string-kernel support vector machine.
 
-The kernel between two sentences is the sum of the subsequence kernel over their pairs of words,
-approximated through Nyström landmarks. A sentence's margin is therefore a sum over its words, and
-a task evaluates the kernel once per distinct word. A text is as toxic as its worst sentence, so
-length neither hides an insult nor adds up to one.
-
-The machine is trained on labelled sentences. A labelled text of several sentences gives clean
-ones if it is clean, and otherwise its worst sentence as a toxic one (Andrews et al., "Support
-Vector Machines for Multiple-Instance Learning", 2002).
+The machine (:mod:`parcelmill.llm.sentence_svm`) is fitted to a bounded sample of labelled texts
+and then scores every sentence of the corpus, without a shuffle. A task evaluates the kernel once
+per distinct word. A text is as toxic as its worst sentence, so length neither hides an insult nor
+adds up to one.
 """
 
-import re
-import string
-import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelmill.llm.string_kernel import Landmarks
+from parcelmill.llm.sentence_svm import ToxicityModel, fit
+from parcelmill.llm.sentences import Sentences
 from parcelmill.llm.tables import id_and_text, one_row_per_id
-from parcelmill.llm.words import (
-    WordMemo,
-    Words,
-    bounds_of,
-    distinct_pairs,
-    owners_of,
-    portions,
-    ranges,
-)
+from parcelmill.llm.words import WordMemo, portions
 
-_SENTENCE_WORDS = 32
-_SPELLED_LETTERS = 4
-_STEM_LETTERS = 4
-_SURE_TEXTS = 4
-_DISGUISES = 20
-_ROUNDS = 3
-_HARD_SENTENCES = 1500
+# The slope of the logistic curve from margins to scores; a margin of 1 scores 0.95.
 _STEEPNESS = 3.0
-_NOT_A_LETTER = re.compile(r"[\W\d_]+")
-# Digits and signs that are written in place of letters.
-_LOOKALIKES = bytes.maketrans(b"013457@", b"oieasta")
-
-
-class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus its words' weighted similarities to the landmarks."""
-
-    landmarks: Landmarks
-    weights: np.ndarray
-    bias: float
-
-    def word_margins(self, spellings: list[bytes]) -> list[float]:
-        """What each word adds to the margin of its sentence."""
-        words, numbers = _plain_words(spellings)
-        return self.landmarks.project(words, self.weights)[numbers].tolist()
-
-
-_ALL_CLEAN = ToxicityModel(Landmarks(["none"]), np.zeros(1), -1.0)
 
 
 def train_toxicity(
@@ -67,7 +27,7 @@ def train_toxicity(
     labels: DataFrame,
     sample_rows: int = 3000,
     sample_chars: int = 3_000_000,
-    landmarks: int = 256,
+    landmarks: int = 512,
     penalty: float = 4.0,
 ) -> ToxicityModel:
     """Fit a model to the documents (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
@@ -89,8 +49,8 @@ def train_toxicity(
     used = F.expr("sum(length(text)) OVER (PARTITION BY toxic ORDER BY length(text), doc_id)")
     sample = drawn.withColumn("used", used).where(F.col("used") - F.length("text") < sample_chars)
     rows = sample.toArrow().sort_by("doc_id")
-    sentences = _Sentences(rows["text"].combine_chunks())
-    return _fit(sentences, rows["toxic"].to_numpy() == 1, landmarks, penalty)
+    sentences = Sentences(rows["text"].combine_chunks())
+    return fit(sentences, rows["toxic"].to_numpy() == 1, landmarks, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -118,170 +78,9 @@ def toxicity_score(model: ToxicityModel) -> Column:
         for texts in batches:
             margins = np.full(len(texts), model.bias)
             for rows in portions(texts):
-                sentences = _Sentences(texts[rows])
+                sentences = Sentences(texts[rows])
                 by_word = np.array(memo.apply(model.word_margins, sentences.vocabulary))
                 margins[rows] += sentences.highest(sentences.totals(by_word))
             yield pa.array(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margins))
 
     return score(F.col("text").cast("string"))
-
-
-class _Sentences:
-    """Some texts as sentences of distinct word ``codes``. Long sentences count as several."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(texts)
-        self.vocabulary, codes = _join_spelled_words(words)
-        ends = words.sentence_bounds()
-        parts = -(-np.diff(ends) // _SENTENCE_WORDS)
-        firsts = np.repeat(ends[:-1], parts) + _SENTENCE_WORDS * ranges(0 * parts, parts)
-        sentence, self.codes = distinct_pairs(owners_of(np.append(firsts, len(codes))), codes)
-        self.bounds = bounds_of(np.bincount(sentence))
-        self.text_bounds = np.searchsorted(firsts, words.bounds)
-
-    def totals(self, by_word: np.ndarray) -> np.ndarray:
-        """The sum over each sentence of a value for each word of the vocabulary."""
-        return np.add.reduceat(by_word[self.codes], self.bounds[:-1])
-
-    def highest(self, by_sentence: np.ndarray) -> np.ndarray:
-        """The highest value among each text's sentences; 0 for a text that has none."""
-        filled = np.diff(self.text_bounds) > 0
-        values = np.zeros(len(filled))
-        values[filled] = np.maximum.reduceat(by_sentence, self.text_bounds[:-1][filled])
-        return values
-
-
-def _join_spelled_words(words: Words) -> tuple[list[bytes], np.ndarray]:
-    """Vocabulary and codes in which the first letter of "f o o l" stands for the whole word."""
-    vocabulary, codes = words.vocabulary, words.codes.copy()
-    edges = np.flatnonzero(np.diff(words.ends - words.starts == 1, prepend=False, append=False))
-    runs = edges.reshape(-1, 2)
-    for first, end in runs[runs[:, 1] - runs[:, 0] >= _SPELLED_LETTERS].tolist():
-        codes[first] = len(vocabulary)
-        vocabulary.append(words.data[words.starts[first:end]].tobytes())
-    return vocabulary, codes
-
-
-def _plain_words(spellings: list[bytes]) -> tuple[list[str], np.ndarray]:
-    """The distinct words in lower-case letters only, and the number of each spelling's word."""
-    joined = b" ".join(spellings).translate(_LOOKALIKES).decode("utf-8", "replace").lower()
-    numbers = {}
-    plain = (
-        word if word.isalpha() else _NOT_A_LETTER.sub("", unicodedata.normalize("NFKC", word))
-        for word in joined.split(" ")
-    )
-    codes = [numbers.setdefault(word, len(numbers)) for word in plain]
-    return list(numbers), np.array(codes[: len(spellings)], np.int64)
-
-
-def _fit(
-    sentences: _Sentences, toxic_text: np.ndarray, n_landmarks: int, penalty: float
-) -> ToxicityModel:
-    words, word_of = _plain_words(sentences.vocabulary)
-    codes, text_of = word_of[sentences.codes], owners_of(sentences.text_bounds)
-    if not toxic_text[text_of].any():
-        return _ALL_CLEAN
-    texts = text_of[owners_of(sentences.bounds)]
-    stems = np.unique([word[:_STEM_LETTERS] for word in words], return_inverse=True)[1]
-    association = _association(stems, codes, texts, toxic_text) * [bool(word) for word in words]
-    margins = np.maximum.reduceat(association[codes], sentences.bounds[:-1])
-    strongest = sentences.highest(margins)
-    # A toxic text without any word that others share is more likely mislabelled than instructive.
-    least = min(_SURE_TEXTS, np.median(strongest[toxic_text]) / 4)
-    telling = toxic_text & (strongest > least)
-    if not telling.any():
-        return _ALL_CLEAN
-    # A word that only ever stands beside worse ones, and is akin to none of them, is a bystander.
-    leading = codes[telling[texts] & (association[codes] == strongest[texts])]
-    akin = np.flatnonzero(np.isin(stems, stems[leading]) & (association > least))
-    order = akin[np.argsort(-association[akin], kind="stable")][: n_landmarks // 2]
-    suspects = [words[at] for at in order]
-    harmless = [words[at] for at in np.flatnonzero(association < least / 10)]
-    landmarks = Landmarks([*suspects, *_most_alike(harmless, suspects, n_landmarks // 2)])
-    basis = landmarks.nystroem_basis()
-
-    def features(chosen: np.ndarray) -> np.ndarray:
-        spans = zip(sentences.bounds[chosen], sentences.bounds[chosen + 1])
-        spelled = [[words[code] for code in codes[first:end]] for first, end in spans]
-        return _sentence_features(spelled, landmarks, basis)
-
-    random = np.random.default_rng(0)
-    variants = np.minimum(np.ceil(association[order] / _SURE_TEXTS), _DISGUISES).astype(int)
-    disguises = [[_disguised(w, random)] for w, n in zip(suspects, variants) for _ in range(n)]
-    disguised = _sentence_features(disguises, landmarks, basis)
-    clean, unused = _sentence_features([[]], landmarks, basis), np.flatnonzero(~toxic_text[text_of])
-    for rounds_left in reversed(range(_ROUNDS)):
-        # The clean sentences with the highest margins are the ones that can be support vectors.
-        hard, unused = np.split(unused[np.argsort(-margins[unused])], [_HARD_SENTENCES])
-        clean = np.concatenate([clean, features(hard)])
-        worst = np.flatnonzero(telling[text_of] & (margins == sentences.highest(margins)[text_of]))
-        toxic = features(worst[np.unique(text_of[worst], return_index=True)[1]])
-        normal, bias = _support_vector_machine(np.concatenate([toxic, disguised]), clean, penalty)
-        if rounds_left:
-            margins = sentences.totals(landmarks.project(words, basis @ normal)[word_of])
-    return ToxicityModel(landmarks, basis @ normal, bias)
-
-
-def _association(
-    stems: np.ndarray, codes: np.ndarray, texts: np.ndarray, toxic_text: np.ndarray
-) -> np.ndarray:
-    """In how many toxic texts each word or its stem occurs, much reduced by every clean one."""
-    # Copies have no word to themselves, and together count about as much as one text.
-    text, word = distinct_pairs(texts, codes)
-    rarity = np.bincount(text, np.bincount(word)[word] ** -2.0) / np.bincount(text).clip(1)
-    weight = np.minimum(rarity / np.median(rarity[rarity > 0]), 1)
-
-    def evidence(keys: np.ndarray) -> np.ndarray:
-        holder, key = distinct_pairs(text, keys[word])
-        toxic = np.bincount(key, weight[holder] * toxic_text[holder], len(stems))
-        clean = np.bincount(key, ~toxic_text[holder], len(stems))
-        return (toxic * (toxic / (toxic + clean + 1e-9)) ** 16)[keys]
-
-    own = evidence(np.arange(len(stems)))
-    return own**0.25 * np.maximum(own, evidence(stems)) ** 0.75
-
-
-def _most_alike(words: list[str], others: list[str], count: int) -> list[str]:
-    """The words that come closest to any of the others."""
-    closest = np.concatenate([[], *(k.max(axis=1) for k in Landmarks(others).similarities(words))])
-    return [words[at] for at in np.argsort(-closest, kind="stable")[:count] if closest[at]]
-
-
-def _disguised(word: str, random: np.random.Generator) -> str:
-    """The word with a letter put in, which teaches the machine how far its margin must reach."""
-    at = random.integers(1, max(len(word), 2))
-    return word[:at] + string.ascii_lowercase[random.integers(26)] + word[at:]
-
-
-def _sentence_features(
-    sentences: list[list[str]], landmarks: Landmarks, basis: np.ndarray
-) -> np.ndarray:
-    features = np.zeros((len(sentences), len(landmarks.words)), np.float32)
-    owners = owners_of(bounds_of(np.array([len(sentence) for sentence in sentences], np.int64)))
-    done = 0
-    for rows in landmarks.similarities([word for sentence in sentences for word in sentence]):
-        present, firsts = np.unique(owners[done : done + len(rows)], return_index=True)
-        features[present] += np.add.reduceat(rows, firsts)
-        done += len(rows)
-    return features @ basis.astype(np.float32)
-
-
-def _support_vector_machine(
-    toxic: np.ndarray, clean: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Normal and bias with the least squared hinge loss, by Newton's method in the primal."""
-    signed = np.pad(np.concatenate([toxic, clean]), ((0, 0), (0, 1)), constant_values=1)
-    signed[len(toxic) :] *= -1
-
-    def loss(plane: np.ndarray) -> float:
-        return plane @ plane + penalty * np.square(np.maximum(1 - signed @ plane, 0)).sum()
-
-    plane = np.zeros(signed.shape[1], np.float32)
-    while True:
-        support = signed[signed @ plane < 1]
-        curvature = support.T @ support + np.eye(len(plane)) / penalty
-        step = np.linalg.solve(curvature, support.sum(axis=0)).astype(np.float32) - plane
-        better = min((plane + step / 2**halvings for halvings in range(6)), key=loss)
-        if loss(better) >= 0.9999 * loss(plane):
-            return plane[:-1], float(plane[-1])
-        plane = better
