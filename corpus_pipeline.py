@@ -11,7 +11,7 @@ from parcelmill.llm.decontamination import decontaminate
 from parcelmill.llm.jaccard_join import drop_near_duplicates
 from parcelmill.llm.line_dedup import remove_copied_lines
 from parcelmill.llm.queries import packing_plan, toxicity_model
-from parcelmill.llm.tables import packed_rows, read_table, settle, updated_rows
+from parcelmill.llm.tables import packed_rows, read_table, settle, settled, updated_rows
 from parcelmill.llm.toxicity import drop_toxic
 
 
@@ -66,7 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@settled
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle(stage(docs.sparkSession, docs, sf_dir))
     return docs
