@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelmill.sources.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_IDS = 1_000_000
 
 
@@ -55,7 +56,13 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", value: str = "text") -> D
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` as a long and ``text``, which is empty where it was null."""
+    """Documents as Python tasks take them: a long ``doc_id`` and a ``text`` that is never null.
+
+    Spark's default batch is far larger than the portions that tasks work in, and is held on both
+    sides. Unless the session has a size of its own, it is therefore given a smaller one.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "8m")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
