@@ -21,6 +21,9 @@ from parcelmill.llm.sentences import Sentences, plain_words
 from parcelmill.llm.string_kernel import Landmarks
 from parcelmill.llm.words import bounds_of, distinct_pairs, owners_of
 
+# The margin of a sentence that resembles no landmark. It is fixed, so the unknown is always clean.
+_BIAS = -1.0
+
 _STEM_LETTERS = 4
 
 # A word in this many toxic texts and no clean one is not there by chance.
@@ -39,7 +42,7 @@ class ToxicityModel(NamedTuple):
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float
+    bias: float = _BIAS
 
     def word_margins(self, spellings: list[bytes]) -> list[float]:
         """What each word adds to the margin of its sentence."""
@@ -47,7 +50,7 @@ class ToxicityModel(NamedTuple):
         return self.landmarks.project(words, self.weights)[numbers].tolist()
 
 
-_ALL_CLEAN = ToxicityModel(Landmarks(["none"]), np.zeros(1), -1.0)
+_ALL_CLEAN = ToxicityModel(Landmarks(["none"]), np.zeros(1))
 
 
 def fit(
@@ -76,7 +79,7 @@ def fit(
         return _sentence_features(spelled, landmarks, basis)
 
     disguised = _sentence_features([[word] for word in _disguises(suspects)], landmarks, basis)
-    clean = _sentence_features([[]], landmarks, basis)
+    clean = disguised[:0]
     margins, unused = evidence.by_sentence, np.flatnonzero(~toxic_text[text_of])
     for fits_left in reversed(range(_FITS)):
         # The clean sentences with the highest margins are the ones that can be support vectors.
@@ -85,10 +88,10 @@ def fit(
         is_worst = margins == sentences.highest(margins)[text_of]
         worst = np.flatnonzero(evidence.telling[text_of] & is_worst)
         toxic = features(worst[np.unique(text_of[worst], return_index=True)[1]])
-        normal, bias = _support_vector_machine(np.concatenate([toxic, disguised]), clean, penalty)
+        normal = _support_vector_machine(np.concatenate([toxic, disguised]), clean, penalty)
         if fits_left:
             margins = sentences.totals(landmarks.project(words, basis @ normal)[word_of])
-    return ToxicityModel(landmarks, basis @ normal, bias)
+    return ToxicityModel(landmarks, basis @ normal)
 
 
 class _Evidence(NamedTuple):
@@ -116,12 +119,13 @@ def _weigh_words(
     association = _association(stems, codes, texts, toxic_text) * [bool(word) for word in words]
     by_sentence = np.maximum.reduceat(association[codes], sentences.bounds[:-1])
     strongest = sentences.highest(by_sentence)
-    least = min(_SURE_TEXTS, np.median(strongest[toxic_text]) / 4)
+    strong = np.median(strongest[toxic_text]) / 4
+    least = min(_SURE_TEXTS, strong)
     telling = toxic_text & (strongest > least)
-    # A word that only ever stands beside worse ones, and is akin to none of them, is a bystander.
+    # A weak word that only ever stands beside worse ones, and is akin to none, is a bystander.
     leading = codes[telling[texts] & (association[codes] == strongest[texts])]
-    akin = np.flatnonzero(np.isin(stems, stems[leading]) & (association > least))
-    order = akin[np.argsort(-association[akin], kind="stable")]
+    kept = np.flatnonzero(association > np.where(np.isin(stems, stems[leading]), least, strong))
+    order = kept[np.argsort(-association[kept], kind="stable")]
     harmless = [words[at] for at in np.flatnonzero(association < least / 10)]
     return _Evidence({words[at]: association[at] for at in order}, harmless, by_sentence, telling)
 
@@ -173,22 +177,20 @@ def _sentence_features(
     return features @ basis.astype(np.float32)
 
 
-def _support_vector_machine(
-    toxic: np.ndarray, clean: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Normal and bias with the least squared hinge loss, by Newton's method in the primal."""
-    signed = np.pad(np.concatenate([toxic, clean]), ((0, 0), (0, 1)), constant_values=1)
-    signed[len(toxic) :] *= -1
+def _support_vector_machine(toxic: np.ndarray, clean: np.ndarray, penalty: float) -> np.ndarray:
+    """The normal with the least squared hinge loss, by Newton's method in the primal."""
+    signed = np.concatenate([toxic, -clean]).astype(float)
+    needed = np.repeat([1 - _BIAS, 1 + _BIAS], [len(toxic), len(clean)])
 
-    def loss(plane: np.ndarray) -> float:
-        return plane @ plane + penalty * np.square(np.maximum(1 - signed @ plane, 0)).sum()
+    def loss(normal: np.ndarray) -> float:
+        return normal @ normal + penalty * np.square(np.maximum(needed - signed @ normal, 0)).sum()
 
-    plane = np.zeros(signed.shape[1], np.float32)
+    normal = np.zeros(signed.shape[1])
     while True:
-        support = signed[signed @ plane < 1]
-        curvature = support.T @ support + np.eye(len(plane)) / penalty
-        step = np.linalg.solve(curvature, support.sum(axis=0)).astype(np.float32) - plane
-        better = min((plane + step / 2**halvings for halvings in range(6)), key=loss)
-        if loss(better) >= 0.9999 * loss(plane):
-            return plane[:-1], float(plane[-1])
-        plane = better
+        short = signed @ normal < needed
+        curvature = signed[short].T @ signed[short] + np.eye(len(normal)) / penalty
+        step = np.linalg.solve(curvature, needed[short] @ signed[short]) - normal
+        better = min((normal + step / 2**halvings for halvings in range(12)), key=loss)
+        if loss(better) >= 0.9999 * loss(normal):
+            return normal
+        normal = better
