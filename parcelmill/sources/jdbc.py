@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from datetime import datetime
+from itertools import pairwise
 from numbers import Number
 from threading import Lock
 
@@ -47,30 +49,34 @@ class Database:
     def query(self, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query, which the database answers.
 
-        ``split_by`` names a numeric or date column of the result, in any case. Its range is
+        ``split_by`` names a number, date or time column of the result, in any case. Its range is
         divided among the connections; rows in which it is null arrive too.
         """
         answer = f"({query}) answer"
         whole = self._spark.read.jdbc(self.url, answer, properties=self._options)
         if split_by is None:
             return whole
-        column = {name.lower(): name for name in whole.columns}[split_by.lower()]
+        column = _named(whole, split_by)
         quoted = self.column_list([column])
         bounds = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {answer}"
         low, high = (int(v) if isinstance(v, Number) else v for v in self.query(bounds).first())
         if low is None:
             return whole
+        if isinstance(low, datetime):
+            slices = _time_slices(quoted, low, high, int(self._options["numPartitions"]))
+            return self._read_slices(answer, slices)
         reader = self._spark.read.options(partitionColumn=column, lowerBound=low, upperBound=high)
         return reader.jdbc(self.url, answer, properties=self._options)
 
     def months(self, table: str, date_column: str, months: Sequence[int]) -> DataFrame:
         """The rows of a table in the given months, fetched with one query per month."""
+        column = self.column_list([_named(self.query(f"SELECT * FROM {table}"), date_column)])
         slices = [
-            f"{date_column} >= {{d '{first_day(month)}'}} "
-            f"AND {date_column} < {{d '{first_day(add_months(month, 1))}'}}"
+            f"{column} >= {{d '{first_day(month)}'}} "
+            f"AND {column} < {{d '{first_day(add_months(month, 1))}'}}"
             for month in months
         ]
-        return self._spark.read.jdbc(self.url, table, predicates=slices, properties=self._options)
+        return self._read_slices(table, slices)
 
     def write(self, table: str, df: DataFrame, mode: str = "error") -> None:
         """Write rows to a table. Each task commits on its own."""
@@ -114,6 +120,9 @@ class Database:
         finally:
             connection.close()
 
+    def _read_slices(self, table: str, slices: list[str]) -> DataFrame:
+        return self._spark.read.jdbc(self.url, table, predicates=slices, properties=self._options)
+
 
 class DatabaseTarget(Target):
     """Target tables in a database. A missing table is created from the first batch's columns.
@@ -212,6 +221,19 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def _named(table: DataFrame, column: str) -> str:
+    """A column's name in the case that the database has it in."""
+    return {name.lower(): name for name in table.columns}[column.lower()]
+
+
+def _time_slices(column: str, low: datetime, high: datetime, count: int) -> list[str]:
+    """Conditions of which every row meets exactly one. Spark cannot split times without a zone."""
+    cuts = (low + (high - low) / count * step for step in range(max(count - 1, 1), 0, -1))
+    since = [f"{column} >= {{ts '{cut.isoformat(' ', 'seconds')}'}}" for cut in cuts]
+    between = [f"{earlier} AND NOT ({later})" for later, earlier in pairwise(since)]
+    return [since[0], *between, f"NOT ({since[-1]}) OR {column} IS NULL"]
+
+
 def _prepared(connection: JavaObject, statement: str, *values: str) -> JavaObject:
     prepared = connection.prepareStatement(statement)
     for place, value in enumerate(values, start=1):

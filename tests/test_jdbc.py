@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from parcelmill import Run, Settings, operations
 from parcelmill.plans.partners.jobs import extract_valid_partners
 from parcelmill.sources.jdbc import DatabaseTarget, embedded_database
 from parcelmill.sources.tables import Sources
@@ -66,6 +67,9 @@ def test_warehouse_tables_arrive_unchanged_or_fail_by_name(spark, database, awkw
         assert rows(extracted[name]) == rows(files[name])
     with pytest.raises(FileNotFoundError, match="cost_drivers is missing from the database"):
         extracted.require(["cost_drivers"])
+    runs = [Run(spark, awkward_tables), Run(spark, "no folder", Settings(source=database))]
+    from_files, from_database = (rows(operations.extract_scans(run)) for run in runs)
+    assert from_files == from_database
 
 
 def test_a_batch_is_appended_once_and_an_empty_one_not_at_all(target, frame):
