@@ -4,6 +4,8 @@ Every run of several consecutive sentences is hashed, the hashes are joined over
 and each sentence that lies in a repeat of an earlier span is removed. Earlier means a smaller
 ``doc_id``, then an earlier place in the text. The first holder of a span is a minimum, which is
 aggregated before the shuffle, so a passage may be in any number of documents.
+
+Text without sentence ends, such as a transcript, is cut into phrases that stand in for sentences.
 """
 
 from collections.abc import Iterator
@@ -11,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmill.llm.tables import (
@@ -22,10 +25,19 @@ from parcelmill.llm.tables import (
     settled,
     updated_rows,
 )
-from parcelmill.llm.words import RunHasher, Words, distinct_pairs, id_text_portions, owners_of
+from parcelmill.llm.words import (
+    RunHasher,
+    Words,
+    distinct_pairs,
+    id_text_portions,
+    owners_of,
+    ranges,
+)
 from parcelmill.operators.joins import lookup
 
 _SPANS = "doc_id long, hash long, first int, sentences int, again boolean"
+_LONGEST_SENTENCE = 50
+_LONGEST_PHRASE = 8
 
 
 class SpanRule(NamedTuple):
@@ -43,9 +55,10 @@ class SpanRule(NamedTuple):
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """The documents without the sentences that repeat an earlier span, also one of their own.
 
-    Spans are compared word by word, whatever the white space. ``text`` is replaced and
-    ``removed_sentences`` and ``removed_chars`` are added, replacing columns of these names; other
-    columns are kept. What stays of a text is unchanged, and a complete copy becomes empty.
+    Spans are compared word by word, whatever the white space. A sentence of over 50 words counts
+    as several of up to 8. ``text`` is replaced and ``removed_sentences`` and ``removed_chars`` are
+    added, replacing columns of these names; other columns are kept. What stays of a text is
+    unchanged, and a complete copy becomes empty.
 
     Texts are read whole. A null or empty one stays as it is. Rows without an id are left out, and
     of rows that share an id the one with the greatest text counts.
@@ -74,15 +87,37 @@ def repeated_sentences(texts: DataFrame, rule: SpanRule) -> DataFrame:
         .drop("n")
     )
     later = lookup(spans, settle(firsts), ["hash"]).where("again OR doc_id > first_doc")
-    covered = F.sequence("first", F.col("first") + F.col("sentences") - 1)
-    repeats = F.array_distinct(F.flatten(F.collect_list(covered)))
-    return later.groupBy("doc_id").agg(repeats.alias("repeats"))
+    # Spans overlap, so each lists only the sentences beyond those of the spans before it.
+    last = F.col("first") + F.col("sentences") - 1
+    order = Window.partitionBy("doc_id").orderBy("first", "sentences")
+    reached = F.max(last).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    added = later.withColumns({"start": F.greatest("first", reached + 1), "last": last})
+    repeats = F.flatten(F.collect_list(F.sequence("start", "last")))
+    return added.where("start <= last").groupBy("doc_id").agg(repeats.alias("repeats"))
+
+
+def _sentence_bounds(words: Words) -> np.ndarray:
+    """Bounds among the words, with overlong sentences cut into phrases.
+
+    A phrase begins at the word with the least hash in any window of ``_LONGEST_PHRASE`` words
+    (Schleimer et al., "Winnowing", 2003). A passage is thus cut alike wherever it stands.
+    """
+    bounds = words.sentence_bounds()
+    lengths = np.diff(bounds)
+    overlong = lengths > _LONGEST_SENTENCE
+    if not overlong.any():
+        return bounds
+    firsts = ranges(bounds[:-1][overlong], lengths[overlong] - _LONGEST_PHRASE + 1)
+    least = sliding_window_view(words.hashes(), _LONGEST_PHRASE)[firsts].argmin(axis=1)
+    begins = np.zeros(bounds[-1] + 1, bool)
+    begins[bounds] = begins[firsts + least] = True
+    return np.flatnonzero(begins)
 
 
 def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for ids, texts in id_text_portions(batches):
         words = Words(texts)
-        sentences = words.sentence_bounds()
+        sentences = _sentence_bounds(words)
         doc_bounds = np.searchsorted(sentences, words.bounds)
         first, end = _shortest_runs(sentences, rule)
         doc = owners_of(doc_bounds)[first]
@@ -131,7 +166,7 @@ def _cut(text: pa.Array, numbers: np.ndarray) -> bytes:
     """One text without some sentences. Of the gaps around a cut, that with more lines stays."""
     words = Words(text)
     data = words.data[:-1].tobytes()
-    sentences = words.sentence_bounds()
+    sentences = _sentence_bounds(words)
     starts = [*words.starts[sentences[:-1]].tolist(), len(data)]
     ends = [0, *words.ends[sentences[1:] - 1].tolist()]
     kept = np.ones(len(sentences) - 1, bool)

@@ -45,6 +45,23 @@ def test_lines_survive_a_cut_and_short_phrases_are_no_repeat(documents, prose):
     assert rest == list(enumerate([texts[0], f" {before}\n\n{after}\n", phrase, ""]))
 
 
+def test_a_passage_of_over_fifty_words_is_found_without_any_sentence_end(documents, prose):
+    def talk(words):
+        return prose(words).replace(".", "").split()[:words]
+
+    passages = [talk(51) for _ in range(40)]
+    corpus = [talk(n % 13) + passage + talk(n % 7) for n, passage in enumerate(passages * 2)]
+    rest = rows(remove_repeated_spans(documents(*map(" ".join, corpus))), "doc_id", "text")
+    removed = [set(words) - set(text.split()) for words, (_, text) in zip(corpus, rest)]
+    assert not any(removed[:40])
+    assert all(len(gone) >= 35 and gone <= set(p) for gone, p in zip(removed[40:], passages))
+
+
+def test_one_word_over_and_over_is_cut_down(documents):
+    ((text,),) = rows(remove_repeated_spans(documents("spam " * 100_000)), "text")
+    assert 0 < len(text.split()) < 50
+
+
 def test_odd_rows(frame, prose):
     passage, long_text = prose(3), prose(20_000)
     given = [(1, None), (2, ""), (None, passage), (3, passage), (3, passage)]
