@@ -5,7 +5,7 @@
    its earliest document as a partner. Rarity is relative, so a text with a million copies is found
    like one with two, and each copy is paired with the original only.
 3. The line hashes of each pair are aligned by patience diff, and common blocks are deleted from
-   the later document.
+   the later document, also those that it has moved or has twice.
 
 A short line that is merely frequent, such as a greeting, makes no block and stays.
 """
@@ -137,6 +137,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_blocks(doc: dict, partners: Iterator[dict]) -> Iterator[dict]:
+    def long_enough(block: range) -> bool:
+        return sum(doc["chars"][block.start : block.stop]) >= doc["block_chars"]
+
     places_of = defaultdict(list)
     for place, line in enumerate(doc["hash"]):
         places_of[line].append(place)
@@ -144,11 +147,13 @@ def _common_blocks(doc: dict, partners: Iterator[dict]) -> Iterator[dict]:
         # Lines that the partner lacks cannot match; without them a long document costs no more.
         places = sorted(place for line in {*partner["hash"]} for place in places_of.get(line, ()))
         matches = patience.align([doc["hash"][place] for place in places], partner["hash"])
-        for block in patience.blocks([(places[i], j) for i, j in matches]):
-            if sum(doc["chars"][block.start : block.stop]) >= doc["block_chars"]:
-                yield {
-                    "doc_id": doc["doc_id"],
-                    "partner_id": partner["partner_id"],
-                    "first_line": doc["number"][block[0]],
-                    "last_line": doc["number"][block[-1]],
-                }
+        blocks = list(filter(long_enough, patience.blocks([(places[i], j) for i, j in matches])))
+        if rest := sorted({*places}.difference(*blocks)):
+            blocks += filter(long_enough, patience.moved_blocks(doc["hash"], rest, partner["hash"]))
+        for block in blocks:
+            yield {
+                "doc_id": doc["doc_id"],
+                "partner_id": partner["partner_id"],
+                "first_line": doc["number"][block[0]],
+                "last_line": doc["number"][block[-1]],
+            }

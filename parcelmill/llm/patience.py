@@ -1,7 +1,8 @@
 """Patience diff: the common blocks of two sequences, anchored at items that are unique in both."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections import Counter
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import pairwise
 
 
@@ -40,6 +41,31 @@ def blocks(matches: Sequence[tuple[int, int]]) -> list[range]:
     return runs
 
 
+def moved_blocks(
+    left: Sequence[Hashable], places: Sequence[int], right: Sequence[Hashable]
+) -> Iterator[range]:
+    """The :func:`blocks` among ascending left ``places``, in whatever order the right has them.
+
+    One alignment holds neither two blocks that changed places nor a block twice. So each stretch
+    of items that are neighbours on both sides is aligned on its own, with the surroundings of its
+    rarest item on the right. The items at ``places`` must all occur there.
+    """
+    neighbours, counts = set(pairwise(right)), Counter(right)
+    firsts = {item: j for j, item in reversed(list(enumerate(right)))}
+    stretches = []
+    for i in places:
+        if stretches and stretches[-1].stop == i and (left[i - 1], left[i]) in neighbours:
+            stretches[-1] = range(stretches[-1].start, i + 1)
+        else:
+            stretches.append(range(i, i + 1))
+    for stretch in stretches:
+        items = left[stretch.start : stretch.stop]
+        rarest = min(items, key=counts.get)
+        start = firsts[rarest] - items.index(rarest)
+        matches = align(items, right[max(start, 0) : start + len(items)])
+        yield from blocks([(stretch[i], j) for i, j in matches])
+
+
 def _unique_in_both(
     left: Sequence[Hashable], i: int, i_end: int, right: Sequence[Hashable], j: int, j_end: int
 ) -> list[tuple[int, int]]:

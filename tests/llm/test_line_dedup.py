@@ -46,6 +46,21 @@ def test_common_blocks_leave_the_later_document_only(spark, documents, prose):
     assert [row[2] for row in rest] == [0, 0, 7, 0, 5]
 
 
+def test_blocks_go_although_they_changed_places_or_come_twice(documents, prose):
+    first, second, third, own = (prose(2, "\n") for _ in range(4))
+    texts = [[first, second, third], [third, own, second, first], ["a", second, "b", second, "c"]]
+    rest = rows(remove_copied_lines(documents(*map("\n".join, texts))), "doc_id", "text")
+    assert rest == [(0, "\n".join(texts[0])), (1, own), (2, "a\nb\nc")]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 5), max_size=20))
+def test_moved_blocks_are_all_the_longest_common_runs(left):
+    cuts = [i for i in range(len(left)) if not i or left[i] != left[i - 1] + 1]
+    expected = [range(*bounds) for bounds in pairwise([*cuts, len(left)])]
+    assert list(patience.moved_blocks(left, range(len(left)), range(6))) == expected
+
+
 def test_each_of_many_copies_is_paired_with_the_original_alone(documents, prose):
     blocks = copied_blocks(documents(*[prose(5, "\n")] * 2000, "Hi", "Hi"), least_chars=120)
     assert rows(blocks) == [*[(n, 0, 0, 4) for n in range(1, 2000)], (2001, 2000, 0, 0)]
