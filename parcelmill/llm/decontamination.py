@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmill.llm.tables import filter_by_id, id_and_text, one_row_per_id, settle, settled
-from parcelmill.llm.templates import Tokens
+from parcelmill.llm.templates import Tokens, readings
 from parcelmill.llm.words import RunHasher, WordMemo, bounds_of, id_text_portions, ranges
 from parcelmill.operators.joins import lookup
 
 SHORTEST_ITEM = 5
 
+# A window is ``width`` tokens from token ``place`` on, and covers the words ``start`` to ``end``.
 _WINDOWS = (
-    "id long, words long, templated boolean, hash long, start long, width int, slots array<long>"
+    "id long, tokens long, templated boolean, hash long, place long, width int, start long, "
+    "end long, slots array<long>"
 )
 _FILTER_BYTES = 1 << 23
 
@@ -67,17 +69,17 @@ def leaked_passages(
     """The passages of documents (doc_id, text) that repeat benchmark items (item_id, text).
 
     A passage runs from word ``start`` to before word ``end``. Windows of ``window`` words must
-    match ``least_words`` of it, or as many as a shorter item has. ``consistency`` is 1 if the
-    item's slot values and the document's correspond one to one, and ``changed_slots`` counts the
-    replaced values. A window that several items share is credited to the shortest, then to the
-    least id, so a common preamble multiplies no rows.
+    match ``least_words`` of it, or as many as a shorter item has; a slot of several words counts
+    as one. ``consistency`` is 1 if the item's slot values and the document's correspond one to
+    one, and ``changed_slots`` counts the replaced values. A window that several items share is
+    credited to the shortest, then to the least id, so a common preamble multiplies no rows.
 
     Texts are read whole. Null and empty texts match nothing, and neither do items without an id
     or of fewer than ``SHORTEST_ITEM`` words. Documents without an id are left out, and of those
     that share an id the one with the greatest text counts. Other columns are ignored.
     """
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text").dropna())
-    item = F.struct("words", "id", "start", "slots")
+    item = F.struct("tokens", "id", "place", "slots")
     known = settle(
         items.mapInArrow(lambda batches: _item_windows(batches, window), _WINDOWS)
         .groupBy("templated", "hash", "width")
@@ -102,17 +104,17 @@ def leaked_passages(
 
 def _passages(matches: DataFrame, widest_gap: int) -> DataFrame:
     """Chain matched windows into passages and compare the slot values of each with the item's."""
-    order = Window.partitionBy("id", "templated").orderBy("start", "width")
-    end = F.col("start") + F.col("width")
+    order = Window.partitionBy("id", "templated").orderBy("place", "width")
+    end = F.col("place") + F.col("width")
     reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
     last = F.lag("item").over(order)
     # Variants of one question may follow each other, each with values of its own.
-    restarts = (last["id"] == F.col("item.id")) & (last["start"] >= F.col("item.start"))
-    apart = F.col("start") - reached
+    restarts = (last["id"] == F.col("item.id")) & (last["place"] >= F.col("item.place"))
+    apart = F.col("place") - reached
     steps = matches.withColumns(
         {
             "opens": (apart > widest_gap) | (restarts & (apart >= 0)),
-            "added": F.greatest(end - F.greatest("start", reached), F.lit(0)),
+            "added": F.greatest(end - F.greatest("place", reached), F.lit(0)),
             "fills": F.zip_with(
                 "item.slots",
                 "slots",
@@ -125,9 +127,9 @@ def _passages(matches: DataFrame, widest_gap: int) -> DataFrame:
         .groupBy(F.col("id").alias("doc_id"), "templated", "passage")
         .agg(
             F.mode("item.id", deterministic=True).alias("item_id"),
-            F.min("item.words").alias("item_words"),
+            F.min("item.tokens").alias("item_words"),
             F.min("start").alias("start"),
-            F.max(end).alias("end"),
+            F.max("end").alias("end"),
             F.sum("added").alias("matched_words"),
             F.array_distinct(F.flatten(F.collect_set("fills"))).alias("fills"),
         )
@@ -168,13 +170,12 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     """All windows of the items; an item shorter than a window is one window."""
     memo = WordMemo()
     for ids, texts in id_text_portions(batches):
-        tokens = Tokens(texts, memo)
-        lengths = np.diff(tokens.bounds)
-        for templated, hasher in _views(tokens):
+        for tokens in readings(texts, memo):
+            hasher, lengths = RunHasher(tokens.forms), np.diff(tokens.bounds)
             for width in range(min(SHORTEST_ITEM, window), window + 1):
                 counts = np.where(np.minimum(lengths, window) == width, lengths - width + 1, 0)
                 starts = ranges(tokens.bounds[:-1], counts)
-                yield _rows(ids, tokens, templated, hasher(starts, starts + width), starts, width)
+                yield _rows(ids, tokens, hasher(starts, starts + width), starts, width)
 
 
 def _suspect_windows(
@@ -183,42 +184,35 @@ def _suspect_windows(
     """The windows of the documents that pass the filter."""
     memo = WordMemo()
     for ids, texts in id_text_portions(batches):
-        tokens = Tokens(texts, memo)
-        views = _views(tokens)
-        for width in widths:
-            starts = ranges(tokens.bounds[:-1], np.maximum(np.diff(tokens.bounds) - width + 1, 0))
-            for templated, hasher in views:
+        for tokens in readings(texts, memo):
+            hasher, lengths = RunHasher(tokens.forms), np.diff(tokens.bounds)
+            for width in widths:
+                starts = ranges(tokens.bounds[:-1], np.maximum(lengths - width + 1, 0))
                 hashes = hasher(starts, starts + width)
                 passed = _passing(hashes, bits)
-                yield _rows(ids, tokens, templated, hashes[passed], starts[passed], width)
-
-
-def _views(tokens: Tokens) -> list[tuple[bool, RunHasher]]:
-    return [(True, RunHasher(tokens.forms)), (False, RunHasher(tokens.values))]
+                yield _rows(ids, tokens, hashes[passed], starts[passed], width)
 
 
 def _rows(
-    ids: np.ndarray,
-    tokens: Tokens,
-    templated: bool,
-    hashes: np.ndarray,
-    starts: np.ndarray,
-    width: int,
+    ids: np.ndarray, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int
 ) -> pa.RecordBatch:
     """Windows with their slot values, except those of two thirds slots, which fit any list."""
     text = np.searchsorted(tokens.bounds, starts, "right") - 1
     places = starts[:, None] + np.arange(width)
-    is_slot = (tokens.forms[places] != tokens.values[places]) & templated
+    first_word = tokens.word_bounds[tokens.bounds[text]]
+    is_slot = tokens.forms[places] != tokens.values[places]
     n_slots = is_slot.sum(axis=1)
     slots = tokens.values[places[is_slot]].view(np.int64)
     return pa.record_batch(
         {
             "id": ids[text],
-            "words": np.diff(tokens.bounds)[text],
-            "templated": np.full(len(starts), templated),
+            "tokens": np.diff(tokens.bounds)[text],
+            "templated": np.full(len(starts), tokens.templated),
             "hash": hashes.view(np.int64),
-            "start": starts - tokens.bounds[text],
+            "place": starts - tokens.bounds[text],
             "width": np.full(len(starts), width, np.int32),
+            "start": tokens.word_bounds[starts] - first_word,
+            "end": tokens.word_bounds[starts + width] - first_word,
             "slots": pa.ListArray.from_arrays(bounds_of(n_slots).astype(np.int32), slots),
         }
     ).filter(3 * n_slots < 2 * width)

@@ -1,7 +1,9 @@
 """The template form of a text: its words, with numbers, names and units as typed placeholders."""
 
 import re
+import string
 import unicodedata
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ _CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 _NUMERAL = re.compile(r"\d[\d.,:/⁄]*(.*)", re.DOTALL)
 _ORDINAL_ENDINGS = ("", "st", "nd", "rd", "th")
 _NO_TOKEN = bytes(16)
+_PUNCTUATION = list(string.punctuation.encode())
 
 
 def canonical(word: str) -> tuple[str, str] | None:
@@ -52,17 +55,51 @@ def canonical(word: str) -> tuple[str, str] | None:
     return value, value
 
 
-class Tokens:
-    """The hashed ``forms`` and ``values`` of some texts' words, and the texts' ``bounds``."""
+class Tokens(NamedTuple):
+    """One reading of some texts.
 
-    def __init__(self, texts: pa.Array, memo: WordMemo):
-        words = Words(texts)
-        hashed = b"".join(memo.apply(_hash_canonical, words.vocabulary))
-        forms, values = np.frombuffer(hashed, np.uint64).reshape(-1, 2).T
-        counted = (forms != 0)[words.codes]
-        codes = words.codes[counted]
-        self.forms, self.values = forms[codes], values[codes]
-        self.bounds = running_total(counted)[words.bounds]
+    Attributes:
+        templated: Whether slots are placeholders, or every word stands for itself.
+        forms: The hash of each token's form.
+        values: The hash of each token's value. It differs from the form only in a slot.
+        bounds: Where each text begins among the tokens, and where the last one ends.
+        word_bounds: Where each token begins among the words, and where the last one ends.
+    """
+
+    templated: bool
+    forms: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+    word_bounds: np.ndarray
+
+
+def readings(texts: pa.Array, memo: WordMemo) -> tuple[Tokens, Tokens]:
+    """The texts as templates and as plain words.
+
+    In a template, slots of one type with just a blank between them are one slot, so "Mary Ann Lee"
+    can stand for "Tom" and "two hundred" for "12".
+    """
+    words = Words(texts)
+    hashed = b"".join(memo.apply(_hash_canonical, words.vocabulary))
+    forms, values = np.frombuffer(hashed, np.uint64).reshape(-1, 2).T
+    counted = (forms != 0)[words.codes]
+    codes, bounds = words.codes[counted], running_total(counted)[words.bounds]
+    forms, values = forms[codes], values[codes]
+
+    alike = np.flatnonzero((forms[1:] == forms[:-1]) & (forms != values)[1:])
+    end, following = words.ends[counted][alike], words.starts[counted][alike + 1]
+    unpunctuated = ~np.isin(words.data[end - 1], _PUNCTUATION)
+    begins = np.ones(len(codes), bool)
+    begins[alike[unpunctuated & (words.data[end] == ord(" ")) & (following == end + 1)] + 1] = False
+    firsts = np.flatnonzero(begins)
+    template = Tokens(
+        True,
+        forms[firsts],
+        np.add.reduceat(values, firsts),
+        np.searchsorted(firsts, bounds),
+        np.append(firsts, len(codes)),
+    )
+    return template, Tokens(False, values, values, bounds, np.arange(len(codes) + 1))
 
 
 def _is_numeral(value: str) -> bool:

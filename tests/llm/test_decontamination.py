@@ -64,6 +64,16 @@ def test_other_values_are_caught_if_they_are_consistent(spark, documents, benchm
     ]
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(documents, benchmark_of, prose):
+    walker, friend = "Mary Ann Lee", "Raj Rao"
+    wordy = QUESTION.format(walker, "two hundred", "km", walker, 9, friend, "km", walker, friend)
+    columns = ("doc_id", "start", "end", "consistency", "changed_slots")
+    longer = leaked_passages(documents(f"{prose()} {wordy} {prose()}"), benchmark_of(ITEM))
+    assert rows(longer, *columns) == [(0, 10, 10 + len(wordy.split()), 1.0, 5)]
+    shorter = leaked_passages(documents(f"Exercises\n{ITEM}", JUMBLED), benchmark_of(wordy))
+    assert rows(shorter, *columns) == [(0, 1, 26, 1.0, 5)]
+
+
 def test_short_items_must_match_whole_and_lists_of_numbers_exactly(documents, benchmark_of):
     items = benchmark_of("name the largest moon of Mars", "too short", "1 2 3 4 5 6 7 8 9")
     docs = documents(
