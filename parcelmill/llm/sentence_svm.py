@@ -38,10 +38,14 @@ _HARD_SENTENCES = 1500
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus its words' weighted similarities to the landmarks."""
+    """A sentence's margin is ``bias`` plus its words' weighted similarities to the landmarks.
+
+    ``halves`` holds the ways in which a blank can break a toxic word without making harmless ones.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
+    halves: frozenset[tuple[bytes, bytes]] = frozenset()
     bias: float = _BIAS
 
     def word_margins(self, spellings: list[bytes]) -> list[float]:
@@ -91,7 +95,7 @@ def fit(
         normal = _support_vector_machine(np.concatenate([toxic, disguised]), clean, penalty)
         if fits_left:
             margins = sentences.totals(landmarks.project(words, basis @ normal)[word_of])
-    return ToxicityModel(landmarks, basis @ normal)
+    return ToxicityModel(landmarks, basis @ normal, _halves([*suspects], {*evidence.harmless}))
 
 
 class _Evidence(NamedTuple):
@@ -164,6 +168,12 @@ def _disguises(suspects: dict[str, float]) -> Iterator[str]:
             yield word[:at] + string.ascii_lowercase[random.integers(26)] + word[at:]
 
 
+def _halves(suspects: list[str], harmless: set[str]) -> frozenset[tuple[bytes, bytes]]:
+    """Each way to cut a word in two, unless both parts are words in their own right."""
+    cuts = ((word[:at], word[at:]) for word in suspects for at in range(1, len(word)))
+    return frozenset((a.encode(), b.encode()) for a, b in cuts if not harmless.issuperset((a, b)))
+
+
 def _sentence_features(
     sentences: list[list[str]], landmarks: Landmarks, basis: np.ndarray
 ) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Texts as sentences of plain words, with the usual ways of hiding a word undone."""
 
 import re
+import string
 import unicodedata
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +13,24 @@ from parcelmill.llm.words import Words, bounds_of, distinct_pairs, owners_of, ra
 _SENTENCE_WORDS = 32
 _SPELLED_LETTERS = 4
 _NOT_A_LETTER = re.compile(r"[\W\d_]+")
+_STRETCHED = re.compile(r"(\w)\1\1+")
+_PUNCTUATION = string.punctuation.encode()
 # Digits and signs that are written in place of letters.
 _LOOKALIKES = bytes.maketrans(b"013457@", b"oieasta")
 
 
 class Sentences:
-    """Some texts as sentences of distinct word ``codes``. Long sentences count as several."""
+    """Some texts as sentences of distinct word ``codes``. Long sentences count as several.
 
-    def __init__(self, texts: pa.Array):
+    Two neighbours that are among the pairs of ``halves`` are read as the one word they make.
+    """
+
+    def __init__(self, texts: pa.Array, halves: Collection[tuple[bytes, bytes]] = ()):
         words = Words(texts)
-        self.vocabulary, codes = _join_spelled_words(words)
+        self.vocabulary, codes = [*words.vocabulary], words.codes.copy()
+        for first, whole in (_broken_words(words, halves) | _spelled_words(words)).items():
+            codes[first] = len(self.vocabulary)
+            self.vocabulary.append(whole)
         ends = words.sentence_bounds()
         parts = -(-np.diff(ends) // _SENTENCE_WORDS)
         firsts = np.repeat(ends[:-1], parts) + _SENTENCE_WORDS * ranges(0 * parts, parts)
@@ -40,24 +50,39 @@ class Sentences:
         return values
 
 
-def _join_spelled_words(words: Words) -> tuple[list[bytes], np.ndarray]:
-    """Vocabulary and codes in which the first letter of "f o o l" stands for the whole word."""
-    vocabulary, codes = words.vocabulary, words.codes.copy()
+def _spelled_words(words: Words) -> dict[int, bytes]:
+    """The words that are written like "f o o l", by the place of their first letter."""
     edges = np.flatnonzero(np.diff(words.ends - words.starts == 1, prepend=False, append=False))
     runs = edges.reshape(-1, 2)
-    for first, end in runs[runs[:, 1] - runs[:, 0] >= _SPELLED_LETTERS].tolist():
-        codes[first] = len(vocabulary)
-        vocabulary.append(words.data[words.starts[first:end]].tobytes())
-    return vocabulary, codes
+    spelled = runs[runs[:, 1] - runs[:, 0] >= _SPELLED_LETTERS].tolist()
+    return {first: words.data[words.starts[first:end]].tobytes() for first, end in spelled}
+
+
+def _broken_words(words: Words, halves: Collection[tuple[bytes, bytes]]) -> dict[int, bytes]:
+    """The words that are written like "fo ol", by the place of their first half."""
+    if not halves:
+        return {}
+    heads, tails = map(set, zip(*halves))
+    parts = [word.strip(_PUNCTUATION).lower() for word in words.vocabulary]
+    is_head, is_tail = (np.array([p in side for p in parts], bool) for side in (heads, tails))
+    at = np.flatnonzero(is_head[words.codes[:-1]] & is_tail[words.codes[1:]])
+    end = words.ends[at]
+    one_blank = (words.data[end] == ord(" ")) & (words.starts[at + 1] == end + 1)
+    at = at[one_blank & ~np.isin(words.data[end - 1], list(_PUNCTUATION))]
+    pairs = zip(at.tolist(), words.codes[at].tolist(), words.codes[at + 1].tolist())
+    return {first: parts[a] + parts[b] for first, a, b in pairs if (parts[a], parts[b]) in halves}
 
 
 def plain_words(spellings: list[bytes]) -> tuple[list[str], np.ndarray]:
-    """The distinct words in lower-case letters only, and the number of each spelling's word."""
+    """The distinct words in lower-case letters only, and the number of each spelling's word.
+
+    A letter that comes three times in a row or more counts once.
+    """
     joined = b" ".join(spellings).translate(_LOOKALIKES).decode("utf-8", "replace").lower()
     numbers = {}
     plain = (
         word if word.isalpha() else _NOT_A_LETTER.sub("", unicodedata.normalize("NFKC", word))
-        for word in joined.split(" ")
+        for word in _STRETCHED.sub(r"\1", joined).split(" ")
     )
     codes = [numbers.setdefault(word, len(numbers)) for word in plain]
     return list(numbers), np.array(codes[: len(spellings)], np.int64)

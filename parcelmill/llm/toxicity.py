@@ -78,7 +78,7 @@ def toxicity_score(model: ToxicityModel) -> Column:
         for texts in batches:
             margins = np.full(len(texts), model.bias)
             for rows in portions(texts):
-                sentences = Sentences(texts[rows])
+                sentences = Sentences(texts[rows], model.halves)
                 by_word = np.array(memo.apply(model.word_margins, sentences.vocabulary))
                 margins[rows] += sentences.highest(sentences.totals(by_word))
             yield pa.array(0.5 + 0.5 * np.tanh(_STEEPNESS / 2 * margins))

@@ -65,6 +65,13 @@ def test_gaps_and_inserted_characters_hide_no_insult(documents, model):
     assert {row.text for row in scored.where("predicted = 1").collect()} == set(toxic)
 
 
+def test_a_blank_or_stretched_letters_hide_no_insult(documents, model):
+    toxic = ["you nit wit", "Such a Buff oon!", "blo ckhead", "duuuuuunce", "niiitwiiiit"]
+    clean = ["a block head", "a buff. Oon is kind", "a buff", "oon", "soooo kind", "nit\nwit"]
+    scored = score_toxicity(documents(*toxic, *clean).coalesce(1).orderBy("doc_id"), model)
+    assert {row.text for row in scored.where("predicted = 1").collect()} == set(toxic)
+
+
 def test_odd_rows_are_scored_one_by_one(frame, model):
     long_text = "you are a kind friend " * 200_000
     given = [(None, None), (1, ""), (2, "dunce"), (2, "dunce"), (3, long_text)]
