@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, as a Voronoi k-nearest-neighbour join.
 
 One more coordinate puts all vectors on a sphere, where a higher score is a shorter distance.
-Queries and data are grouped by their nearest pivot. A summary of each cell gives every group of
-queries a distance within which all its answers lie, a vector is copied only to the groups that it
-may be that near to, and each group is solved in tasks of bounded size (after Lu, Shen, Chen and
-Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
+Queries and data fall into cells by their nearest pivot. Summaries of the cells give each cell's
+queries a distance within which all their answers lie. Neighbouring cells form a group, a vector is
+copied only to the groups with a cell that it may be that near to, and each group is solved in tasks
+of bounded size (after Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins
+using MapReduce", 2012).
 
 The bounds only ever skip vectors that cannot be an answer. How many that is depends on the data:
 most for clustered vectors, and none for evenly spread ones in many dimensions.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from parcelmill.llm.tables import one_row_per_id, settle, settled
 from parcelmill.llm.words import bounds_of
 
-_QUERIES_PER_PIVOT = 512
+_QUERIES_PER_PIVOT = 128
 _FEWEST_PIVOTS, _MOST_PIVOTS = 8, 2048
 _MATRIX_CELLS = 1 << 21
 # Distances are at most 2, and their rounding errors stay far below this.
@@ -75,20 +76,23 @@ def top_inner_products(
     reaches 2^62. Shorter vectors are filled up with zeros. Rows without an id are left out, and
     of rows that share an id the one with the greatest vector counts. Other columns are ignored.
     """
-    queries, data = _usable(queries), _usable(data)
+    queries, data = settle(_usable(queries)), settle(_first_copies(_usable(data), k + 1))
     if queries.isEmpty() or data.isEmpty():
         schema = "query_id long, rank int, vec_id long, score long"
         return data.sparkSession.createDataFrame([], schema)
-    grouped, routed = route(queries, data, k, pivots)
+    grouped, routed = route(queries, data, k, pivots, task_queries)
     best = _solve(grouped, routed, k, task_queries, task_vectors)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def route(
-    queries: DataFrame, data: DataFrame, k: int, pivots: int | None = None
+    queries: DataFrame, data: DataFrame, k: int, pivots: int | None = None, group_queries: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """The queries with their ``group``, and the data with the ``groups`` that need each vector."""
+    """The queries with their ``group``, and the data with the ``groups`` that need each vector.
+
+    A group is one cell, or several that together have at most ``group_queries`` queries.
+    """
     if pivots is None:
         pivots = min(max(queries.count() // _QUERIES_PER_PIVOT, _FEWEST_PIVOTS), _MOST_PIVOTS)
     dimensions, squared = data.agg(F.max(F.size("vector")), F.max(_squared_norm())).first()
@@ -101,9 +105,9 @@ def route(
         return {"cell": apart.argmin(axis=1), "distance": apart.min(axis=1)}
 
     # One more than k, since a query's own row may be among them.
-    central = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id")) <= k + 1
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
     located = _extended(data, locate, "cell long, distance double", len(centres))
-    summaries = located.select("vector", central.alias("central")).where("central").toArrow()
+    summaries = located.select("vector", rank.alias("rank")).where(F.col("rank") <= k + 1).toArrow()
     witnesses = sphere.data_points(summaries["vector"])
 
     def bound(batch: pa.RecordBatch) -> dict:
@@ -112,14 +116,19 @@ def route(
         radius = np.full(len(points), np.inf)
         if len(witnesses) > k:
             radius = np.partition(_distances(points, witnesses), k, axis=1)[:, k] + _TOLERANCE
-        return {"group": apart.argmin(axis=1), "radius": radius, "reach": apart.min(1) + radius}
+        return {"cell": apart.argmin(axis=1), "radius": radius, "reach": apart.min(1) + radius}
 
-    grouped = settle(
-        _extended(queries, bound, "group long, radius double, reach double", len(witnesses))
+    bounded = settle(
+        _extended(queries, bound, "cell long, radius double, reach double", len(witnesses))
     )
     radius, reach = np.full((2, len(centres)), -1.0)
-    for row in grouped.groupBy("group").max("radius", "reach").collect():
-        radius[row.group], reach[row.group] = min(row[1], 2.0), row[2]
+    sizes = np.zeros(len(centres), np.int64)
+    cells = bounded.groupBy("cell").agg(F.max("radius"), F.max("reach"), F.count("*"))
+    for cell, widest, farthest, size in cells.collect():
+        radius[cell], reach[cell], sizes[cell] = min(widest, 2.0), farthest, size
+    group_of = group_cells(centres, sizes, group_queries)
+    by_group = np.argsort(group_of, kind="stable")
+    group_starts = bounds_of(np.bincount(group_of))[:-1]
     margin = 2 * radius * _distances(centres, centres) + _TOLERANCE
 
     def needed_by(batch: pa.RecordBatch) -> dict:
@@ -127,11 +136,29 @@ def route(
         # No query of another cell is nearer than the plane halfway between the two pivots.
         beyond_plane = apart**2 - apart.min(axis=1, keepdims=True) ** 2
         needed = (apart <= reach) & (beyond_plane <= margin[apart.argmin(axis=1)])
+        needed = np.logical_or.reduceat(needed[:, by_group], group_starts, axis=1)
         offsets = bounds_of(needed.sum(axis=1)).astype(np.int32)
         return {"groups": pa.ListArray.from_arrays(offsets, np.nonzero(needed)[1])}
 
     routed = _extended(data, needed_by, "groups array<long>", len(centres))
-    return grouped.drop("radius", "reach"), settle(routed)
+    group = F.lit(group_of)[F.col("cell").cast("int")]
+    return bounded.select("vec_id", "vector", group.alias("group")), settle(routed)
+
+
+def group_cells(centres: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+    """The group of each cell, from 0. Empty cells need no data and are put into the first.
+
+    The largest cell that is left takes in its nearest ones for as long as their ``sizes`` add up
+    to at most ``most``. Near cells need much the same vectors, which are then copied only once.
+    """
+    group_of, apart = np.zeros(len(centres), np.int64), _distances(centres, centres)
+    left, group = np.flatnonzero(sizes), 0
+    while len(left):
+        left = left[np.argsort(apart[left[sizes[left].argmax()], left], kind="stable")]
+        taken = max(np.searchsorted(np.cumsum(sizes[left]), most, "right"), 1)
+        group_of[left[:taken]] = group
+        left, group = left[taken:], group + 1
+    return group_of
 
 
 def _solve(
@@ -189,7 +216,16 @@ def _best_in_task(rows: pa.Table, k: int) -> pa.Table:
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return settle(one_row_per_id(vectors, "vec_id", "vector").where(_squared_norm() < 2.0**62))
+    return one_row_per_id(vectors, "vec_id", "vector").where(_squared_norm() < 2.0**62)
+
+
+def _first_copies(data: DataFrame, most: int) -> DataFrame:
+    """Of equal vectors, those with the least ids. The others lose every tie to them.
+
+    Spark applies such a limit before the shuffle too, so no task gets all copies of a vector.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return data.withColumn("copy", copy).where(F.col("copy") <= most).drop("copy")
 
 
 def _squared_norm() -> Column:

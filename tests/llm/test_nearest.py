@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelmill.llm.nearest import quantize, route, top_inner_products
+from parcelmill.llm.nearest import group_cells, quantize, route, top_inner_products
 from tests.helpers import rows
 
 VECTORS = "vec_id long, vector array<long>"
@@ -52,6 +52,19 @@ def test_clustered_vectors_go_to_few_groups(frame):
     assert copies < grouped.select("group").distinct().count() / 4
 
 
+def test_spread_vectors_are_copied_once_per_group_and_not_per_cell(frame):
+    spread = np.random.default_rng(2).integers(-99, 99, (600, 64))
+    data = frame(VECTORS, *enumerate(spread.tolist()))
+    grouped, routed = route(data, data, k=5, pivots=48, group_queries=200)
+    assert all(size <= 200 for (size,) in rows(grouped.groupBy("group").count(), "count"))
+    assert routed.agg(F.max(F.size("groups"))).first()[0] <= 5
+
+
+def test_near_cells_share_a_group_and_a_crowded_one_stays_alone():
+    centres = np.array([[0.0], [9.0], [0.1], [9.1], [5.0], [7.0]])
+    assert group_cells(centres, np.array([6, 5, 4, 5, 30, 0]), 10).tolist() == [1, 2, 1, 2, 0, 0]
+
+
 def test_odd_rows(frame):
     usable = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [1.0, 1.0, 1.0])]
     unusable = [None, [None], [float("nan")], [float("-inf")], [1e30], [1e9]]
