@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from parcelmill.llm.words import WordMemo, Words, running_total
+from parcelmill.llm.words import WordMemo, Words, running_total, word_hashes
 
 # Number words, units, and the words that are no names although sentences begin with them.
 _NUMBER_WORDS = frozenset(
@@ -29,6 +30,9 @@ _COMMON_WORDS = frozenset(
     on to with is are was were do does did can will find calculate compute solve let given suppose
     """.split()
 )
+_LISTED_WORDS = sorted(_NUMBER_WORDS | _COMMON_WORDS | _UNITS | {f"{unit}s" for unit in _UNITS})
+# The letters of Latin-1, which Unicode normalisation leaves as they are.
+_CAPITALS, _SMALL_LETTERS = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
 _CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 _NUMERAL = re.compile(r"\d[\d.,:/⁄]*(.*)", re.DOTALL)
 _ORDINAL_ENDINGS = ("", "st", "nd", "rd", "th")
@@ -80,8 +84,7 @@ def readings(texts: pa.Array, memo: WordMemo) -> tuple[Tokens, Tokens]:
     can stand for "Tom" and "two hundred" for "12".
     """
     words = Words(texts)
-    hashed = b"".join(memo.apply(_hash_canonical, words.vocabulary))
-    forms, values = np.frombuffer(hashed, np.uint64).reshape(-1, 2).T
+    forms, values = canonical_hashes(words.vocabulary, memo)
     counted = (forms != 0)[words.codes]
     codes, bounds = words.codes[counted], running_total(counted)[words.bounds]
     forms, values = forms[codes], values[codes]
@@ -102,6 +105,29 @@ def readings(texts: pa.Array, memo: WordMemo) -> tuple[Tokens, Tokens]:
     return template, Tokens(False, values, values, bounds, np.arange(len(codes) + 1))
 
 
+def canonical_hashes(words: list[bytes], memo: WordMemo) -> np.ndarray:
+    """Two rows with the hashes of each word's :func:`canonical` form and value; 0 for punctuation.
+
+    Nearly all distinct words of a corpus are plain letters and on no list. These are handled in
+    bulk, and only the others one by one.
+    """
+    spellings = pa.array(words, pa.binary())
+    cores = pc.ascii_trim(spellings.view(pa.string()), string.punctuation)
+    plain = np.array(pc.match_substring_regex(cores, f"^[{_CAPITALS}{_SMALL_LETTERS}]+$"), bool)
+    cores = cores.filter(plain)
+    folded = pc.replace_substring(pc.utf8_lower(cores), "ß", "ss")
+    values = word_hashes(folded.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    is_name = np.array(pc.match_substring_regex(cores, f"^[{_CAPITALS}]"), bool)
+
+    hashes = np.empty((2, len(words)), np.uint64)
+    hashes[:, plain] = np.where(is_name, word_hashes([b"<name>"]), values), values
+    others = ~plain
+    others[plain] = np.array(pc.is_in(folded, pa.array(_LISTED_WORDS)), bool)
+    one_by_one = memo.apply(_hash_canonical, spellings.filter(others).to_pylist())
+    hashes[:, others] = np.frombuffer(b"".join(one_by_one), ">u8").reshape(-1, 2).T
+    return hashes
+
+
 def _is_numeral(value: str) -> bool:
     ending = _NUMERAL.match(value)[1]
     return ending in _ORDINAL_ENDINGS or _is_unit(ending)

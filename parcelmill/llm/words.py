@@ -1,6 +1,6 @@
 """Words and hashes of many texts at once, as flat arrays for use inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -80,6 +80,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def word_hashes(words: Collection[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class RunHasher:
     """Hashes any runs of a sequence of 64-bit values, in constant time for each run."""
 
@@ -113,8 +118,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary)
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
+        return word_hashes(self.vocabulary)[self.codes]
 
     def sentence_bounds(self) -> np.ndarray:
         """Bounds among the words. A sentence ends with its line or with ``.``, ``!`` or ``?``."""

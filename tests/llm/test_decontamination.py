@@ -4,10 +4,13 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from parcelmill.llm import queries
 from parcelmill.llm.decontamination import contamination, decontaminate, leaked_passages
-from parcelmill.llm.templates import canonical
+from parcelmill.llm.templates import canonical, canonical_hashes
+from parcelmill.llm.words import WordMemo, word_hashes
 from tests.helpers import AS_IF_LARGE, configured, rows
 
 QUESTION = (
@@ -17,6 +20,7 @@ QUESTION = (
 ITEM = QUESTION.format("Tom", 3, "miles", "Tom", 12, "Ann", "miles", "Tom", "Ann")
 VARIANT = QUESTION.format("Mia", 7.5, "km", "Mia", "five", "Raj", "km", "Mia", "Raj")
 JUMBLED = QUESTION.format("Mia", 7, "km", "Lee", 5, "Raj", "hours", "Kim", "Eva")
+WORD_PARTS = [*"aZsßÉéÿµЖ×7.(_'’", "e\u0301", "Mile", "ten", "The"]
 
 
 @pytest.fixture
@@ -41,6 +45,16 @@ def test_words_get_their_types(word, expected):
     assert canonical(word) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(WORD_PARTS), min_size=1, max_size=4).map("".join)))
+def test_words_are_typed_in_bulk_as_they_are_one_by_one(words):
+    def hashed(token):
+        return word_hashes([part.encode() for part in token]).tolist() if token else [0, 0]
+
+    hashes = canonical_hashes([word.encode() for word in words], WordMemo())
+    assert hashes.T.tolist() == [hashed(canonical(word)) for word in words]
+
+
 def test_other_values_are_caught_if_they_are_consistent(spark, documents, benchmark_of, prose):
     texts = [
         f"{prose(2)} {ITEM} {prose()}",
