@@ -1,9 +1,9 @@
 """Removing blocks of lines that a document took over from an earlier one.
 
-1. Each line hash gets its number of occurrences and its earliest document.
-2. Wherever a document has enough consecutive old lines to make a block, the rarest of them names
-   its earliest document as a partner. Rarity is relative, so a text with a million copies is found
-   like one with two, and each copy is paired with the original only.
+1. Each line hash gets its number of occurrences.
+2. Wherever a document has enough consecutive repeated lines to make a block, that stretch is
+   hashed, and the earliest document that has it is a partner. That is a minimum, so a text with a
+   million copies is found like one with two, and copies are not paired with each other.
 3. The line hashes of each pair are aligned by patience diff, and common blocks are deleted from
    the later document, also those that it has moved or has twice.
 
@@ -66,7 +66,7 @@ def copied_blocks(texts: DataFrame, least_chars: int) -> DataFrame:
     has ``least_chars`` characters or is the whole document.
     """
     outlines = settle(_outlines(texts, least_chars))
-    pairs = settle(_partners(outlines, least_chars))
+    pairs = settle(_partners(settle(_stretches(outlines, least_chars))))
     theirs = outlines.select(F.col("doc_id").alias("partner_id"), "hash")
     own = outlines.join(pairs, "doc_id", "left_semi")
     return (
@@ -97,28 +97,73 @@ def _outlines(texts: DataFrame, least_chars: int) -> DataFrame:
     )
 
 
-def _partners(outlines: DataFrame, least_chars: int) -> DataFrame:
-    """Pairs of a document and the earliest holder of the rarest line of a stretch of old lines."""
+def _stretches(outlines: DataFrame, least_chars: int) -> DataFrame:
+    """The ``hash`` of each run of ``size`` repeated lines from ``place`` on that may be a block.
+
+    From every line, the shortest run of ``least_chars`` is taken forwards and backwards; together
+    these cover any longer block. A shorter document may stand anywhere in another, so its first
+    line also opens a run of its size wherever it occurs. Such a run ``is_block`` only where it is
+    the whole document.
+    """
     lines = outlines.select(
-        "doc_id", "block_chars", F.posexplode(F.arrays_zip("hash", "chars")).alias("place", "line")
-    ).select("doc_id", "block_chars", "place", "line.*")
-    shared = (
-        lines.groupBy("hash")
-        .agg(F.count("*").alias("frequency"), F.min("doc_id").alias("partner_id"))
-        .where("frequency > 1")
+        "doc_id",
+        F.when(F.col("block_chars") < least_chars, F.size("hash")).alias("short_size"),
+        F.posexplode(F.arrays_zip("hash", "chars")).alias("place", "line"),
+    ).select("doc_id", "short_size", "place", "line.*")
+    repeated = lines.groupBy("hash").count().where("count > 1").select("hash")
+    openers = (
+        lines.where("place = 0 AND short_size IS NOT NULL")
+        .groupBy("hash")
+        .agg(F.collect_set("short_size").alias("short_sizes"))
     )
-    old = lookup(lines, settle(shared), ["hash"]).where("partner_id < doc_id")
-    in_order = Window.partitionBy("doc_id").orderBy("place")
-    runs = old.withColumns(
+    shared = lookup(lines, settle(repeated.join(openers, "hash", "left")), ["hash"])
+    place, in_order = F.col("place"), Window.partitionBy("doc_id").orderBy("place")
+    runs = shared.withColumns(
+        {"run": place - F.row_number().over(in_order), "end": F.sum("chars").over(in_order)}
+    ).withColumn("offset", F.col("end") - F.col("chars"))
+    in_run = Window.partitionBy("doc_id", "run")
+    ahead = in_run.orderBy("offset").rangeBetween(0, least_chars - 1)
+    behind = in_run.orderBy("end").rangeBetween(1 - least_chars, 0)
+    around = runs.withColumns(
         {
-            "run": F.col("place") - F.row_number().over(in_order),
-            "offset": F.sum("chars").over(in_order) - F.col("chars"),
+            "ahead": F.collect_list("hash").over(ahead),
+            "opens": F.sum("chars").over(ahead) >= least_chars,
+            "behind": F.collect_list("hash").over(behind),
+            "closes": F.sum("chars").over(behind) >= least_chars,
         }
     )
-    ahead = Window.partitionBy("doc_id", "run").orderBy("offset").rangeBetween(0, least_chars - 1)
-    rarest = F.min(F.struct("frequency", "partner_id")).over(ahead)["partner_id"]
-    stretches = runs.withColumns({"partner_id": rarest, "chars": F.sum("chars").over(ahead)})
-    return stretches.where("chars >= block_chars").select("doc_id", "partner_id").distinct()
+
+    def stretch(first: Column, hashes: Column, is_block: Column) -> Column:
+        return F.struct(
+            first.alias("place"),
+            F.size(hashes).alias("size"),
+            F.xxhash64(hashes).alias("hash"),
+            is_block.alias("is_block"),
+        )
+
+    def short_stretch(size: Column) -> Column:
+        hashes = F.slice("ahead", 1, size)
+        return stretch(place, hashes, F.size(hashes).eqNullSafe(F.col("short_size")))
+
+    forwards = stretch(place, F.col("ahead"), F.lit(True))
+    backwards = stretch(place - F.size("behind") + 1, F.col("behind"), F.lit(True))
+    long = F.array(F.when(F.col("opens"), forwards), F.when(F.col("closes"), backwards))
+    short = F.transform("short_sizes", short_stretch)
+    every = F.array_distinct(F.array_compact(F.concat(long, F.coalesce(short, F.array()))))
+    return around.select("doc_id", F.inline(every))
+
+
+def _partners(stretches: DataFrame) -> DataFrame:
+    """Pairs of a document and the earliest holder of some of its ``stretches``."""
+    firsts = (
+        stretches.groupBy("hash")
+        .agg(F.min("doc_id").alias("partner_id"), F.max("doc_id").alias("last_id"))
+        .where("partner_id < last_id")
+        .drop("last_id")
+    )
+    old = lookup(stretches.where("is_block"), settle(firsts), ["hash"]).where("partner_id < doc_id")
+    held = F.collect_list(F.array("place", "size"))
+    return old.groupBy("doc_id", "partner_id").agg(held.alias("stretches"))
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +195,10 @@ def _common_blocks(doc: dict, partners: Iterator[dict]) -> Iterator[dict]:
         blocks = list(filter(long_enough, patience.blocks([(places[i], j) for i, j in matches])))
         if rest := sorted({*places}.difference(*blocks)):
             blocks += filter(long_enough, patience.moved_blocks(doc["hash"], rest, partner["hash"]))
+        # Patience diff has no anchor in a stretch whose lines all come several times.
+        covered = set().union(*blocks)
+        stretches = (range(place, place + size) for place, size in partner["stretches"])
+        blocks += (stretch for stretch in stretches if not covered.issuperset(stretch))
         for block in blocks:
             yield {
                 "doc_id": doc["doc_id"],

@@ -1,5 +1,6 @@
 """Patience diff, and the blocks of lines that it removes."""
 
+import random
 from itertools import combinations, pairwise
 
 from hypothesis import given, settings
@@ -66,6 +67,35 @@ def test_each_of_many_copies_is_paired_with_the_original_alone(documents, prose)
     assert rows(blocks) == [*[(n, 0, 0, 4) for n in range(1, 2000)], (2001, 2000, 0, 0)]
 
 
+def test_a_block_goes_although_the_first_holders_of_its_lines_lack_it(documents, prose):
+    a, b, own = prose(), prose(), prose()
+    texts = [a, b, f"{a}\n{b}", f"{own}\n{a}\n{b}"]
+    rest = rows(remove_copied_lines(documents(*texts)), "doc_id", "text")
+    assert rest == list(enumerate([*texts[:3], own]))
+
+
+def test_copies_become_empty_although_an_edited_variant_comes_first(documents, prose):
+    body = prose(2)
+    texts = ["Regards", f"{body}\nBye", *[f"{body}\nRegards"] * 3]
+    rest = rows(remove_copied_lines(documents(*texts)), "doc_id", "text")
+    assert rest == list(enumerate([*texts[:2], "Regards", "", ""]))
+
+
+def test_exactly_the_blocks_of_earlier_documents_go(spark, documents):
+    chance, stock = random.Random(2), ["a", "b", "cc", "ddd", "eeeeeee"]
+    corpus = [chance.choices(stock, k=chance.randrange(1, 16)) for _ in range(200)]
+    seen, expected = set(), []
+    for lines in corpus:
+        runs = {range(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        blocks = (r for r in runs if len("".join(runs[r])) >= 12 or len(r) == len(lines))
+        gone = set().union(*(block for block in blocks if runs[block] in seen))
+        expected.append("\n".join(line for n, line in enumerate(lines) if n not in gone))
+        seen.update(runs.values())
+    with configured(spark, AS_IF_LARGE):
+        rest = remove_copied_lines(documents(*map("\n".join, corpus)), least_chars=12)
+        assert rows(rest, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(frame, prose):
     block, long_text = prose(2, "\n"), prose(20_000, "\n")
     given = [(1, None), (2, ""), (3, "\n"), (None, block), (4, block), (4, block), (4, None)]
