@@ -6,6 +6,8 @@ and each sentence that lies in a repeat of an earlier span is removed. Earlier m
 aggregated before the shuffle, so a passage may be in any number of documents.
 
 Text without sentence ends, such as a transcript, is cut into phrases that stand in for sentences.
+A passage may also begin and end inside sentences, so a run of 44 words is hashed from the start of
+every phrase, whatever the sentences. Any repeat of over 50 words holds such a run.
 """
 
 from collections.abc import Iterator
@@ -35,9 +37,10 @@ from parcelmill.llm.words import (
 )
 from parcelmill.operators.joins import lookup
 
-_SPANS = "doc_id long, hash long, first int, sentences int, again boolean"
+_SPANS = "doc_id long, hash long, start int, words int, again boolean"
 _LONGEST_SENTENCE = 50
 _LONGEST_PHRASE = 8
+_SHORTEST_PASSAGE = 51
 
 
 class SpanRule(NamedTuple):
@@ -53,10 +56,13 @@ class SpanRule(NamedTuple):
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """The documents without the sentences that repeat an earlier span, also one of their own.
+    """The documents without the spans that repeat an earlier one, also one of their own.
 
     Spans are compared word by word, whatever the white space. A sentence of over 50 words counts
-    as several of up to 8. ``text`` is replaced and ``removed_sentences`` and ``removed_chars`` are
+    as several of up to 8. Unless the rule's ``words_alone`` is over 44, every repeated passage of
+    over 50 words is found, and at most 7 of its words stay at either end.
+
+    ``text`` is replaced, and ``removed_sentences`` (in whole or in part) and ``removed_chars`` are
     added, replacing columns of these names; other columns are kept. What stays of a text is
     unchanged, and a complete copy becomes empty.
 
@@ -64,21 +70,24 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     of rows that share an id the one with the greatest text counts.
     """
     docs = one_row_per_id(docs)
-    repeats = repeated_sentences(id_and_text(docs), rule)
+    repeats = repeated_words(id_and_text(docs), rule)
     found = packed_rows(docs).join(repeats.hint("shuffle_hash"), "doc_id", "left")
-    affected = F.col("repeats").isNotNull()
-    cut = F.arrow_udf(_without_sentences, "string")(F.when(affected, F.col("text")), "repeats")
+    affected = F.when(F.col("repeats").isNotNull(), F.col("text"))
+    cut = F.arrow_udf(_without_repeats, "text string, sentences int")(affected, "repeats")
     return updated_rows(
-        found.withColumn("rest", F.coalesce(cut, "text")),
-        text=F.col("rest"),
-        removed_sentences=F.zeroifnull(F.array_size("repeats")),
-        removed_chars=F.zeroifnull(F.length("text") - F.length("rest")),
+        found.withColumn("cut", cut),
+        text=F.coalesce("cut.text", "text"),
+        removed_sentences=F.zeroifnull("cut.sentences"),
+        removed_chars=F.zeroifnull(F.length("text") - F.length("cut.text")),
     )
 
 
 @settled
-def repeated_sentences(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each affected row of (doc_id, text), the numbers of its sentences that repeat."""
+def repeated_words(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """For each affected row of (doc_id, text), the runs of its words that repeat.
+
+    ``repeats`` ascends and has in turn the number of a run's first word and of that after its last.
+    """
     spans = settle(texts.mapInArrow(lambda batches: _spans(batches, rule), _SPANS))
     firsts = (
         spans.groupBy("hash")
@@ -87,43 +96,48 @@ def repeated_sentences(texts: DataFrame, rule: SpanRule) -> DataFrame:
         .drop("n")
     )
     later = lookup(spans, settle(firsts), ["hash"]).where("again OR doc_id > first_doc")
-    # Spans overlap, so each lists only the sentences beyond those of the spans before it.
-    last = F.col("first") + F.col("sentences") - 1
-    order = Window.partitionBy("doc_id").orderBy("first", "sentences")
-    reached = F.max(last).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    added = later.withColumns({"start": F.greatest("first", reached + 1), "last": last})
-    repeats = F.flatten(F.collect_list(F.sequence("start", "last")))
-    return added.where("start <= last").groupBy("doc_id").agg(repeats.alias("repeats"))
+    later = later.select("doc_id", "start", (F.col("start") + F.col("words")).alias("end"))
+    # Spans overlap, so only those that open a run are listed, with the end of the run before.
+    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("reached").isNull() | (F.col("start") > F.col("reached"))
+    edges = F.flatten(F.collect_list(F.when(opens, F.array("reached", "start"))))
+    repeats = F.sort_array(F.array_append(F.array_compact(edges), F.max("end")))
+    return later.withColumn("reached", reached).groupBy("doc_id").agg(repeats.alias("repeats"))
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
-    """Bounds among the words, with overlong sentences cut into phrases.
+def _phrase_starts(hashes: np.ndarray, bounds: np.ndarray, least_words: int) -> np.ndarray:
+    """The words that begin a phrase, in those stretches between bounds that have ``least_words``.
 
     A phrase begins at the word with the least hash in any window of ``_LONGEST_PHRASE`` words
     (Schleimer et al., "Winnowing", 2003). A passage is thus cut alike wherever it stands.
     """
-    bounds = words.sentence_bounds()
     lengths = np.diff(bounds)
-    overlong = lengths > _LONGEST_SENTENCE
-    if not overlong.any():
-        return bounds
-    firsts = ranges(bounds[:-1][overlong], lengths[overlong] - _LONGEST_PHRASE + 1)
-    least = sliding_window_view(words.hashes(), _LONGEST_PHRASE)[firsts].argmin(axis=1)
+    long = lengths >= least_words
+    if not long.any():
+        return bounds[:0]
+    firsts = ranges(bounds[:-1][long], lengths[long] - _LONGEST_PHRASE + 1)
+    starts = firsts + sliding_window_view(hashes, _LONGEST_PHRASE)[firsts].argmin(axis=1)
+    return starts[np.diff(starts, prepend=-1) != 0]
+
+
+def _sentence_bounds(words: Words) -> np.ndarray:
+    """Bounds among the words, with overlong sentences cut into phrases."""
+    bounds = words.sentence_bounds()
     begins = np.zeros(bounds[-1] + 1, bool)
-    begins[bounds] = begins[firsts + least] = True
+    begins[bounds] = begins[_phrase_starts(words.hashes(), bounds, _LONGEST_SENTENCE + 1)] = True
     return np.flatnonzero(begins)
 
 
 def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for ids, texts in id_text_portions(batches):
         words = Words(texts)
-        sentences = _sentence_bounds(words)
-        doc_bounds = np.searchsorted(sentences, words.bounds)
-        first, end = _shortest_runs(sentences, rule)
-        doc = owners_of(doc_bounds)[first]
-        inside = end <= doc_bounds[doc + 1]
-        doc, first, end = doc[inside], first[inside], end[inside]
-        hashes = RunHasher(words.hashes())(sentences[first], sentences[end])
+        runs = [_sentence_runs(words, rule), _phrase_runs(words, rule)]
+        start, end = distinct_pairs(*np.concatenate(runs, axis=1))
+        doc = owners_of(words.bounds)[start]
+        inside = end <= words.bounds[doc + 1]
+        doc, start, end = doc[inside], start[inside], end[inside]
+        hashes = RunHasher(words.hashes())(start, end)
         order = np.argsort(hashes, kind="stable")
         again = np.zeros(len(order), bool)
         again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(doc[order]) == 0)
@@ -131,13 +145,31 @@ def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.Rec
             {
                 "doc_id": ids[doc],
                 "hash": hashes.view(np.int64),
-                "first": (first - doc_bounds[doc]).astype(np.int32),
-                "sentences": (end - first).astype(np.int32),
+                "start": (start - words.bounds[doc]).astype(np.int32),
+                "words": (end - start).astype(np.int32),
                 "again": again,
             }
         )
 
 
+def _sentence_runs(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the one after the last of each span of whole sentences."""
+    sentences = _sentence_bounds(words)
+    first, end = _shortest_runs(sentences, rule)
+    return sentences[first], sentences[end]
+
+
+def _phrase_runs(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """Spans that heed no sentence ends, of which every passage of over 50 words holds one.
+
+    The first ``_LONGEST_PHRASE`` words of a passage begin a phrase at the same word in every copy,
+    and the span from there is short enough to end within the passage.
+    """
+    length = max(_SHORTEST_PASSAGE - _LONGEST_PHRASE + 1, rule.words_alone)
+    starts = _phrase_starts(words.hashes(), words.bounds, length)
+    return starts, starts + length
+
+
 def _shortest_runs(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence and the one after the last of each span, in the order of the text."""
 
@@ -154,31 +186,34 @@ def _shortest_runs(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.n
     return distinct_pairs(first[whole], end[whole])
 
 
-def _without_sentences(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+def _without_repeats(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     rests = [
-        _cut(texts[row : row + 1], numbers.values.to_numpy()) if numbers.is_valid else None
-        for row, numbers in enumerate(repeats)
+        _cut(texts[row : row + 1], runs.values.to_numpy()) if runs.is_valid else (None, 0)
+        for row, runs in enumerate(repeats)
     ]
-    return pa.array(rests, pa.binary()).cast(pa.string())
+    return pa.array(rests, pa.struct({"text": pa.string(), "sentences": pa.int32()}))
+
 
+def _cut(text: pa.Array, runs: np.ndarray) -> tuple[bytes, int]:
+    """One text without some runs of words, and the number of sentences that these touch.
 
-def _cut(text: pa.Array, numbers: np.ndarray) -> bytes:
-    """One text without some sentences. Of the gaps around a cut, that with more lines stays."""
+    Of the gaps around a cut, that with more lines stays.
+    """
     words = Words(text)
     data = words.data[:-1].tobytes()
-    sentences = _sentence_bounds(words)
-    starts = [*words.starts[sentences[:-1]].tolist(), len(data)]
-    ends = [0, *words.ends[sentences[1:] - 1].tolist()]
-    kept = np.ones(len(sentences) - 1, bool)
-    kept[numbers] = False
+    starts, ends = np.append(words.starts, len(data)), np.append(0, words.ends)
+    kept = np.ones(len(words.starts), bool)
+    kept[ranges(runs[::2], runs[1::2] - runs[::2])] = False
+    touched = np.logical_or.reduceat(~kept, _sentence_bounds(words)[:-1])
     edges = np.flatnonzero(np.diff(kept, prepend=False, append=False)).tolist()
 
-    def gap_before(sentence: int) -> bytes:
-        return data[ends[sentence] : starts[sentence]]
+    def gap_before(word: int) -> bytes:
+        return data[ends[word] : starts[word]]
 
     parts = [gap_before(0)]
     for first, end in zip(edges[::2], edges[1::2]):
         if len(parts) > 1:
             parts[-1] = max(parts[-1], gap_before(first), key=lambda gap: gap.count(b"\n"))
         parts += [data[starts[first] : ends[end]], gap_before(end)]
-    return b"".join([*parts[:-1], gap_before(len(kept))]) if edges else b""
+    rest = b"".join([*parts[:-1], gap_before(len(kept))]) if edges else b""
+    return rest, int(touched.sum())

@@ -1,6 +1,7 @@
 """Repeated spans of sentences, against walking through the corpus in order."""
 
 import random
+import textwrap
 
 from parcelmill.llm import queries
 from parcelmill.llm.sentence_dedup import SpanRule, remove_repeated_spans
@@ -57,6 +58,23 @@ def test_a_passage_of_over_fifty_words_is_found_without_any_sentence_end(documen
     assert all(len(gone) >= 35 and gone <= set(p) for gone, p in zip(removed[40:], passages))
 
 
+def test_a_passage_of_over_fifty_words_is_found_inside_sentences(documents, prose):
+    def talk(words):
+        return prose(words).replace(".", "").split()[:words]
+
+    passages = [talk(51) for _ in range(60)]
+    for n, passage in enumerate(passages):
+        passage[10 + n % 30] += "."
+    corpus = [talk(1 + n % 9) + p + talk(1 + n % 7) for n, p in enumerate(passages * 2)]
+    texts = [" ".join(words) + "." for words in corpus]
+    texts[90:] = [textwrap.fill(text, 100) for text in texts[90:]]
+    rest = rows(remove_repeated_spans(documents(*texts)), "doc_id", "text", "removed_sentences")
+    assert rest[:60] == [(n, texts[n], 0) for n in range(60)]
+    for passage, (n, text, sentences) in zip(passages, rest[60:]):
+        assert set(passage[7:-7]) <= set(texts[n].split()) - set(text.split()) <= set(passage)
+        assert sentences == 2 if n < 90 else sentences > 2
+
+
 def test_one_word_over_and_over_is_cut_down(documents):
     ((text,),) = rows(remove_repeated_spans(documents("spam " * 100_000)), "text")
     assert 0 < len(text.split()) < 50
