@@ -47,7 +47,7 @@ class SpanRule(NamedTuple):
     """A span has ``sentences`` sentences and ``words`` words, or else ``words_alone`` words.
 
     From every sentence, the shortest such run is taken forwards and backwards. Asking for words
-    keeps runs like "Yes. No. Thanks." from counting as copied.
+    keeps runs like "Yes. No. Thanks." from counting as copied, unless they are a whole text twice.
     """
 
     sentences: int = 3
@@ -132,7 +132,7 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for ids, texts in id_text_portions(batches):
         words = Words(texts)
-        runs = [_sentence_runs(words, rule), _phrase_runs(words, rule)]
+        runs = [_sentence_runs(words, rule), _phrase_runs(words, rule), _whole_texts(words)]
         start, end = distinct_pairs(*np.concatenate(runs, axis=1))
         doc = owners_of(words.bounds)[start]
         inside = end <= words.bounds[doc + 1]
@@ -170,6 +170,12 @@ def _phrase_runs(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     return starts, starts + length
 
 
+def _whole_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text that has words as one span, so that its copies go however short it is."""
+    filled = np.flatnonzero(np.diff(words.bounds))
+    return words.bounds[filled], words.bounds[filled + 1]
+
+
 def _shortest_runs(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence and the one after the last of each span, in the order of the text."""
 

@@ -15,7 +15,7 @@ def by_walking(corpus, rule):
         words = sum(len(sentence.split()) for sentence in run)
         return words >= rule.words_alone or (len(run) >= rule.sentences and words >= rule.words)
 
-    seen = set()
+    seen, whole_texts = set(), set()
     for sentences in corpus:
         places = range(len(sentences) + 1)
         runs = [(a, b) for a in places for b in places if is_span(sentences[a:b])]
@@ -24,6 +24,8 @@ def by_walking(corpus, rule):
             if (a, b - 1) not in runs or (a + 1, b) not in runs:
                 repeats.update(range(a, b) if tuple(sentences[a:b]) in seen else ())
                 seen.add(tuple(sentences[a:b]))
+        repeats.update(places if tuple(sentences) in whole_texts else ())
+        whole_texts.add(tuple(sentences))
         yield [sentence for n, sentence in enumerate(sentences) if n not in repeats]
 
 
@@ -75,6 +77,13 @@ def test_a_passage_of_over_fifty_words_is_found_inside_sentences(documents, pros
         assert sentences == 2 if n < 90 else sentences > 2
 
 
+def test_copies_of_a_text_shorter_than_a_span_become_empty(documents, prose):
+    short = prose(2)
+    texts = [short, "Hi", " ", f"{short} Bye", short, short.replace(" ", "\n"), "Hi", " "]
+    rest = rows(remove_repeated_spans(documents(*texts)), "doc_id", "text")
+    assert rest == list(enumerate([*texts[:4], "", "", "", " "]))
+
+
 def test_one_word_over_and_over_is_cut_down(documents):
     ((text,),) = rows(remove_repeated_spans(documents("spam " * 100_000)), "text")
     assert 0 < len(text.split()) < 50
