@@ -3,6 +3,7 @@
 Items and documents are reduced to templates (see :mod:`parcelmill.llm.templates`), and windows of
 the templates are joined by hash. Neighbouring matches form a passage. The passage counts if its
 slots are filled consistently: what was one name or number in the item is one in the document.
+A passage that does not fit the first item with its windows is held against each other one.
 Windows of the plain words are matched as well, since a copy in other capitals has other names.
 
 A bit filter of fixed size stops nearly all windows in the task that reads the text, so the
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 
 from parcelmill.llm.tables import filter_by_id, id_and_text, one_row_per_id, settle, settled
 from parcelmill.llm.templates import Tokens, readings
-from parcelmill.llm.words import RunHasher, WordMemo, bounds_of, id_text_portions, ranges
+from parcelmill.llm.words import (
+    RunHasher,
+    WordMemo,
+    bounds_of,
+    id_text_portions,
+    mix,
+    owners_of,
+    ranges,
+)
 from parcelmill.operators.joins import lookup
 
 SHORTEST_ITEM = 5
@@ -28,6 +37,7 @@ _WINDOWS = (
     "id long, tokens long, templated boolean, hash long, place long, width int, start long, "
     "end long, slots array<long>"
 )
+_WINDOW_KEY = ["templated", "hash", "width"]
 _FILTER_BYTES = 1 << 23
 
 
@@ -72,39 +82,61 @@ def leaked_passages(
     match ``least_words`` of it, or as many as a shorter item has; a slot of several words counts
     as one. ``consistency`` is 1 if the item's slot values and the document's correspond one to
     one, and ``changed_slots`` counts the replaced values. A window that several items share is
-    credited to the shortest, then to the least id, so a common preamble multiplies no rows.
+    credited to the shortest, then to the least id, so a common preamble multiplies no rows. Only a
+    passage that is inconsistent then is compared with the other items, and counts if it fits any.
 
     Texts are read whole. Null and empty texts match nothing, and neither do items without an id
     or of fewer than ``SHORTEST_ITEM`` words. Documents without an id are left out, and of those
     that share an id the one with the greatest text counts. Other columns are ignored.
     """
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text").dropna())
-    item = F.struct("tokens", "id", "place", "slots")
-    known = settle(
-        items.mapInArrow(lambda batches: _item_windows(batches, window), _WINDOWS)
-        .groupBy("templated", "hash", "width")
-        .agg(F.min(item).alias("item"))
-    )
+    windows = settle(items.mapInArrow(lambda batches: _item_windows(batches, window), _WINDOWS))
+    item = F.min(F.struct("tokens", "id", "place", "slots")).alias("item")
+    known = settle(windows.groupBy(_WINDOW_KEY).agg(item))
     widths = [row.width for row in known.select("width").distinct().collect()]
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(known))
-    suspects = id_and_text(one_row_per_id(docs)).mapInArrow(
-        lambda batches: _suspect_windows(batches, widths, bits.value), _WINDOWS
+    suspects = settle(
+        id_and_text(one_row_per_id(docs)).mapInArrow(
+            lambda batches: _suspect_windows(batches, widths, bits.value), _WINDOWS
+        )
     )
-    passages = _passages(lookup(settle(suspects), known, ["templated", "hash", "width"]), window)
-    leaks = passages.where(
-        (F.col("matched_words") >= F.least("item_words", F.lit(least_words)))
-        & (F.col("consistency") >= least_consistency)
+    long_enough = F.col("matched_words") >= F.least("item_words", F.lit(least_words))
+    consistent = F.col("consistency") >= least_consistency
+    passages = settle(_passages(lookup(suspects, known, _WINDOW_KEY), window).where(long_enough))
+    doubtful = passages.where(~consistent)
+    if not doubtful.isEmpty():
+        shapes = items.mapInArrow(_item_shapes, "id long, shape long")
+        unlike = shapes.groupBy("shape").agg(F.min("id").alias("id"))
+        templates = windows.where("templated").join(unlike, "id", "left_semi")
+        rivals = settle(templates.groupBy(*_WINDOW_KEY, F.col("id").alias("rival")).agg(item))
+        matches = lookup(settle(_windows_within(suspects, doubtful)), rivals, _WINDOW_KEY)
+        passages = passages.unionByName(_passages(matches, window, "rival").where(long_enough))
+    # A verbatim copy is found twice, as a template and as plain words, and several items may fit.
+    order = Window.partitionBy("doc_id").orderBy(
+        "start", F.desc("end"), "templated", F.desc("consistency"), "item_words", "item_id"
     )
-    # A verbatim copy is found twice, as a template and as plain words.
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "templated")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    leaks = passages.where(consistent)
     outermost = leaks.withColumn("new", F.col("end") > F.zeroifnull(reached)).where("new")
     return outermost.drop("new", "templated", "item_words")
 
 
-def _passages(matches: DataFrame, widest_gap: int) -> DataFrame:
-    """Chain matched windows into passages and compare the slot values of each with the item's."""
-    order = Window.partitionBy("id", "templated").orderBy("place", "width")
+def _windows_within(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The template windows that lie in one of their document's passages."""
+    extents = passages.groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list(F.struct("start", "end")).alias("extents")
+    )
+    start, end = F.col("start"), F.col("end")
+    inside = F.exists("extents", lambda extent: (extent["start"] <= start) & (end <= extent["end"]))
+    return windows.where("templated").join(extents, "id").where(inside).drop("extents")
+
+
+def _passages(matches: DataFrame, widest_gap: int, *apart_by: str) -> DataFrame:
+    """Chain matched windows into passages and compare the slot values of each with the item's.
+
+    Matches that differ in a column of ``apart_by`` are chained separately.
+    """
+    order = Window.partitionBy("id", "templated", *apart_by).orderBy("place", "width")
     end = F.col("place") + F.col("width")
     reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
     last = F.lag("item").over(order)
@@ -124,7 +156,7 @@ def _passages(matches: DataFrame, widest_gap: int) -> DataFrame:
     )
     passages = (
         steps.withColumn("passage", F.count_if("opens").over(order))
-        .groupBy(F.col("id").alias("doc_id"), "templated", "passage")
+        .groupBy(F.col("id").alias("doc_id"), "templated", *apart_by, "passage")
         .agg(
             F.mode("item.id", deterministic=True).alias("item_id"),
             F.min("item.tokens").alias("item_words"),
@@ -145,7 +177,7 @@ def _passages(matches: DataFrame, widest_gap: int) -> DataFrame:
             "consistency": F.coalesce(one_to_one, F.lit(1.0)),
             "changed_slots": F.size(F.filter("fills", lambda fill: fill["was"] != fill["now"])),
         }
-    ).drop("passage", "fills")
+    ).drop(*apart_by, "passage", "fills")
 
 
 def _bit_filter(known: DataFrame) -> np.ndarray:
@@ -178,6 +210,20 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
                 yield _rows(ids, tokens, hasher(starts, starts + width), starts, width)
 
 
+def _item_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash that items share if they have one template and repeat their slot values alike."""
+    memo = WordMemo()
+    for ids, texts in id_text_portions(batches):
+        tokens, _ = readings(texts, memo)
+        text, filled = owners_of(tokens.bounds), np.flatnonzero(np.diff(tokens.bounds))
+        values = mix(tokens.values) + text.astype(np.uint64)
+        _, firsts, same = np.unique(values, return_index=True, return_inverse=True)
+        first_places = (firsts[same] - tokens.bounds[text]).astype(np.uint64)
+        hasher = RunHasher(mix(tokens.forms + first_places))
+        shapes = hasher(tokens.bounds[filled], tokens.bounds[filled + 1])
+        yield pa.record_batch({"id": ids[filled], "shape": shapes.view(np.int64)})
+
+
 def _suspect_windows(
     batches: Iterator[pa.RecordBatch], widths: list[int], bits: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

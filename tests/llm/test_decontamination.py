@@ -78,6 +78,30 @@ def test_other_values_are_caught_if_they_are_consistent(spark, documents, benchm
     ]
 
 
+def test_a_passage_may_fit_any_of_the_items_that_share_a_template(spark, documents, benchmark_of):
+    second = QUESTION.format("Bo", 2, "miles", "Cy", 9, "Di", "days", "Ed", "Flo")
+    neither = QUESTION.format("Bo", 2, "miles", "Cy", 2, "Bo", "miles", "Cy", "Cy")
+    docs = documents(VARIANT, second, neither, f"{second} {VARIANT}")
+    with configured(spark, AS_IF_LARGE):
+        passages = leaked_passages(docs, benchmark_of(ITEM, JUMBLED, JUMBLED, ""))
+    assert rows(passages, "doc_id", "item_id", "start", "end", "consistency") == [
+        (0, 0, 0, 25, 1.0),
+        (1, 1, 0, 25, 1.0),
+        (3, 0, 25, 50, 1.0),
+        (3, 1, 0, 25, 1.0),
+    ]
+
+
+def test_items_may_differ_only_in_slots_that_no_window_holds_together(documents, benchmark_of):
+    story = (
+        "when {} comes home from a very long day at work, {} cooks soup on the old stove for "
+        "everybody, and {} washes the dishes"
+    )
+    items = benchmark_of(story.format("Tom", "Tom", "Tom"), story.format("Tom", "Ann", "Lee"))
+    passages = leaked_passages(documents(story.format("Mia", "Raj", "Eva")), items)
+    assert rows(passages, "doc_id", "item_id", "consistency") == [(0, 1, 1.0)]
+
+
 def test_a_name_or_number_of_several_words_fills_one_slot(documents, benchmark_of, prose):
     walker, friend = "Mary Ann Lee", "Raj Rao"
     wordy = QUESTION.format(walker, "two hundred", "km", walker, 9, friend, "km", walker, friend)
