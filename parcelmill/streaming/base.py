@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from parcelmill.run import Run
+from parcelmill.session import STATE_ON_DISK, with_defaults
 from parcelmill.sources.scratch import scratch_scope
 from parcelmill.sources.tables import SCHEMAS
 
@@ -43,15 +44,20 @@ class StreamJob(ABC):
         return reader.schema(SCHEMAS[name]).parquet(folder)
 
     def start(self, *streams: DataFrame, every: str = "0 seconds") -> StreamingQuery:
-        """Start the job. It looks for input ``every`` so often until it is stopped."""
-        return (
+        """Start the job. It looks for input ``every`` so often until it is stopped.
+
+        Its state lies in RocksDB, unless the session or an earlier checkpoint names another store.
+        """
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .foreachBatch(self._merge_and_tidy)
             .trigger(processingTime=every)
-            .start()
         )
+        # A stream takes a copy of the session's settings as it starts.
+        with with_defaults(streams[0].sparkSession, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last stop and return the result."""

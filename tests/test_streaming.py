@@ -22,6 +22,8 @@ from tests.helpers import AS_IF_LARGE, configured, executed_plans, rows
 
 MAY, MARCH_5 = date(2024, 5, 1), date(2024, 3, 5)
 LABEL, ANNOUNCER = 5000000001, 6000000002
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -74,6 +76,34 @@ def stop_after_write(catch_up, monkeypatch):
     return run
 
 
+@pytest.fixture
+def plain_session(spark):
+    """The session without its choice of a state store, as a caller's own session would be."""
+    chosen = spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+    yield spark
+    spark.conf.set(STATE_STORE, chosen)
+
+
+@pytest.fixture
+def progress_of(inbox):
+    """Lets a job catch up and returns Spark's reports on its batches."""
+
+    def run(job):
+        query = job.start(*job.file_streams(inbox))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query.recentProgress
+
+    return run
+
+
+def on_disk(progress):
+    return "rocksdbSstFileSize" in progress.stateOperators[0].customMetrics
+
+
 def scan(code, day=MARCH_5, weight=1, loaded=MAY):
     return code, day, weight, LABEL, "01", None, loaded
 
@@ -127,6 +157,29 @@ def test_a_batch_neither_reads_nor_shuffles_the_earlier_parcels(
     assert total == (502 if job_type is ParcelAttribution else 503)
 
 
+@pytest.mark.parametrize("job_type", [LatestAnnouncement, DailyWeightClasses, ParcelAttribution])
+def test_state_stays_off_the_heap_in_a_plain_session(
+    plain_session, run_over, deliver, progress_of, job_type
+):
+    deliver("parcel_scans", scan("a"))
+    deliver("announcements", ("a", datetime(2024, 3, 1), ANNOUNCER))
+    assert on_disk(progress_of(job_type(run_over()))[0])
+    assert plain_session.conf.get(STATE_STORE, None) is None
+
+
+def test_a_chosen_state_store_holds_and_its_checkpoint_resumes(
+    plain_session, run_over, deliver, progress_of
+):
+    job, early, late = LatestAnnouncement(run_over()), datetime(2024, 1, 1), datetime(2024, 2, 1)
+    plain_session.conf.set(STATE_STORE, HEAP_STORE)
+    deliver("announcements", ("a", late, 1))
+    assert not on_disk(progress_of(job)[0])
+    plain_session.conf.unset(STATE_STORE)
+    deliver("announcements", ("a", early, 2))
+    assert not on_disk(progress_of(job)[0])
+    assert rows(job.result()) == [("a", late, 1, early)]
+
+
 def test_a_batch_rewrites_only_the_days_whose_parcels_it_names(run_over, deliver, catch_up):
     job, versions = LatestAnnouncement(run_over()), []
     for day, codes in enumerate(["a", "b", "bc"], start=1):
