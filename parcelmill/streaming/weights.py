@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelmill.functions.aggregates import total_where
 from parcelmill.functions.dates import month_of
 from parcelmill.operators.aggregates import merge_partials
 from parcelmill.operators.rows import union_all
@@ -16,6 +17,8 @@ from parcelmill.sources.keyed import KeyedTable
 from parcelmill.sources.scratch import materialize_with
 from parcelmill.streaming.base import StreamJob
 
+_KINDS = ("scan", "notice")
+
 
 class DailyWeightClasses(StreamJob):
     """Weight and parcels per class for each day and procedure, from a stream of scans.
@@ -50,7 +53,10 @@ class ParcelAttribution(StreamJob):
 
     The state of a parcel and month is its best scan and its best announcement. Whichever arrives
     later completes or corrects it, and the totals take back what the parcel counted for before.
-    To know that, each batch writes a receipt of what it has counted, which the next batch reads
+
+    To know that, the state also keeps the first and the last row of either kind with the time of
+    its batch. For a parcel with one scan and one announcement, these tell all. Only where rows of a
+    kind differ does a batch write a receipt of what it has counted, which the next batch reads
     back into the state. Scans without a code cannot be followed and are left out.
     """
 
@@ -76,31 +82,74 @@ class ParcelAttribution(StreamJob):
         FileSystem(news.sparkSession, self._receipts).make_folder(self._receipts)
         # This source has no limit on files, so a batch sees the receipts of all earlier ones.
         receipts = self.reader().schema(_receipts(news, 0).schema).parquet(self._receipts)
-        best = [F.max(name).alias(name) for name in ("scan", "notice", "counted")]
-        return union_all([news, receipts]).groupBy(*PARCEL_MONTH).agg(*best)
+        rows = union_all([news, receipts]).withColumn("arrival", self.arrival())
+        return rows.groupBy(*PARCEL_MONTH).agg(
+            *(F.max(kind).alias(kind) for kind in _KINDS),
+            *(_earlier(kind, self.arrival()).alias(f"earlier_{kind}") for kind in _KINDS),
+            (_remembered("scan") & _remembered("notice")).alias("remembered"),
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        same = F.struct("scan", "notice") == F.struct("counted.scan", "counted.notice")
-        changed, count = materialize_with(batch.dropna(subset=["scan"]).where(~same), F.count("*"))
-        before = changed.dropna(subset=["counted"]).select("monat", "counted.*")
-        self._totals.upsert(self._sums(changed, 1).union(self._sums(before, -1)), batch_id)
-        if count:
-            _receipts(changed, batch_id).write.mode("append").parquet(self._receipts)
+        changes, receipt_count = materialize_with(_changes(batch), F.count("receipt"))
+        self._totals.upsert(self._sums(changes), batch_id)
+        if receipt_count:
+            due = changes.dropna(subset=["receipt"]).select("monat", "receipt.*")
+            _receipts(due, batch_id).write.mode("append").parquet(self._receipts)
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
-    def _sums(self, states: DataFrame, sign: int) -> DataFrame:
-        parcels = states.select("monat", "scan.*", "notice.*")
+    def _sums(self, changes: DataFrame) -> DataFrame:
+        parcels = union_all(
+            changes.select("monat", f"{share}.*").withColumns(
+                {"sign": F.lit(sign), "gewicht": sign * F.col("gewicht")}
+            )
+            for share, sign in (("now", 1), ("before", -1))
+        )
         paid = parcels.withColumn("customer", attribution.paying_customer())
         by_customer = attribution.priced_parcels(paid).groupBy(*self.keys)
         return by_customer.agg(
-            (sign * F.count("*")).alias("parcels"),
-            (sign * F.sum("gewicht")).alias("gewicht_sum"),
-            (sign * F.count("announced_ekp")).alias("announced_parcels"),
+            F.sum("sign").alias("parcels"),
+            F.sum("gewicht").alias("gewicht_sum"),
+            total_where(F.col("announced_ekp").isNotNull(), "sign").alias("announced_parcels"),
         )
 
 
+def _ends(kind: str) -> tuple[Column, Column]:
+    """The first and last row of a kind. No batch displaces both, even if the clock goes back."""
+    stamped = F.when(F.col(kind).isNotNull(), F.struct("arrival", F.col(kind).alias("row")))
+    return F.min(stamped), F.max(stamped)
+
+
+def _earlier(kind: str, arrival: Column) -> Column:
+    """The row that counted before this batch: the receipt's, or an end from another batch."""
+    counted = F.max("counted")
+    ends = (F.when(end["arrival"] != arrival, end["row"]) for end in _ends(kind))
+    return F.when(counted.isNotNull(), counted[kind]).otherwise(F.coalesce(*ends))
+
+
+def _remembered(kind: str) -> Column:
+    """Whether the next batch will find the best row as the earlier one without a new receipt."""
+    best, counted = F.max(kind), F.max("counted")
+    first, last = (end["row"].eqNullSafe(best) for end in _ends(kind))
+    return F.when(counted.isNotNull(), counted[kind].eqNullSafe(best)).otherwise(first & last)
+
+
+def _changes(states: DataFrame) -> DataFrame:
+    """What scanned parcels count for ``now`` and did ``before``, and any ``receipt`` they need."""
+    now, before = _share("scan", "notice"), _share("earlier_scan", "earlier_notice")
+    due = ~F.col("remembered")
+    receipt = F.when(due, F.struct("sendungs_code", *_KINDS)).alias("receipt")
+    changed = states.dropna(subset=["scan"]).where(due | ~now.eqNullSafe(before))
+    return changed.select("monat", now.alias("now"), before.alias("before"), receipt)
+
+
+def _share(scan: str, notice: str) -> Column:
+    """What the totals take from a scan and an announcement; null without a scan."""
+    share = F.struct(f"{scan}.gewicht", f"{scan}.scanned_ekp", f"{notice}.announced_ekp")
+    return F.when(F.col(scan).isNotNull(), share)
+
+
 def _receipts(states: DataFrame, batch_id: int) -> DataFrame:
     counted = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), "scan", "notice")
     return states.select(*PARCEL_MONTH, counted.alias("counted"))

@@ -6,6 +6,7 @@ import time
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -180,6 +181,39 @@ def test_a_chosen_state_store_holds_and_its_checkpoint_resumes(
     assert rows(job.result()) == [("a", late, 1, early)]
 
 
+def test_a_parcel_with_one_scan_and_notice_is_not_read_back(run_over, deliver, progress_of):
+    job, codes = ParcelAttribution(run_over()), [f"code {n}" for n in range(20)]
+    deliver("parcel_scans", *map(scan, codes))
+    deliver("announcements")
+    assert sum(progress.numInputRows for progress in progress_of(job)) == 20
+    deliver("announcements", *[(code, datetime(2024, 3, 1), ANNOUNCER) for code in codes])
+    assert sum(progress.numInputRows for progress in progress_of(job)) == 20
+    assert rows(job.result()) == [(202403, str(ANNOUNCER), 20, 20, 20)]
+
+
+@pytest.mark.parametrize("hours", [(1, 2, 3), (3, 1, 2)])
+def test_rows_in_any_order_count_once_whatever_the_clock_does(run_over, deliver, catch_up, hours):
+    job, notices = ParcelAttribution(run_over()), {1: ANNOUNCER, 2: None}
+    # Every way in which three batches can each bring no row (0), an older (1) or a newer one (2).
+    ways = list(product(range(3), repeat=3))
+    parcels = {str(pair): pair for pair in product(ways, ways)}
+    for n, hour in enumerate(hours):
+        job.arrival = partial(F.lit, datetime(2024, 5, 1, hour))
+        scanned, announced = (
+            [(code, pair[kind][n]) for code, pair in parcels.items() if pair[kind][n]]
+            for kind in (0, 1)
+        )
+        deliver("parcel_scans", *[scan(c, date(2024, 3, day), day) for c, day in scanned])
+        deliver("announcements", *[(c, datetime(2024, 3, d), notices[d]) for c, d in announced])
+        best = [(max(scans[: n + 1]), max(days[: n + 1])) for scans, days in parcels.values()]
+        labelled = [weight for weight, day in best if weight and not notices.get(day)]
+        moved = [weight for weight, day in best if weight and notices.get(day)]
+        assert catch_up(job) == [
+            (202403, str(LABEL), len(labelled), sum(labelled), 0),
+            (202403, str(ANNOUNCER), len(moved), sum(moved), len(moved)),
+        ]
+
+
 def test_a_batch_rewrites_only_the_days_whose_parcels_it_names(run_over, deliver, catch_up):
     job, versions = LatestAnnouncement(run_over()), []
     for day, codes in enumerate(["a", "b", "bc"], start=1):
